@@ -1,0 +1,119 @@
+"""Replays of incremental jobs on a folder of bronze extracts.
+
+Bronze records when each row landed, so the tables of any earlier day can be rebuilt. A replay does
+that in a throwaway lakehouse and then runs the real job there. It shows what a merge, a backfill
+or a month's rebuild does before anyone runs it in production.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from haulhouse import schemas
+from haulhouse.dataset import Dataset
+from haulhouse.functions.parsing import parse_timestamp
+from haulhouse.functions.times import utc_date
+from haulhouse.layers import gold, marts, silver
+from haulhouse.operators.joins import lookup
+from haulhouse.operators.versions import upsert
+from haulhouse.plans import control, gate, publish
+from haulhouse.plans.conform import load_shipments
+from haulhouse.plans.nightly import run_nightly
+from haulhouse.plans.runs import Load, raise_first_error, yesterday
+from haulhouse.plans.standalone import checks_of, conform_extract, lakehouse_for
+from haulhouse.session import checkpointed, concurrently
+from haulhouse.sources.extracts import read_extract
+from haulhouse.sources.lakehouse import Lakehouse
+
+
+def last_landing_date(bronze: DataFrame) -> date:
+    """The most recent night in a bronze table; yesterday if it is empty."""
+    return bronze.agg(F.max("landing_date")).first()[0] or yesterday()
+
+
+def silver_from(bronze: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Silver shipments as a full load of ``bronze`` leaves them."""
+    return silver.good_rows(silver.full_batch(bronze, carriers))
+
+
+def silver_daily_merge(spark: SparkSession, data_dir: str, load_date: date | None = None) -> DataFrame:
+    """Silver shipments after merging ``load_date``, by default the last, into the table of the night before."""
+    bronze, carriers = _shipments_and_carriers(spark, data_dir)
+    lake, load = lakehouse_for(spark, data_dir), Load(load_date or last_landing_date(bronze))
+    lake.shipments.replace(silver_from(bronze.filter(F.col("landing_date") < load.load_date), carriers))
+    load_shipments(lake, bronze, carriers, load)
+    return lake.shipments.read().drop("load_id")
+
+
+def quality_gate_daily(
+    spark: SparkSession, data_dir: str, load_date: date | None = None, enforce: bool = False
+) -> DataFrame:
+    """The checks that follow :func:`silver_daily_merge`. With ``enforce`` a failure raises, after it is recorded.
+
+    Only shipments that were ever dated on that day can be in scope, so only their history is rebuilt.
+    """
+    bronze, carriers = _shipments_and_carriers(spark, data_dir)
+    load = Load(load_date or last_landing_date(bronze))
+    concerned = silver.picked_up_on(bronze, load.load_date).select("shipment_id").distinct()
+    earlier = bronze.filter(F.col("landing_date") < load.load_date)
+    stored = silver_from(lookup(earlier, concerned, "shipment_id", "left_semi", null_safe=True), carriers)
+    batch = silver.daily_batch(bronze, carriers, load.load_date)
+    merged = upsert(stored, silver.good_rows(batch), "shipment_id")
+    verdict = gate.check_rows(Lakehouse.at(spark, None), load, merged, carriers, silver.bad_rows(batch))
+    return checks_of(spark, verdict, enforce)
+
+
+def silver_backfill(spark: SparkSession, data_dir: str, load_date: date = date(2026, 3, 14)) -> DataFrame:
+    """Silver shipments after a rerun of ``load_date``, with what the rerun did to each row (``merge_action``).
+
+    The table starts as nightly loads alone would have left it, without rows that landed after their pickup day.
+    """
+    bronze, carriers = _shipments_and_carriers(spark, data_dir)
+    lake = lakehouse_for(spark, data_dir)
+    punctual = bronze.filter(F.col("landing_date") <= utc_date(parse_timestamp(F.col("pickup_ts"))))
+    concurrently(
+        spark,
+        lambda: lake.shipments.replace(silver_from(punctual, carriers)),
+        lambda: lake.bronze("shipments").replace(bronze),
+        lambda: conform_extract(lake, data_dir, "raw_carriers"),
+        lambda: control.seed(lake),
+    )
+    concerned = silver.picked_up_on(bronze, load_date).select("shipment_id").distinct()
+    stored_before = checkpointed(lookup(concerned, lake.shipments.read(), "shipment_id", "left_semi"))
+
+    report = run_nightly(lake, None, load_date, table_filter="shipments")
+    raise_first_error(report.sources)
+
+    marked = lookup(lake.shipments.read(), stored_before.withColumn("existed", F.lit(True)), "shipment_id")
+    written = F.col("load_id") == report.load.load_id
+    action = F.when(written & F.col("existed"), "updated").when(written, "inserted").otherwise("untouched")
+    return marked.select(*schemas.SILVER_SHIPMENT.names, action.alias("merge_action"))
+
+
+def watermark_advance(spark: SparkSession, data_dir: str, load_date: date = date(2026, 1, 15)) -> DataFrame:
+    """The control table after a load of ``load_date`` has stored the latest pickup that it wrote."""
+    lake = lakehouse_for(spark, data_dir)
+    loaded, _ = concurrently(
+        spark,
+        lambda: load_shipments(lake, *_shipments_and_carriers(spark, data_dir), Load(load_date)),
+        lambda: lake.control.replace(read_extract(spark, data_dir, "ingestion_control")),
+    )
+    control.store_watermark(lake, "shipments", loaded.watermark)
+    return lake.control.read()
+
+
+def scorecard_snapshot_replace(
+    spark: SparkSession, data_dir: str, year_month: str = "2026-03", built_on: date = date(2026, 4, 1)
+) -> DataFrame:
+    """The scorecard as it was built on ``built_on``, after one month is rebuilt from all that has landed since."""
+    lake, data = Lakehouse.at(spark, None), Dataset(spark, data_dir)
+    known_then = data.table("raw_shipments").filter(F.col("landing_date") <= built_on)
+    facts_then = gold.costed_legs(silver_from(known_then, data.carriers), data.lanes)
+    lake.scorecard.replace(marts.scorecard(facts_then, data.carriers))
+    publish.replace_scorecard_month(lake, data.star.facts, data.carriers, year_month)
+    return lake.scorecard.read()
+
+
+def _shipments_and_carriers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_extract(spark, data_dir, "raw_shipments"), read_extract(spark, data_dir, "raw_carriers")
