@@ -7,10 +7,10 @@ records of lane and carrier. The outcome of a scored shipment never reaches a fe
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +47,11 @@ def transit_time_model(spark: SparkSession, location: str, cut_off: date = CUT_O
 def predict_lateness(star: Star, cut_off: date) -> Scored:
     """Logistic regression on the carrier's own flag. Without examples of both outcomes it gives the base rate."""
     examples, mean, learnable = _examples(star, cut_off, F.col("was_late").cast("double"))
-    upcoming, probability = examples.filter("upcoming"), F.lit(0.5 if mean is None else mean)
+    probability = F.lit(0.5 if mean is None else mean)
     if learnable:
         model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(examples.dropna(subset="label"))
-        upcoming, probability = model.transform(upcoming), vector_to_array("probability")[1]
-    rows = checkpointed(upcoming.select("shipment_id", probability.alias("late_probability"), "was_late"))
+        probability = 1 / (1 + F.exp(-_linear_score(model)))
+    rows = checkpointed(examples.filter("upcoming").select("shipment_id", probability.alias("late_probability"), "was_late"))
 
     known = rows.dropna(subset="was_late").selectExpr("late_probability", "double(was_late) AS label")
     late_share, mean_probability = known.agg(F.avg("label"), F.avg("late_probability")).first()
@@ -69,12 +69,12 @@ def predict_transit(star: Star, cut_off: date) -> Scored:
     standard, taken = F.col("std_transit_hours"), F.col("transit_hours")
     planned = F.coalesce(standard, F.col("distance_km") / MEAN_SPEED_KPH, F.lit(0.0))
     examples, mean, learnable = _examples(star, cut_off, F.when(taken > 0, F.asinh(taken - planned)))
-    upcoming, delay = examples.filter("upcoming"), F.lit(mean or 0.0)
+    delay = F.lit(mean or 0.0)
     if learnable:
         model = LinearRegression(regParam=REGULARISATION, solver="normal").fit(examples.dropna(subset="label"))
-        upcoming, delay = model.transform(upcoming), _clamped(F.col("prediction"), -20, 20)
+        delay = _linear_score(model)
     predicted = F.greatest(planned + F.sinh(delay), F.lit(SHORTEST_TRANSIT_HOURS)).alias("predicted_hours")
-    rows = checkpointed(upcoming.select("shipment_id", predicted, taken, standard))
+    rows = checkpointed(examples.filter("upcoming").select("shipment_id", predicted, taken, standard))
 
     usual_excess = examples.dropna(subset="label").agg(F.avg(taken - standard)).first()[0] or 0.0
     errors = rows.filter((taken > 0) & standard.isNotNull()).agg(
@@ -132,5 +132,13 @@ def _features() -> list[Column]:
     return [or_zero(value.cast("double")) for value in values]
 
 
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A fitted model as a plain expression, so that scoring stays in generated code and builds no vectors."""
+    terms = [feature * float(weight) for feature, weight in zip(_features(), model.coefficients.toArray()) if weight]
+    while len(terms) > 1:
+        terms = [*terms[2:], terms[0] + terms[1]]
+    return _clamped(sum(terms, F.lit(model.intercept)), -20, 20)
+
+
 def _clamped(value: Column, least: float, most: float) -> Column:
     return F.least(F.greatest(value, F.lit(least)), F.lit(most))

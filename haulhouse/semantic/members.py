@@ -52,7 +52,7 @@ def count_lanes(per_lane: DataFrame, lanes: DataFrame, by: Sequence[str]) -> Dat
     margins = per_lane.select(*by, "lane_id", or_zero(exact_margin(F.col("_revenue"), F.col("_cost"))).alias("own"))
     totals = margins.groupBy(*by).agg(F.sum("own").alias("total"))
     compared = lookup(margins, _with_member_count(totals, lanes, by, "lanes"), by, "inner", null_safe=True)
-    used_below = F.count_if(F.col("own") * 2 * F.col("lanes") < F.col("total"))
+    used_below = F.count_if(F.isnotnull("lane_id") & (F.col("own") * 2 * F.col("lanes") < F.col("total")))
     unused_below = F.when(F.col("total") > 0, F.col("lanes") - F.count("lane_id")).otherwise(0)
     counted = compared.groupBy(*by, "lanes", "total").agg((used_below + unused_below).alias("lanes_below"))
     return counted.select(*by, "lanes", ratio("total", "lanes").alias("avg_lane_margin"), "lanes_below")
