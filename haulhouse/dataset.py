@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse import schemas
+from haulhouse.functions.parsing import conversions
 from haulhouse.layers import gold, marts, silver, telematics
 from haulhouse.operators.joins import lookup
 from haulhouse.semantic.star import Star
@@ -33,12 +34,12 @@ class Dataset:
     @cached_property
     def carriers(self) -> DataFrame:
         """The carrier dimension."""
-        return gold.current_members(silver.conform_dimension(self.table("raw_carriers"), schemas.CARRIER), "carrier_id")
+        return gold.current_members(self.table("raw_carriers").withColumns(conversions(schemas.CARRIER)), "carrier_id")
 
     @cached_property
     def lanes(self) -> DataFrame:
         """The lane dimension."""
-        return gold.current_members(silver.conform_dimension(self.table("raw_lanes"), schemas.LANE), "lane_id")
+        return gold.current_members(self.table("raw_lanes").withColumns(conversions(schemas.LANE)), "lane_id")
 
     @cached_property
     def fuel(self) -> DataFrame:

@@ -1,23 +1,18 @@
 """Bronze text to typed values. Unreadable text gives null: never an error, never a lost row.
 
 Spark's own casts read too much (``2d`` as a number, ``12:30`` as a time today), so each
-conversion first checks the shape of the text. Outer spaces are ignored.
+conversion first checks the shape of the text. Outer spaces are ignored. The checks on shipment
+columns avoid regular expressions, which would cost more than the conversions themselves.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulhouse import schemas
 
-_NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
-_DATE = r"\d{4}-\d\d-\d\d"
-_TIMESTAMP = _DATE + r"[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
-
-
-def _shaped_like(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A *{pattern} *\z")
-
 
 def parse_int(text: Column) -> Column:
     """An optional sign and digits, within 32 bits."""
@@ -25,18 +20,20 @@ def parse_int(text: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """An optional sign, digits and an optional fraction after a decimal point."""
-    return F.when(_shaped_like(text, _NUMBER), text.try_cast("double"))
+    """An optional sign, digits and an optional fraction. Text that ends in a letter, as ``NaN`` does, is no number."""
+    return F.when(F.substring(F.rtrim(text), -1, 1) <= "9", text.try_cast("double"))
 
 
 def parse_date(text: Column) -> Column:
     """``yyyy-MM-dd``."""
-    return F.when(_shaped_like(text, _DATE), text.try_cast("date"))
+    return F.when(text.rlike(r"\A *\d{4}-\d\d-\d\d *\z"), text.try_cast("date"))
 
 
 def parse_timestamp(text: Column) -> Column:
     """A date, a space or ``T``, ``HH:mm:ss`` and an optional fraction; UTC in any session zone."""
-    return F.when(_shaped_like(text, _TIMESTAMP), F.concat(F.trim(text), F.lit("Z")).try_cast("timestamp"))
+    bare = F.trim(text)
+    well_formed = (F.instr(bare, "-") == len("yyyy-")) & (F.instr(bare, ":") == len("yyyy-MM-dd HH:"))
+    return F.when(well_formed, F.concat(bare, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_moment(text: Column) -> Column:
@@ -58,6 +55,7 @@ _PARSERS = {
 }
 
 
+@cache
 def conversions(schema: StructType) -> dict[str, Column]:
     """For each column of ``schema`` that is not text, its value read from the text of the same name."""
     return {

@@ -1,6 +1,7 @@
 """Silver to gold: the fact and the three dimensions of the star."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,19 +34,26 @@ def costed_legs(shipments: DataFrame, lanes: DataFrame) -> DataFrame:
     These are the facts, still carrying all columns of the shipment and its lane; the stored fact
     table keeps only some. A missing operand gives a null amount, and the row stays.
     """
+    legs = lookup(shipments.filter(is_delivered()), lanes, "lane_id", "inner")
+    return legs.withColumns(_date_and_cost()).withColumns(_amounts_from_cost())
+
+
+@cache
+def _date_and_cost() -> dict[str, Column]:
     linehaul, surcharge = F.col("linehaul_cost_eur"), F.col("fuel_surcharge_pct")
+    return {
+        "date_key": date_key(utc_date("pickup_ts")),
+        "total_cost_eur": round_half_away(linehaul * (1 + surcharge), exact(linehaul) * (1 + exact_rate(surcharge)), 2),
+    }
+
+
+@cache
+def _amounts_from_cost() -> dict[str, Column]:
     revenue, cost, distance = F.col("customer_revenue_eur"), F.col("total_cost_eur"), F.col("distance_km")
-    total_cost = round_half_away(linehaul * (1 + surcharge), exact(linehaul) * (1 + exact_rate(surcharge)), 2)
-    return (
-        lookup(shipments.filter(is_delivered()), lanes, "lane_id", "inner")
-        .withColumns({"date_key": date_key(utc_date("pickup_ts")), "total_cost_eur": total_cost})
-        .withColumns(
-            {
-                "margin_eur": round_half_away(revenue - cost, exact(revenue) - exact(cost), 2),
-                "cost_per_km_eur": round_half_away(ratio(cost, distance), F.try_divide(exact(cost), distance), 3),
-            }
-        )
-    )
+    return {
+        "margin_eur": round_half_away(revenue - cost, exact(revenue) - exact(cost), 2),
+        "cost_per_km_eur": round_half_away(ratio(cost, distance), F.try_divide(exact(cost), distance), 3),
+    }
 
 
 def calendar(spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
@@ -53,16 +61,19 @@ def calendar(spark: SparkSession, first: date = CALENDAR_START, last: date = CAL
     if first.day != 1 or last != month_end(last) or not first < last or last.year - first.year >= MAX_CALENDAR_YEARS:
         raise ValueError(f"a calendar spans whole months and less than {MAX_CALENDAR_YEARS} years")
     offsets = spark.range((last - first).days + 1, numPartitions=1)
+    return offsets.selectExpr(f"DATE '{first}' + int(id) AS date").withColumns(_date_attributes())
+
+
+@cache
+def _date_attributes() -> dict[str, Column]:
     day = F.col("date")
-    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date")).withColumns(
-        {
-            "date_key": date_key(day),
-            "year": F.year(day),
-            "month_num": F.month(day),
-            "month": F.monthname(day),
-            "quarter": F.date_format(day, "QQQ"),
-            "week_of_year": F.weekofyear(day),
-            "day_name": F.dayname(day),
-            "is_weekend": F.weekday(day) >= 5,
-        }
-    )
+    return {
+        "date_key": date_key(day),
+        "year": F.year(day),
+        "month_num": F.month(day),
+        "month": F.monthname(day),
+        "quarter": F.date_format(day, "QQQ"),
+        "week_of_year": F.weekofyear(day),
+        "day_name": F.dayname(day),
+        "is_weekend": F.weekday(day) >= 5,
+    }

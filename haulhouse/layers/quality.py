@@ -5,12 +5,10 @@ load as a whole, and any failure keeps it from the reports.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.money import or_zero
 from haulhouse.layers import silver
 from haulhouse.operators.joins import lookup
 
@@ -40,12 +38,13 @@ _ZERO_TOLERANCE = {
 
 
 def _row_faults() -> dict[str, Column]:
-    """What can be wrong with a row by itself. A comparison with null is no fault."""
-    return {
+    """What can still be wrong with a row that entered silver. A comparison with null is no fault."""
+    faults = {
         "null_keys": F.isnull("shipment_id") | F.isnull("carrier_id"),
         "nonpositive_rows": F.least("weight_kg", "linehaul_cost_eur") <= 0,
         "bad_time_rows": F.col("delivery_ts") <= F.col("pickup_ts"),
     }
+    return {count: silver.is_good() & fault for count, fault in faults.items()}
 
 
 def _checks(band: VolumeBand) -> list[tuple[str, str, Column]]:
@@ -59,25 +58,27 @@ def _checks(band: VolumeBand) -> list[tuple[str, str, Column]]:
     ]
 
 
-def check_results(scope: DataFrame, carriers: DataFrame, quarantined: DataFrame, band: VolumeBand) -> DataFrame:
-    """One row per check of the silver rows in ``scope``: ``observed``, ``passed`` and the overall ``gate_passed``.
+def check_results(loaded: DataFrame, carriers: DataFrame, band: VolumeBand) -> DataFrame:
+    """One row per check, with ``observed``, ``passed`` and the overall ``gate_passed``.
 
-    All checks are one query. Row faults are counted per carrier, so only carriers are looked up,
-    and the ids alone are shuffled to find repeats.
+    ``loaded`` holds the silver rows in scope, and the load's bad rows with their ``quarantine_reason``.
+    It is read once for all checks: grouped by id to find repeats, and by carrier to count the
+    rest, so that each carrier is looked up once.
     """
-    faults = [F.count_if(fault).alias(count) for count, fault in _row_faults().items()]
-    per_carrier = scope.groupBy("carrier_id").agg(F.count("*").alias("rows_in_scope"), *faults)
+    good, by_id = silver.is_good(), F.grouping("carrier_id") == 1
+    conditions = {"rows_in_scope": good, "quarantined": ~good, **_row_faults()}
+    marked = loaded.withColumns(conditions)
+    groups = marked.groupingSets([["carrier_id"], ["shipment_id"]], "carrier_id", "shipment_id").agg(
+        by_id.alias("by_id"), *[F.count_if(count).alias(count) for count in conditions]
+    )
     known = silver.carrier_ids(carriers).withColumn("known", F.lit(True))
-    findings = [
-        lookup(per_carrier, known, "carrier_id").withColumn(
-            "orphan_rows", F.when(F.isnull("known"), F.col("rows_in_scope"))
-        ),
-        scope.groupBy("shipment_id").agg((F.count("*") > 1).cast("long").alias("repeated_ids")),
-        quarantined.select(F.lit(1).alias("quarantined")),
-    ]
+    findings = lookup(groups.filter("NOT by_id OR rows_in_scope > 1"), known, "carrier_id")
+    counts = findings.selectExpr(
+        "count_if(by_id) AS repeated_ids",
+        "sum(rows_in_scope) FILTER (WHERE NOT by_id AND known IS NULL) AS orphan_rows",
+        *[f"sum({count}) FILTER (WHERE NOT by_id) AS {count}" for count in conditions],
+    ).fillna(0)
     checks = _checks(band)
-    combined = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), findings)
-    counts = combined.agg(*[or_zero(F.sum(count)).alias(count) for _, count, _ in checks])
     results = [
         F.struct(F.lit(name).alias("check_name"), F.col(count).alias("observed"), passes.alias("passed"))
         for name, count, passes in checks
@@ -96,7 +97,7 @@ def daily_history(batches: DataFrame, load_dates: DataFrame, band: VolumeBand =
     conditions = {
         "rows_in_scope": good,
         "quarantined": ~good,
-        **{count: good & fault for count, fault in _row_faults().items()},
+        **_row_faults(),
         "orphan_rows": good & F.isnull("carrier_id"),
     }
     per_day = batches.groupBy("load_date").agg(*[F.count_if(met).alias(count) for count, met in conditions.items()])

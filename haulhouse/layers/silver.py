@@ -33,7 +33,7 @@ def convert_shipments(bronze: DataFrame) -> DataFrame:
     """Every bronze shipment row in its declared types, with ``transit_hours`` and ``landing_date``."""
     typed = bronze.withColumns(conversions(schemas.SHIPMENT))
     timed = typed.withColumn("transit_hours", elapsed_hours("pickup_ts", "delivery_ts"))
-    return timed.select(*schemas.SHIPMENT_VERSION.names)
+    return timed.selectExpr(*schemas.SHIPMENT_VERSION.names)
 
 
 def survivors(versions: DataFrame, *within: str) -> DataFrame:

@@ -25,7 +25,6 @@ def lookup(
     if mismatched:
         raise TypeError(f"join keys differ in type: {', '.join(mismatched)}")
     theirs = {key: f"_matched_{key}" for key in ours}
-    equals = F.equal_null if null_safe else lambda left, right: left == right
-    conditions = [F.xxhash64(*ours) == F.xxhash64(*theirs.values())]
-    conditions += [equals(F.col(key), F.col(matched)) for key, matched in theirs.items()]
-    return rows.join(other.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+    conditions = [f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs.values())})"]
+    conditions += [f"{key} {'<=>' if null_safe else '='} {matched}" for key, matched in theirs.items()]
+    return rows.join(other.withColumnsRenamed(theirs), F.expr(" AND ".join(conditions)), how).drop(*theirs.values())

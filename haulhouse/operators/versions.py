@@ -16,9 +16,9 @@ def newest(rows: DataFrame, keys: Sequence[str], recency: str) -> DataFrame:
     window: each task reduces its copies of a key to one before the shuffle, however hot the key.
     The hash among the grouping keys lets the sort decide on eight bytes, where ids share a prefix.
     """
-    tie_breakers = [name for name in rows.columns if name not in (*keys, recency)]
-    winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(recency, *tie_breakers)).alias("winner"))
-    return winners.select(*[name if name in keys else f"winner.{name}" for name in rows.columns])
+    order = ", ".join([recency, *[name for name in rows.columns if name not in (*keys, recency)]])
+    winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.expr(f"max(struct({order})) AS winner"))
+    return winners.selectExpr(*[name if name in keys else f"winner.{name}" for name in rows.columns])
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:

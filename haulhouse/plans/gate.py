@@ -41,17 +41,15 @@ class Verdict:
 
 
 def check_rows(
-    lake: Lakehouse,
-    load: Load,
-    shipments: DataFrame,
-    carriers: DataFrame,
-    quarantined: DataFrame,
-    band: VolumeBand | None = None,
+    lake: Lakehouse, load: Load, loaded: DataFrame, carriers: DataFrame, band: VolumeBand | None = None
 ) -> Verdict:
-    """Check all silver ``shipments`` after a full load, else those of the load date, and record the verdict."""
-    scope = shipments if load.full else shipments.filter(within_days("pickup_ts", load.load_date, load.load_date))
+    """Check a load, given as silver rows and its bad rows with their reason, and record the verdict.
+
+    After a full load all rows are in scope, else those picked up on the load date.
+    """
+    scope = loaded if load.full else loaded.filter(within_days("pickup_ts", load.load_date, load.load_date))
     band = band or (quality.TOTAL_VOLUME if load.full else quality.DAILY_VOLUME)
-    checks = quality.check_results(scope, carriers, quarantined, band).collect()
+    checks = quality.check_results(scope, carriers, band).collect()
     stamp = (load.load_id, load.load_date, datetime.now(UTC))
     lake.quality_results.append(small_frame(lake.spark, [(*check, *stamp) for check in checks], schemas.RECORDED_CHECK))
     return Verdict(checks)
@@ -60,5 +58,5 @@ def check_rows(
 def check_load(lake: Lakehouse, load: Load, band: VolumeBand | None = None) -> Verdict:
     """:func:`check_rows` on the stored tables. Only this load's quarantined rows count, whenever it runs."""
     shipments = lake.shipments.read(None if load.full else partitions_of(load.load_date))
-    carriers, quarantined = lake.silver("dim_carriers").read(), lake.quarantine.read([load.load_id])
-    return check_rows(lake, load, shipments, carriers, quarantined, band)
+    loaded = shipments.unionByName(lake.quarantine.read([load.load_id]), allowMissingColumns=True)
+    return check_rows(lake, load, loaded, lake.silver("dim_carriers").read(), band)

@@ -60,8 +60,8 @@ def quality_gate_daily(
     stored = silver_from(lookup(earlier, concerned, "shipment_id", "left_semi", null_safe=True), carriers)
     batch = silver.daily_batch(bronze, carriers, load.load_date)
     merged = upsert(stored, silver.good_rows(batch), "shipment_id")
-    verdict = gate.check_rows(Lakehouse.at(spark, None), load, merged, carriers, silver.bad_rows(batch))
-    return checks_of(spark, verdict, enforce)
+    loaded = merged.unionByName(silver.bad_rows(batch), allowMissingColumns=True)
+    return checks_of(spark, gate.check_rows(Lakehouse.at(spark, None), load, loaded, carriers), enforce)
 
 
 def silver_backfill(spark: SparkSession, data_dir: str, load_date: date = date(2026, 3, 14)) -> DataFrame:

@@ -70,8 +70,7 @@ def quality_gate_full(
     """The checks that a full load would face. With ``enforce`` a failure raises, after it is recorded."""
     carriers = read_extract(spark, data_dir, "raw_carriers")
     batch = silver.full_batch(read_extract(spark, data_dir, "raw_shipments"), carriers)
-    good, bad = silver.good_rows(batch), silver.bad_rows(batch)
-    return checks_of(spark, gate.check_rows(Lakehouse.at(spark, lake_root), Load(full=True), good, carriers, bad), enforce)
+    return checks_of(spark, gate.check_rows(Lakehouse.at(spark, lake_root), Load(full=True), batch, carriers), enforce)
 
 
 def checks_of(spark: SparkSession, verdict: gate.Verdict, enforce: bool) -> DataFrame:

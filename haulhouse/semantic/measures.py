@@ -7,6 +7,7 @@ of ratios.
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,8 +88,12 @@ def fact_parts(star: Star, measures: Iterable[str], by: Sequence[str], **derived
     """One narrow row per fact: the star columns ``by``, the ``derived`` columns and the measures' parts."""
     parts = parts_of(measures)
     facts = star.facts_with(*by, *(["std_transit_hours"] if "_on_time" in parts else []))
-    computed = {**derived, **{part: _PARTS[part]() for part in parts}}
-    return facts.select(*by, *[value.alias(name) for name, value in computed.items()])
+    return facts.select(*by, *[value.alias(name) for name, value in derived.items()], *map(_part, parts))
+
+
+@cache
+def _part(name: str) -> Column:
+    return _PARTS[name]().alias(name)
 
 
 def parts_in(rows: DataFrame) -> list[str]:
@@ -98,7 +103,7 @@ def parts_in(rows: DataFrame) -> list[str]:
 
 def part_sums(rows: DataFrame) -> list[Column]:
     """The aggregates that add up the parts of ``rows`` under their own names."""
-    return [F.sum(part).alias(part) for part in parts_in(rows)]
+    return [F.expr(f"sum({part}) AS {part}") for part in parts_in(rows)]
 
 
 def summed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -106,12 +111,12 @@ def summed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.groupBy(*by).agg(*part_sums(rows))
 
 
-def value_of(name: str) -> Column:
-    """A measure, from a row that holds its summed parts."""
-    measure = MEASURES[name]
-    return measure.formula(*map(F.col, measure.parts))
+def values_of(measures: Iterable[str]) -> list[Column]:
+    """The named measures, from a row that holds their summed parts."""
+    return list(map(_value, measures))
 
 
-def values_of(measures: Iterable[str]) -> list[Column]:
-    """The named measures as columns of those names."""
-    return [value_of(name).alias(name) for name in measures]
+@cache
+def _value(name: str) -> Column:
+    measure = MEASURES[name]
+    return measure.formula(*map(F.col, measure.parts)).alias(name)
