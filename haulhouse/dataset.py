@@ -9,7 +9,7 @@ from haulhouse.functions.parsing import conversions
 from haulhouse.layers import gold, marts, silver, telematics
 from haulhouse.operators.joins import lookup
 from haulhouse.semantic.star import Star
-from haulhouse.sources.extracts import read_extract
+from haulhouse.sources.extracts import read_extract, read_spread
 from haulhouse.sources.lakehouse import Lakehouse
 
 # The source in the control table that each bronze extract comes from.
@@ -31,6 +31,11 @@ class Dataset:
         """An input table, by its name as an extract."""
         return read_extract(self.spark, self.location, name)
 
+    @cached_property
+    def shipment_history(self) -> DataFrame:
+        """Bronze shipments, for work that converts and compares all versions of each."""
+        return read_spread(self.spark, self.location, "raw_shipments", "shipment_id")
+
     @cached_property
     def carriers(self) -> DataFrame:
         """The carrier dimension."""
@@ -49,7 +54,7 @@ class Dataset:
     @cached_property
     def shipments(self) -> DataFrame:
         """Silver shipments. Screening them joins their carrier, whose columns they keep for the star."""
-        versions = silver.convert_shipments(self.table("raw_shipments"))
+        versions = silver.convert_shipments(self.shipment_history)
         return silver.good_rows(silver.screened(silver.survivors(versions), self.carriers))
 
     def shipments_among(self, ids: DataFrame) -> DataFrame:
@@ -97,6 +102,10 @@ class StoredDataset(Dataset):
         }
         return tables[name].read()
 
+    @cached_property
+    def shipment_history(self) -> DataFrame:
+        return self.table("raw_shipments")
+
     @cached_property
     def carriers(self) -> DataFrame:
         return self.lake.dim_carriers.read()

@@ -1,7 +1,8 @@
 """Exact arithmetic on amounts that are stored as doubles but were written as decimals.
 
 Sums of doubles depend on the order of the rows, and a half cent rounds either way depending on
-its binary neighbour. Finance needs neither, so sums and roundings go through decimals.
+its binary neighbour. Finance accepts neither. Decimals are exact but some fifteen times slower,
+so the functions here keep them for totals and for the few rows that doubles cannot decide.
 """
 
 from decimal import Decimal
@@ -29,6 +30,22 @@ def exact_rate(rate: Column | str) -> Column:
     return _column(rate).try_cast(_RATE)
 
 
+def exact_sum(amount: Column | str) -> Column:
+    """The aggregate that adds up amounts as the decimals they were written as.
+
+    Each amount is split into whole cents and a whole number of millionths of a cent. Doubles add
+    whole numbers without error up to 2^53, which is 90 trillion in money, and stay within a
+    rounding of the total beyond that.
+    """
+    cents = F.rint(_column(amount) * 100)
+    remainder = F.rint((_column(amount) - cents / 100) * 10**_PLACES)
+    return _shifted(F.sum(cents), 2) + _shifted(F.sum(remainder), _PLACES)
+
+
+def _shifted(whole_number: Column, places: int) -> Column:
+    return whole_number.try_cast("decimal(22,0)") * F.expr(f"{Decimal(1).scaleb(-places):f}")
+
+
 def round_half_away(estimate: Column, exact_value: Column, places: int) -> Column:
     """``exact_value`` rounded to ``places``, halves away from zero, as a double.
 

@@ -30,10 +30,13 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """A date, a space or ``T``, ``HH:mm:ss`` and an optional fraction; UTC in any session zone."""
+    """A date, a space or ``T``, ``HH:mm:ss`` and an optional fraction; UTC in any session zone.
+
+    Naming the zone in the text doubles the cost, so a UTC session goes without. Spark picks the branch while planning.
+    """
     bare = F.trim(text)
-    well_formed = (F.instr(bare, "-") == len("yyyy-")) & (F.instr(bare, ":") == len("yyyy-MM-dd HH:"))
-    return F.when(well_formed, F.concat(bare, F.lit("Z")).try_cast("timestamp"))
+    zoned = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(F.concat(bare, F.lit("Z")))
+    return F.when(F.instr(bare, ":") == len("yyyy-MM-dd HH:"), F.try_to_timestamp(zoned))
 
 
 def parse_moment(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse import schemas
-from haulhouse.functions.money import comparable_ratio, exact, rounded_ratio
+from haulhouse.functions.money import comparable_ratio, exact_sum, rounded_ratio
 from haulhouse.functions.times import utc_month, year_month
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.ranking import tile, with_position, with_shared_rank
@@ -32,9 +32,9 @@ def scorecard(facts: DataFrame, carriers: DataFrame, built_at: datetime | None =
         .agg(
             F.count("*").alias("shipments"),
             F.sum("distance_km").alias("total_km"),
-            F.sum(exact("total_cost_eur")).alias("cost"),
-            F.sum(exact("customer_revenue_eur")).alias("revenue"),
-            F.sum(exact("margin_eur")).alias("margin"),
+            exact_sum("total_cost_eur").alias("cost"),
+            exact_sum("customer_revenue_eur").alias("revenue"),
+            exact_sum("margin_eur").alias("margin"),
             F.count_if("on_time_flag").alias("on_time"),
             F.count("on_time_flag").alias("flagged"),
         )
@@ -66,11 +66,11 @@ def banded(cards: DataFrame) -> DataFrame:
 
 def ranked_lanes(facts: DataFrame, lanes: DataFrame) -> DataFrame:
     """The used lanes by margin share, with rank, decile and a ``reprice_flag`` on the bottom tenth."""
-    margin = F.sum(exact("margin_eur"))
+    margin = exact_sum("margin_eur")
     totals = facts.groupBy("lane_id").agg(
         F.count("*").alias("shipments"),
         margin.cast("double").alias("margin_eur"),
-        comparable_ratio(margin, F.sum(exact("customer_revenue_eur"))).alias("margin_pct"),
+        comparable_ratio(margin, exact_sum("customer_revenue_eur")).alias("margin_pct"),
         F.avg("cost_per_km_eur").alias("avg_cost_per_km"),
     )
     described = lookup(totals, lanes.select("lane_id", "origin_city", "dest_city"), "lane_id", "inner")

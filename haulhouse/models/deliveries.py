@@ -21,17 +21,26 @@ from haulhouse.functions.times import midnight, utc_date, utc_hour
 from haulhouse.models.scoring import Scored
 from haulhouse.operators.joins import lookup
 from haulhouse.semantic.star import Star
-from haulhouse.session import checkpointed
+from haulhouse.session import staged
 
 CUT_OFF = date(2026, 4, 1)
 
-SERVICES = ("ftl", "ltl", "reefer", "container drayage")
+# Features: categories with their levels, numbers with their plausible maximum, and members with a track record.
+_LEVELS = {
+    "service": ("ftl", "ltl", "reefer", "container drayage"),
+    "month": range(1, 13),
+    "weekday": range(7),
+    "shift": range(8),
+}
+_RANGES = {"weight_kg": 50_000, "distance_km": 10_000, "std_transit_hours": 500, "safety_rating": 5}
+_TRACKED = ("carrier_id", "lane_id")
 
 # A track record is blended with this many average shipments, so that a short one says little.
 PRIOR_SHIPMENTS = 30
 FOLDS = 5
 REGULARISATION = 0.003
 SHORTEST_TRANSIT_HOURS = 0.1
+MAX_SCORE = 20
 
 
 def late_delivery_model(spark: SparkSession, location: str, cut_off: date = CUT_OFF) -> DataFrame:
@@ -49,9 +58,9 @@ def predict_lateness(star: Star, cut_off: date) -> Scored:
     examples, mean, learnable = _examples(star, cut_off, F.col("was_late").cast("double"))
     probability = F.lit(0.5 if mean is None else mean)
     if learnable:
-        model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(examples.dropna(subset="label"))
+        model = LogisticRegression(regParam=REGULARISATION, tol=1e-3).fit(_training_set(examples))
         probability = 1 / (1 + F.exp(-_linear_score(model)))
-    rows = checkpointed(examples.filter("upcoming").select("shipment_id", probability.alias("late_probability"), "was_late"))
+    rows = examples.filter("upcoming").select("shipment_id", probability.alias("late_probability"), "was_late")
 
     known = rows.dropna(subset="was_late").selectExpr("late_probability", "double(was_late) AS label")
     late_share, mean_probability = known.agg(F.avg("label"), F.avg("late_probability")).first()
@@ -71,12 +80,12 @@ def predict_transit(star: Star, cut_off: date) -> Scored:
     examples, mean, learnable = _examples(star, cut_off, F.when(taken > 0, F.asinh(taken - planned)))
     delay = F.lit(mean or 0.0)
     if learnable:
-        model = LinearRegression(regParam=REGULARISATION, solver="normal").fit(examples.dropna(subset="label"))
+        model = LinearRegression(regParam=REGULARISATION, solver="normal").fit(_training_set(examples))
         delay = _linear_score(model)
     predicted = F.greatest(planned + F.sinh(delay), F.lit(SHORTEST_TRANSIT_HOURS)).alias("predicted_hours")
-    rows = checkpointed(examples.filter("upcoming").select("shipment_id", predicted, taken, standard))
+    rows = examples.filter("upcoming").select("shipment_id", predicted, taken, standard)
 
-    usual_excess = examples.dropna(subset="label").agg(F.avg(taken - standard)).first()[0] or 0.0
+    usual_excess = or_zero(examples.dropna(subset="label").agg(F.avg(taken - standard)).scalar())
     errors = rows.filter((taken > 0) & standard.isNotNull()).agg(
         F.avg(F.abs(F.col("predicted_hours") - taken)).alias("mean_absolute_error"),
         F.avg(F.abs(standard + usual_excess - taken)).alias("baseline_error"),
@@ -85,13 +94,12 @@ def predict_transit(star: Star, cut_off: date) -> Scored:
 
 
 def _examples(star: Star, cut_off: date, outcome: Column) -> tuple[DataFrame, float | None, bool]:
-    """Facts with ``features``, and with a ``label`` unless ``upcoming``; the mean label; whether labels vary."""
+    """Facts with their features, and with a ``label`` unless ``upcoming``; the mean label; whether labels vary."""
     facts = star.facts_with("safety_rating", "std_transit_hours").withColumn("was_late", ~F.col("on_time_flag"))
     upcoming = F.col("pickup_ts") >= midnight(cut_off)
-    examples = checkpointed(
+    examples = staged(
         facts.select(
-            *("shipment_id", "carrier_id", "lane_id", "was_late", "transit_hours"),
-            *("weight_kg", "distance_km", "std_transit_hours", "safety_rating"),
+            *("shipment_id", "carrier_id", "lane_id", "was_late", "transit_hours", *_RANGES),
             F.lower(F.trim("service_type")).alias("service"),
             F.month(utc_date("pickup_ts")).alias("month"),
             F.weekday(utc_date("pickup_ts")).alias("weekday"),
@@ -103,9 +111,10 @@ def _examples(star: Star, cut_off: date, outcome: Column) -> tuple[DataFrame, fl
     )
     mean, varies = examples.agg(F.avg("label"), F.min("label") < F.max("label")).first()
     described = examples
-    for key in ("carrier_id", "lane_id"):
+    for key in _TRACKED:
         described = lookup(described, _track_records(examples, key, mean or 0.0), key)
-    return described.withColumn("features", array_to_vector(F.array(*_features()))), mean, bool(varies)
+    records = {f"{key}_record": F.get(f"{key}_record", F.col("fold")) for key in _TRACKED}
+    return staged(described.withColumns(records).drop(*_TRACKED)), mean, bool(varies)
 
 
 def _track_records(examples: DataFrame, key: str, mean: float) -> DataFrame:
@@ -121,24 +130,22 @@ def _track_records(examples: DataFrame, key: str, mean: float) -> DataFrame:
     return examples.groupBy(key).agg(F.array(*map(without, range(FOLDS + 1))).alias(f"{key}_record"))
 
 
-def _features() -> list[Column]:
-    """Finite numbers for any input: a missing value is 0 with a marker, and absurd ones are clamped."""
-    levels = {"service": SERVICES, "month": range(1, 13), "weekday": range(7), "shift": range(8)}
-    ranges = {"weight_kg": 50_000, "distance_km": 10_000, "std_transit_hours": 500, "safety_rating": 5}
-    values = [F.col(name) == level for name, known in levels.items() for level in known]
-    values += [_clamped(or_zero(name), 0, most) for name, most in ranges.items()]
-    values += [F.isnull(name) for name in ranges]
-    values += [F.get(f"{key}_record", F.col("fold")) for key in ("carrier_id", "lane_id")]
-    return [or_zero(value.cast("double")) for value in values]
+def _features() -> list[str]:
+    """SQL for numbers that are finite for any input: a missing value is 0 with a marker; absurd ones are clamped."""
+    values = [f"{name} = {level!r}" for name, levels in _LEVELS.items() for level in levels]
+    values += [f"least(greatest({name}, 0), {most})" for name, most in _RANGES.items()]
+    values += [f"{name} IS NULL" for name in _RANGES]
+    values += [f"{key}_record" for key in _TRACKED]
+    return [f"coalesce(double({value}), 0)" for value in values]
 
 
-def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-    """A fitted model as a plain expression, so that scoring stays in generated code and builds no vectors."""
-    terms = [feature * float(weight) for feature, weight in zip(_features(), model.coefficients.toArray()) if weight]
-    while len(terms) > 1:
-        terms = [*terms[2:], terms[0] + terms[1]]
-    return _clamped(sum(terms, F.lit(model.intercept)), -20, 20)
+def _training_set(examples: DataFrame) -> DataFrame:
+    features = array_to_vector(F.expr(f"array({', '.join(_features())})"))
+    return examples.filter("label IS NOT NULL").select(features.alias("features"), "label")
 
 
-def _clamped(value: Column, least: float, most: float) -> Column:
-    return F.least(F.greatest(value, F.lit(least)), F.lit(most))
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A fitted model as a plain expression, so that scoring stays in generated code and builds no vectors."""
+    weights = model.coefficients.toArray().tolist()
+    terms = [f"{model.intercept}D", *[f"{weight}D * {value}" for weight, value in zip(weights, _features()) if weight]]
+    return F.expr(f"least(greatest({' + '.join(terms)}, -{MAX_SCORE}), {MAX_SCORE})")

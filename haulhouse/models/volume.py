@@ -29,7 +29,8 @@ PRIOR_SHIPMENTS = 2_000
 
 def volume_forecast(spark: SparkSession, location: str, learn_through: date = date(2026, 6, 2)) -> DataFrame:
     """The forecast for the four weeks after ``learn_through``, beside the shipments that came."""
-    return forecast_volume(open_dataset(spark, location).star, CALENDAR_START, learn_through).reported("volume forecast")
+    star = open_dataset(spark, location).star
+    return forecast_volume(star, CALENDAR_START, learn_through).reported("volume forecast")
 
 
 def forecast_volume(star: Star, learn_from: date, learn_through: date) -> Scored:

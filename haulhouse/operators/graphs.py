@@ -1,17 +1,22 @@
-"""Shortest paths and connected components as repeated joins.
+"""Shortest paths and connected components.
 
-Both run until nothing changes, however many passes that takes, and checkpoint after each pass
-to keep plans short. Hubs are safe: neighbours are reduced with ``min``, never collected.
+Repeated joins run until nothing changes, however many passes that takes, and checkpoint after each
+pass to keep plans short. Hubs are safe: neighbours are reduced with ``min``, never collected.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.operators.joins import lookup
 from haulhouse.session import checkpointed
 
+# A graph of this many links takes a task about a second and a hundred megabytes.
+MAX_TASK_LINKS = 500_000
+
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The least ``length`` from each source to each ``node`` it reaches, and the fewest ``hops`` of that length.
@@ -32,15 +37,52 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
             return paths.filter("hops > 0").drop("improved")
 
 
-def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Each ``node`` with its ``component``, named by the least node in it.
+def connected_components(edges: DataFrame, within: Sequence[str], task_links: int = MAX_TASK_LINKS) -> DataFrame:
+    """Each ``node`` with its ``component``, named by the least node in it, and that component's ``size``.
 
     ``edges`` has ``src`` and ``dst``, in either direction; each ``within`` group is a graph of its
-    own. Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and
-    Beyond", 2014) alternate until every component is a star, in O(log^2 n) passes at worst.
+    own. Graphs are measured first. One with at most ``task_links`` distinct links is solved inside
+    a task, in a single pass. Larger ones are solved by joins, spread over the cluster.
     """
     ends = [F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")]
-    given = checkpointed(edges.select(*within, *ends).distinct())
+    links = checkpointed(edges.select(*within, *ends).distinct())
+    large = links.groupBy(*within).count().filter(F.col("count") > task_links).drop("count")
+    if large.isEmpty():
+        return _components_in_tasks(links, within)
+    small_graphs = _components_in_tasks(lookup(links, large, within, "left_anti", null_safe=True), within)
+    large_graphs = _components_by_joins(lookup(links, large, within, "left_semi", null_safe=True), within)
+    return small_graphs.unionByName(large_graphs)
+
+
+def _components_in_tasks(links: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Union-find per graph. The function is nested so that it travels to executors that lack this package."""
+
+    def solve(graph: pa.Table) -> pa.Table:
+        parents = {}
+
+        def root(node):
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = node = parents[parent]
+            return node
+
+        for high, low in zip(graph["high"].to_pylist(), graph["low"].to_pylist()):
+            least, other = sorted((root(high), root(low)))
+            parents[other] = least
+        components = list(map(root, parents))
+        sizes, kind = Counter(components), graph["low"].type
+        group = {name: pa.repeat(graph[name][0], len(parents)) for name in within}
+        nodes = {"node": pa.array(list(parents), kind), "component": pa.array(components, kind)}
+        return pa.table({**group, **nodes, "size": [sizes[component] for component in components]})
+
+    schema = links.selectExpr(*within, "high AS node", "low AS component", "0L AS size").schema
+    return links.groupBy(*within).applyInArrow(solve, schema)
+
+
+def _components_by_joins(given: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Large-star and small-star steps alternate until every component is a star, in O(log^2 n) passes at worst.
+
+    See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014.
+    """
     links = given.filter("high <> low")
     while True:
         links = checkpointed(_small_star(_large_star(links, within), within))
@@ -48,7 +90,9 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
             break
     stars = links.drop("moved").unionByName(given.filter("high = low"))
     members = stars.select(*within, F.explode(F.array("high", "low")).alias("node"), "low")
-    return members.groupBy(*within, "node").agg(F.min("low").alias("component"))
+    nodes = members.groupBy(*within, "node").agg(F.min("low").alias("component"))
+    sizes = nodes.groupBy(*within, "component").agg(F.count("*").alias("size"))
+    return lookup(nodes, sizes, [*within, "component"], null_safe=True)
 
 
 def _least_neighbours(links: DataFrame, within: Sequence[str]) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from haulhouse.operators.joins import lookup
 
@@ -12,13 +11,14 @@ def newest(rows: DataFrame, keys: Sequence[str], recency: str) -> DataFrame:
     """One row per key, null keys being one key: the one with the greatest ``recency``.
 
     Ties go to the greatest row, comparing the other columns in order with nulls least, so the
-    choice does not depend on input order, repeats or task retries. It is an aggregate and not a
-    window: each task reduces its copies of a key to one before the shuffle, however hot the key.
-    The hash among the grouping keys lets the sort decide on eight bytes, where ids share a prefix.
+    choice does not depend on input order, repeats or task retries.
+
+    A hot key is safe. Spark plans "row number 1" as a partial ``WindowGroupLimit`` ahead of the
+    shuffle, so each task sends on only its own best row of a key, however many copies it read.
     """
-    order = ", ".join([recency, *[name for name in rows.columns if name not in (*keys, recency)]])
-    winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.expr(f"max(struct({order})) AS winner"))
-    return winners.selectExpr(*[name if name in keys else f"winner.{name}" for name in rows.columns])
+    order = [f"{name} DESC" for name in dict.fromkeys([recency, *rows.columns]) if name not in keys]
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}) AS _place"
+    return rows.selectExpr("*", place).filter("_place = 1").drop("_place")
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -72,10 +72,9 @@ def load_shipments(lake: Lakehouse, bronze: DataFrame, carriers: DataFrame, load
     rows = silver.full_batch(bronze, carriers) if load.full else silver.daily_batch(bronze, carriers, load.load_date)
     with cached(rows) as batch:
         latest_pickup = batch.agg(iso_seconds(F.max(F.when(silver.is_good(), F.col("pickup_ts"))))).first()[0]
+        good, bad = silver.good_rows(batch), silver.bad_rows(batch).withColumn("load_date", F.lit(load.load_date))
         merged, quarantined = concurrently(
-            lake.spark,
-            lambda: _store_shipments(lake, silver.good_rows(batch), load),
-            lambda: quarantine(lake, silver.bad_rows(batch).withColumn("load_date", F.lit(load.load_date)), load.load_id),
+            lake.spark, lambda: _store_shipments(lake, good, load), lambda: quarantine(lake, bad, load.load_id)
         )
     written = merged.inserted + merged.updated
     table_rows = written if load.full else lake.shipments.read().count()
@@ -89,6 +88,6 @@ def quarantine(lake: Lakehouse, bad: DataFrame, load_id: str) -> int:
 
 
 def _store_shipments(lake: Lakehouse, good: DataFrame, load: Load) -> Merged:
-    """Each row names the load that last wrote it."""
-    stamped = good.withColumn("load_id", F.lit(load.load_id))
+    """Each row names the run that last wrote it, as the run log does."""
+    stamped = good.withColumn("run_id", F.lit(load.run_id))
     return Merged(lake.shipments.replace(stamped), 0) if load.full else lake.shipments.merge(stamped, "shipment_id")

@@ -10,7 +10,7 @@ from haulhouse.layers.quality import VolumeBand
 from haulhouse.plans import control
 from haulhouse.plans.gate import Verdict, check_load
 from haulhouse.plans.ingest import Ingested, ingest
-from haulhouse.plans.publish import Published, build_gold, build_scorecard
+from haulhouse.plans.publish import Published, build_scorecard, refresh_gold
 from haulhouse.plans.runs import DQ_FAILED, SKIPPED, SUCCEEDED, Load, Step, attempt, record, run_status, yesterday
 from haulhouse.session import small_frame
 from haulhouse.sources.lakehouse import Lakehouse
@@ -77,7 +77,7 @@ def run_nightly(
     if report.status != SUCCEEDED:
         return report
 
-    gold = attempt("gold", None, lambda: build_gold(lake))
+    gold = attempt("gold", None, lambda: refresh_gold(lake))
     month = f"{load.load_date:%Y-%m}"
     scorecard = None if gold.failed else attempt("scorecard", None, lambda: build_scorecard(lake, month))
     record(lake, load, [step for step in (gold, scorecard) if step])

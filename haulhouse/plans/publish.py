@@ -1,5 +1,6 @@
 """Building what reports read: the gold star and the scorecard snapshots."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -23,16 +24,65 @@ class Published:
 
 def build_gold(lake: Lakehouse) -> Published:
     """Replace the four gold tables from stored silver. Each is written compact and sorted, in one go."""
-    carriers = gold.current_members(lake.silver("dim_carriers").read(), "carrier_id")
-    lanes = gold.current_members(lake.silver("dim_lanes").read(), "lane_id")
+    return Published(_write_star(lake, periods=None))
+
+
+def refresh_gold(lake: Lakehouse) -> Published:
+    """Leave the same tables as :func:`build_gold`, but cost again only the pickup periods that have changed.
+
+    That makes a night's work follow the size of its load and not that of the history. Loads that
+    the gate held back are picked up too, because changes count from the last finished refresh.
+    """
+    periods = stale_periods(lake)
+    written = _write_star(lake, periods)
+    lake.gold_lineage.replace(_lineage(lake))
+    return Published(written if periods is None else lake.facts.read().count())
+
+
+def stale_periods(lake: Lakehouse) -> set[str] | None:
+    """The fact partitions that no longer follow from silver, or None if none can be trusted.
+
+    A period is stale if its shipments or its facts were written after the last refresh, or if it
+    has a shipment on a lane that has since come, gone or changed its distance.
+    """
+    if not (lake.gold_lineage.partitions() and lake.facts.exists() and lake.dim_lanes.exists()):
+        return None
+    rewritten = _unshared(lake.gold_lineage.read(), _lineage(lake)).collect()
+    if any(row.table_name == "lanes" for row in rewritten):
+        return None
+    periods = {row.partition for row in rewritten}
+    then, now = lake.dim_lanes.read(), _dimension(lake, "dim_lanes", "lane_id")
+    altered = _unshared(*[lanes.select("lane_id", "distance_km") for lanes in (then, now)])
+    return periods if altered.isEmpty() else periods | lake.shipments.partitions_holding(altered, "lane_id")
+
+
+def _write_star(lake: Lakehouse, periods: Collection[str] | None) -> int:
+    """Write the dimensions, and the facts of ``periods`` or of all time. Return the number of facts written."""
+    carriers, lanes = _dimension(lake, "dim_carriers", "carrier_id"), _dimension(lake, "dim_lanes", "lane_id")
     facts, *_ = concurrently(
         lake.spark,
-        lambda: lake.facts.replace(gold.costed_legs(lake.shipments.read(), lanes)),
+        lambda: lake.facts.replace(gold.costed_legs(lake.shipments.read(periods), lanes), periods),
         lambda: lake.dim_carriers.replace(carriers),
         lambda: lake.dim_lanes.replace(lanes),
         lambda: lake.dim_date.replace(gold.calendar(lake.spark)),
     )
-    return Published(facts)
+    return facts
+
+
+def _dimension(lake: Lakehouse, source: str, key: str) -> DataFrame:
+    return gold.current_members(lake.silver(source).read(), key)
+
+
+def _lineage(lake: Lakehouse) -> DataFrame:
+    """The present state of the facts and of what they are built from, one row per partition."""
+    tables = {"shipments": lake.shipments, "lanes": lake.dim_lanes, "facts": lake.facts}
+    states = [table.fingerprints().withColumn("table_name", F.lit(name)) for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, states)
+
+
+def _unshared(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows that only one of two sets holds."""
+    return left.unionByName(right).groupBy(*left.columns).count().filter("count = 1").drop("count")
 
 
 def replace_scorecard_month(lake: Lakehouse, facts: DataFrame, carriers: DataFrame, year_month: str) -> Published:

@@ -14,8 +14,10 @@ from haulhouse.dataset import SOURCE_OF_EXTRACT, Dataset
 from haulhouse.functions.parsing import parse_timestamp
 from haulhouse.functions.times import utc_date
 from haulhouse.layers import marts, silver
-from haulhouse.plans import conform, gate, publish
-from haulhouse.plans.runs import Load
+from haulhouse.operators.joins import lookup
+from haulhouse.operators.versions import upsert
+from haulhouse.plans import conform, control, gate, publish
+from haulhouse.plans.runs import Load, yesterday
 from haulhouse.session import concurrently, small_frame, work_folder
 from haulhouse.sources.extracts import extract_bytes, read_extract
 from haulhouse.sources.lakehouse import Lakehouse
@@ -27,6 +29,11 @@ def lakehouse_for(spark: SparkSession, data_dir: str, lake_root: str | None = No
     return Lakehouse.at(spark, lake_root, extract_bytes(spark, data_dir, "raw_shipments"))
 
 
+def last_landing_date(bronze: DataFrame) -> date:
+    """The most recent night in a bronze table; yesterday if it is empty."""
+    return bronze.agg(F.max("landing_date")).first()[0] or yesterday()
+
+
 def conform_extract(lake: Lakehouse, data_dir: str, extract: str) -> DataFrame:
     """Replace the silver table of the carrier, lane or fuel extract, and return it."""
     source = SOURCE_OF_EXTRACT[extract]
@@ -54,7 +61,7 @@ def silver_shipments(spark: SparkSession, data_dir: str, lake_root: str | None =
     """Load all shipments, and return the good ones: the version of each that landed last."""
     lake = lakehouse_for(spark, data_dir, lake_root)
     _load_all_shipments(lake, data_dir)
-    return lake.shipments.read().drop("load_id")
+    return lake.shipments.read().drop("run_id")
 
 
 def quarantine_shipments(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -64,20 +71,54 @@ def quarantine_shipments(spark: SparkSession, data_dir: str, lake_root: str | No
     return lake.quarantine.read([load.load_id]).drop("load_date", "load_id")
 
 
+def watermark_advance(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, load_date: date = date(2026, 1, 15)
+) -> DataFrame:
+    """Load one pickup day, and return the control table with the latest pickup written as the watermark."""
+    lake, data = lakehouse_for(spark, data_dir, lake_root), Dataset(spark, data_dir)
+    loaded = conform.load_shipments(lake, data.table("raw_shipments"), data.table("raw_carriers"), Load(load_date))
+    lake.control.replace(control.with_watermark(data.table("ingestion_control"), "shipments", loaded.watermark))
+    return lake.control.read()
+
+
 def quality_gate_full(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, enforce: bool = False
 ) -> DataFrame:
     """The checks that a full load would face. With ``enforce`` a failure raises, after it is recorded."""
-    carriers = read_extract(spark, data_dir, "raw_carriers")
-    batch = silver.full_batch(read_extract(spark, data_dir, "raw_shipments"), carriers)
-    return checks_of(spark, gate.check_rows(Lakehouse.at(spark, lake_root), Load(full=True), batch, carriers), enforce)
-
-
-def checks_of(spark: SparkSession, verdict: gate.Verdict, enforce: bool) -> DataFrame:
-    """A verdict as rows; with ``enforce``, only if it passed."""
+    data = Dataset(spark, data_dir)
+    carriers = data.table("raw_carriers")
+    batch = silver.full_batch(data.shipment_history, carriers)
+    return _checked(Lakehouse.at(spark, lake_root), Load(full=True), batch, carriers, enforce)
+
+
+def quality_gate_daily(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    load_date: date | None = None,
+    enforce: bool = False,
+) -> DataFrame:
+    """The checks that the merge of ``load_date``, by default the last night, would face. See :func:`quality_gate_full`.
+
+    The scope is that day's rows after the merge, including stored ones that a bad correction left
+    in place. Only a shipment that was ever dated on that day can be among them.
+    """
+    bronze, carriers = (read_extract(spark, data_dir, name) for name in ("raw_shipments", "raw_carriers"))
+    load = Load(load_date or last_landing_date(bronze))
+    concerned = silver.picked_up_on(bronze, load.load_date).select("shipment_id").distinct()
+    earlier = bronze.filter(F.col("landing_date") < load.load_date)
+    stored = silver.full_batch(lookup(earlier, concerned, "shipment_id", "left_semi", null_safe=True), carriers)
+    batch = silver.daily_batch(bronze, carriers, load.load_date)
+    merged = upsert(silver.good_rows(stored), silver.good_rows(batch), "shipment_id")
+    loaded = merged.unionByName(silver.bad_rows(batch), allowMissingColumns=True)
+    return _checked(Lakehouse.at(spark, lake_root), load, loaded, carriers, enforce)
+
+
+def _checked(lake: Lakehouse, load: Load, loaded: DataFrame, carriers: DataFrame, enforce: bool) -> DataFrame:
+    verdict = gate.check_rows(lake, load, loaded, carriers)
     if enforce:
         verdict.enforce()
-    return small_frame(spark, verdict.checks, schemas.CHECK_RESULT)
+    return small_frame(lake.spark, verdict.checks, schemas.CHECK_RESULT)
 
 
 def gold_dim_carriers(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -138,7 +179,6 @@ def landing_export(spark: SparkSession, data_dir: str, landing_root: str | None
 
 
 def _load_all_shipments(lake: Lakehouse, data_dir: str) -> Load:
-    bronze, carriers = (read_extract(lake.spark, data_dir, name) for name in ("raw_shipments", "raw_carriers"))
-    load = Load(full=True)
-    conform.load_shipments(lake, bronze, carriers, load)
+    data, load = Dataset(lake.spark, data_dir), Load(full=True)
+    conform.load_shipments(lake, data.shipment_history, data.table("raw_carriers"), load)
     return load

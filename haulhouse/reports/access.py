@@ -43,6 +43,12 @@ def role_carrier_portal(spark: SparkSession, location: str, carrier_id: str = "C
     return facts.select(*[name for name in schemas.FACT.names if name in facts.columns])
 
 
+def carrier_portal_scorecard(spark: SparkSession, location: str, carrier_id: str = "CAR001") -> DataFrame:
+    """The monthly scorecard as an outside carrier may see it: its own rows, without the margin."""
+    data = open_dataset(spark, location)
+    return roles.carrier_portal(carrier_id).view_scorecard(data.scorecard.drop("snapshot_utc"), data.star)
+
+
 def role_user_region(spark: SparkSession, location: str) -> DataFrame:
     """The lanes and totals that each report user sees, to audit the grants.
 

@@ -56,7 +56,7 @@ def foreign_key_orphans(spark: SparkSession, location: str) -> DataFrame:
         used = _stacked(data.table(table).select(F.lit(table).alias("table_name"), key) for table in users)
         counts = used.groupBy("table_name", key).agg(F.count("*").alias("orphan_rows"))
         unmatched = lookup(counts, data.table(owner).select(key).distinct(), key, "left_anti")
-        return unmatched.select("table_name", F.lit(key).alias("column_name"), F.col(key).alias("key_value"), "orphan_rows")
+        return unmatched.selectExpr("table_name", f"'{key}' AS column_name", f"{key} AS key_value", "orphan_rows")
 
     return _stacked(orphans(*foreign_key) for foreign_key in _FOREIGN_KEYS)
 
@@ -80,7 +80,6 @@ def conversion_failures(spark: SparkSession, location: str) -> DataFrame:
 def shipment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Per landing day, where a full load takes the bronze shipment rows: each ends in exactly one class."""
     data = open_dataset(spark, location)
-    bronze = data.table("raw_shipments")
     lanes = data.table("raw_lanes").select("lane_id", F.lit(True).alias("known_lane")).distinct()
     fate = (
         F.when(~silver.is_good(), "quarantined")
@@ -88,10 +87,9 @@ def shipment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
         .when(F.isnull("known_lane"), "no_lane")
         .otherwise("in_fact")
     )
-    survivors = lookup(silver.full_batch(bronze, data.table("raw_carriers")), lanes, "lane_id")
-    entries = bronze.select("landing_date").unionByName(
-        survivors.select("landing_date", fate.alias("fate")), allowMissingColumns=True
-    )
+    survivors = lookup(silver.full_batch(data.shipment_history, data.table("raw_carriers")), lanes, "lane_id")
+    arrivals = data.table("raw_shipments").select("landing_date")
+    entries = arrivals.unionByName(survivors.select("landing_date", fate.alias("fate")), allowMissingColumns=True)
     landed = F.count_if(F.isnull("fate"))
     classes = ("quarantined", "not_delivered", "no_lane", "in_fact")
     return entries.groupBy("landing_date").agg(

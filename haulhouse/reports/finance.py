@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulhouse.dataset import open_dataset
-from haulhouse.functions.money import exact, or_zero, ratio
+from haulhouse.functions.money import exact, exact_sum, or_zero, ratio
 from haulhouse.functions.times import utc_month, year_month
 from haulhouse.layers import gold, marts, silver
 from haulhouse.operators.joins import lookup
@@ -55,7 +55,7 @@ def scorecard_restatement(spark: SparkSession, location: str) -> DataFrame:
     window sees at most one row per shipment and month, however often a shipment was sent.
     """
     data = open_dataset(spark, location)
-    versions = silver.convert_shipments(data.table("raw_shipments"))
+    versions = silver.convert_shipments(data.shipment_history)
     monthly = silver.survivors(versions.withColumn("stands_from", F.trunc("landing_date", "month")), "stands_from")
     next_version = F.lead("stands_from").over(Window.partitionBy("shipment_id").orderBy("stands_from"))
     dated = monthly.withColumns({"stands_until": next_version, "month": utc_month("pickup_ts")})
@@ -67,7 +67,7 @@ def scorecard_restatement(spark: SparkSession, location: str) -> DataFrame:
 
     def figures(side: Column) -> dict[str, Column]:
         def money(amount: str) -> Column:
-            return or_zero(marts.booked(F.sum(F.when(side, exact(amount)))))
+            return or_zero(marts.booked(exact_sum(F.when(side, F.col(amount)))))
 
         return {
             "shipments": F.count_if(side),
@@ -89,8 +89,8 @@ def fuel_surcharge_recovery(spark: SparkSession, location: str) -> DataFrame:
     Purchases and shipments go into one aggregate side by side, so neither can multiply the other.
     """
     data = open_dataset(spark, location)
-    spend = F.col("litres") * exact("price_per_litre_eur")
-    surcharge = exact("total_cost_eur") - exact("linehaul_cost_eur")
+    spend = F.col("litres") * F.col("price_per_litre_eur")
+    surcharge = F.col("total_cost_eur") - F.col("linehaul_cost_eur")
     bought = data.fuel.select(
         "carrier_id", F.trunc("purchase_date", "month").alias("month"), "litres", spend.alias("spend")
     )
@@ -98,9 +98,8 @@ def fuel_surcharge_recovery(spark: SparkSession, location: str) -> DataFrame:
         "carrier_id", utc_month("pickup_ts").alias("month"), "distance_km", surcharge.alias("surcharge")
     )
     entries = bought.unionByName(paid, allowMissingColumns=True).dropna(subset=["carrier_id", "month"])
-    totals = entries.groupBy("carrier_id", "month").agg(
-        *[or_zero(F.sum(name)).alias(name) for name in ("litres", "spend", "distance_km", "surcharge")]
-    )
+    sums = {"litres": F.sum, "spend": exact_sum, "distance_km": F.sum, "surcharge": exact_sum}
+    totals = entries.groupBy("carrier_id", "month").agg(*[or_zero(add(name)).alias(name) for name, add in sums.items()])
     return totals.select(
         "carrier_id",
         year_month("month").alias("year_month"),
@@ -116,12 +115,15 @@ def carrier_rate_audit(spark: SparkSession, location: str) -> DataFrame:
     """Billed linehaul against distance times the agreed rate, per carrier and month. Underbilling offsets nothing."""
     facts = open_dataset(spark, location).detailed_star.facts_with("contracted_rate_per_km_eur")
     audited = facts.dropna(subset=["pickup_ts", "distance_km", "linehaul_cost_eur", "contracted_rate_per_km_eur"])
-    billed, agreed = exact("linehaul_cost_eur"), F.col("distance_km") * exact("contracted_rate_per_km_eur")
+    billed, distance, rate = F.col("linehaul_cost_eur"), F.col("distance_km"), F.col("contracted_rate_per_km_eur")
+    excess = billed - distance * rate
+    # Doubles cannot tell a bill at exactly the agreed price from one a hair above it.
+    overbilled = F.when(F.abs(excess) < 0.001, exact(billed) > distance * exact(rate)).otherwise(excess > 0)
     totals = audited.groupBy("carrier_id", utc_month("pickup_ts").alias("year_month")).agg(
         F.count("*").alias("shipments"),
-        F.sum(billed).cast("double").alias("billed_eur"),
-        F.sum(agreed).cast("double").alias("contracted_eur"),
-        F.count_if(billed > agreed).alias("overbilled_shipments"),
-        F.sum(F.greatest(billed - agreed, F.lit(0))).cast("double").alias("overbilled_eur"),
+        exact_sum(billed).cast("double").alias("billed_eur"),
+        exact_sum(distance * rate).cast("double").alias("contracted_eur"),
+        F.count_if(overbilled).alias("overbilled_shipments"),
+        exact_sum(F.when(overbilled, excess).otherwise(0)).cast("double").alias("overbilled_eur"),
     )
     return totals.withColumn("year_month", year_month("year_month"))

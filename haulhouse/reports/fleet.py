@@ -13,7 +13,6 @@ from haulhouse.dataset import Dataset, open_dataset
 from haulhouse.functions.money import ratio
 from haulhouse.functions.times import HOUR, floor_to
 from haulhouse.layers import telematics
-from haulhouse.operators.joins import lookup
 from haulhouse.operators.ranking import with_count_rank
 from haulhouse.operators.runs import runs_above
 from haulhouse.semantic.query import evaluate

@@ -58,6 +58,4 @@ def carrier_network_components(spark: SparkSession, location: str) -> DataFrame:
     """Each carrier's cities, split into the areas within which its own legs can be chained."""
     facts = open_dataset(spark, location).star.facts_with("origin_city", "dest_city")
     edges = facts.selectExpr("carrier_id", "origin_city AS src", "dest_city AS dst").dropna()
-    cities = connected_components(edges, within=["carrier_id"]).toDF("carrier_id", "city", "area")
-    sizes = cities.groupBy("carrier_id", "area").agg(F.count("*").alias("area_cities"))
-    return lookup(cities, sizes, ["carrier_id", "area"])
+    return connected_components(edges, within=["carrier_id"]).toDF("carrier_id", "city", "area", "area_cities")

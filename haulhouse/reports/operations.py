@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from haulhouse.dataset import open_dataset
 from haulhouse.functions.money import or_zero
-from haulhouse.functions.times import utc_date
-from haulhouse.layers import quality, silver
+from haulhouse.functions.times import HOUR, floor_to, utc_date
+from haulhouse.layers import quality, silver, telematics
 from haulhouse.plans import control
 from haulhouse.plans.runs import DQ_FAILED, FAILED, SUCCEEDED
 
+# Dispatchers expect to hear of an excursion within a minute.
+PROMPT_SECONDS = 60
+
 
 def active_sources(
     spark: SparkSession, location: str, table_filters: Sequence[str] = (control.ALL_SOURCES, "shipments")
@@ -52,13 +55,13 @@ def quality_history(spark: SparkSession, location: str) -> DataFrame:
     data = open_dataset(spark, location)
     bronze = data.table("raw_shipments")
     nights = bronze.select(F.explode(F.sequence(F.min("landing_date"), F.max("landing_date"))).alias("load_date"))
-    return quality.daily_history(silver.all_daily_batches(bronze, data.table("raw_carriers")), nights)
+    return quality.daily_history(silver.all_daily_batches(data.shipment_history, data.table("raw_carriers")), nights)
 
 
 def quarantine_trend(spark: SparkSession, location: str) -> DataFrame:
     """Quarantined shipments per load date and reason, with their share of the batch, to show a source degrading."""
     data = open_dataset(spark, location)
-    batches = silver.all_daily_batches(data.table("raw_shipments"), data.table("raw_carriers"))
+    batches = silver.all_daily_batches(data.shipment_history, data.table("raw_carriers"))
     counts = batches.groupBy("load_date", silver.REASON).agg(F.count("*").alias("quarantined"))
     sized = counts.withColumn("batch_rows", F.sum("quarantined").over(Window.partitionBy("load_date")))
     return silver.bad_rows(sized).withColumn("quarantine_share", F.col("quarantined") / F.col("batch_rows"))
@@ -83,3 +86,22 @@ def late_arrivals(spark: SparkSession, location: str) -> DataFrame:
             F.max("delay").alias("max_delay_days"),
         )
     )
+
+
+def rejected_messages(spark: SparkSession, location: str) -> DataFrame:
+    """The telematics messages that gave no ping, with the reason, so that a faulty device can be traced."""
+    return telematics.rejected_messages(open_dataset(spark, location).table("ping_messages"))
+
+
+def feed_latency(spark: SparkSession, location: str) -> DataFrame:
+    """How promptly each carrier's pings arrive, per hour of arrival. Alerts can be no faster than their pings."""
+    delay = F.unix_seconds("received_at") - F.unix_seconds("ts")
+    pings = open_dataset(spark, location).table("raw_pings")
+    return pings.groupBy("carrier_id", floor_to("received_at", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("pings"),
+        F.count_if(delay.between(0, PROMPT_SECONDS)).alias("prompt"),
+        F.count_if(delay > PROMPT_SECONDS).alias("delayed"),
+        F.count_if(delay < 0).alias("clock_ahead"),
+        F.count_if(delay.isNull()).alias("undated"),
+        F.max(delay).alias("max_delay_seconds"),
+    )

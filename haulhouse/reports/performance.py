@@ -116,7 +116,8 @@ def margin_decomposition(
     measures = ["shipments", "margin"]
     leaves = summed(fact_parts(open_dataset(spark, location).star, measures, path), path)
     depth = (len(path) - F.bit_count(F.grouping_id())).alias("depth")
-    nodes = checkpointed(leaves.rollup(*path).agg(depth, *part_sums(leaves)).select("depth", *path, *values_of(measures)))
+    levels = leaves.rollup(*path).agg(depth, *part_sums(leaves))
+    nodes = checkpointed(levels.select("depth", *path, *values_of(measures)))
 
     def address(length: Column) -> Column:
         return F.slice(F.array(*[F.col(name).cast("string") for name in path]), 1, length)

@@ -19,7 +19,15 @@ def monthly_trend(spark: SparkSession, location: str) -> DataFrame:
     """The headline measures per calendar month, numbered in time order (a window over months only)."""
     months = ["year", "month_num", "month"]
     trend = evaluate(open_dataset(spark, location).star, HEADLINE, by=months)
-    return trend.select(*months, F.row_number().over(Window.orderBy("year", "month_num")).alias("sort_order"), *HEADLINE)
+    sort_order = F.row_number().over(Window.orderBy("year", "month_num")).alias("sort_order")
+    return trend.select(*months, sort_order, *HEADLINE)
+
+
+def daily_volume(spark: SparkSession, location: str) -> DataFrame:
+    """The whole calendar with each day's shipments and revenue, so that a day without any stands out as a 0."""
+    star = open_dataset(spark, location).star
+    per_day = evaluate(star, ["shipments", "total_revenue"], by=["date"])
+    return star.calendar.join(per_day, "date", "left").fillna({"shipments": 0})
 
 
 def measures_mtd(spark: SparkSession, location: str) -> DataFrame:

@@ -60,7 +60,7 @@ PROVENANCE = columns(LANDED, file_path=TEXT)
 
 SILVER_SHIPMENT = columns(SHIPMENT, transit_hours=DOUBLE)
 SHIPMENT_VERSION = columns(SILVER_SHIPMENT, LANDED)
-LOADED_SHIPMENT = columns(SILVER_SHIPMENT, load_id=TEXT)
+LOADED_SHIPMENT = columns(SILVER_SHIPMENT, run_id=TEXT)
 QUARANTINED = columns(SILVER_SHIPMENT, quarantine_reason=TEXT, quarantined_at=TIME, load_date=DATE, load_id=TEXT)
 
 FACT = columns(
@@ -134,6 +134,7 @@ RUN_LOG = columns(
 FAILURE_NOTICE = columns(run_id=TEXT, table_name=TEXT, load_date=DATE, subject=TEXT, detail=TEXT, raised_utc=TIME)
 CHECK_RESULT = columns(check_name=TEXT, observed=LONG, passed=FLAG, gate_passed=FLAG)
 RECORDED_CHECK = columns(CHECK_RESULT, load_id=TEXT, load_date=DATE, checked_utc=TIME)
+LINEAGE = columns(table_name=TEXT, partition=TEXT, fingerprint=LONG)
 COPY_REPORT = columns(table_name=TEXT, write_mode=TEXT, files_read=LONG, rows_loaded=LONG, status=TEXT, run_status=TEXT)
 STAGE_REPORT = columns(stage=TEXT, status=TEXT, row_count=LONG, watermark_value=TEXT)
 CATCH_UP_REPORT = columns(

@@ -12,7 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.money import exact, or_zero, ratio
+from haulhouse.functions.money import exact_sum, or_zero, ratio
 from haulhouse.functions.times import HOUR
 from haulhouse.semantic.star import Star
 
@@ -37,8 +37,8 @@ def _transit_seconds() -> Column:
 # What one fact adds to each part.
 _PARTS: dict[str, Callable[[], Column]] = {
     "_facts": lambda: F.lit(1),
-    "_revenue": lambda: exact("customer_revenue_eur"),
-    "_cost": lambda: exact("total_cost_eur"),
+    "_revenue": lambda: F.col("customer_revenue_eur"),
+    "_cost": lambda: F.col("total_cost_eur"),
     "_km": lambda: F.col("distance_km"),
     "_kg": lambda: F.col("weight_kg"),
     "_on_time": lambda: within_standard().cast("int"),
@@ -46,6 +46,7 @@ _PARTS: dict[str, Callable[[], Column]] = {
     "_seconds": _transit_seconds,
     "_timed": lambda: F.isnotnull("transit_hours").cast("int"),
 }
+_MONEY_PARTS = ("_revenue", "_cost")
 
 
 @dataclass(frozen=True)
@@ -102,8 +103,13 @@ def parts_in(rows: DataFrame) -> list[str]:
 
 
 def part_sums(rows: DataFrame) -> list[Column]:
-    """The aggregates that add up the parts of ``rows`` under their own names."""
-    return [F.expr(f"sum({part}) AS {part}") for part in parts_in(rows)]
+    """The aggregates that add up the parts of ``rows`` under their own names. Money comes out as exact decimals."""
+    return [_part_sum(name, kind) for name, kind in rows.dtypes if name in _PARTS]
+
+
+@cache
+def _part_sum(name: str, kind: str) -> Column:
+    return (exact_sum(name) if name in _MONEY_PARTS and kind == "double" else F.sum(name)).alias(name)
 
 
 def summed(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -61,8 +61,8 @@ def window_totals(
 
     if "date" in periods and len(calcs) == 1 and calcs[0] in _RESTART:
         daily = summed(rows.join(F.broadcast(units), "_unit", "left_semi"), [*others, "_unit"])
-        running = _running_totals(daily, others, _RESTART[calcs[0]])
-        return running.join(F.broadcast(visible.select(*periods)), "date").withColumn("time_calc", F.lit(calcs[0].value))
+        running = _running_totals(daily, others, _RESTART[calcs[0]]).withColumn("time_calc", F.lit(calcs[0].value))
+        return running.join(F.broadcast(visible.select(*periods)), "date")
 
     if set(calcs) & set(_RESTART):
         # A unit lies in many to-date windows, so facts are summed before they are copied into those.

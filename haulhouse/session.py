@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -64,6 +66,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, as Parquet: better for many rows, of which later passes read only some columns."""
+    spark = rows.sparkSession
+    folder = Folder(spark, work_folder(spark, "staged")) / "rows"
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.literal)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several writes. Blocks lost with an executor are computed again from their inputs."""

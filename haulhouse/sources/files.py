@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can read: local, HDFS or an object store."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -13,9 +13,10 @@ class Folder:
 
     spark: SparkSession
     path: str
+    _parent: "Folder | None" = field(default=None, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}", self)
 
     @cached_property
     def _hadoop_path(self):
@@ -23,6 +24,8 @@ class Folder:
 
     @cached_property
     def _file_system(self):
+        if self._parent:
+            return self._parent._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @property

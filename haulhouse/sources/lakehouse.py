@@ -14,7 +14,7 @@ from haulhouse.functions.times import HOUR, utc_text
 from haulhouse.session import work_folder
 from haulhouse.sources.feeds import Feed
 from haulhouse.sources.files import Folder
-from haulhouse.sources.tables import Table
+from haulhouse.sources.tables import Ledger, Table
 
 # From this much history on, a day fills Parquet files of a good size.
 DAILY_PARTITIONS_FROM_BYTES = 64 * 2**30
@@ -54,10 +54,11 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.DAY, environment: str = "dev"):
         self.spark, self.root, self.grain, self.environment = spark, Folder(spark, str(root)), grain, environment
 
-        self.control = self._table("etl/ingestion_control", schemas.CONTROL)
-        self.run_log = self._table("etl/run_log", schemas.RUN_LOG)
-        self.failure_notices = self._table("etl/failure_notices", schemas.FAILURE_NOTICE)
-        self.quality_results = self._table("etl/quality_results", schemas.RECORDED_CHECK)
+        self.control = Ledger(self.root / "etl/ingestion_control", schemas.CONTROL)
+        self.run_log = Ledger(self.root / "etl/run_log", schemas.RUN_LOG)
+        self.failure_notices = Ledger(self.root / "etl/failure_notices", schemas.FAILURE_NOTICE)
+        self.quality_results = Ledger(self.root / "etl/quality_results", schemas.RECORDED_CHECK)
+        self.gold_lineage = Ledger(self.root / "etl/gold_lineage", schemas.LINEAGE)
 
         self.cities = self._table("lists/cities", schemas.CITY)
         self.user_regions = self._table("lists/user_regions", schemas.USER_REGION)

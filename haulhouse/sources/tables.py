@@ -60,6 +60,21 @@ class Table:
         """The rows of the table, or of the named partitions without listing the others."""
         return self._scan(partitions).drop(PART)
 
+    def fingerprints(self) -> DataFrame:
+        """Each ``partition`` with a ``fingerprint`` that changes whenever it is written. No file is opened.
+
+        It is a hash of the file names, into which Spark puts a new random id with every write.
+        """
+        files = self.spark.read.load(self.folder.literal, "binaryFile", recursiveFileLookup=True)
+        partition = F.regexp_extract("path", rf"/{PART}=([^/]+)/[^/]+\z", 1).alias("partition")
+        names = F.xxhash64(F.substring_index("path", "/", -1))
+        return files.groupBy(partition).agg(F.bit_xor(names).alias("fingerprint"))
+
+    def partitions_holding(self, keys: DataFrame, key: str) -> set[str]:
+        """The partitions with a row whose ``key`` is among ``keys``. Only that column is read."""
+        matches = lookup(self._scan().select(key, PART), keys, key, "left_semi")
+        return set(matches.agg(F.collect_set(PART)).first()[0])
+
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` and return their number."""
         return self._write(self._placed(rows), "append")["rows"]
@@ -133,13 +148,23 @@ class Table:
         return written["rows"]
 
     def _write(self, placed: DataFrame, mode: str) -> dict:
-        """Write well-sized files: the rebalance joins small partitions in a task and splits hot ones over many."""
         written = Observation()
-        balanced = placed.hint("rebalance", PART) if self.partitioning else placed.hint("rebalance")
         (
-            balanced.observe(written, F.count("*").alias("rows"), F.collect_set(PART).alias("partitions"))
+            self._spread(placed)
+            .observe(written, F.expr("count(*) AS rows"), F.expr(f"collect_set({PART}) AS partitions"))
             .sortWithinPartitions(PART, *self.sort_by)
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.folder.path, mode=mode, partitionBy=PART)
         )
         return written.get
+
+    def _spread(self, placed: DataFrame) -> DataFrame:
+        """For well-sized files, a rebalance joins small partitions in a task and splits hot ones over many."""
+        return placed.hint("rebalance", PART) if self.partitioning else placed.hint("rebalance")
+
+
+class Ledger(Table):
+    """A bookkeeping table. A write holds a row per source, check or partition, and goes straight into one file."""
+
+    def _spread(self, placed: DataFrame) -> DataFrame:
+        return placed.coalesce(1)
