@@ -2,7 +2,8 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulhouse import schemas
 from haulhouse.functions.parsing import conversions
@@ -78,9 +79,17 @@ class Dataset:
         return marts.scorecard(self.star.facts, self.carriers)
 
     @cached_property
-    def alerts(self) -> DataFrame:
-        """Telematics alerts."""
-        return telematics.alerts_from(self.table("raw_pings"))
+    def rejects(self) -> DataFrame:
+        """The telematics messages that gave no ping."""
+        return telematics.rejected_messages(self.table("ping_messages"))
+
+    def pings_after(self, moment: Column) -> DataFrame:
+        """The pings whose ``ts`` is later than ``moment``."""
+        return self.table("raw_pings").filter(F.col("ts") > moment)
+
+    def alerts_after(self, moment: Column) -> DataFrame:
+        """The alerts whose ``ts`` is later than ``moment``."""
+        return telematics.alerts_from(self.pings_after(moment))
 
 
 class StoredDataset(Dataset):
@@ -134,11 +143,17 @@ class StoredDataset(Dataset):
         return self.lake.scorecard.read()
 
     @cached_property
-    def alerts(self) -> DataFrame:
-        return self.lake.alerts.read()
+    def rejects(self) -> DataFrame:
+        return self.lake.rejects.read()
+
+    def pings_after(self, moment: Column) -> DataFrame:
+        return self.lake.pings.read(moment)
+
+    def alerts_after(self, moment: Column) -> DataFrame:
+        return self.lake.alerts.read(moment)
 
 
 def open_dataset(spark: SparkSession, location: str) -> Dataset:
-    """The data at ``location``: a lakehouse if it has the ``etl`` namespace, else a folder of extracts."""
+    """The data at ``location``: a lakehouse if jobs have stored tables there, else a folder of extracts."""
     lake = Lakehouse(spark, location)
-    return StoredDataset(lake) if (lake.root / "etl").exists() else Dataset(spark, location)
+    return StoredDataset(lake) if lake.exists() else Dataset(spark, location)

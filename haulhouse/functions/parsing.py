@@ -5,6 +5,7 @@ conversion first checks the shape of the text. Outer spaces are ignored. The che
 columns avoid regular expressions, which would cost more than the conversions themselves.
 """
 
+import math
 from functools import cache
 
 from pyspark.sql import Column
@@ -21,7 +22,9 @@ def parse_int(text: Column) -> Column:
 
 def parse_double(text: Column) -> Column:
     """An optional sign, digits and an optional fraction. Text that ends in a letter, as ``NaN`` does, is no number."""
-    return F.when(F.substring(F.rtrim(text), -1, 1) <= "9", text.try_cast("double"))
+    number = F.when(F.substring(F.rtrim(text), -1, 1) <= "9", text.try_cast("double"))
+    # The remainder leaves a finite number as it is and turns one that overflowed into NaN, without a second cast.
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_date(text: Column) -> Column:
@@ -36,7 +39,8 @@ def parse_timestamp(text: Column) -> Column:
     """
     bare = F.trim(text)
     zoned = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(F.concat(bare, F.lit("Z")))
-    return F.when(F.instr(bare, ":") == len("yyyy-MM-dd HH:"), F.try_to_timestamp(zoned))
+    well_formed = (F.instr(bare, "-") == len("yyyy-")) & (F.instr(bare, ":") == len("yyyy-MM-dd HH:"))
+    return F.when(well_formed, F.try_to_timestamp(zoned))
 
 
 def parse_moment(text: Column) -> Column:

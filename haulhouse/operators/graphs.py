@@ -102,14 +102,14 @@ def _least_neighbours(links: DataFrame, within: Sequence[str]) -> DataFrame:
 def _large_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Point the lower end of every link at that end's own least neighbour."""
     onward = _least_neighbours(links, within).withColumnRenamed("high", "low")
-    return lookup(links, onward, [*within, "low"]).selectExpr(
+    return lookup(links, onward, [*within, "low"], null_safe=True).selectExpr(
         *within, "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
     )
 
 
 def _small_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Hang every node, and its other lower neighbours, on its least neighbour."""
-    hung = lookup(links, _least_neighbours(links, within), [*within, "high"]).selectExpr(
+    hung = lookup(links, _least_neighbours(links, within), [*within, "high"], null_safe=True).selectExpr(
         *within, "if(low = least, high, low) AS high", "least AS low", "moved OR low <> least AS moved"
     )
     return hung.groupBy(*within, "high", "low").agg(F.bool_or("moved").alias("moved"))

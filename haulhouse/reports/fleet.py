@@ -6,7 +6,7 @@ so a truck whose clock runs ahead still shows.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.dataset import Dataset, open_dataset
@@ -24,7 +24,8 @@ SKETCH_BITS = 14
 def active_excursions(spark: SparkSession, location: str, now: datetime | None = None) -> DataFrame:
     """Refrigerated cargo running too warm in the last 15 minutes, per carrier, ranked by number of alerts."""
     data = open_dataset(spark, location)
-    warm = _recent(data, data.alerts, timedelta(minutes=15), now).filter(F.col("alert_type") == telematics.EXCURSION)
+    recent = data.alerts_after(_ago(data, timedelta(minutes=15), now))
+    warm = recent.filter(F.col("alert_type") == telematics.EXCURSION)
     per_carrier = warm.groupBy("carrier_id").agg(
         F.count("*").alias("excursions"), F.max(telematics.stated_temperature()).alias("max_temp")
     )
@@ -34,13 +35,13 @@ def active_excursions(spark: SparkSession, location: str, now: datetime | None =
 def alert_rate_last_hour(spark: SparkSession, location: str, now: datetime | None = None) -> DataFrame:
     """Alerts per carrier over the trailing hour, in five-minute bins."""
     data = open_dataset(spark, location)
-    return telematics.alert_counts(_recent(data, data.alerts, timedelta(hours=1), now))
+    return telematics.alert_counts(data.alerts_after(_ago(data, timedelta(hours=1), now)))
 
 
 def fleet_health(spark: SparkSession, location: str, now: datetime | None = None) -> DataFrame:
     """Mean speed against harsh braking per truck over the trailing hour, ranked by harsh brakes."""
     data = open_dataset(spark, location)
-    pings = _recent(data, data.table("raw_pings"), timedelta(hours=1), now)
+    pings = data.pings_after(_ago(data, timedelta(hours=1), now))
     per_truck = pings.groupBy("truck_id").agg(
         F.avg("speed_kph").alias("avg_speed"),
         F.count_if(F.col("event_type") == telematics.HARSH_BRAKE).alias("harsh_brakes"),
@@ -122,7 +123,6 @@ def carrier_safety_profile(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _recent(data: Dataset, rows: DataFrame, span: timedelta, now: datetime | None) -> DataFrame:
-    """The rows later than ``span`` before now. The bound reaches the scan, which skips older row groups."""
-    since = F.lit(now - span) if now else data.table("raw_pings").agg(F.max("received_at") - span).scalar()
-    return rows.filter(F.col("ts") > since)
+def _ago(data: Dataset, span: timedelta, now: datetime | None) -> Column:
+    """The moment ``span`` before now. As a bound it reaches the scan, which skips older days and row groups."""
+    return F.lit(now - span) if now else data.table("raw_pings").agg(F.max("received_at") - span).scalar()

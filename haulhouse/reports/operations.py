@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulhouse.dataset import open_dataset
 from haulhouse.functions.money import or_zero
 from haulhouse.functions.times import HOUR, floor_to, utc_date
-from haulhouse.layers import quality, silver, telematics
+from haulhouse.layers import quality, silver
 from haulhouse.plans import control
 from haulhouse.plans.runs import DQ_FAILED, FAILED, SUCCEEDED
 
@@ -90,7 +90,7 @@ def late_arrivals(spark: SparkSession, location: str) -> DataFrame:
 
 def rejected_messages(spark: SparkSession, location: str) -> DataFrame:
     """The telematics messages that gave no ping, with the reason, so that a faulty device can be traced."""
-    return telematics.rejected_messages(open_dataset(spark, location).table("ping_messages"))
+    return open_dataset(spark, location).rejects
 
 
 def feed_latency(spark: SparkSession, location: str) -> DataFrame:

@@ -17,7 +17,13 @@ WITH cells AS (
                      THEN try_cast(cell AS INT) IS NOT NULL
                 ELSE try_cast(cell AS DOUBLE) IS NOT NULL END AS readable
     FROM cells
+), declared(table_name, column_name) AS (
+    SELECT 'raw_shipments', unnest(['pickup_ts', 'delivery_ts', 'weight_kg', 'linehaul_cost_eur', 'fuel_surcharge_pct',
+                                    'customer_revenue_eur', 'on_time_flag'])
+    UNION ALL SELECT 'raw_carriers', unnest(['fleet_size', 'safety_rating', 'contracted_rate_per_km_eur'])
+    UNION ALL SELECT 'raw_lanes', unnest(['distance_km', 'std_transit_hours'])
+    UNION ALL SELECT 'raw_fuel', unnest(['purchase_date', 'litres', 'price_per_litre_eur'])
 )
 SELECT table_name, column_name, count(*) FILTER (readable) AS converted, count(*) FILTER (blank) AS missing,
        count(*) FILTER (NOT readable AND NOT blank) AS unreadable
-FROM tested GROUP BY ALL
+FROM declared LEFT JOIN tested USING (table_name, column_name) GROUP BY ALL

@@ -154,6 +154,7 @@ READING = columns(
     event_type=TEXT,
 )
 MESSAGE = columns(message_id=LONG, received_at=TIME, body=TEXT)
+REJECTED_MESSAGE = columns(MESSAGE, reject_reason=TEXT)
 PING = columns(columns(message_id=LONG), READING, received_at=TIME)
 ALERT = columns(truck_id=TEXT, carrier_id=TEXT, shipment_id=TEXT, ts=TIME, alert_type=TEXT, detail=TEXT, severity=TEXT)
 POSITION = columns(truck_id=TEXT, ts=TIME, lat=DOUBLE, lon=DOUBLE, speed_kph=DOUBLE, fuel_pct=DOUBLE, temp_c=DOUBLE)

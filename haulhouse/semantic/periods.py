@@ -86,7 +86,7 @@ def _bridge(visible: DataFrame, periods: Sequence[str], calcs: Sequence[TimeCalc
         if calc in _RESTART:
             units = F.sequence(F.trunc(last, _RESTART[calc]), last, step)
         elif calc == TimeCalc.PY:
-            units = F.array_distinct(F.transform("units", lambda unit: F.add_months(unit, -12)))
+            units = F.array_distinct(F.flatten(F.transform("units", _year_earlier)))
         else:
             units = F.col("units")
         return F.struct(F.lit(calc.value).alias("time_calc"), units.alias("window"))
@@ -95,6 +95,13 @@ def _bridge(visible: DataFrame, periods: Sequence[str], calcs: Sequence[TimeCalc
     return windows.select(*periods, "time_calc", F.explode("window").alias("_unit"))
 
 
+def _year_earlier(unit: Column) -> Column:
+    """What one of a period's ``units`` stands for a year earlier. A whole February takes in a leap day."""
+    earlier = F.add_months(unit, -12)
+    ends_whole_month = (unit == F.last_day(unit)) & F.array_contains("units", F.trunc(unit, "month"))
+    return F.sequence(earlier, F.when(ends_whole_month, F.last_day(earlier)).otherwise(earlier))
+
+
 def _running_totals(daily: DataFrame, by: Sequence[str], restart: str) -> DataFrame:
     """To-date sums for every ``date``, carried over days without facts to the end of the month or year.
 

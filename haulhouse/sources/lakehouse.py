@@ -16,6 +16,8 @@ from haulhouse.sources.feeds import Feed
 from haulhouse.sources.files import Folder
 from haulhouse.sources.tables import Ledger, Table
 
+NAMESPACES = frozenset({"bronze", "silver", "gold", "mart", "telematics", "lists", "etl"})
+
 # From this much history on, a day fills Parquet files of a good size.
 DAILY_PARTITIONS_FROM_BYTES = 64 * 2**30
 
@@ -49,7 +51,7 @@ def epoch_hour(moment: Column | str) -> Column:
 
 
 class Lakehouse:
-    """Tables in the namespaces ``bronze``, ``silver``, ``gold``, ``mart``, ``telematics``, ``lists`` and ``etl``."""
+    """The tables below ``root``, each in the folder of one of the :data:`NAMESPACES`."""
 
     def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain.DAY, environment: str = "dev"):
         self.spark, self.root, self.grain, self.environment = spark, Folder(spark, str(root)), grain, environment
@@ -75,6 +77,7 @@ class Lakehouse:
         self.scorecard = self._table("mart/carrier_scorecard", schemas.SCORECARD, lambda: F.col("year_month"))
 
         self.pings = Feed(self.root / "telematics/pings", schemas.PING)
+        self.rejects = Feed(self.root / "telematics/rejected_messages", schemas.REJECTED_MESSAGE, "received_at")
         self.alerts = Feed(self.root / "telematics/alerts", schemas.ALERT)
         self.notifications = Feed(self.root / "telematics/notifications", schemas.NOTIFICATION)
         self.positions = self._table("telematics/positions", schemas.POSITION, None, "truck_id")
@@ -87,6 +90,10 @@ class Lakehouse:
         """The lakehouse at ``root``, or a throwaway one on shared storage, laid out for that much history."""
         return cls(spark, root or work_folder(spark, "lakehouse"), Grain.for_size(history_bytes))
 
+    def exists(self) -> bool:
+        """Whether any job has stored a table here."""
+        return any((self.root / name).exists() for name in NAMESPACES)
+
     def bronze(self, source: str) -> Table:
         """A source's records as they landed, with the date and file they came in."""
         declared = schemas.LANDING.get(source)

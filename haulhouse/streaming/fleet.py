@@ -2,6 +2,7 @@
 
     messages -> pings -> alerts -> notifications, alert rate, escalations
                       -> latest positions
+             -> rejected messages
 
 Each arrow is a stream of its own that follows a stored table, so a failure in alerting never
 holds up the storing of pings, and a repaired stream catches up from where it stopped.
@@ -11,7 +12,7 @@ The running aggregates therefore live in their tables instead: a batch reads and
 partitions that it touches, and memory does not grow with history.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,7 @@ from haulhouse.sources.lakehouse import Lakehouse, epoch_hour
 from haulhouse.sources.tables import Table
 from haulhouse.streaming.runner import drain, keep_running, resumable
 
-AlertConsumer = Callable[[Lakehouse, DataFrame], DataStreamWriter]
+StreamJob = Callable[[Lakehouse, DataFrame], DataStreamWriter]
 
 
 def ping_writer(lake: Lakehouse, messages: DataFrame) -> DataStreamWriter:
@@ -34,6 +35,11 @@ def ping_writer(lake: Lakehouse, messages: DataFrame) -> DataStreamWriter:
     return resumable(lake.pings.writer(telematics.parse_messages(messages)), lake, "pings")
 
 
+def reject_writer(lake: Lakehouse, messages: DataFrame) -> DataStreamWriter:
+    """Keep the messages that give no ping, so that nothing is dropped silently."""
+    return resumable(lake.rejects.writer(telematics.rejected_messages(messages)), lake, "rejected_messages")
+
+
 def alert_writer(lake: Lakehouse, pings: DataFrame) -> DataStreamWriter:
     """Append the alerts in a stream of pings to the alert table."""
     return resumable(lake.alerts.writer(telematics.alerts_from(pings)), lake, "alerts")
@@ -59,27 +65,31 @@ def escalation_writer(lake: Lakehouse, alerts: DataFrame) -> DataStreamWriter:
     return resumable(alerts.writeStream.foreachBatch(partial(update_escalations, lake)), lake, "escalations")
 
 
-ALERT_CONSUMERS = (notification_writer, alert_rate_writer, escalation_writer)
-
-
 def start_telematics(lake: Lakehouse, messages: DataFrame, every: str = "5 seconds") -> list[StreamingQuery]:
     """Start all telematics streams and leave them running."""
-    return keep_running(
-        ping_writer(lake, messages),
-        alert_writer(lake, lake.pings.follow()),
-        position_writer(lake, lake.pings.follow()),
-        *[consumer(lake, lake.alerts.follow()) for consumer in ALERT_CONSUMERS],
-        every=every,
-    )
-
-
-def drain_telematics(
-    lake: Lakehouse, messages: DataFrame, alert_consumers: Collection[AlertConsumer] = ALERT_CONSUMERS
-) -> None:
-    """Take the messages that have arrived through every stream, then stop. The next call resumes there."""
-    drain(ping_writer(lake, messages))
-    drain(alert_writer(lake, lake.pings.follow()), position_writer(lake, lake.pings.follow()))
-    drain(*[consumer(lake, lake.alerts.follow()) for consumer in alert_consumers])
+    return [query for writers in _stages(lake, messages) for query in keep_running(*writers, every=every)]
+
+
+def drain_telematics(lake: Lakehouse, messages: DataFrame, without: Collection[StreamJob] = ()) -> None:
+    """Take the messages that have arrived through the streams, then stop. The next call resumes there.
+
+    A stream named in ``without`` is left out, and catches up whenever it is next run.
+    """
+    for writers in _stages(lake, messages, without):
+        drain(*writers)
+
+
+def _stages(
+    lake: Lakehouse, messages: DataFrame, without: Collection[StreamJob] = ()
+) -> Iterator[list[DataStreamWriter]]:
+    """The writers in groups, each of which follows a table that the group before it writes."""
+
+    def writers(source: DataFrame, *jobs: StreamJob) -> list[DataStreamWriter]:
+        return [job(lake, source) for job in jobs if job not in without]
+
+    yield writers(messages, ping_writer, reject_writer)
+    yield writers(lake.pings.follow(), alert_writer, position_writer)
+    yield writers(lake.alerts.follow(), notification_writer, alert_rate_writer, escalation_writer)
 
 
 def truck_summary(lake: Lakehouse) -> DataFrame:

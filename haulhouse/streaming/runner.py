@@ -1,5 +1,8 @@
 """Starting streams: until they have caught up, or for good."""
 
+from collections.abc import Iterable
+from contextlib import ExitStack
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haulhouse.sources.lakehouse import Lakehouse
@@ -11,9 +14,8 @@ def resumable(writer: DataStreamWriter, lake: Lakehouse, name: str) -> DataStrea
 
 
 def drain(*writers: DataStreamWriter) -> None:
-    """Run streams side by side over all input that has arrived. One that fails lets the others finish first."""
-    queries = [writer.trigger(availableNow=True).start() for writer in writers]
-    _await_all(queries)
+    """Run streams side by side over all input that has arrived."""
+    await_all([writer.trigger(availableNow=True).start() for writer in writers])
 
 
 def keep_running(*writers: DataStreamWriter, every: str = "5 seconds") -> list[StreamingQuery]:
@@ -21,9 +23,8 @@ def keep_running(*writers: DataStreamWriter, every: str = "5 seconds") -> list[S
     return [writer.trigger(processingTime=every).start() for writer in writers]
 
 
-def _await_all(queries: list[StreamingQuery]) -> None:
-    if queries:
-        try:
-            queries[0].awaitTermination()
-        finally:
-            _await_all(queries[1:])
+def await_all(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until every stream has ended. The error of one that fails is raised only after the others are done."""
+    with ExitStack() as waits:
+        for query in queries:
+            waits.callback(query.awaitTermination)

@@ -2,13 +2,17 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from haulhouse.session import small_frame
 
 # Columns that hold the time of a run, which no SQL can foresee.
 RUN_TIMES = {"quarantined_at", "snapshot_utc", "notified_at"}
@@ -19,6 +23,27 @@ def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of a few rows. Times without a zone are UTC."""
+    return small_frame(spark, rows, StructType.fromDDL(columns))
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def sql_rows(statement: str, extracts: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of extracts."""
     with duckdb.connect() as connection:
@@ -47,6 +72,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row.values()) for row in records(rows.select(*columns or "*")))
 
 
+def by_key(rows: DataFrame, key: str, value: str) -> dict:
+    """One column by another."""
+    return {row[key]: row[value] for row in records(rows)}
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and the same rows in any order. Doubles may differ in their last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
