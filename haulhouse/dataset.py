@@ -1,5 +1,6 @@
 """What reports and models read: the layers of a lakehouse, or the same layers derived from bronze extracts."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from haulhouse.functions.parsing import conversions
 from haulhouse.layers import gold, marts, silver, telematics
 from haulhouse.operators.joins import lookup
 from haulhouse.semantic.star import Star
+from haulhouse.session import staged
 from haulhouse.sources.extracts import read_extract, read_spread
 from haulhouse.sources.lakehouse import Lakehouse
 
@@ -73,6 +75,10 @@ class Dataset:
         """The gold star."""
         return self.detailed_star
 
+    def keep_facts(self) -> None:
+        """Work the facts out now and keep them on shared storage, for a report that reads them more than once."""
+        self.star = replace(self.star, facts=staged(self.star.facts.select(*schemas.STORED_FACT.names)))
+
     @cached_property
     def scorecard(self) -> DataFrame:
         """The monthly carrier scorecard."""
@@ -138,6 +144,9 @@ class StoredDataset(Dataset):
     def star(self) -> Star:
         return Star(self.lake.facts.read(), self.carriers, self.lanes, self.lake.dim_date.read())
 
+    def keep_facts(self) -> None:
+        """They are stored already."""
+
     @cached_property
     def scorecard(self) -> DataFrame:
         return self.lake.scorecard.read()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 _PLACES = 8
 _AMOUNT = f"decimal(24,{_PLACES})"
 _RATE = f"decimal(13,{_PLACES})"
+_WHOLE = "decimal(22,0)"
 
 
 def _column(value: Column | str) -> Column:
@@ -30,20 +31,28 @@ def exact_rate(rate: Column | str) -> Column:
     return _column(rate).try_cast(_RATE)
 
 
-def exact_sum(amount: Column | str) -> Column:
-    """The aggregate that adds up amounts as the decimals they were written as.
+def whole_cents(amount: Column | str) -> Column:
+    """The nearest whole number of cents.
 
-    Each amount is split into whole cents and a whole number of millionths of a cent. Doubles add
-    whole numbers without error up to 2^53, which is 90 trillion in money, and stay within a
-    rounding of the total beyond that.
+    With :func:`microcents` it splits an amount into two whole numbers. Doubles add those without
+    error up to 2^53, which is 90 trillion in money; beyond that they lose only the last digits.
     """
-    cents = F.rint(_column(amount) * 100)
-    remainder = F.rint((_column(amount) - cents / 100) * 10**_PLACES)
-    return _shifted(F.sum(cents), 2) + _shifted(F.sum(remainder), _PLACES)
+    return F.rint(_column(amount) * 100)
+
+
+def microcents(amount: Column | str) -> Column:
+    """What :func:`whole_cents` leaves over, in millionths of a cent."""
+    return F.rint((_column(amount) - whole_cents(amount) / 100) * 10**_PLACES)
 
 
-def _shifted(whole_number: Column, places: int) -> Column:
-    return whole_number.try_cast("decimal(22,0)") * F.expr(f"{Decimal(1).scaleb(-places):f}")
+def exact_total(cents: Column, leftover: Column) -> Column:
+    """The decimal amount that sums of :func:`whole_cents` and :func:`microcents` stand for."""
+    return cents.try_cast(_WHOLE) * F.expr("0.01") + leftover.try_cast(_WHOLE) * F.expr("0.00000001")
+
+
+def exact_sum(amount: Column | str) -> Column:
+    """The aggregate that adds up amounts as the decimals they were written as."""
+    return exact_total(F.sum(whole_cents(amount)), F.sum(microcents(amount)))
 
 
 def round_half_away(estimate: Column, exact_value: Column, places: int) -> Column:

@@ -43,6 +43,11 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(well_formed, F.try_to_timestamp(zoned))
 
 
+def parse_instant(text: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ssZ``, as devices write it."""
+    return F.when(text.endswith("Z") & text.contains("T"), parse_timestamp(F.left(text, F.length(text) - 1)))
+
+
 def parse_moment(text: Column) -> Column:
     """A timestamp, or a bare date standing for its midnight."""
     return F.coalesce(parse_timestamp(text), parse_timestamp(F.concat(F.trim(text), F.lit("T00:00:00"))))

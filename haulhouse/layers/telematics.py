@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse import schemas
+from haulhouse.functions.parsing import parse_double, parse_instant
 from haulhouse.functions.times import MINUTE, floor_to
 from haulhouse.operators.versions import newest
 
@@ -23,7 +24,7 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
-_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+_READERS = {schemas.TEXT: lambda text: text, schemas.DOUBLE: parse_double, schemas.TIME: parse_instant}
 
 
 def _opened(messages: DataFrame) -> tuple[DataFrame, Column]:
@@ -39,15 +40,8 @@ def _opened(messages: DataFrame) -> tuple[DataFrame, Column]:
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """One typed ping per message that is a JSON object. A missing or unreadable field is null."""
-
-    def typed(name: str) -> Column:
-        text, kind = F.col(f"fields.{name}"), schemas.READING[name].dataType
-        if kind == schemas.TEXT:
-            return text
-        return F.when(text.rlike(_INSTANT if kind == schemas.TIME else r"\A[-+.\deE]+\z"), text.try_cast(kind))
-
     opened, complete = _opened(messages)
-    fields = [typed(name).alias(name) for name in schemas.READING.names]
+    fields = [_READERS[field.dataType](F.col(f"fields.{field.name}")).alias(field.name) for field in schemas.READING]
     return opened.filter(complete).select("message_id", *fields, "received_at")
 
 

@@ -5,18 +5,22 @@ pass to keep plans short. Hubs are safe: neighbours are reduced with ``min``, ne
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from haulhouse.operators.joins import lookup
 from haulhouse.session import checkpointed
 
-# A graph of this many links takes a task about a second and a hundred megabytes.
+# A graph of this many links takes a task a few seconds and at most a few hundred megabytes.
 MAX_TASK_LINKS = 500_000
 
+_BATCH_ROWS = 10_000
+
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The least ``length`` from each source to each ``node`` it reaches, and the fewest ``hops`` of that length.
@@ -55,9 +59,11 @@ def connected_components(edges: DataFrame, within: Sequence[str], task_links: in
 
 
 def _components_in_tasks(links: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Union-find per graph. The function is nested so that it travels to executors that lack this package."""
+    """Union-find, one graph at a time. The functions are nested so that they reach executors without this package."""
+    schema = links.selectExpr(*within, "high AS node", "low AS component", "0L AS size").schema
+    arrow_schema = to_arrow_schema(schema)
 
-    def solve(graph: pa.Table) -> pa.Table:
+    def components_of(graph: Iterable[tuple]) -> dict:
         parents = {}
 
         def root(node):
@@ -65,17 +71,23 @@ def _components_in_tasks(links: DataFrame, within: Sequence[str]) -> DataFrame:
                 parents[node] = node = parents[parent]
             return node
 
-        for high, low in zip(graph["high"].to_pylist(), graph["low"].to_pylist()):
+        for *_, high, low in graph:
             least, other = sorted((root(high), root(low)))
             parents[other] = least
-        components = list(map(root, parents))
-        sizes, kind = Counter(components), graph["low"].type
-        group = {name: pa.repeat(graph[name][0], len(parents)) for name in within}
-        nodes = {"node": pa.array(list(parents), kind), "component": pa.array(components, kind)}
-        return pa.table({**group, **nodes, "size": [sizes[component] for component in components]})
+        return {node: root(node) for node in parents}
 
-    schema = links.selectExpr(*within, "high AS node", "low AS component", "0L AS size").schema
-    return links.groupBy(*within).applyInArrow(solve, schema)
+    def members(sorted_links: Iterable[tuple]) -> Iterator[tuple]:
+        for group, graph in groupby(sorted_links, lambda link: link[:-2]):
+            components = components_of(graph)
+            sizes = Counter(components.values())
+            yield from ((*group, node, component, sizes[component]) for node, component in components.items())
+
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = members(link for batch in batches for link in zip(*batch.to_pydict().values()))
+        while chunk := list(islice(rows, _BATCH_ROWS)):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+
+    return links.repartition(*within).sortWithinPartitions(*within).mapInArrow(solve, schema)
 
 
 def _components_by_joins(given: DataFrame, within: Sequence[str]) -> DataFrame:

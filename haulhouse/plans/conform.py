@@ -1,21 +1,24 @@
 """The silver transforms that a control row can name. Each stores its table and reports what it wrote."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from haulhouse import schemas
 from haulhouse.functions.times import iso_seconds
 from haulhouse.layers import silver
 from haulhouse.plans.runs import Load
-from haulhouse.session import cached, concurrently
+from haulhouse.session import concurrently, staged
 from haulhouse.sources.lakehouse import Lakehouse
 from haulhouse.sources.tables import Merged
 
 _DIMENSION_SCHEMAS = {"dim_carriers": schemas.CARRIER, "dim_lanes": schemas.LANE}
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Conformed:
@@ -34,14 +37,12 @@ Transform = Callable[[Lakehouse, str, DataFrame, Load], Conformed | None]
 def conform_dimension(lake: Lakehouse, source: str, bronze: DataFrame, load: Load) -> Conformed:
     """Replace a silver dimension. One without declared types is only freed of repeats."""
     schema = _DIMENSION_SCHEMAS.get(source) or schemas.as_text(bronze.drop(*schemas.PROVENANCE.names).schema)
-    rows = lake.silver(source).replace(silver.conform_dimension(bronze, schema))
-    return Conformed(rows, rows)
+    return _replace(lake, source, silver.conform_dimension(bronze, schema))
 
 
 def conform_fuel(lake: Lakehouse, source: str, bronze: DataFrame, load: Load) -> Conformed:
     """Replace the silver fuel purchases."""
-    rows = lake.silver(source).replace(silver.conform_fuel(bronze))
-    return Conformed(rows, rows)
+    return _replace(lake, source, silver.conform_fuel(bronze))
 
 
 def conform_shipments(lake: Lakehouse, source: str, bronze: DataFrame, load: Load) -> Conformed:
@@ -70,15 +71,16 @@ def load_shipments(lake: Lakehouse, bronze: DataFrame, carriers: DataFrame, load
     The watermark is the latest pickup really written, or the load date if no row was good.
     """
     rows = silver.full_batch(bronze, carriers) if load.full else silver.daily_batch(bronze, carriers, load.load_date)
-    with cached(rows) as batch:
-        latest_pickup = batch.agg(iso_seconds(F.max(F.when(silver.is_good(), F.col("pickup_ts"))))).first()[0]
-        good, bad = silver.good_rows(batch), silver.bad_rows(batch).withColumn("load_date", F.lit(load.load_date))
-        merged, quarantined = concurrently(
-            lake.spark, lambda: _store_shipments(lake, good, load), lambda: quarantine(lake, bad, load.load_id)
-        )
-    written = merged.inserted + merged.updated
+    latest_pickup, seen = iso_seconds(F.max(F.when(silver.is_good(), F.col("pickup_ts")))), Observation()
+    batch = staged(rows.observe(seen, latest_pickup.alias("watermark")))
+    good, bad = silver.good_rows(batch), silver.bad_rows(batch).withColumn("load_date", F.lit(load.load_date))
+    merged, quarantined = concurrently(
+        lake.spark, lambda: _store_shipments(lake, good, load), lambda: quarantine(lake, bad, load.load_id)
+    )
+    written, watermark = merged.inserted + merged.updated, seen.get["watermark"] or load.load_date.isoformat()
+    logger.info("shipments, load %s: %d good, %d bad, watermark %s", load.load_id, written, quarantined, watermark)
     table_rows = written if load.full else lake.shipments.read().count()
-    return Conformed(written, table_rows, merged.updated, quarantined, latest_pickup or load.load_date.isoformat())
+    return Conformed(written, table_rows, merged.updated, quarantined, watermark)
 
 
 def quarantine(lake: Lakehouse, bad: DataFrame, load_id: str) -> int:
@@ -87,6 +89,12 @@ def quarantine(lake: Lakehouse, bad: DataFrame, load_id: str) -> int:
     return lake.quarantine.replace(stamped, partitions=[load_id])
 
 
+def _replace(lake: Lakehouse, source: str, conformed: DataFrame) -> Conformed:
+    rows = lake.silver(source).replace(conformed)
+    logger.info("%s: %d rows in silver", source, rows)
+    return Conformed(rows, rows)
+
+
 def _store_shipments(lake: Lakehouse, good: DataFrame, load: Load) -> Merged:
     """Each row names the run that last wrote it, as the run log does."""
     stamped = good.withColumn("run_id", F.lit(load.run_id))

@@ -43,7 +43,7 @@ def stale_periods(lake: Lakehouse) -> set[str] | None:
     """The fact partitions that no longer follow from silver, or None if none can be trusted.
 
     A period is stale if its shipments or its facts were written after the last refresh, or if it
-    has a shipment on a lane that has since come, gone or changed its distance.
+    has a shipment on a lane that has since come, gone or changed its distance or standard.
     """
     if not (lake.gold_lineage.partitions() and lake.facts.exists() and lake.dim_lanes.exists()):
         return None
@@ -52,7 +52,7 @@ def stale_periods(lake: Lakehouse) -> set[str] | None:
         return None
     periods = {row.partition for row in rewritten}
     then, now = lake.dim_lanes.read(), _dimension(lake, "dim_lanes", "lane_id")
-    altered = _unshared(*[lanes.select("lane_id", "distance_km") for lanes in (then, now)])
+    altered = _unshared(*[lanes.select("lane_id", "distance_km", "std_transit_hours") for lanes in (then, now)])
     return periods if altered.isEmpty() else periods | lake.shipments.partitions_holding(altered, "lane_id")
 
 

@@ -19,7 +19,7 @@ from haulhouse.operators.versions import upsert
 from haulhouse.plans import conform, control, gate, publish
 from haulhouse.plans.runs import Load, yesterday
 from haulhouse.session import concurrently, small_frame, work_folder
-from haulhouse.sources.extracts import extract_bytes, read_extract
+from haulhouse.sources.extracts import extract_bytes, is_small, read_extract
 from haulhouse.sources.lakehouse import Lakehouse
 from haulhouse.sources.landing import Landing
 
@@ -139,7 +139,7 @@ def gold_fact_shipments(spark: SparkSession, data_dir: str, lake_root: str | Non
     """Replace the fact table: one costed row per delivered shipment on a known lane."""
     table = lakehouse_for(spark, data_dir, lake_root).facts
     table.replace(Dataset(spark, data_dir).star.facts)
-    return table.read()
+    return table.read().select(*schemas.FACT.names)
 
 
 def gold_star_build(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -162,17 +162,15 @@ def carrier_scorecard(spark: SparkSession, data_dir: str, lake_root: str | None
     return table.read()
 
 
-def export_shipments(landing: Landing, bronze: DataFrame) -> list[date]:
-    """Write bronze shipments, unchanged, to the landing folders of their pickup dates; return those dates."""
-    text = bronze.select(*schemas.SHIPMENT.names, utc_date(parse_timestamp(F.col("pickup_ts"))).alias("pickup_date"))
-    return landing.write_dated(text, "shipments", "pickup_date")
-
-
 def landing_export(spark: SparkSession, data_dir: str, landing_root: str | None = None) -> DataFrame:
-    """Fill a landing area with the shipment history, and return it as read back, with each row's ``folder``."""
+    """Write the shipment history, unchanged, to the landing folders of its pickup dates, to fill a new environment.
+
+    Returns the rows as read back from there, each with its ``folder``.
+    """
     landing = Landing(spark, landing_root or work_folder(spark, "landing"), multiline=True)
-    text = schemas.LANDING["shipments"]
-    if not export_shipments(landing, read_extract(spark, data_dir, "raw_shipments")):
+    text, pickup_date = schemas.LANDING["shipments"], utc_date(parse_timestamp(F.col("pickup_ts")))
+    rows = read_extract(spark, data_dir, "raw_shipments").select(*text.names, pickup_date.alias("day"))
+    if not landing.write_dated(rows, "shipments", "day", is_small(spark, data_dir, "raw_shipments")):
         return small_frame(spark, [], schemas.columns(schemas.columns(folder=schemas.TEXT), text))
     records = landing.read("shipments", "csv", text).records
     return records.select(F.substring_index("file_path", "/", 4).alias("folder"), *text.names)

@@ -26,11 +26,12 @@ def scorecard_matrix(spark: SparkSession, location: str) -> DataFrame:
 def shipment_drill_through(spark: SparkSession, location: str, decile: int = marts.DECILES) -> DataFrame:
     """The shipments behind the scorecard cells of one margin decile, by default the weakest."""
     data = open_dataset(spark, location)
+    data.keep_facts()
     cells = marts.banded(data.scorecard).filter(F.col("margin_decile") == decile)
-    month = F.to_date("year_month", "yyyy-MM").alias("month")
-    facts = data.star.facts_with("origin_city", "dest_city").withColumn("month", utc_month("pickup_ts"))
-    chosen = cells.select(month, "year_month", "carrier_id", "carrier_name")
-    return lookup(facts.drop("carrier_name"), chosen, ["month", "carrier_id"], "inner").select(
+    chosen = cells.select(F.to_date("year_month", "yyyy-MM").alias("month"), "year_month", "carrier_id", "carrier_name")
+    facts = data.star.facts.withColumn("month", utc_month("pickup_ts"))
+    behind = lookup(facts, chosen, ["month", "carrier_id"], "inner")
+    return lookup(behind, data.lanes.select("lane_id", "origin_city", "dest_city"), "lane_id").select(
         "shipment_id",
         "year_month",
         "carrier_id",

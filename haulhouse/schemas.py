@@ -80,6 +80,8 @@ FACT = columns(
     cost_per_km_eur=DOUBLE,
     on_time_flag=FLAG,
 )
+# Stored facts keep their lane's standard, so that the on-time share needs no join.
+STORED_FACT = columns(FACT, std_transit_hours=DOUBLE)
 CALENDAR = columns(
     date=DATE,
     date_key=INT,

@@ -12,7 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.money import exact_sum, or_zero, ratio
+from haulhouse.functions.money import exact_total, microcents, or_zero, ratio, whole_cents
 from haulhouse.functions.times import HOUR
 from haulhouse.semantic.star import Star
 
@@ -34,11 +34,12 @@ def _transit_seconds() -> Column:
     return F.rint(F.col("transit_hours") * HOUR)
 
 
-# What one fact adds to each part.
+# What one fact adds to each part. All are whole numbers, so their sums are exact in any order.
 _PARTS: dict[str, Callable[[], Column]] = {
     "_facts": lambda: F.lit(1),
-    "_revenue": lambda: F.col("customer_revenue_eur"),
-    "_cost": lambda: F.col("total_cost_eur"),
+    "_revenue_cents": lambda: whole_cents("customer_revenue_eur"),
+    "_revenue_rest": lambda: microcents("customer_revenue_eur"),
+    "_cost_cents": lambda: whole_cents("total_cost_eur"),
     "_km": lambda: F.col("distance_km"),
     "_kg": lambda: F.col("weight_kg"),
     "_on_time": lambda: within_standard().cast("int"),
@@ -46,37 +47,53 @@ _PARTS: dict[str, Callable[[], Column]] = {
     "_seconds": _transit_seconds,
     "_timed": lambda: F.isnotnull("transit_hours").cast("int"),
 }
-_MONEY_PARTS = ("_revenue", "_cost")
+_REVENUE = ("_revenue_cents", "_revenue_rest")
+_MARGIN = (*_REVENUE, "_cost_cents")
 
 
-@dataclass(frozen=True)
-class Measure:
-    """A ``formula`` that takes the sums of its ``parts``, in that order."""
+def _revenue() -> Column:
+    return F.expr("(_revenue_cents + _revenue_rest / 1e6) / 100")
 
-    parts: tuple[str, ...]
-    formula: Callable[..., Column]
 
+def _cost() -> Column:
+    return F.expr("_cost_cents / 100")
 
-def exact_margin(revenue: Column, cost: Column) -> Column:
+
+def _margin_cents() -> Column:
     """Revenue less cost. A missing side counts as 0, but two missing sides give no margin."""
-    return F.coalesce(revenue - cost, revenue, -cost)
+    return F.expr("coalesce(_revenue_cents - _cost_cents, _revenue_cents, 0 - _cost_cents)")
+
+
+def _margin() -> Column:
+    return (_margin_cents() + or_zero("_revenue_rest") / 1e6) / 100
+
+
+def exact_margin() -> Column:
+    """The ``margin`` measure as a decimal, for comparisons in which a tie must be a tie."""
+    return exact_total(_margin_cents(), or_zero("_revenue_rest"))
+
+
+@dataclass(frozen=True)
+class Measure:
+    """A ``formula`` over the sums of its ``parts``."""
+
+    parts: tuple[str, ...]
+    formula: Callable[[], Column]
 
 
 MEASURES = {
-    "shipments": Measure(("_facts",), lambda facts: facts),
-    "total_revenue": Measure(("_revenue",), lambda revenue: revenue.cast("double")),
-    "total_cost": Measure(("_cost",), lambda cost: cost.cast("double")),
-    "margin": Measure(("_revenue", "_cost"), lambda revenue, cost: exact_margin(revenue, cost).cast("double")),
-    "margin_pct": Measure(("_revenue", "_cost"), lambda revenue, cost: ratio(exact_margin(revenue, cost), revenue)),
-    "total_km": Measure(("_km",), lambda km: km),
-    "cost_per_km": Measure(("_cost", "_km"), ratio),
-    "margin_per_km": Measure(
-        ("_revenue", "_cost", "_km"), lambda revenue, cost, km: ratio(exact_margin(revenue, cost), km)
-    ),
-    "otd_pct": Measure(("_on_time", "_facts"), ratio),
-    "otd_flag_pct": Measure(("_flagged", "_facts"), ratio),
-    "avg_transit_hours": Measure(("_seconds", "_timed"), lambda seconds, timed: ratio(seconds, timed) / HOUR),
-    "revenue_per_tonne": Measure(("_revenue", "_kg"), lambda revenue, kg: ratio(revenue, kg) * 1000),
+    "shipments": Measure(("_facts",), lambda: F.col("_facts")),
+    "total_revenue": Measure(_REVENUE, _revenue),
+    "total_cost": Measure(("_cost_cents",), _cost),
+    "margin": Measure(_MARGIN, _margin),
+    "margin_pct": Measure(_MARGIN, lambda: ratio(_margin(), _revenue())),
+    "total_km": Measure(("_km",), lambda: F.col("_km")),
+    "cost_per_km": Measure(("_cost_cents", "_km"), lambda: ratio(_cost(), "_km")),
+    "margin_per_km": Measure((*_MARGIN, "_km"), lambda: ratio(_margin(), "_km")),
+    "otd_pct": Measure(("_on_time", "_facts"), lambda: ratio("_on_time", "_facts")),
+    "otd_flag_pct": Measure(("_flagged", "_facts"), lambda: ratio("_flagged", "_facts")),
+    "avg_transit_hours": Measure(("_seconds", "_timed"), lambda: ratio("_seconds", "_timed") / HOUR),
+    "revenue_per_tonne": Measure((*_REVENUE, "_kg"), lambda: ratio(_revenue(), "_kg") * 1000),
 }
 
 
@@ -103,13 +120,8 @@ def parts_in(rows: DataFrame) -> list[str]:
 
 
 def part_sums(rows: DataFrame) -> list[Column]:
-    """The aggregates that add up the parts of ``rows`` under their own names. Money comes out as exact decimals."""
-    return [_part_sum(name, kind) for name, kind in rows.dtypes if name in _PARTS]
-
-
-@cache
-def _part_sum(name: str, kind: str) -> Column:
-    return (exact_sum(name) if name in _MONEY_PARTS and kind == "double" else F.sum(name)).alias(name)
+    """The aggregates that add up the parts of ``rows`` under their own names."""
+    return [F.expr(f"sum({part}) AS {part}") for part in parts_in(rows)]
 
 
 def summed(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -124,5 +136,4 @@ def values_of(measures: Iterable[str]) -> list[Column]:
 
 @cache
 def _value(name: str) -> Column:
-    measure = MEASURES[name]
-    return measure.formula(*map(F.col, measure.parts)).alias(name)
+    return MEASURES[name].formula().alias(name)

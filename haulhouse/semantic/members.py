@@ -49,7 +49,7 @@ def count_lanes(per_lane: DataFrame, lanes: DataFrame, by: Sequence[str]) -> Dat
     ``per_lane`` holds the parts of ``margin`` per group and lane. The group's total is joined
     back to its lanes, where a window would gather them in one task.
     """
-    margins = per_lane.select(*by, "lane_id", or_zero(exact_margin(F.col("_revenue"), F.col("_cost"))).alias("own"))
+    margins = per_lane.select(*by, "lane_id", or_zero(exact_margin()).alias("own"))
     totals = margins.groupBy(*by).agg(F.sum("own").alias("total"))
     compared = lookup(margins, _with_member_count(totals, lanes, by, "lanes"), by, "inner", null_safe=True)
     used_below = F.count_if(F.isnotnull("lane_id") & (F.col("own") * 2 * F.col("lanes") < F.col("total")))

@@ -38,7 +38,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> Data
     A small one is shuffled by the key first instead of last, so that all cores share that work.
     """
     rows = read_extract(spark, data_dir, name)
-    return rows.repartition(key) if extract_bytes(spark, data_dir, name) < SMALL_EXTRACT_BYTES else rows
+    return rows.repartition(key) if is_small(spark, data_dir, name) else rows
 
 
 def follow_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,8 @@ def follow_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def extract_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     """The size of an extract on disk."""
     return _location(spark, data_dir, name).size()
+
+
+def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an extract is so small that no key in it can overload a task."""
+    return extract_bytes(spark, data_dir, name) < SMALL_EXTRACT_BYTES

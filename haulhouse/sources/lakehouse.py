@@ -70,7 +70,7 @@ class Lakehouse:
         self.live_shipments = self._table("silver/live_shipments", schemas.SHIPMENT_VERSION, by_pickup, "shipment_id")
         self.quarantine = self._table("silver/quarantine_shipments", schemas.QUARANTINED, lambda: F.col("load_id"))
 
-        self.facts = self._table("gold/fact_shipments", schemas.FACT, by_pickup, "date_key", "carrier_id")
+        self.facts = self._table("gold/fact_shipments", schemas.STORED_FACT, by_pickup, "date_key", "carrier_id")
         self.dim_date = self._table("gold/dim_date", schemas.CALENDAR, None, "date")
         self.dim_carriers = self._table("gold/dim_carriers", schemas.CARRIER, None, "carrier_id")
         self.dim_lanes = self._table("gold/dim_lanes", schemas.LANE, None, "lane_id")

@@ -1,6 +1,7 @@
 """The landing area: folders of delivered files, dated as ``<source folder>/yyyy/MM/dd``."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import urlsplit
@@ -55,9 +56,7 @@ class Landing:
     def __init__(self, spark: SparkSession, root: str, multiline: bool = False):
         self.spark, self.root, self.multiline = spark, Folder(spark, str(root)), multiline
 
-    def read(
-        self, folder: str, file_format: str, schema: StructType | None, load_date: date | None = None
-    ) -> Delivery:
+    def read(self, folder: str, file_format: str, schema: StructType | None, load_date: date | None = None) -> Delivery:
         """The files of one format at any depth below ``folder``.
 
         A record's ``landing_date`` is that of the dated folder it lies in, else ``load_date``.
@@ -80,30 +79,33 @@ class Landing:
         }
         return Delivery(records.withColumns(provenance).drop("_file"), files)
 
-    def write_dated(self, rows: DataFrame, folder: str, day: str) -> list[date]:
+    def write_dated(self, rows: DataFrame, folder: str, day: str, small: bool = False) -> list[date]:
         """Write CSV files into the dated folder of each row's ``day`` column; return the dates written.
 
         The ``day`` column itself and rows without one are left out. All days are written in one
         job, a busy day by many tasks, and each folder appears only when it is complete. An earlier
         delivery for a written day is kept below ``_superseded``, where no load reads it.
+
+        Where the rows are known to be ``small``, opening files is the main cost. The days are then
+        dealt out to all cores, whereas sharing by bytes would give them all to one task.
         """
         batch = uuid.uuid4().hex
         staging = self.root.temporary_child(f"_staging-{batch}") / "days"
-        (
-            rows.filter(F.isnotnull(day))
-            .hint("rebalance", day)
-            .write.options(**CSV_DIALECT, quoteAll=True, lineSep="\n")
-            .partitionBy(day)
-            .csv(staging.path)
-        )
-        days = sorted(date.fromisoformat(name.split("=")[1]) for name in staging.names() if name.startswith(f"{day}="))
-        for written in days:
+        dated, cores = rows.filter(F.isnotnull(day)), self.spark.sparkContext.defaultParallelism
+        shared = dated.repartition(cores, day) if small else dated.hint("rebalance", day)
+        shared.write.options(**CSV_DIALECT, quoteAll=True, lineSep="\n").partitionBy(day).csv(staging.path)
+
+        def publish(written: date) -> date:
             name = dated_folder(folder, written)
             target = self.root / name
             if target.exists():
                 target.move_to(self.root / f"_superseded/{batch}/{name}")
             (staging / f"{day}={written}").move_to(target)
-        return days
+            return written
+
+        days = [date.fromisoformat(name.split("=")[1]) for name in staging.names() if name.startswith(f"{day}=")]
+        with ThreadPoolExecutor() as pool:
+            return sorted(pool.map(publish, days))
 
     def _reader(self, file_format: str) -> DataFrameReader:
         return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{file_format}")
@@ -111,13 +113,14 @@ class Landing:
     def _records(self, path: str, file_format: str, schema: StructType | None) -> DataFrame:
         """The records below ``path``, each with its relative path in ``_file``."""
         reader, origin = self._reader(file_format), self._relative_path().alias("_file")
-        if file_format == "json" and schema:
+        if file_format == "json":
+            schema = schema or self._reader(file_format).json(path, primitivesAsString=True).schema
             # Line by line, because the JSON reader would turn a line holding an array into several rows or none.
             lines = reader.text(path).filter(F.col("value").rlike(r"\S"))
             return lines.select(F.from_json("value", schema).alias("record"), origin).select("record.*", "_file")
         if file_format == "csv":
             reader = reader.options(**CSV_DIALECT, **({"multiLine": True, "lineSep": "\n"} if self.multiline else {}))
-        return reader.load(path, file_format, schema, primitivesAsString=True).select("*", origin)
+        return reader.load(path, file_format, schema).select("*", origin)
 
     def _relative_path(self) -> Column:
         """A record's file below the root. Spark reports it percent-encoded, but with ``+`` standing for itself."""

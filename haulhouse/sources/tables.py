@@ -90,7 +90,7 @@ class Table:
         """Upsert ``changes``, which hold each key once: each replaces the stored row of its key, or is added.
 
         A null key matches nothing. Only partitions that hold a changed key or receive a row are
-        rewritten. ``changes`` is read three times, so it should be cached.
+        rewritten. ``changes`` is read three times, so it should be staged or cached.
         """
         incoming = self._placed(changes)
         touched, size, matched = self._reach(incoming, key, null_safe=False)

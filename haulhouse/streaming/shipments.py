@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from haulhouse.layers import silver
 from haulhouse.plans.conform import quarantine
-from haulhouse.session import cached, concurrently
+from haulhouse.session import cached
 from haulhouse.sources.lakehouse import Lakehouse
 from haulhouse.streaming.runner import resumable
 
@@ -25,9 +25,5 @@ def upsert_batch(lake: Lakehouse, carriers: DataFrame | None, bronze: DataFrame,
     """Merge one batch. The version that landed last wins, so neither order nor retries change the table."""
     known = silver.carrier_ids(lake.silver("dim_carriers").read() if carriers is None else carriers)
     with cached(silver.screened(silver.convert_shipments(bronze), known)) as batch:
-        bad = silver.bad_rows(batch).withColumnRenamed("landing_date", "load_date")
-        concurrently(
-            lake.spark,
-            lambda: lake.live_shipments.merge_newest(silver.good_rows(batch), "shipment_id", "landing_date"),
-            lambda: quarantine(lake, bad, f"stream-{batch_id}"),
-        )
+        quarantine(lake, silver.bad_rows(batch).withColumnRenamed("landing_date", "load_date"), f"stream-{batch_id}")
+        lake.live_shipments.merge_newest(silver.good_rows(batch), "shipment_id", "landing_date")

@@ -59,12 +59,13 @@ def test_a_missing_day_is_told_from_an_empty_delivery(lake, landing):
     assert tuples(copied, "load_date", "landed", "shipment_id") == [(full, True, "S1"), (missing, False, None)]
 
 
-def test_written_values_come_back_and_a_rerun_replaces_only_its_days(spark, tmp_path):
+@pytest.mark.parametrize("small", [False, True])
+def test_written_values_come_back_and_a_rerun_replaces_only_its_days(spark, tmp_path, small):
     landing, next_day = Landing(spark, tmp_path, multiline=True), DAY + timedelta(days=1)
-    texts = [" padded ", 'a,"b"', "back\\slash\\", '\\"', "line\nbreak", "cr\r\nlf", "﻿é", None]
+    texts = [" padded ", 'a,"b"', "back\\slash\\", '\\"', "line\nbreak", "cr\r\nlf", "\ufeffé", None]
     columns = "a string, b string, day date"
     first = [*[(text, text, DAY) for text in texts], ("old", "old", next_day), ("undated", "undated", None)]
-    assert landing.write_dated(frame(spark, columns, first), "pairs", "day") == [DAY, next_day]
+    assert landing.write_dated(frame(spark, columns, first), "pairs", "day", small) == [DAY, next_day]
     assert landing.write_dated(frame(spark, columns, [("new", "new", next_day)]), "pairs", "day") == [next_day]
     read_back = tuples(landing.read("pairs", "csv", PAIR).records, "a", "b", "landing_date")
     assert read_back == in_order([*first[: len(texts)], ("new", "new", next_day)])

@@ -52,7 +52,7 @@ def watermark(lake):
 
 def assert_gold_follows_from_silver(lake):
     rebuilt = gold.costed_legs(lake.shipments.read(), gold.current_members(lake.silver("dim_lanes").read(), "lane_id"))
-    assert tuples(lake.facts.read()) == tuples(rebuilt, *schemas.FACT.names)
+    assert tuples(lake.facts.read()) == tuples(rebuilt, *schemas.STORED_FACT.names)
 
 
 def test_a_full_reload_builds_every_layer_and_can_be_repeated(spark, bootstrapped, lake, landing):
@@ -91,6 +91,10 @@ def test_changed_lanes_reach_the_facts_of_earlier_days(lake, landing):
     assert by_key(lake.facts.read(), "shipment_id", "distance_km") == {"A": 400, "old": 400, "unmapped": 200}
     assert publish.stale_periods(lake) == set()
 
+    lake.silver("dim_lanes").replace(lake.silver("dim_lanes").read().withColumn("std_transit_hours", F.lit(9.0)))
+    publish.refresh_gold(lake)
+    assert_gold_follows_from_silver(lake)
+
 
 def test_gold_written_outside_a_finished_refresh_is_not_trusted(lake):
     lake.facts.replace(lake.facts.read().limit(0), partitions=[str(DAY)])

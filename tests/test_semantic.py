@@ -21,11 +21,11 @@ from tests.support import by_key, frame, records, tuples
 
 
 def stored_star(spark, folder, shipments) -> Star:
-    """The star as gold stores it: its facts have no columns of their dimensions."""
+    """The star as gold stores it: its facts lack most columns of their dimensions."""
     carriers = [carrier("C1"), carrier("C2", home_country="DE"), carrier("idle")]
     lanes = [lane("L1"), lane("L2", origin_city="Cedar", std_transit_hours="4.2"), lane("unused")]
     star = Dataset(spark, write_extracts(folder, raw_shipments=shipments, raw_carriers=carriers, raw_lanes=lanes)).star
-    tables = (star.facts.select(*schemas.FACT.names), star.carriers, star.lanes)
+    tables = (star.facts.select(*schemas.STORED_FACT.names), star.carriers, star.lanes)
     return Star(*map(checkpointed, tables), star.calendar)
 
 

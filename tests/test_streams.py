@@ -81,7 +81,7 @@ def test_a_faulty_field_spoils_no_other_and_a_faulty_message_is_rejected(spark):
 def test_broker_records_become_messages_with_ids_unique_over_partitions(spark):
     rows = [(0, 7, NOON, b"{}"), (1, 7, NOON, b"\xff"), (1, 8, NOON, None)]
     messages = broker_messages(frame(spark, "partition int, offset long, timestamp timestamp, value binary", rows))
-    assert tuples(messages, "message_id", "body") == [(7, "{}"), (2**48 + 7, "�"), (2**48 + 8, None)]
+    assert tuples(messages, "message_id", "body") == [(7, "{}"), (2**48 + 7, "\ufffd"), (2**48 + 8, None)]
 
 
 def test_six_alerts_within_ten_minutes_escalate_and_five_do_not(spark):
