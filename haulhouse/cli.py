@@ -27,7 +27,8 @@ from haulhouse.sources.feeds import follow_files
 from haulhouse.sources.lakehouse import Grain, Lakehouse
 from haulhouse.sources.landing import CSV_DIALECT, FORMATS, Landing
 from haulhouse.streaming.fleet import drain_telematics, start_telematics
-from haulhouse.streaming.runner import await_all
+from haulhouse.streaming.runner import await_all, drain, keep_running
+from haulhouse.streaming.shipments import shipment_writer
 
 # A command returns the status of its run, if it is one that can fail without raising.
 Command = Callable[[SparkSession, Namespace], str | None]
@@ -112,6 +113,16 @@ def _telematics(spark: SparkSession, options: Namespace) -> None:
         await_all(start_telematics(lake, messages))
 
 
+def _live_shipments(spark: SparkSession, options: Namespace) -> None:
+    """Keep a silver table current with every shipment row that reaches bronze, late ones included."""
+    lake = _lake(spark, options)
+    writer = shipment_writer(lake, lake.bronze("shipments").follow())
+    if options.once:
+        drain(writer)
+    else:
+        await_all(keep_running(writer, every="1 minute"))
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Run a report or a model."""
     _deliver(REPORTS[options.name](spark, options.data), options)
@@ -154,13 +165,14 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    lake, landing, gate, data, output = (ArgumentParser(add_help=False) for _ in range(5))
+    lake, landing, gate, stream, data, output = (ArgumentParser(add_help=False) for _ in range(6))
     lake.add_argument("--lake", required=True, help="root folder of the lakehouse")
     lake.add_argument("--grain", choices=["day", "month"], default="day", help="pickup time per partition")
     lake.add_argument("--environment", default="dev", help="the name that failure notices carry")
     landing.add_argument("--landing", required=True, help="root folder of the landing area")
     landing.add_argument("--multiline", action="store_true", help="CSV values may hold line breaks")
     gate.add_argument("--volume-band", nargs=2, type=int, metavar=("LEAST", "MOST"), help="rows that the gate expects")
+    stream.add_argument("--once", action="store_true", help="stop when all that has arrived is processed")
     data.add_argument("--data", required=True, help="a lakehouse, or a folder of bronze extracts")
     output.add_argument("--out", help="write the whole result as Parquet to this new folder")
     output.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print without --out")
@@ -203,10 +215,11 @@ def _parser() -> ArgumentParser:
     command = add("scorecard", _scorecard, lake)
     command.add_argument("months", nargs="+", metavar="yyyy-MM")
 
-    command = add("telematics", _telematics, lake)
+    command = add("telematics", _telematics, lake, stream)
     command.add_argument("--inbox", required=True, help="files with message_id, received_at and body")
     command.add_argument("--format", choices=["parquet", "json"], default="parquet")
-    command.add_argument("--once", action="store_true", help="stop when all that has arrived is processed")
+
+    add("live-shipments", _live_shipments, lake, stream)
 
     command = add("report", _report, data, output)
     command.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of %(choices)s")

@@ -99,7 +99,7 @@ class Dataset:
 
 
 class StoredDataset(Dataset):
-    """A lakehouse. Every layer is read as the jobs stored it, so gold shows only what passed the gate."""
+    """A lakehouse. Every layer is read as the jobs stored it, so gold is that of the last run to pass the gate."""
 
     def __init__(self, lake: Lakehouse):
         super().__init__(lake.spark, lake.root.path)

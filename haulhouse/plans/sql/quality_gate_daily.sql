@@ -1,6 +1,6 @@
--- uses: silver_daily_merge, last_batch
+-- uses: merged_shipments, last_batch
 WITH scope AS (
-    SELECT * FROM silver_daily_merge WHERE pickup_ts::DATE = (SELECT max(landing_date) FROM raw_shipments)
+    SELECT * FROM merged_shipments WHERE pickup_ts::DATE = (SELECT max(landing_date) FROM raw_shipments)
 ), faults(check_name, observed) AS (
     SELECT 'no_null_keys', count(*) FROM scope WHERE shipment_id IS NULL OR carrier_id IS NULL
     UNION ALL SELECT 'shipment_id_unique', count(*) FROM (SELECT 1 FROM scope GROUP BY shipment_id HAVING count(*) > 1)

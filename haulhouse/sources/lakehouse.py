@@ -112,6 +112,7 @@ class Lakehouse:
         """The tables that analysts query in SQL, by view name."""
         tables = {
             "silver_shipments": self.shipments,
+            "silver_live_shipments": self.live_shipments,
             "silver_quarantine_shipments": self.quarantine,
             **{f"silver_{source}": self.silver(source) for source in _SILVER_SCHEMAS},
             "gold_fact_shipments": self.facts,
@@ -121,10 +122,14 @@ class Lakehouse:
             "mart_carrier_scorecard": self.scorecard,
             "etl_ingestion_control": self.control,
             "etl_run_log": self.run_log,
+            "etl_failure_notices": self.failure_notices,
             "etl_quality_results": self.quality_results,
             "telematics_pings": self.pings,
             "telematics_alerts": self.alerts,
+            "telematics_notifications": self.notifications,
             "telematics_positions": self.positions,
+            "telematics_alert_rate": self.alert_rate,
+            "telematics_escalations": self.escalations,
         }
         return {name: table.read() for name, table in tables.items()}
 

@@ -16,6 +16,7 @@ from haulhouse import schemas
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.versions import newest, upsert
 from haulhouse.session import small_frame
+from haulhouse.sources.feeds import follow_files
 from haulhouse.sources.files import Folder
 
 PART = "part"
@@ -60,6 +61,10 @@ class Table:
         """The rows of the table, or of the named partitions without listing the others."""
         return self._scan(partitions).drop(PART)
 
+    def follow(self) -> DataFrame:
+        """A stream of the rows of every file that the table gains. A replaced partition comes again in full."""
+        return follow_files(self.spark, self.folder.path, self._stored_schema).drop(PART)
+
     def fingerprints(self) -> DataFrame:
         """Each ``partition`` with a ``fingerprint`` that changes whenever it is written. No file is opened.
 
@@ -122,6 +127,10 @@ class Table:
         matched, holding = matches.agg(F.count("*"), F.collect_set(PART)).first()
         return {*receiving, *holding}, size, matched
 
+    @property
+    def _stored_schema(self) -> StructType:
+        return schemas.columns(self.schema, **{PART: schemas.TEXT})
+
     def _partition_folder(self, name: str) -> Folder:
         return self.folder / f"{PART}={name}"
 
@@ -136,8 +145,9 @@ class Table:
         reader = self.spark.read.option("basePath", self.folder.path)
         if self.schema is None:
             return reader.option("mergeSchema", True).parquet(*paths)
-        stored_schema = schemas.columns(self.schema, **{PART: schemas.TEXT})
-        return reader.schema(stored_schema).parquet(*paths) if paths else small_frame(self.spark, [], stored_schema)
+        if not paths:
+            return small_frame(self.spark, [], self._stored_schema)
+        return reader.schema(self._stored_schema).parquet(*paths)
 
     def _overwrite(self, placed: DataFrame, partitions: Collection[str]) -> int:
         written = self._write(placed, "overwrite")

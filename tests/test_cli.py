@@ -32,6 +32,9 @@ def test_a_new_environment_from_bootstrap_to_reports(spark, lake, landing, tmp_p
 
     land_shipments(landing, NEXT_DAY, shipment("C", NEXT_DAY), shipment("late"))
     assert run("catch-up --lake {lake} --landing {landing} --through", NEXT_DAY) == 0
+    assert run("live-shipments --lake {lake} --once") == 0
+    missed = "SELECT shipment_id FROM silver_live_shipments EXCEPT SELECT shipment_id FROM silver_shipments"
+    assert answer("sql --lake {lake}", missed) == [("late",)]
     assert run("backfill --lake {lake} --volume-band 1 9", DAY) == 0
     assert run("watermark --lake {lake} shipments", NEXT_DAY) == 0
     assert run("catch-up --lake {lake} --landing {landing} --through", NEXT_DAY) == 0
