@@ -125,9 +125,14 @@ def catch_up(
     """Load each day after the stored watermark, up to ``through`` (yesterday), as its own night would have.
 
     It stops at the first failure. Calling it again goes on from there, losing and doubling no day.
+    A full reload takes its watermark from the latest pickup, so one mistyped year can put it in
+    the future. That is refused, where it would otherwise look as if no day were missing.
     """
-    days, day = {}, control.loaded_through(lake, table_name) + timedelta(days=1)
-    while day <= (through or yesterday()):
+    through, loaded = through or yesterday(), control.loaded_through(lake, table_name)
+    if loaded > max(through, yesterday() + timedelta(days=1)):
+        raise ValueError(f"the watermark of {table_name} lies in the future ({loaded}); set it to the last day loaded")
+    days, day = {}, loaded + timedelta(days=1)
+    while day <= through:
         steps = list(ingest(lake, landing, Load(day, landed_by=day), table_name, transforms).values())
         if not steps:
             raise ValueError(f"the control table has no active source {table_name}")

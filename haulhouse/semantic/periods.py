@@ -1,12 +1,16 @@
 """Time calculations: which dates a period's measures are taken over."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 from enum import StrEnum
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.functions.times import utc_date, utc_month, year_month
+from haulhouse.functions.times import month_end, utc_date, utc_month, within_days, year_month
 from haulhouse.semantic.measures import fact_parts, parts_in, summed
 from haulhouse.semantic.star import Star
 
@@ -54,7 +58,9 @@ def window_totals(
         return summed(fact_parts(star, measures, by, time_calc=F.lit(calcs[0].value)), [*by, "time_calc"])
 
     visible = star.calendar.withColumn("year_month", year_month("date"))
-    visible = visible if dates is None else visible.filter(dates)
+    if dates is not None:
+        visible = visible.filter(dates)
+        star = replace(star, facts=star.facts.filter(_within_reach(visible, calcs)))
     monthly = dates is None and set(periods) <= _MONTHLY_COLUMNS
     rows = fact_parts(star, measures, others, _unit=utc_month("pickup_ts") if monthly else utc_date("pickup_ts"))
     units = star.calendar.select(_unit_of("date", monthly).alias("_unit"))
@@ -73,6 +79,20 @@ def window_totals(
     return summed(rows.join(F.broadcast(bridge), "_unit"), [*by, "time_calc"])
 
 
+def _within_reach(visible: DataFrame, calcs: Sequence[TimeCalc]) -> Column:
+    """Pickup ranges that cover every window of the ``visible`` dates, by which a scan skips the rest of history."""
+    first, last = visible.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        return F.lit(False)
+    reach = {
+        TimeCalc.CURRENT: (first, last),
+        TimeCalc.MTD: (date(first.year, first.month, 1), last),
+        TimeCalc.YTD: (date(first.year, 1, 1), last),
+        TimeCalc.PY: (date(first.year - 1, first.month, 1), month_end(date(last.year - 1, last.month, 1))),
+    }
+    return reduce(or_, [within_days("pickup_ts", *reach[calc]) for calc in calcs])
+
+
 def _unit_of(day: Column | str, monthly: bool) -> Column:
     return F.trunc(day, "month") if monthly else F.to_date(day)
 

@@ -176,6 +176,12 @@ def test_a_catch_up_resumes_after_a_failure_without_losing_or_doubling_a_day(spa
     assert tuples(lake.run_log.read().filter(F.col("load_date") == THIRD), "status") == [("Failed",), ("Succeeded",)]
 
 
+def test_a_catch_up_refuses_a_watermark_in_the_future(lake, landing):
+    control.store_watermark(lake, "shipments", "2126-03-10T08:00:00")
+    with pytest.raises(ValueError, match="future"):
+        catch_up(lake, landing, FOURTH)
+
+
 def test_a_forward_only_watermark_is_not_moved_back(lake):
     control.store_watermark(lake, "shipments", str(FEBRUARY), forward_only=True)
     assert control.loaded_through(lake, "shipments") == DAY

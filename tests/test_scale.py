@@ -12,7 +12,7 @@ from haulhouse.dataset import Dataset
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.versions import newest
 from haulhouse.plans.standalone import gold_star_build
-from haulhouse.reports import fleet, performance
+from haulhouse.reports import fleet, performance, trends
 from haulhouse.sources import extracts
 from haulhouse.sources.files import Folder
 from haulhouse.sources.tables import Table
@@ -80,11 +80,13 @@ def test_facts_come_from_one_scan_of_bronze_without_python_or_nested_loops(spark
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
-def test_a_report_on_stored_gold_reads_only_the_columns_and_dimensions_it_needs(spark, awkward, lake, plan_of):
+def test_a_report_on_stored_gold_reads_only_the_columns_dimensions_and_dates_it_needs(spark, awkward, lake, plan_of):
     gold_star_build(spark, awkward, lake.root.path)
     plan = plan_of(performance.analyze_by(spark, lake.root.path, ["service_type"], ["cost_per_km"]))
     scans = re.findall(r"ReadSchema: struct<(\S+)>", plan)
     assert scans == ["service_type:string,distance_km:int,total_cost_eur:double"]
+    bounds = re.findall(r"\(pickup_ts,(\d{4}-\d\d-\d\d)", plan_of(trends.kpi_band(spark, lake.root.path)))
+    assert len(bounds) == 4
 
 
 def test_a_dashboard_tile_pushes_its_time_bound_into_the_scan(spark, awkward, plan_of):

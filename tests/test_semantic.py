@@ -76,6 +76,10 @@ def test_time_calculations_reach_beyond_the_chosen_dates(star, time_calc, revenu
     assert values == pytest.approx((revenue, margin_pct))
 
 
+def test_dates_outside_the_calendar_select_nothing(star):
+    assert evaluate(star, ["shipments"], ["year"], Filters(dates=F.col("year") == 1999), TimeCalc.YTD).isEmpty()
+
+
 def test_running_totals_per_day_equal_those_over_explicit_windows(star):
     measures, by, calcs = ["shipments", "margin_pct"], ["carrier_id", "date"], [TimeCalc.MTD, TimeCalc.YTD]
     running = [row for calc in calcs for row in tuples(evaluate_windows(star, measures, by, [calc]))]
