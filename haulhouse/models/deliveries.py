@@ -76,7 +76,7 @@ def predict_transit(star: Star, cut_off: date) -> Scored:
     up, and the fitted mean lies near the median, which is what keeps absolute errors small.
     """
     standard, taken = F.col("std_transit_hours"), F.col("transit_hours")
-    planned = F.coalesce(standard, F.col("distance_km") / MEAN_SPEED_KPH, F.lit(0.0))
+    planned = F.coalesce(_plausible("std_transit_hours"), _plausible("distance_km") / MEAN_SPEED_KPH, F.lit(0.0))
     examples, mean, learnable = _examples(star, cut_off, F.when(taken > 0, F.asinh(taken - planned)))
     delay = F.lit(mean or 0.0)
     if learnable:
@@ -93,6 +93,10 @@ def predict_transit(star: Star, cut_off: date) -> Scored:
     return Scored(rows.drop("std_transit_hours"), errors.first().asDict())
 
 
+def _plausible(name: str) -> Column:
+    return F.when(F.col(name).between(0, _RANGES[name]), F.col(name))
+
+
 def _examples(star: Star, cut_off: date, outcome: Column) -> tuple[DataFrame, float | None, bool]:
     """Facts with their features, and with a ``label`` unless ``upcoming``; the mean label; whether labels vary."""
     facts = star.facts_with("safety_rating", "std_transit_hours").withColumn("was_late", ~F.col("on_time_flag"))

@@ -14,6 +14,9 @@ TRAITS = ("margin_pct", "otd_pct", "cost_per_km")
 SEGMENTS = 4
 MAX_STARTS = 20
 
+# Larger values come only from corrupt amounts, and their squares would overflow.
+LARGEST_TRAIT = 1e100
+
 
 def carrier_segments(spark: SparkSession, location: str, segments: int = SEGMENTS) -> DataFrame:
     """Every carrier that has all three traits, with the number of its segment."""
@@ -27,13 +30,14 @@ def segment_carriers(traits: DataFrame, segments: int = SEGMENTS) -> Scored:
     Each carrier weighs the same. A start that leaves a segment empty is followed by another.
     """
     carriers = checkpointed(traits)
-    spreads = [F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in TRAITS]
+    values = [F.expr(f"greatest(least({name}, {LARGEST_TRAIT}), -{LARGEST_TRAIT})") for name in TRAITS]
+    spreads = [F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in values]
     size, *moments = carriers.agg(F.count("*"), *spreads).first()
-    wanted = len(carriers.select(*TRAITS).distinct().take(segments))
+    wanted = len(carriers.select(*values).distinct().take(segments))
     if wanted < 2:
         return Scored(carriers.select("carrier_id", F.lit(1).alias("segment"), *TRAITS), {"unexplained_share": None})
 
-    scores = [(F.col(name) - mean) / spread for name, (mean, spread, varies) in zip(TRAITS, moments) if varies]
+    scores = [(value - mean) / spread for value, (mean, spread, varies) in zip(values, moments) if varies]
     points = carriers.withColumn("features", array_to_vector(F.array(*scores)))
     for seed in range(MAX_STARTS):
         model = KMeans(k=wanted, seed=seed, initSteps=wanted, maxIter=100, tol=1e-3).fit(points)

@@ -132,6 +132,8 @@ class Table:
         return schemas.columns(self.schema, **{PART: schemas.TEXT})
 
     def _partition_folder(self, name: str) -> Folder:
+        if "/" in name:
+            raise ValueError(f"not a partition name: {name!r}")
         return self.folder / f"{PART}={name}"
 
     def _placed(self, rows: DataFrame) -> DataFrame:

@@ -118,6 +118,20 @@ def test_there_are_as_many_segments_as_the_points_allow(spark, distinct):
     assert (len(segments), set(segments.values())) == (len(margins), set(range(1, distinct + 1)))
 
 
+def test_absurd_figures_break_no_model(spark, tmp_path):
+    # The overlong numbers are corrupted on purpose.
+    lanes = [lane("L0"), lane("L1", std_transit_hours="9" * 40), lane("L2", std_transit_hours=None, distance_km="-8")]
+    rows = [
+        shipment(f"{day}-{n}", day, lane_id=f"L{n}", carrier_id=f"C{n}", linehaul_cost_eur="9" * (1 + 150 * n))
+        for day in (FIRST_DAY, CUT_OFF)
+        for n in range(3)
+    ]
+    carriers = [carrier(f"C{n}") for n in range(3)]
+    extracts = write_extracts(tmp_path, raw_shipments=rows, raw_carriers=carriers, raw_lanes=lanes)
+    assert all(0 < hours < 24 for _, hours, _ in tuples(predict_transit(star_of(spark, extracts), CUT_OFF).rows))
+    assert tuples(carrier_segments(spark, extracts).dropna(), "carrier_id") == [("C0",), ("C1",), ("C2",)]
+
+
 def test_percentiles_lie_within_half_a_percent_of_their_rank(spark, tmp_path):
     seconds = {"L1": np.random.default_rng(1).integers(1, 15 * 3_600, 20_000), "L2": np.array([60, 60, 7_200])}
     rows = [

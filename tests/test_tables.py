@@ -78,6 +78,12 @@ def test_a_source_name_cannot_lead_out_of_its_namespace(lake, source):
         lake.bronze(source)
 
 
+def test_a_partition_name_cannot_lead_out_of_its_table(table, rows):
+    with pytest.raises(ValueError, match="not a partition name"):
+        table.replace(rows(), partitions=["jan/../.."])
+    assert tuples(table.read()) == STORED
+
+
 def test_intermediate_results_lie_in_the_configured_shared_folder(spark, rows):
     configured = Path(spark.conf.get("spark.checkpoint.dir"))
     places = [shared_folder(spark), work_folder(spark, "trial"), *staged(rows(*STORED)).inputFiles()]
