@@ -4,23 +4,14 @@ Repeated joins run until nothing changes, however many passes that takes, and ch
 pass to keep plans short. Hubs are safe: neighbours are reduced with ``min``, never collected.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from haulhouse.operators.joins import lookup
 from haulhouse.session import checkpointed
 
-# A graph of this many links takes a task a few seconds and at most a few hundred megabytes.
-MAX_TASK_LINKS = 500_000
-
-_BATCH_ROWS = 10_000
-
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The least ``length`` from each source to each ``node`` it reaches, and the fewest ``hops`` of that length.
@@ -41,60 +32,15 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
             return paths.filter("hops > 0").drop("improved")
 
 
-def connected_components(edges: DataFrame, within: Sequence[str], task_links: int = MAX_TASK_LINKS) -> DataFrame:
-    """Each ``node`` with its ``component``, named by the least node in it, and that component's ``size``.
+def component_labels(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each ``node`` of ``edges`` with its ``component``, named by the least node in it.
 
-    ``edges`` has ``src`` and ``dst``, in either direction; each ``within`` group is a graph of its
-    own. Graphs are measured first. One with at most ``task_links`` distinct links is solved inside
-    a task, in a single pass. Larger ones are solved by joins, spread over the cluster.
+    ``edges`` has ``src`` and ``dst``, in either direction; each ``within`` group is a graph of its own.
+    Large-star and small-star steps alternate until every component is a star, in O(log^2 n) passes
+    at worst. See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014.
     """
     ends = [F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")]
-    links = checkpointed(edges.select(*within, *ends).distinct())
-    large = links.groupBy(*within).count().filter(F.col("count") > task_links).drop("count")
-    if large.isEmpty():
-        return _components_in_tasks(links, within)
-    small_graphs = _components_in_tasks(lookup(links, large, within, "left_anti", null_safe=True), within)
-    large_graphs = _components_by_joins(lookup(links, large, within, "left_semi", null_safe=True), within)
-    return small_graphs.unionByName(large_graphs)
-
-
-def _components_in_tasks(links: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Union-find, one graph at a time. The functions are nested so that they reach executors without this package."""
-    schema = links.selectExpr(*within, "high AS node", "low AS component", "0L AS size").schema
-    arrow_schema = to_arrow_schema(schema)
-
-    def components_of(graph: Iterable[tuple]) -> dict:
-        parents = {}
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = node = parents[parent]
-            return node
-
-        for *_, high, low in graph:
-            least, other = sorted((root(high), root(low)))
-            parents[other] = least
-        return {node: root(node) for node in parents}
-
-    def members(sorted_links: Iterable[tuple]) -> Iterator[tuple]:
-        for group, graph in groupby(sorted_links, lambda link: link[:-2]):
-            components = components_of(graph)
-            sizes = Counter(components.values())
-            yield from ((*group, node, component, sizes[component]) for node, component in components.items())
-
-    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = members(link for batch in batches for link in zip(*batch.to_pydict().values()))
-        while chunk := list(islice(rows, _BATCH_ROWS)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
-
-    return links.repartition(*within).sortWithinPartitions(*within).mapInArrow(solve, schema)
-
-
-def _components_by_joins(given: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Large-star and small-star steps alternate until every component is a star, in O(log^2 n) passes at worst.
-
-    See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014.
-    """
+    given = checkpointed(edges.select(*within, *ends).distinct())
     links = given.filter("high <> low")
     while True:
         links = checkpointed(_small_star(_large_star(links, within), within))
@@ -102,7 +48,12 @@ def _components_by_joins(given: DataFrame, within: Sequence[str]) -> DataFrame:
             break
     stars = links.drop("moved").unionByName(given.filter("high = low"))
     members = stars.select(*within, F.explode(F.array("high", "low")).alias("node"), "low")
-    nodes = members.groupBy(*within, "node").agg(F.min("low").alias("component"))
+    return members.groupBy(*within, "node").agg(F.min("low").alias("component"))
+
+
+def connected_components(edges: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Like :func:`component_labels`, with each component's ``size``."""
+    nodes = component_labels(edges, within)
     sizes = nodes.groupBy(*within, "component").agg(F.count("*").alias("size"))
     return lookup(nodes, sizes, [*within, "component"], null_safe=True)
 

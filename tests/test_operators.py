@@ -99,8 +99,7 @@ def test_shortest_paths_equal_floyd_warshall(spark):
     assert tuples(shortest_paths(frame(spark, "src string, dst string, length int", edges), sources)) == expected
 
 
-@pytest.mark.parametrize("task_links", [10, 1_000])
-def test_components_equal_merged_sets_on_either_side_of_the_size_check(spark, task_links):
+def test_components_equal_merged_sets(spark):
     chance = random.Random(7)
     chain = chance.sample([f"n{number:02}" for number in range(40)], 40)
     graphs = {
@@ -118,5 +117,5 @@ def test_components_equal_merged_sets_on_either_side_of_the_size_check(spark, ta
         expected += [(name, node, min(members), len(members)) for members in sets for node in members]
 
     edges = [(name, *link) for name, links in graphs.items() for link in links]
-    components = connected_components(frame(spark, "name string, src string, dst string", edges), ["name"], task_links)
+    components = connected_components(frame(spark, "name string, src string, dst string", edges), ["name"])
     assert tuples(components) == in_order(expected)
