@@ -76,6 +76,19 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     return rows.filter(draw < share).distinct().orderBy(draw, *rows.columns).limit(limit)
 
 
+def most_frequent(rows: DataFrame, frequency: str, limit: int) -> DataFrame:
+    """At most ``limit`` rows, those with the highest positive ``frequency``. ``rows`` is read twice.
+
+    The cut comes from a histogram of 64 bins per doubling, so no task has to merge the best of all others.
+    """
+    level = F.floor(F.log2(frequency) * 64)
+    taken = 0
+    for excluded, count in sorted(rows.groupBy(level).count().collect(), reverse=True):
+        if (taken := taken + count) > limit:
+            return rows.filter(level > excluded)
+    return rows
+
+
 def with_blocks(rows: DataFrame, group: Sequence[str], draw: Column, block_rows: int) -> DataFrame:
     """Deal every ``group`` into ``blocks`` parts of about ``block_rows`` rows at most; ``draw`` picks the ``block``."""
     sizes = rows.groupBy(*group).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
