@@ -10,10 +10,13 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Eight places each, and few enough digits that an amount times a rate keeps all of its own.
+# A double has up to 17 digits. These types keep all of them, for amounts from a cent and rates from a millionth.
+_AMOUNT_PLACES = 18
+_AMOUNT = f"decimal(34,{_AMOUNT_PLACES})"
+_RATE = "decimal(29,24)"
+
+# Totals are kept to a millionth of a cent, beyond which the double of a large amount holds only noise.
 _PLACES = 8
-_AMOUNT = f"decimal(24,{_PLACES})"
-_RATE = f"decimal(13,{_PLACES})"
 _WHOLE = "decimal(22,0)"
 
 
@@ -31,6 +34,16 @@ def exact_rate(rate: Column | str) -> Column:
     return _column(rate).try_cast(_RATE)
 
 
+def surcharged(amount: Column | str, rate: Column | str) -> Column:
+    """``amount * (1 + rate)`` as a decimal, rounded once to cents with halves away from zero; null from 10^14.
+
+    Spark would cut so wide a product to six places, so the amount is made a whole number first.
+    """
+    shift = Decimal(10**_AMOUNT_PLACES)
+    shifted = F.try_multiply(F.try_multiply(exact(amount), F.lit(shift)), 1 + exact_rate(rate))
+    return F.round(shifted, 2 - _AMOUNT_PLACES) * F.lit(1 / shift)
+
+
 def whole_cents(amount: Column | str) -> Column:
     """The nearest whole number of cents.
 

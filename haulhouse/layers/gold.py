@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.functions.money import exact, exact_rate, ratio, round_half_away
+from haulhouse.functions.money import exact, ratio, round_half_away, surcharged
 from haulhouse.functions.times import date_key, month_end, utc_date
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.versions import newest
@@ -43,7 +43,7 @@ def _date_and_cost() -> dict[str, Column]:
     linehaul, surcharge = F.col("linehaul_cost_eur"), F.col("fuel_surcharge_pct")
     return {
         "date_key": date_key(utc_date("pickup_ts")),
-        "total_cost_eur": round_half_away(linehaul * (1 + surcharge), exact(linehaul) * (1 + exact_rate(surcharge)), 2),
+        "total_cost_eur": round_half_away(linehaul * (1 + surcharge), surcharged(linehaul, surcharge), 2),
     }
 
 

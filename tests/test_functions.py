@@ -66,8 +66,10 @@ def test_month_end():
 def test_rounding_agrees_with_decimal_arithmetic(spark):
     chance = random.Random(1)
     pairs = [(Decimal(chance.randint(-(10**6), 10**6)) / 100, Decimal(chance.randint(0, 8)) / 40) for _ in range(2_000)]
+    long_ones = [("1000.05", "0.099999999"), ("100.004999999", "0"), ("-0.005", "-0.00000000000000000001")]
+    pairs += [(Decimal(amount), Decimal(rate)) for amount, rate in long_ones]
     rows = frame(spark, "n int, amount double, rate double", [(n, *map(float, pair)) for n, pair in enumerate(pairs)])
-    exact = money.exact("amount") * (1 + money.exact_rate("rate"))
+    exact = money.surcharged("amount", "rate")
     total = money.round_half_away(F.col("amount") * (1 + F.col("rate")), exact, 2)
     expected = {n: float(half_up(amount * (1 + rate), 2)) for n, (amount, rate) in enumerate(pairs)}
     assert by_key(rows.withColumn("total", total), "n", "total") == expected
