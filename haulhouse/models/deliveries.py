@@ -5,6 +5,7 @@ They use the service, the time of pickup, the load, the lane and carrier dimensi
 records of lane and carrier. The outcome of a scored shipment never reaches a feature.
 """
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -25,14 +26,14 @@ from haulhouse.session import staged
 
 CUT_OFF = date(2026, 4, 1)
 
-# Features: categories with their levels, numbers with their plausible maximum, and members with a track record.
+# Features: categories with their levels, numbers, and members with a track record.
 _LEVELS = {
     "service": ("ftl", "ltl", "reefer", "container drayage"),
     "month": range(1, 13),
     "weekday": range(7),
     "shift": range(8),
 }
-_RANGES = {"weight_kg": 50_000, "distance_km": 10_000, "std_transit_hours": 500, "safety_rating": 5}
+_NUMBERS = ("weight_kg", "distance_km", "std_transit_hours", "safety_rating")
 _TRACKED = ("carrier_id", "lane_id")
 
 # A track record is blended with this many average shipments, so that a short one says little.
@@ -40,7 +41,6 @@ PRIOR_SHIPMENTS = 30
 FOLDS = 5
 REGULARISATION = 0.003
 SHORTEST_TRANSIT_HOURS = 0.1
-MAX_SCORE = 20
 
 
 def late_delivery_model(spark: SparkSession, location: str, cut_off: date = CUT_OFF) -> DataFrame:
@@ -76,13 +76,15 @@ def predict_transit(star: Star, cut_off: date) -> Scored:
     up, and the fitted mean lies near the median, which is what keeps absolute errors small.
     """
     standard, taken = F.col("std_transit_hours"), F.col("transit_hours")
-    planned = F.coalesce(_plausible("std_transit_hours"), _plausible("distance_km") / MEAN_SPEED_KPH, F.lit(0.0))
+    planned = _planned_hours(star, cut_off)
     examples, mean, learnable = _examples(star, cut_off, F.when(taken > 0, F.asinh(taken - planned)))
     delay = F.lit(mean or 0.0)
     if learnable:
         model = LinearRegression(regParam=REGULARISATION, solver="normal").fit(_training_set(examples))
         delay = _linear_score(model)
-    predicted = F.greatest(planned + F.sinh(delay), F.lit(SHORTEST_TRANSIT_HOURS)).alias("predicted_hours")
+    hours = planned + F.sinh(delay)
+    finite = F.when(hours < math.inf, hours).otherwise(planned)
+    predicted = F.greatest(finite, F.lit(SHORTEST_TRANSIT_HOURS)).alias("predicted_hours")
     rows = examples.filter("upcoming").select("shipment_id", predicted, taken, standard)
 
     usual_excess = or_zero(examples.dropna(subset="label").agg(F.avg(taken - standard)).scalar())
@@ -93,8 +95,16 @@ def predict_transit(star: Star, cut_off: date) -> Scored:
     return Scored(rows.drop("std_transit_hours"), errors.first().asDict())
 
 
-def _plausible(name: str) -> Column:
-    return F.when(F.col(name).between(0, _RANGES[name]), F.col(name))
+def _planned_hours(star: Star, cut_off: date) -> Column:
+    """The lane's standard, else its driving time.
+
+    A plan far beyond any transit ever observed is drawn in smoothly, so that a mistyped standard
+    cannot swamp the fit. The order of the lanes is kept.
+    """
+    learned = star.facts.filter((F.col("pickup_ts") < midnight(cut_off)) & (F.col("transit_hours") > 0))
+    scale = learned.agg(10 * F.max("transit_hours")).first()[0]
+    stated = F.coalesce("std_transit_hours", F.col("distance_km") / MEAN_SPEED_KPH, F.lit(0.0))
+    return scale * F.tanh(stated / scale) if scale else stated
 
 
 def _examples(star: Star, cut_off: date, outcome: Column) -> tuple[DataFrame, float | None, bool]:
@@ -103,7 +113,7 @@ def _examples(star: Star, cut_off: date, outcome: Column) -> tuple[DataFrame, fl
     upcoming = F.col("pickup_ts") >= midnight(cut_off)
     examples = staged(
         facts.select(
-            *("shipment_id", "carrier_id", "lane_id", "was_late", "transit_hours", *_RANGES),
+            *("shipment_id", "carrier_id", "lane_id", "was_late", "transit_hours", *_NUMBERS),
             F.lower(F.trim("service_type")).alias("service"),
             F.month(utc_date("pickup_ts")).alias("month"),
             F.weekday(utc_date("pickup_ts")).alias("weekday"),
@@ -135,10 +145,10 @@ def _track_records(examples: DataFrame, key: str, mean: float) -> DataFrame:
 
 
 def _features() -> list[str]:
-    """SQL for numbers that are finite for any input: a missing value is 0 with a marker; absurd ones are clamped."""
+    """SQL for numbers that are finite for any input: a missing value is 0 with a marker; a log tames absurd ones."""
     values = [f"{name} = {level!r}" for name, levels in _LEVELS.items() for level in levels]
-    values += [f"least(greatest({name}, 0), {most})" for name, most in _RANGES.items()]
-    values += [f"{name} IS NULL" for name in _RANGES]
+    values += [f"sign({name}) * log1p(abs(double({name})))" for name in _NUMBERS]
+    values += [f"{name} IS NULL" for name in _NUMBERS]
     values += [f"{key}_record" for key in _TRACKED]
     return [f"coalesce(double({value}), 0)" for value in values]
 
@@ -152,4 +162,4 @@ def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Col
     """A fitted model as a plain expression, so that scoring stays in generated code and builds no vectors."""
     weights = model.coefficients.toArray().tolist()
     terms = [f"{model.intercept}D", *[f"{weight}D * {value}" for weight, value in zip(weights, _features()) if weight]]
-    return F.expr(f"least(greatest({' + '.join(terms)}, -{MAX_SCORE}), {MAX_SCORE})")
+    return F.expr(" + ".join(terms))

@@ -14,9 +14,6 @@ TRAITS = ("margin_pct", "otd_pct", "cost_per_km")
 SEGMENTS = 4
 MAX_STARTS = 20
 
-# Larger values come only from corrupt amounts, and their squares would overflow.
-LARGEST_TRAIT = 1e100
-
 
 def carrier_segments(spark: SparkSession, location: str, segments: int = SEGMENTS) -> DataFrame:
     """Every carrier that has all three traits, with the number of its segment."""
@@ -30,18 +27,22 @@ def segment_carriers(traits: DataFrame, segments: int = SEGMENTS) -> Scored:
     Each carrier weighs the same. A start that leaves a segment empty is followed by another.
     """
     carriers = checkpointed(traits)
-    values = [F.expr(f"greatest(least({name}, {LARGEST_TRAIT}), -{LARGEST_TRAIT})") for name in TRAITS]
+    # Dividing by the largest value changes no standard score, but keeps the squares of corrupt amounts finite.
+    largest = carriers.agg(*[F.max(F.abs(name)) for name in TRAITS]).first()
+    values = [F.col(name) / (unit or 1.0) for name, unit in zip(TRAITS, largest)]
     spreads = [F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in values]
     size, *moments = carriers.agg(F.count("*"), *spreads).first()
-    wanted = len(carriers.select(*values).distinct().take(segments))
+    scores = [(value - mean) / spread for value, (mean, spread, varies) in zip(values, moments) if varies]
+    wanted = len(carriers.select(*scores).distinct().take(segments)) if scores else 1
     if wanted < 2:
         return Scored(carriers.select("carrier_id", F.lit(1).alias("segment"), *TRAITS), {"unexplained_share": None})
 
-    scores = [(value - mean) / spread for value, (mean, spread, varies) in zip(values, moments) if varies]
     points = carriers.withColumn("features", array_to_vector(F.array(*scores)))
     for seed in range(MAX_STARTS):
         model = KMeans(k=wanted, seed=seed, initSteps=wanted, maxIter=100, tol=1e-3).fit(points)
         if sum(members > 0 for members in model.summary.clusterSizes) == wanted:
             break
+    else:
+        raise RuntimeError(f"{MAX_STARTS} starts all left one of {wanted} segments empty; ask for fewer")
     rows = model.transform(points).select("carrier_id", (F.col("prediction") + 1).alias("segment"), *TRAITS)
     return Scored(rows, {"unexplained_share": model.summary.trainingCost / (size * len(scores))})
