@@ -33,6 +33,7 @@ from haulhouse.streaming.shipments import shipment_writer
 # A command returns the status of its run, if it is one that can fail without raising.
 Command = Callable[[SparkSession, Namespace], str | None]
 
+_LANE_VIEW = "mart_lane_profitability"
 _PAGES = (access, audits, finance, fleet, network, operations, performance, trends)
 _MODELS = (deliveries, segments, volume)
 
@@ -64,8 +65,8 @@ def _nightly(spark: SparkSession, options: Namespace) -> str:
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> str:
-    """Load the shipments of every day after the stored watermark into silver."""
-    days = ingest.catch_up(_lake(spark, options), _landing(spark, options), options.through)
+    """Load every day after the stored watermark of an incremental source."""
+    days = ingest.catch_up(_lake(spark, options), _landing(spark, options), options.through, options.table)
     ingest.catch_up_report(spark, days).show(len(days), truncate=False)
     return run_status(list(days.values()))
 
@@ -81,9 +82,9 @@ def _backfill(spark: SparkSession, options: Namespace) -> str:
 def _onboard(spark: SparkSession, options: Namespace) -> None:
     """Add a source to the control table, or replace its row."""
     lake = _lake(spark, options)
-    source = control.Source(options.name, options.folder, options.format, options.load_type)
+    source = control.Source(options.name, options.folder, options.format, options.load_type, options.watermark_column)
     control.seed(lake)
-    control.register(lake, replace(source, priority=options.priority, notebook_name=options.transform))
+    control.register(lake, replace(source, priority=options.priority, notebook_name=options.transform), options.columns)
 
 
 def _watermark(spark: SparkSession, options: Namespace) -> None:
@@ -139,12 +140,20 @@ def _measures(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a Spark SQL query over the stored tables."""
+    """Run a Spark SQL query over the stored tables and the lane profitability view."""
+    if _LANE_VIEW in options.query.lower():  # ranking the lanes starts jobs, so it waits until it is asked for
+        finance.lane_profitability(spark, options.lake).createOrReplaceTempView(_LANE_VIEW)
     for name, rows in _lake(spark, options).views().items():
         rows.createOrReplaceTempView(name)
     _deliver(spark.sql(options.query), options)
 
 
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    """List the folders that no table uses any more, for a retention job to delete while no load is running."""
+    for path in _lake(spark, options).superseded():
+        print(path)
+
+
 def _lake(spark: SparkSession, options: Namespace) -> Lakehouse:
     return Lakehouse(spark, options.lake, Grain[options.grain.upper()], options.environment)
 
@@ -192,6 +201,7 @@ def _parser() -> ArgumentParser:
 
     command = add("catch-up", _catch_up, lake, landing)
     command.add_argument("--through", type=date.fromisoformat, help="default: yesterday")
+    command.add_argument("--table", default="shipments", help="the source to load")
 
     command = add("backfill", _backfill, lake, gate)
     command.add_argument("load_date", type=date.fromisoformat)
@@ -201,6 +211,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("folder", help="its folder in the landing area")
     command.add_argument("--format", choices=FORMATS, default=control.Source.source_format)
     command.add_argument("--load-type", choices=[control.FULL, control.INCREMENTAL], default=control.Source.load_type)
+    command.add_argument("--columns", help='what its files hold, as in "id string, amount double"')
+    command.add_argument("--watermark-column", help="the time column of an incremental source")
     command.add_argument("--priority", type=int, default=control.Source.priority, help="lower loads first")
     command.add_argument("--transform", choices=TRANSFORMS, default=control.Source.notebook_name)
 
@@ -232,6 +244,8 @@ def _parser() -> ArgumentParser:
     reader.add_argument("--user", help="see only this user's origin cities")
     reader.add_argument("--carrier", help="see only this carrier's shipments, and no margin")
 
+    add("superseded", _superseded, lake)
+
     command = add("sql", _sql, lake, output)
     command.add_argument("query")
     return parser

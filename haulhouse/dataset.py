@@ -12,7 +12,7 @@ from haulhouse.layers import gold, marts, silver, telematics
 from haulhouse.operators.joins import lookup
 from haulhouse.semantic.star import Star
 from haulhouse.session import staged
-from haulhouse.sources.extracts import read_extract, read_spread
+from haulhouse.sources.extracts import read_extract
 from haulhouse.sources.lakehouse import Lakehouse
 
 # The source in the control table that each bronze extract comes from.
@@ -34,11 +34,6 @@ class Dataset:
         """An input table, by its name as an extract."""
         return read_extract(self.spark, self.location, name)
 
-    @cached_property
-    def shipment_history(self) -> DataFrame:
-        """Bronze shipments, for work that converts and compares all versions of each."""
-        return read_spread(self.spark, self.location, "raw_shipments", "shipment_id")
-
     @cached_property
     def carriers(self) -> DataFrame:
         """The carrier dimension."""
@@ -57,7 +52,7 @@ class Dataset:
     @cached_property
     def shipments(self) -> DataFrame:
         """Silver shipments. Screening them joins their carrier, whose columns they keep for the star."""
-        versions = silver.convert_shipments(self.shipment_history)
+        versions = silver.convert_shipments(self.table("raw_shipments"))
         return silver.good_rows(silver.screened(silver.survivors(versions), self.carriers))
 
     def shipments_among(self, ids: DataFrame) -> DataFrame:
@@ -65,15 +60,10 @@ class Dataset:
         bronze = lookup(self.table("raw_shipments"), ids, "shipment_id", "left_semi")
         return silver.good_rows(silver.full_batch(bronze, self.table("raw_carriers")))
 
-    @cached_property
-    def detailed_star(self) -> Star:
-        """The star with facts that still have all their silver columns, such as the linehaul cost."""
-        return Star(gold.costed_legs(self.shipments, self.lanes), self.carriers, self.lanes, gold.calendar(self.spark))
-
     @cached_property
     def star(self) -> Star:
         """The gold star."""
-        return self.detailed_star
+        return Star(gold.costed_legs(self.shipments, self.lanes), self.carriers, self.lanes, gold.calendar(self.spark))
 
     def keep_facts(self) -> None:
         """Work the facts out now and keep them on shared storage, for a report that reads them more than once."""
@@ -89,6 +79,10 @@ class Dataset:
         """The telematics messages that gave no ping."""
         return telematics.rejected_messages(self.table("ping_messages"))
 
+    def arrivals(self) -> DataFrame:
+        """Times of arrival, in ``received_at``, among them the latest of any ping."""
+        return self.table("raw_pings")
+
     def pings_after(self, moment: Column) -> DataFrame:
         """The pings whose ``ts`` is later than ``moment``."""
         return self.table("raw_pings").filter(F.col("ts") > moment)
@@ -117,10 +111,6 @@ class StoredDataset(Dataset):
         }
         return tables[name].read()
 
-    @cached_property
-    def shipment_history(self) -> DataFrame:
-        return self.table("raw_shipments")
-
     @cached_property
     def carriers(self) -> DataFrame:
         return self.lake.dim_carriers.read()
@@ -155,6 +145,9 @@ class StoredDataset(Dataset):
     def rejects(self) -> DataFrame:
         return self.lake.rejects.read()
 
+    def arrivals(self) -> DataFrame:
+        return self.lake.latest_arrival.read() if self.lake.latest_arrival.exists() else super().arrivals()
+
     def pings_after(self, moment: Column) -> DataFrame:
         return self.lake.pings.read(moment)
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from haulhouse import schemas
 from haulhouse.functions.parsing import conversions
-from haulhouse.functions.times import elapsed_hours, utc_date
+from haulhouse.functions.times import elapsed_hours, utc_date, within_days
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.versions import newest
 
@@ -78,8 +78,8 @@ def full_batch(bronze: DataFrame, carriers: DataFrame) -> DataFrame:
 
 
 def picked_up_on(bronze: DataFrame, day: date) -> DataFrame:
-    """The converted rows of one pickup day. The day is found in the text, so other rows are never converted."""
-    return convert_shipments(bronze.filter(F.col("pickup_ts").contains(day.isoformat()))).dropna(subset="pickup_ts")
+    """The converted rows of one UTC pickup day, whatever zone their time was written in."""
+    return convert_shipments(bronze).filter(within_days("pickup_ts", day, day))
 
 
 def daily_batch(bronze: DataFrame, carriers: DataFrame, load_date: date) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from haulhouse import schemas
 from haulhouse.functions.parsing import parse_double, parse_instant
 from haulhouse.functions.times import MINUTE, floor_to
-from haulhouse.operators.versions import newest
 
 # Cargo temperatures in Celsius above which an excursion is a warning and is critical.
 WARM_ABOVE_C, CRITICAL_ABOVE_C = 8.0, 10.0
@@ -88,11 +87,6 @@ def notifications_from(alerts: DataFrame) -> DataFrame:
     return critical.withColumn("notified_at", F.current_timestamp()).select(*schemas.NOTIFICATION.names)
 
 
-def latest_positions(pings: DataFrame) -> DataFrame:
-    """Each truck's readings from its one ping with the greatest ``ts``, whenever that arrived."""
-    return newest(pings.select(*schemas.POSITION.names), ["truck_id"], "ts")
-
-
 def alert_counts(alerts: DataFrame, minutes: int = RATE_BIN_MINUTES) -> DataFrame:
     """Alerts per carrier and bin of ``ts``, aligned to the UTC hour. Alerts without a time are left out."""
     bin_start = floor_to("ts", minutes * MINUTE).alias("bin_start")

@@ -12,7 +12,7 @@ from haulhouse.functions.times import iso_seconds
 from haulhouse.layers import silver
 from haulhouse.plans.runs import Load
 from haulhouse.session import concurrently, staged
-from haulhouse.sources.lakehouse import Lakehouse
+from haulhouse.sources.lakehouse import UNDATED, Lakehouse
 from haulhouse.sources.tables import Merged
 
 _DIMENSION_SCHEMAS = {"dim_carriers": schemas.CARRIER, "dim_lanes": schemas.LANE}
@@ -69,18 +69,27 @@ def load_shipments(lake: Lakehouse, bronze: DataFrame, carriers: DataFrame, load
     """Replace silver shipments by a full load, or merge one pickup day into them; quarantine the bad rows.
 
     The watermark is the latest pickup really written, or the load date if no row was good.
+    Each row names the run that last wrote it, as the run log does.
     """
     rows = silver.full_batch(bronze, carriers) if load.full else silver.daily_batch(bronze, carriers, load.load_date)
-    latest_pickup, seen = iso_seconds(F.max(F.when(silver.is_good(), F.col("pickup_ts")))), Observation()
-    batch = staged(rows.observe(seen, latest_pickup.alias("watermark")))
-    good, bad = silver.good_rows(batch), silver.bad_rows(batch).withColumn("load_date", F.lit(load.load_date))
-    merged, quarantined = concurrently(
-        lake.spark, lambda: _store_shipments(lake, good, load), lambda: quarantine(lake, bad, load.load_id)
-    )
-    written, watermark = merged.inserted + merged.updated, seen.get["watermark"] or load.load_date.isoformat()
+    rows = rows.withColumn("run_id", F.lit(load.run_id))
+    latest_pickup = iso_seconds(F.max(F.when(silver.is_good(), F.col("pickup_ts"))))
+
+    def hold(bad: DataFrame) -> int:
+        return quarantine(lake, bad.withColumn("load_date", F.lit(load.load_date)), load.load_id)
+
+    if load.full:
+        written, quarantined = lake.shipments.replace_except(rows.drop("landing_date"), ~silver.is_good(), hold)
+        merged, watermark = Merged(written, 0), _latest_stored_pickup(lake)
+    else:
+        batch = staged(rows.observe(seen := Observation(), latest_pickup.alias("watermark")))
+        merged, quarantined = concurrently(
+            lake.spark, lambda: lake.shipments.merge(silver.good_rows(batch)), lambda: hold(silver.bad_rows(batch))
+        )
+        written, watermark = merged.inserted + merged.updated, seen.get["watermark"]
+    watermark = watermark or load.load_date.isoformat()
     logger.info("shipments, load %s: %d good, %d bad, watermark %s", load.load_id, written, quarantined, watermark)
-    table_rows = written if load.full else lake.shipments.read().count()
-    return Conformed(written, table_rows, merged.updated, quarantined, watermark)
+    return Conformed(written, lake.shipments.row_count(), merged.updated, quarantined, watermark)
 
 
 def quarantine(lake: Lakehouse, bad: DataFrame, load_id: str) -> int:
@@ -95,7 +104,7 @@ def _replace(lake: Lakehouse, source: str, conformed: DataFrame) -> Conformed:
     return Conformed(rows, rows)
 
 
-def _store_shipments(lake: Lakehouse, good: DataFrame, load: Load) -> Merged:
-    """Each row names the run that last wrote it, as the run log does."""
-    stamped = good.withColumn("run_id", F.lit(load.run_id))
-    return Merged(lake.shipments.replace(stamped), 0) if load.full else lake.shipments.merge(stamped, "shipment_id")
+def _latest_stored_pickup(lake: Lakehouse) -> str | None:
+    """The latest pickup after a full load. Only the last period is read."""
+    periods = sorted(lake.shipments.partitions() - {UNDATED})
+    return lake.shipments.read(periods[-1:]).agg(iso_seconds(F.max("pickup_ts"))).first()[0]

@@ -9,12 +9,14 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulhouse import schemas
 from haulhouse.functions.parsing import parse_moment
 from haulhouse.functions.times import utc_date
 from haulhouse.session import small_frame
 from haulhouse.sources.lakehouse import Lakehouse
+from haulhouse.sources.tables import Table
 
 ALL_SOURCES = "*"
 FULL, INCREMENTAL = "full", "incremental"
@@ -87,10 +89,20 @@ def seed(lake: Lakehouse) -> None:
         lake.control.replace(small_frame(lake.spark, map(astuple, STANDARD_SOURCES), schemas.CONTROL))
 
 
-def register(lake: Lakehouse, source: Source) -> None:
-    """Onboard a source: its row takes the place of any rows of that name."""
-    others = lake.control.read().filter(F.col("table_name") != source.table_name)
-    lake.control.replace(others.unionByName(small_frame(lake.spark, [astuple(source)], schemas.CONTROL)))
+def register(lake: Lakehouse, source: Source, columns: str | None = None) -> None:
+    """Onboard a source: its row takes the place of any rows of that name.
+
+    ``columns`` declares what its files hold, as in ``"id string, amount double"``. Without any
+    declaration, the columns are those that the files name.
+    """
+
+    def put(ledger: Table, row: tuple) -> None:
+        others = ledger.read().filter(F.col("table_name") != source.table_name)
+        ledger.replace(others.unionByName(small_frame(lake.spark, [row], ledger.schema)))
+
+    if columns:
+        put(lake.source_columns, (source.table_name, StructType.fromDDL(columns).toDDL()))
+    put(lake.control, astuple(source))
 
 
 def selected_sources(lake: Lakehouse, table_filter: str = ALL_SOURCES) -> list[Source]:

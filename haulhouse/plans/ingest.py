@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse import schemas
+from haulhouse.functions.parsing import parse_moment
+from haulhouse.functions.times import iso_seconds, within_days
 from haulhouse.plans import control
 from haulhouse.plans.conform import TRANSFORMS, Conformed, Transform
 from haulhouse.plans.control import ALL_SOURCES, INCREMENTAL, Source
@@ -17,6 +19,7 @@ from haulhouse.plans.runs import FAILED, Load, Step, attempt, record, run_status
 from haulhouse.session import concurrently, small_frame
 from haulhouse.sources.lakehouse import Lakehouse, partitions_of
 from haulhouse.sources.landing import Landing, NothingLanded, dated_folder
+from haulhouse.sources.tables import Table
 
 APPEND, OVERWRITE = "append", "overwrite"
 
@@ -31,10 +34,11 @@ class Copied:
 
 @dataclass(frozen=True)
 class Ingested:
-    """What reached bronze and what reached silver, for those of the two that were run."""
+    """What reached bronze and what reached silver, for those of the two that were run, and the new watermark."""
 
     copied: Copied | None
     conformed: Conformed | None
+    watermark: str | None = None
 
     @property
     def rows(self) -> int | None:
@@ -49,12 +53,17 @@ def write_mode(source: Source, load: Load) -> str:
 
 
 def copy_to_bronze(lake: Lakehouse, landing: Landing, source: Source, load: Load) -> Copied:
-    """Copy a source's files unchanged. If there are none, or one is unreadable, bronze stays as it was."""
+    """Copy a source's files unchanged. If there are none, or one is unreadable, bronze stays as it was.
+
+    A day that is copied again takes the place of its earlier copy, so a rerun doubles nothing and a
+    corrected delivery wins.
+    """
     appending = write_mode(source, load) == APPEND
     folder = dated_folder(source.source_folder, load.load_date) if appending else source.source_folder
-    delivery = landing.read(folder, source.source_format, schemas.LANDING.get(source.table_name), load.load_date)
+    delivery = landing.read(folder, source.source_format, lake.landing_schema(source.table_name), load.load_date)
     bronze = lake.bronze(source.table_name)
-    return Copied(delivery.files, (bronze.append if appending else bronze.replace)(delivery.records))
+    rows = bronze.replace_key(delivery.records, load.load_date) if appending else bronze.replace(delivery.records)
+    return Copied(delivery.files, rows)
 
 
 def copy_days(lake: Lakehouse, landing: Landing, source: Source, load_dates: Sequence[date]) -> DataFrame:
@@ -85,7 +94,7 @@ def ingest(
 
     Without ``landing`` the copy is left out and bronze is taken as it is; without ``transforms``
     the job ends at bronze. Tables of equal priority load side by side. A watermark is stored only
-    once its rows are in silver, so a failed load leaves it where the next run must start.
+    once its transform has run, so a failed load leaves it where the next run must start.
     """
 
     def load_in_turn(sources: Sequence[Source]) -> list[tuple[Source, Step[Ingested]]]:
@@ -97,9 +106,8 @@ def ingest(
         tables = [partial(load_in_turn, list(rows)) for _, rows in groupby(peers, lambda source: source.table_name)]
         finished = dict(chain.from_iterable(concurrently(lake.spark, *tables)))
         for source, step in finished.items():
-            conformed = step.result and step.result.conformed
-            if conformed and conformed.watermark:
-                control.store_watermark(lake, source.table_name, conformed.watermark)
+            if step.result and step.result.watermark:
+                control.store_watermark(lake, source.table_name, step.result.watermark)
         record(lake, load, list(finished.values()))
         steps |= finished
     return steps
@@ -162,7 +170,25 @@ def _ingest_source(
     if source.notebook_name not in transforms:
         raise ValueError(f"unknown transform {source.notebook_name!r}; expected one of {', '.join(transforms)}")
     table = lake.bronze(source.table_name)
-    bronze = table.read(partitions_of(load.load_date) if table.partitioning and not load.full else None)
+    bronze = table.read(partitions_of(load.load_date) if source.table_name == "shipments" and not load.full else None)
     if load.landed_by:
         bronze = bronze.filter(bronze["landing_date"] <= load.landed_by)
-    return Ingested(copied, transforms[source.notebook_name](lake, source.table_name, bronze, load))
+    conformed = transforms[source.notebook_name](lake, source.table_name, bronze, load)
+    watermark = conformed and conformed.watermark
+    if not watermark and source.load_type == INCREMENTAL:
+        watermark = _copied_through(table, source.watermark_column, load.load_date)
+    return Ingested(copied, conformed, watermark)
+
+
+def _copied_through(bronze: Table, column: str | None, day: date) -> str:
+    """The latest time in ``column`` that lies on ``day`` and was delivered for it, else the day itself.
+
+    A stray time of another day must not move the watermark, or a catch-up would skip or repeat days.
+    """
+    delivered = bronze.read(partitions_of(day))
+    if column not in delivered.columns:
+        return day.isoformat()
+    if delivered.schema[column].dataType != schemas.TIME:
+        delivered = delivered.withColumn(column, parse_moment(F.col(column).cast("string")))
+    latest = delivered.filter(within_days(column, day, day)).agg(iso_seconds(F.max(column)))
+    return latest.first()[0] or day.isoformat()

@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse import schemas
 from haulhouse.functions.money import or_zero
 from haulhouse.functions.times import month_end, within_days
 from haulhouse.layers import gold, marts
-from haulhouse.session import concurrently
+from haulhouse.session import concurrently, small_frame
 from haulhouse.sources.lakehouse import Lakehouse
 
 
@@ -24,19 +25,23 @@ class Published:
 
 def build_gold(lake: Lakehouse) -> Published:
     """Replace the four gold tables from stored silver. Each is written compact and sorted, in one go."""
-    return Published(_write_star(lake, periods=None))
+    return _write_star(lake, periods=None, dimensions=("carriers", "lanes", "calendar"))
 
 
 def refresh_gold(lake: Lakehouse) -> Published:
-    """Leave the same tables as :func:`build_gold`, but cost again only the pickup periods that have changed.
+    """Leave the same tables as :func:`build_gold`, but write only the dimensions and pickup periods that have changed.
 
     That makes a night's work follow the size of its load and not that of the history. Loads that
     the gate held back are picked up too, because changes count from the last finished refresh.
     """
-    periods = stale_periods(lake)
-    written = _write_star(lake, periods)
-    lake.gold_lineage.replace(_lineage(lake))
-    return Published(written if periods is None else lake.facts.read().count())
+    rewritten = _rewritten(lake)
+    if rewritten is None:
+        published = build_gold(lake)
+    else:
+        dimensions = {table.removeprefix("silver_") for table, _ in rewritten}
+        published = _write_star(lake, _stale(lake, rewritten), dimensions)
+    lake.gold_lineage.replace(small_frame(lake.spark, _lineage(lake), schemas.LINEAGE))
+    return published
 
 
 def stale_periods(lake: Lakehouse) -> set[str] | None:
@@ -45,39 +50,62 @@ def stale_periods(lake: Lakehouse) -> set[str] | None:
     A period is stale if its shipments or its facts were written after the last refresh, or if it
     has a shipment on a lane that has since come, gone or changed its distance or standard.
     """
-    if not (lake.gold_lineage.partitions() and lake.facts.exists() and lake.dim_lanes.exists()):
-        return None
-    rewritten = _unshared(lake.gold_lineage.read(), _lineage(lake)).collect()
-    if any(row.table_name == "lanes" for row in rewritten):
+    rewritten = _rewritten(lake)
+    return None if rewritten is None else _stale(lake, rewritten)
+
+
+def _stale(lake: Lakehouse, rewritten: Collection[tuple[str, str]]) -> set[str] | None:
+    tables = {table for table, _ in rewritten}
+    if "lanes" in tables:
         return None
-    periods = {row.partition for row in rewritten}
+    periods = {partition for table, partition in rewritten if table in ("shipments", "facts")}
+    if "silver_lanes" not in tables:
+        return periods
     then, now = lake.dim_lanes.read(), _dimension(lake, "dim_lanes", "lane_id")
     altered = _unshared(*[lanes.select("lane_id", "distance_km", "std_transit_hours") for lanes in (then, now)])
     return periods if altered.isEmpty() else periods | lake.shipments.partitions_holding(altered, "lane_id")
 
 
-def _write_star(lake: Lakehouse, periods: Collection[str] | None) -> int:
-    """Write the dimensions, and the facts of ``periods`` or of all time. Return the number of facts written."""
-    carriers, lanes = _dimension(lake, "dim_carriers", "carrier_id"), _dimension(lake, "dim_lanes", "lane_id")
-    facts, *_ = concurrently(
+def _write_star(lake: Lakehouse, periods: Collection[str] | None, dimensions: Collection[str]) -> Published:
+    """Write the named dimensions, and the facts of ``periods`` or of all time. Report the size of the fact table."""
+    lanes = _dimension(lake, "dim_lanes", "lane_id")
+    writes = {
+        "carriers": lambda: lake.dim_carriers.replace(_dimension(lake, "dim_carriers", "carrier_id")),
+        "lanes": lambda: lake.dim_lanes.replace(lanes),
+        "calendar": lambda: lake.dim_date.replace(gold.calendar(lake.spark)),
+    }
+    concurrently(
         lake.spark,
         lambda: lake.facts.replace(gold.costed_legs(lake.shipments.read(periods), lanes), periods),
-        lambda: lake.dim_carriers.replace(carriers),
-        lambda: lake.dim_lanes.replace(lanes),
-        lambda: lake.dim_date.replace(gold.calendar(lake.spark)),
+        *[write for name, write in writes.items() if name in dimensions],
     )
-    return facts
+    return Published(lake.facts.row_count())
 
 
 def _dimension(lake: Lakehouse, source: str, key: str) -> DataFrame:
     return gold.current_members(lake.silver(source).read(), key)
 
 
-def _lineage(lake: Lakehouse) -> DataFrame:
-    """The present state of the facts and of what they are built from, one row per partition."""
-    tables = {"shipments": lake.shipments, "lanes": lake.dim_lanes, "facts": lake.facts}
-    states = [table.fingerprints().withColumn("table_name", F.lit(name)) for name, table in tables.items()]
-    return reduce(DataFrame.unionByName, states)
+def _lineage(lake: Lakehouse) -> set[tuple[str, str, str]]:
+    """The present state of gold and of what it is built from: each table, partition and fingerprint."""
+    tables = {
+        "shipments": lake.shipments,
+        "silver_carriers": lake.silver("dim_carriers"),
+        "silver_lanes": lake.silver("dim_lanes"),
+        "facts": lake.facts,
+        "carriers": lake.dim_carriers,
+        "lanes": lake.dim_lanes,
+        "calendar": lake.dim_date,
+    }
+    return {(name, *state) for name, table in tables.items() for state in table.fingerprints().items()}
+
+
+def _rewritten(lake: Lakehouse) -> set[tuple[str, str]] | None:
+    """The tables and partitions written since the last finished refresh, or None if there never was one."""
+    if not lake.gold_lineage.exists():
+        return None
+    recorded = set(map(tuple, lake.gold_lineage.read().collect()))
+    return {(table, partition) for table, partition, _ in recorded ^ _lineage(lake)}
 
 
 def _unshared(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from haulhouse.session import small_frame
 from haulhouse.sources.lakehouse import Lakehouse
 
 SUCCEEDED, FAILED, DQ_FAILED, SKIPPED = "Succeeded", "Failed", "DQFailed", "Skipped"
-MAX_ERROR_LENGTH = 4_000
 
 logger = logging.getLogger(__name__)
 
@@ -89,7 +88,7 @@ def attempt(job_name: str, table_name: str | None, work: Callable[[], R]) -> Ste
     except Exception as error:
         logger.warning("%s of %s failed: %s", job_name, table_name or "all tables", error)
         logger.debug("the error in full", exc_info=True)
-        message = f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH]
+        message = f"{type(error).__name__}: {error}"
         return Step(job_name, table_name, FAILED, started, datetime.now(UTC), error=message)
     return Step(job_name, table_name, SUCCEEDED, started, datetime.now(UTC), result)
 

@@ -19,16 +19,11 @@ from haulhouse.operators.versions import upsert
 from haulhouse.plans import conform, control, gate, publish
 from haulhouse.plans.runs import Load, yesterday
 from haulhouse.session import concurrently, small_frame, work_folder
-from haulhouse.sources.extracts import extract_bytes, is_small, read_extract
+from haulhouse.sources.extracts import read_extract
 from haulhouse.sources.lakehouse import Lakehouse
 from haulhouse.sources.landing import Landing
 
 
-def lakehouse_for(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> Lakehouse:
-    """A lakehouse whose partitions suit the size of the shipment history in ``data_dir``."""
-    return Lakehouse.at(spark, lake_root, extract_bytes(spark, data_dir, "raw_shipments"))
-
-
 def last_landing_date(bronze: DataFrame) -> date:
     """The most recent night in a bronze table; yesterday if it is empty."""
     return bronze.agg(F.max("landing_date")).first()[0] or yesterday()
@@ -59,14 +54,14 @@ def silver_fuel_purchases(spark: SparkSession, data_dir: str, lake_root: str | N
 
 def silver_shipments(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Load all shipments, and return the good ones: the version of each that landed last."""
-    lake = lakehouse_for(spark, data_dir, lake_root)
+    lake = Lakehouse.at(spark, lake_root)
     _load_all_shipments(lake, data_dir)
     return lake.shipments.read().drop("run_id")
 
 
 def quarantine_shipments(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Load all shipments, and return those held back, each with its reason."""
-    lake = lakehouse_for(spark, data_dir, lake_root)
+    lake = Lakehouse.at(spark, lake_root)
     load = _load_all_shipments(lake, data_dir)
     return lake.quarantine.read([load.load_id]).drop("load_date", "load_id")
 
@@ -75,7 +70,7 @@ def watermark_advance(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, load_date: date = date(2026, 1, 15)
 ) -> DataFrame:
     """Load one pickup day, and return the control table with the latest pickup written as the watermark."""
-    lake, data = lakehouse_for(spark, data_dir, lake_root), Dataset(spark, data_dir)
+    lake, data = Lakehouse.at(spark, lake_root), Dataset(spark, data_dir)
     loaded = conform.load_shipments(lake, data.table("raw_shipments"), data.table("raw_carriers"), Load(load_date))
     lake.control.replace(control.with_watermark(data.table("ingestion_control"), "shipments", loaded.watermark))
     return lake.control.read()
@@ -87,7 +82,7 @@ def quality_gate_full(
     """The checks that a full load would face. With ``enforce`` a failure raises, after it is recorded."""
     data = Dataset(spark, data_dir)
     carriers = data.table("raw_carriers")
-    batch = silver.full_batch(data.shipment_history, carriers)
+    batch = silver.full_batch(data.table("raw_shipments"), carriers)
     return _checked(Lakehouse.at(spark, lake_root), Load(full=True), batch, carriers, enforce)
 
 
@@ -137,14 +132,14 @@ def gold_dim_lanes(spark: SparkSession, data_dir: str, lake_root: str | None = N
 
 def gold_fact_shipments(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Replace the fact table: one costed row per delivered shipment on a known lane."""
-    table = lakehouse_for(spark, data_dir, lake_root).facts
+    table = Lakehouse.at(spark, lake_root).facts
     table.replace(Dataset(spark, data_dir).star.facts)
     return table.read().select(*schemas.FACT.names)
 
 
 def gold_star_build(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store silver, build the whole star from it, and report how well its tables link."""
-    lake = lakehouse_for(spark, data_dir, lake_root)
+    lake = Lakehouse.at(spark, lake_root)
     concurrently(
         spark,
         lambda: _load_all_shipments(lake, data_dir),
@@ -170,7 +165,7 @@ def landing_export(spark: SparkSession, data_dir: str, landing_root: str | None
     landing = Landing(spark, landing_root or work_folder(spark, "landing"), multiline=True)
     text, pickup_date = schemas.LANDING["shipments"], utc_date(parse_timestamp(F.col("pickup_ts")))
     rows = read_extract(spark, data_dir, "raw_shipments").select(*text.names, pickup_date.alias("day"))
-    if not landing.write_dated(rows, "shipments", "day", is_small(spark, data_dir, "raw_shipments")):
+    if not landing.write_dated(rows, "shipments", "day"):
         return small_frame(spark, [], schemas.columns(schemas.columns(folder=schemas.TEXT), text))
     records = landing.read("shipments", "csv", text).records
     return records.select(F.substring_index("file_path", "/", 4).alias("folder"), *text.names)
@@ -178,5 +173,5 @@ def landing_export(spark: SparkSession, data_dir: str, landing_root: str | None
 
 def _load_all_shipments(lake: Lakehouse, data_dir: str) -> Load:
     data, load = Dataset(lake.spark, data_dir), Load(full=True)
-    conform.load_shipments(lake, data.shipment_history, data.table("raw_carriers"), load)
+    conform.load_shipments(lake, data.table("raw_shipments"), data.table("raw_carriers"), load)
     return load

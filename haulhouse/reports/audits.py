@@ -87,7 +87,7 @@ def shipment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
         .when(F.isnull("known_lane"), "no_lane")
         .otherwise("in_fact")
     )
-    survivors = lookup(silver.full_batch(data.shipment_history, data.table("raw_carriers")), lanes, "lane_id")
+    survivors = lookup(silver.full_batch(data.table("raw_shipments"), data.table("raw_carriers")), lanes, "lane_id")
     arrivals = data.table("raw_shipments").select("landing_date")
     entries = arrivals.unionByName(survivors.select("landing_date", fate.alias("fate")), allowMissingColumns=True)
     landed = F.count_if(F.isnull("fate"))

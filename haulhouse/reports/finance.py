@@ -56,7 +56,7 @@ def scorecard_restatement(spark: SparkSession, location: str) -> DataFrame:
     window sees at most one row per shipment and month, however often a shipment was sent.
     """
     data = open_dataset(spark, location)
-    versions = silver.convert_shipments(data.shipment_history)
+    versions = silver.convert_shipments(data.table("raw_shipments"))
     monthly = silver.survivors(versions.withColumn("stands_from", F.trunc("landing_date", "month")), "stands_from")
     next_version = F.lead("stands_from").over(Window.partitionBy("shipment_id").orderBy("stands_from"))
     dated = monthly.withColumns({"stands_until": next_version, "month": utc_month("pickup_ts")})
@@ -95,7 +95,7 @@ def fuel_surcharge_recovery(spark: SparkSession, location: str) -> DataFrame:
     bought = data.fuel.select(
         "carrier_id", F.trunc("purchase_date", "month").alias("month"), "litres", spend.alias("spend")
     )
-    paid = data.detailed_star.facts.select(
+    paid = data.star.facts.select(
         "carrier_id", utc_month("pickup_ts").alias("month"), "distance_km", surcharge.alias("surcharge")
     )
     entries = bought.unionByName(paid, allowMissingColumns=True).dropna(subset=["carrier_id", "month"])
@@ -114,7 +114,7 @@ def fuel_surcharge_recovery(spark: SparkSession, location: str) -> DataFrame:
 
 def carrier_rate_audit(spark: SparkSession, location: str) -> DataFrame:
     """Billed linehaul against distance times the agreed rate, per carrier and month. Underbilling offsets nothing."""
-    facts = open_dataset(spark, location).detailed_star.facts_with("contracted_rate_per_km_eur")
+    facts = open_dataset(spark, location).star.facts_with("contracted_rate_per_km_eur")
     audited = facts.dropna(subset=["pickup_ts", "distance_km", "linehaul_cost_eur", "contracted_rate_per_km_eur"])
     billed, distance, rate = F.col("linehaul_cost_eur"), F.col("distance_km"), F.col("contracted_rate_per_km_eur")
     excess = billed - distance * rate

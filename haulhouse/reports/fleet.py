@@ -125,4 +125,4 @@ def carrier_safety_profile(spark: SparkSession, location: str) -> DataFrame:
 
 def _ago(data: Dataset, span: timedelta, now: datetime | None) -> Column:
     """The moment ``span`` before now. As a bound it reaches the scan, which skips older days and row groups."""
-    return F.lit(now - span) if now else data.table("raw_pings").agg(F.max("received_at") - span).scalar()
+    return F.lit(now - span) if now else data.arrivals().agg(F.max("received_at") - span).scalar()

@@ -11,6 +11,7 @@ from haulhouse.functions.times import HOUR, floor_to, utc_date
 from haulhouse.layers import quality, silver
 from haulhouse.plans import control
 from haulhouse.plans.runs import DQ_FAILED, FAILED, SUCCEEDED
+from haulhouse.sources.lakehouse import Lakehouse
 
 # Dispatchers expect to hear of an excursion within a minute.
 PROMPT_SECONDS = 60
@@ -55,18 +56,37 @@ def quality_history(spark: SparkSession, location: str) -> DataFrame:
     data = open_dataset(spark, location)
     bronze = data.table("raw_shipments")
     nights = bronze.select(F.explode(F.sequence(F.min("landing_date"), F.max("landing_date"))).alias("load_date"))
-    return quality.daily_history(silver.all_daily_batches(data.shipment_history, data.table("raw_carriers")), nights)
+    return quality.daily_history(silver.all_daily_batches(bronze, data.table("raw_carriers")), nights)
 
 
 def quarantine_trend(spark: SparkSession, location: str) -> DataFrame:
     """Quarantined shipments per load date and reason, with their share of the batch, to show a source degrading."""
     data = open_dataset(spark, location)
-    batches = silver.all_daily_batches(data.shipment_history, data.table("raw_carriers"))
+    batches = silver.all_daily_batches(data.table("raw_shipments"), data.table("raw_carriers"))
     counts = batches.groupBy("load_date", silver.REASON).agg(F.count("*").alias("quarantined"))
     sized = counts.withColumn("batch_rows", F.sum("quarantined").over(Window.partitionBy("load_date")))
     return silver.bad_rows(sized).withColumn("quarantine_share", F.col("quarantined") / F.col("batch_rows"))
 
 
+def load_history(spark: SparkSession, location: str) -> DataFrame:
+    """What really happened to each load of a lakehouse: its last recorded verdict, and the rows it has in quarantine.
+
+    :func:`quality_history` and :func:`quarantine_trend` replay the rules on bronze; this reads only what the
+    jobs stored. A load that never met the gate, as in a catch-up, has 0 ``attempts`` and no verdict.
+    """
+    lake = Lakehouse(spark, location)
+    verdicts = lake.quality_results.read().groupBy("load_id", "load_date", "checked_utc", "gate_passed")
+    failed = F.array_join(F.sort_array(F.collect_set(F.when(~F.col("passed"), F.col("check_name")))), ",")
+    attempts = verdicts.agg(failed.alias("failed_checks")).groupBy("load_id", "load_date")
+    last = F.max_by(F.struct("gate_passed", "failed_checks"), "checked_utc")
+    checked = attempts.agg(F.count("*").alias("attempts"), last.alias("last"))
+    reasons = ("invalid_weight", "unknown_carrier")
+    held = lake.quarantine.read().groupBy("load_id", "load_date")
+    held = held.agg(*[F.count_if(F.col(silver.REASON) == reason).alias(reason) for reason in reasons])
+    loads = checked.join(held, ["load_id", "load_date"], "full").fillna(0, ["attempts", *reasons])
+    return loads.select("load_id", "load_date", "attempts", "last.*", *reasons)
+
+
 def late_arrivals(spark: SparkSession, location: str) -> DataFrame:
     """The load dates that need a backfill, telling shipments their night missed from those sent again."""
     versions = silver.convert_shipments(open_dataset(spark, location).table("raw_shipments"))

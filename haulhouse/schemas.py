@@ -80,8 +80,8 @@ FACT = columns(
     cost_per_km_eur=DOUBLE,
     on_time_flag=FLAG,
 )
-# Stored facts keep their lane's standard, so that the on-time share needs no join.
-STORED_FACT = columns(FACT, std_transit_hours=DOUBLE)
+# Stored facts keep their lane's standard and their linehaul, so that no report needs a join or silver for them.
+STORED_FACT = columns(FACT, std_transit_hours=DOUBLE, linehaul_cost_eur=DOUBLE)
 CALENDAR = columns(
     date=DATE,
     date_key=INT,
@@ -122,6 +122,7 @@ CONTROL = columns(
     priority=INT,
     notebook_name=TEXT,
 )
+SOURCE_COLUMNS = columns(table_name=TEXT, columns=TEXT)
 RUN_LOG = columns(
     run_id=TEXT,
     job_name=TEXT,
@@ -136,7 +137,7 @@ RUN_LOG = columns(
 FAILURE_NOTICE = columns(run_id=TEXT, table_name=TEXT, load_date=DATE, subject=TEXT, detail=TEXT, raised_utc=TIME)
 CHECK_RESULT = columns(check_name=TEXT, observed=LONG, passed=FLAG, gate_passed=FLAG)
 RECORDED_CHECK = columns(CHECK_RESULT, load_id=TEXT, load_date=DATE, checked_utc=TIME)
-LINEAGE = columns(table_name=TEXT, partition=TEXT, fingerprint=LONG)
+LINEAGE = columns(table_name=TEXT, partition=TEXT, fingerprint=TEXT)
 COPY_REPORT = columns(table_name=TEXT, write_mode=TEXT, files_read=LONG, rows_loaded=LONG, status=TEXT, run_status=TEXT)
 STAGE_REPORT = columns(stage=TEXT, status=TEXT, row_count=LONG, watermark_value=TEXT)
 CATCH_UP_REPORT = columns(
@@ -160,6 +161,7 @@ REJECTED_MESSAGE = columns(MESSAGE, reject_reason=TEXT)
 PING = columns(columns(message_id=LONG), READING, received_at=TIME)
 ALERT = columns(truck_id=TEXT, carrier_id=TEXT, shipment_id=TEXT, ts=TIME, alert_type=TEXT, detail=TEXT, severity=TEXT)
 POSITION = columns(truck_id=TEXT, ts=TIME, lat=DOUBLE, lon=DOUBLE, speed_kph=DOUBLE, fuel_pct=DOUBLE, temp_c=DOUBLE)
+ARRIVAL = columns(received_at=TIME)
 NOTIFICATION = columns(truck_id=TEXT, shipment_id=TEXT, ts=TIME, detail=TEXT, notified_at=TIME)
 ALERT_COUNT = columns(carrier_id=TEXT, bin_start=TIME, alerts=LONG, batch_id=LONG)
 ESCALATION = columns(carrier_id=TEXT, window_start=TIME, window_end=TIME, alerts=LONG)

@@ -19,9 +19,6 @@ EXTRACTS = {
     "run_log": schemas.RUN_LOG,
 }
 
-# Parquet splits only between row groups, so an extract below this size is read by one or two tasks.
-SMALL_EXTRACT_BYTES = 8 * 2**20
-
 
 def _location(spark: SparkSession, data_dir: str, name: str) -> Folder:
     return Folder(spark, str(data_dir)) / f"{name}.parquet"
@@ -32,25 +29,6 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(EXTRACTS[name]).parquet(_location(spark, data_dir, name).literal)
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    """An extract for work that is heavy on every row and then grouped by ``key``.
-
-    A small one is shuffled by the key first instead of last, so that all cores share that work.
-    """
-    rows = read_extract(spark, data_dir, name)
-    return rows.repartition(key) if is_small(spark, data_dir, name) else rows
-
-
 def follow_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An extract as a stream. Its path is given as a pattern, or Spark would refuse one that is a single file."""
     return follow_files(spark, f"{Folder(spark, str(data_dir)).literal}/{{{name}.parquet}}", EXTRACTS[name])
-
-
-def extract_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The size of an extract on disk."""
-    return _location(spark, data_dir, name).size()
-
-
-def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether an extract is so small that no key in it can overload a task."""
-    return extract_bytes(spark, data_dir, name) < SMALL_EXTRACT_BYTES

@@ -1,8 +1,11 @@
 """Folders on any file system that Spark can read: local, HDFS or an object store."""
 
 import re
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -48,9 +51,44 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path)]
 
-    def size(self) -> int:
-        """The bytes stored at or below the path."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name directly inside that matches a glob ``pattern``."""
+        matches = self._matching(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def find(self, pattern: str, through: str = "*") -> Iterator[tuple[str, bool]]:
+        """The relative path of each match at any depth, in folders that match ``through``, and whether it is a folder.
+
+        The tree is walked inside the JVM; only the matches become Python objects.
+        """
+        for depth in count():
+            above = f"{through}/" * depth
+            if not self._matching(f"{above}*"):
+                return
+            for entry in self._matching(above + pattern):
+                yield "/".join(entry.getPath().toUri().getPath().split("/")[-depth - 1 :]), entry.isDirectory()
+
+    def _matching(self, pattern: str):
+        return self._file_system.globStatus(Folder(self.spark, f"{self.literal}/{pattern}")._hadoop_path) or []
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Write a small file, which must not exist."""
+        with closing(self._file_system.create(self._hadoop_path, False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def copy_to(self, target: "Folder") -> None:
+        """Copy a file, also to another file system."""
+        ends = self._file_system, self._hadoop_path, target._file_system, target._hadoop_path
+        getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(*ends, False, self._file_system.getConf())
+
+    def remove(self) -> None:
+        """Delete the file or folder. Only for what the caller has itself written in this run."""
+        self._file_system.delete(self._hadoop_path, True)
 
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""

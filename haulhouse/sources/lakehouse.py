@@ -12,14 +12,15 @@ from haulhouse import schemas
 from haulhouse.functions.parsing import parse_timestamp
 from haulhouse.functions.times import HOUR, utc_text
 from haulhouse.session import work_folder
+from haulhouse.sources.contents import Contents
 from haulhouse.sources.feeds import Feed
 from haulhouse.sources.files import Folder
-from haulhouse.sources.tables import Ledger, Table
+from haulhouse.sources.tables import LatestRows, Ledger, Table
 
 NAMESPACES = frozenset({"bronze", "silver", "gold", "mart", "telematics", "lists", "etl"})
 
-# From this much history on, a day fills Parquet files of a good size.
-DAILY_PARTITIONS_FROM_BYTES = 64 * 2**30
+# The partition of the rows without a readable date.
+UNDATED = "undated"
 
 _SILVER_SCHEMAS = {
     "dim_carriers": schemas.columns(schemas.CARRIER, schemas.LANDED),
@@ -29,16 +30,14 @@ _SILVER_SCHEMAS = {
 
 
 class Grain(Enum):
-    """How much pickup time one partition of a shipment table holds. A table may mix both."""
+    """How much pickup time one partition of a shipment table holds. It changes no row, and a table may mix both.
+
+    Days keep a nightly merge small. Months make fewer files, and suit tables that are rebuilt whole.
+    """
 
     DAY = "yyyy-MM-dd"
     MONTH = "yyyy-MM"
 
-    @classmethod
-    def for_size(cls, history_bytes: int) -> "Grain":
-        """Days keep a nightly merge small; months keep a small table from splintering into tiny files."""
-        return cls.DAY if history_bytes >= DAILY_PARTITIONS_FROM_BYTES else cls.MONTH
-
 
 def partitions_of(day: date) -> list[str]:
     """The partitions in which a pickup date can lie, at either grain."""
@@ -50,6 +49,10 @@ def epoch_hour(moment: Column | str) -> Column:
     return F.floor(F.unix_seconds(moment) / HOUR)
 
 
+def _landing_day() -> Column:
+    return F.coalesce(F.col("landing_date").cast("string"), F.lit(UNDATED))
+
+
 class Lakehouse:
     """The tables below ``root``, each in the folder of one of the :data:`NAMESPACES`."""
 
@@ -57,6 +60,7 @@ class Lakehouse:
         self.spark, self.root, self.grain, self.environment = spark, Folder(spark, str(root)), grain, environment
 
         self.control = Ledger(self.root / "etl/ingestion_control", schemas.CONTROL)
+        self.source_columns = Ledger(self.root / "etl/source_columns", schemas.SOURCE_COLUMNS)
         self.run_log = Ledger(self.root / "etl/run_log", schemas.RUN_LOG)
         self.failure_notices = Ledger(self.root / "etl/failure_notices", schemas.FAILURE_NOTICE)
         self.quality_results = Ledger(self.root / "etl/quality_results", schemas.RECORDED_CHECK)
@@ -65,12 +69,11 @@ class Lakehouse:
         self.cities = self._table("lists/cities", schemas.CITY)
         self.user_regions = self._table("lists/user_regions", schemas.USER_REGION)
 
-        by_pickup = self._pickup_period
-        self.shipments = self._table("silver/shipments", schemas.LOADED_SHIPMENT, by_pickup, "shipment_id")
-        self.live_shipments = self._table("silver/live_shipments", schemas.SHIPMENT_VERSION, by_pickup, "shipment_id")
+        self.shipments = self._by_pickup("silver/shipments", schemas.LOADED_SHIPMENT, "shipment_id")
+        self.live_shipments = self._by_pickup("silver/live_shipments", schemas.SHIPMENT_VERSION, "shipment_id")
         self.quarantine = self._table("silver/quarantine_shipments", schemas.QUARANTINED, lambda: F.col("load_id"))
 
-        self.facts = self._table("gold/fact_shipments", schemas.STORED_FACT, by_pickup, "date_key", "carrier_id")
+        self.facts = self._by_pickup("gold/fact_shipments", schemas.STORED_FACT, "date_key", "carrier_id")
         self.dim_date = self._table("gold/dim_date", schemas.CALENDAR, None, "date")
         self.dim_carriers = self._table("gold/dim_carriers", schemas.CARRIER, None, "carrier_id")
         self.dim_lanes = self._table("gold/dim_lanes", schemas.LANE, None, "lane_id")
@@ -80,25 +83,37 @@ class Lakehouse:
         self.rejects = Feed(self.root / "telematics/rejected_messages", schemas.REJECTED_MESSAGE, "received_at")
         self.alerts = Feed(self.root / "telematics/alerts", schemas.ALERT)
         self.notifications = Feed(self.root / "telematics/notifications", schemas.NOTIFICATION)
-        self.positions = self._table("telematics/positions", schemas.POSITION, None, "truck_id")
+        self.positions = LatestRows(self._table("telematics/positions", schemas.POSITION), "truck_id", "ts")
+        self.latest_arrival = Ledger(self.root / "telematics/latest_arrival", schemas.ARRIVAL)
         self.alert_rate = self._hourly("telematics/alert_rate", schemas.ALERT_COUNT, "bin_start")
         self.alert_minutes = self._hourly("telematics/alert_minutes", schemas.ALERT_COUNT, "bin_start")
         self.escalations = self._hourly("telematics/escalations", schemas.ESCALATION, "window_start")
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None, history_bytes: int = 0) -> "Lakehouse":
-        """The lakehouse at ``root``, or a throwaway one on shared storage, laid out for that much history."""
-        return cls(spark, root or work_folder(spark, "lakehouse"), Grain.for_size(history_bytes))
+    def at(cls, spark: SparkSession, root: str | None, grain: Grain = Grain.MONTH) -> "Lakehouse":
+        """The lakehouse at ``root``, or a throwaway one on shared storage, for a job that is run by itself."""
+        return cls(spark, root or work_folder(spark, "lakehouse"), grain)
 
     def exists(self) -> bool:
         """Whether any job has stored a table here."""
         return any((self.root / name).exists() for name in NAMESPACES)
 
+    def landing_schema(self, source: str) -> StructType | None:
+        """What a source's files hold: built in, or as declared when it was onboarded, or unknown."""
+        if source in schemas.LANDING or not self.source_columns.exists():
+            return schemas.LANDING.get(source)
+        declared = self.source_columns.read().filter(F.col("table_name") == source).first()
+        return declared and StructType.fromDDL(declared.columns)
+
     def bronze(self, source: str) -> Table:
-        """A source's records as they landed, with the date and file they came in."""
-        declared = schemas.LANDING.get(source)
+        """A source's records as they landed, with the date and file they came in.
+
+        Shipments are cut by pickup, master data is kept whole, and onboarded sources are cut by landing date.
+        """
+        declared = self.landing_schema(source)
         schema = schemas.columns(declared, schemas.PROVENANCE) if declared else None
-        return self._table(f"bronze/{source}", schema, self._written_pickup_period if source == "shipments" else None)
+        layouts = {"shipments": self._written_pickup_period, **dict.fromkeys(_SILVER_SCHEMAS)}
+        return self._table(f"bronze/{source}", schema, layouts.get(source, _landing_day), key="landing_date")
 
     def silver(self, source: str) -> Table:
         """A source's conformed rows."""
@@ -133,19 +148,32 @@ class Lakehouse:
         }
         return {name: table.read() for name, table in tables.items()}
 
+    def superseded(self) -> list[str]:
+        """The folders that no table uses any more. While no job is running, they can be deleted."""
+        folders = [self.root / layer / name for layer in NAMESPACES for name in (self.root / layer).names()]
+        return sorted(path for folder in folders for path in Contents(folder).superseded())
+
     def _table(
-        self, name: str, schema: StructType | None, partitioning: Callable[[], Column] | None = None, *sort_by: str
+        self,
+        name: str,
+        schema: StructType | None,
+        partitioning: Callable[[], Column] | None = None,
+        *sort_by: str,
+        key: str | None = None,
     ) -> Table:
         if {"", ".", ".."} & set(name.split("/")) or name.count("/") != 1:
             raise ValueError(f"not a table name: {name!r}")
-        return Table(self.root / name, schema, partitioning, sort_by)
+        return Table(self.root / name, schema, partitioning, sort_by, key)
+
+    def _by_pickup(self, name: str, schema: StructType, *sort_by: str) -> Table:
+        return self._table(name, schema, self._pickup_period, *sort_by, key="shipment_id")
 
     def _hourly(self, name: str, schema: StructType, moment: str) -> Table:
         return self._table(name, schema, lambda: epoch_hour(moment).cast("string"))
 
     def _pickup_period(self) -> Column:
-        return F.coalesce(utc_text("pickup_ts", self.grain.value), F.lit("undated"))
+        return F.coalesce(utc_text("pickup_ts", self.grain.value), F.lit(UNDATED))
 
     def _written_pickup_period(self) -> Column:
         """Bronze is cut by pickup too, so a load finds its day's rows whenever they landed."""
-        return F.coalesce(utc_text(parse_timestamp(F.col("pickup_ts")), self.grain.value), F.lit("undated"))
+        return F.coalesce(utc_text(parse_timestamp(F.col("pickup_ts")), self.grain.value), F.lit(UNDATED))

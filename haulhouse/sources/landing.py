@@ -1,6 +1,7 @@
 """The landing area: folders of delivered files, dated as ``<source folder>/yyyy/MM/dd``."""
 
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from haulhouse.session import work_folder
 from haulhouse.sources.files import Folder
 
 FORMATS = ("csv", "json", "parquet")
@@ -24,7 +26,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_DATED_FOLDER = "yyyy/MM/dd"
+# Folders at the top of the landing area that exports keep for themselves.
+_STAGING, _SUPERSEDED = "_staging", "_superseded"
 
 
 class NothingLanded(FileNotFoundError):
@@ -39,15 +42,16 @@ class Delivery:
     files: int
 
 
-def dated_folder(folder: str, day: date) -> str:
+def dated_folder(folder: str, day: date | str) -> str:
     """The folder in which a source delivers one day."""
-    return f"{folder}/{day.isoformat().replace('-', '/')}"
+    return "/".join([folder, *str(day).rsplit("-", 2)])
 
 
 class Landing:
     """Reads and writes the folders below ``root``. Names are case-sensitive.
 
-    As everywhere in Spark, names that start with ``_`` or ``.`` mark unfinished work and are not read.
+    Spark's readers pass over names that start with ``_`` or ``.``. A sender may use them all the same,
+    so such files are read from a copy on shared storage, and keep their own ``file_path``.
 
     A CSV record is one line, so large files are split over tasks and a stray quote spoils only its
     own record. ``multiline`` is for senders who quote line breaks; each file is then read by one task.
@@ -66,10 +70,13 @@ class Landing:
             raise ValueError(f"unknown source format {file_format!r}; expected one of {', '.join(FORMATS)}")
         source = self.root / folder
         missing = NothingLanded(f"no .{file_format} files below {folder}")
-        if not source.exists() or (schema is None and not self._reader(file_format).text(source.literal).inputFiles()):
+        if not source.exists():
             raise missing
-        records = self._records(source.literal, file_format, schema)
-        files = len(records.inputFiles())
+        paths, origin = self._readable(folder, file_format)
+        if schema is None and not _file_count(self._reader(file_format).text(paths)):
+            raise missing
+        records = self._records(paths, origin.alias("_file"), file_format, schema)
+        files = _file_count(records)
         if files == 0:
             raise missing
         folder_date = F.regexp_extract("_file", r"(?:^|/)(\d{4}/\d\d/\d\d)/", 1)
@@ -79,52 +86,79 @@ class Landing:
         }
         return Delivery(records.withColumns(provenance).drop("_file"), files)
 
-    def write_dated(self, rows: DataFrame, folder: str, day: str, small: bool = False) -> list[date]:
-        """Write CSV files into the dated folder of each row's ``day`` column; return the dates written.
+    def write_dated(self, rows: DataFrame, folder: str, day: str) -> list[str]:
+        """Write CSV files into the dated folder of each row's ``day`` column; return the days as text.
 
         The ``day`` column itself and rows without one are left out. All days are written in one
         job, a busy day by many tasks, and each folder appears only when it is complete. An earlier
         delivery for a written day is kept below ``_superseded``, where no load reads it.
-
-        Where the rows are known to be ``small``, opening files is the main cost. The days are then
-        dealt out to all cores, whereas sharing by bytes would give them all to one task.
         """
         batch = uuid.uuid4().hex
-        staging = self.root.temporary_child(f"_staging-{batch}") / "days"
-        dated, cores = rows.filter(F.isnotnull(day)), self.spark.sparkContext.defaultParallelism
-        shared = dated.repartition(cores, day) if small else dated.hint("rebalance", day)
+        staging = self.root.temporary_child(f"{_STAGING}-{batch}") / "days"
+        shared = rows.filter(F.isnotnull(day)).hint("rebalance", day)
         shared.write.options(**CSV_DIALECT, quoteAll=True, lineSep="\n").partitionBy(day).csv(staging.path)
 
-        def publish(written: date) -> date:
+        def publish(written: str) -> str:
             name = dated_folder(folder, written)
             target = self.root / name
             if target.exists():
-                target.move_to(self.root / f"_superseded/{batch}/{name}")
+                target.move_to(self.root / f"{_SUPERSEDED}/{batch}/{name}")
             (staging / f"{day}={written}").move_to(target)
             return written
 
-        days = [date.fromisoformat(name.split("=")[1]) for name in staging.names() if name.startswith(f"{day}=")]
+        days = [name.split("=")[1] for name in staging.names() if name.startswith(f"{day}=")]
         with ThreadPoolExecutor() as pool:
             return sorted(pool.map(publish, days))
 
     def _reader(self, file_format: str) -> DataFrameReader:
         return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{file_format}")
 
-    def _records(self, path: str, file_format: str, schema: StructType | None) -> DataFrame:
-        """The records below ``path``, each with its relative path in ``_file``."""
-        reader, origin = self._reader(file_format), self._relative_path().alias("_file")
+    def _readable(self, folder: str, file_format: str) -> tuple[list[str], Column]:
+        """The paths under which Spark sees all files of a folder, and a record's own file below the root."""
+        paths, origin = [(self.root / folder).literal], _path_below(self.root)
+        hidden = list(self._hidden_files(folder, f".{file_format}"))
+        if not hidden:
+            return paths, origin
+        copies = Folder(self.spark, work_folder(self.spark, "hidden"))
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda name: (self.root / name).copy_to(copies / f"x{name.replace('/', '/x')}"), hidden))
+        is_copy = F.col("_metadata.file_path").contains(copies.path.rpartition("/")[2])
+        original = F.regexp_replace(_path_below(copies), "(^|/)x", "$1")
+        return [*paths, copies.literal], F.when(is_copy, original).otherwise(origin)
+
+    def _hidden_files(self, folder: str, ending: str) -> Iterator[str]:
+        """The files below a folder that Spark would pass over, for their own name or for that of a folder."""
+        for below, is_folder in (self.root / folder).find("[_.]*", through="[^_.]*"):
+            path, name = f"{folder.rstrip('/')}/{below}".lstrip("/"), below.rpartition("/")[2]
+            partition_like = name.startswith("_") and "=" in name
+            if not is_folder:
+                yield from [path] if name.endswith(ending) and not partition_like else []
+            elif partition_like or name.startswith(("_metadata", "_common_metadata")):  # Spark does enter these
+                yield from self._hidden_files(path, ending)
+            elif not path.startswith((_STAGING, _SUPERSEDED)):
+                yield from (f"{path}/{file}" for file, inner in (self.root / path).find(f"*{ending}") if not inner)
+
+    def _records(self, paths: list[str], origin: Column, file_format: str, schema: StructType | None) -> DataFrame:
+        """The records below ``paths``, each with its ``origin``."""
+        reader = self._reader(file_format)
         if file_format == "json":
-            schema = schema or self._reader(file_format).json(path, primitivesAsString=True).schema
+            schema = schema or self._reader(file_format).json(paths, primitivesAsString=True).schema
             # Line by line, because the JSON reader would turn a line holding an array into several rows or none.
-            lines = reader.text(path).filter(F.col("value").rlike(r"\S"))
+            lines = reader.text(paths).filter(F.col("value").rlike(r"\S"))
             return lines.select(F.from_json("value", schema).alias("record"), origin).select("record.*", "_file")
         if file_format == "csv":
             reader = reader.options(**CSV_DIALECT, **({"multiLine": True, "lineSep": "\n"} if self.multiline else {}))
-        return reader.load(path, file_format, schema).select("*", origin)
-
-    def _relative_path(self) -> Column:
-        """A record's file below the root. Spark reports it percent-encoded, but with ``+`` standing for itself."""
-        root = urlsplit(self.root.uri).path.rstrip("/")
-        encoded = F.regexp_replace("_metadata.file_path", rf"\A[^:]+:(?://[^/]*)?\Q{root}/\E", "")
-        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+        return reader.load(paths, file_format, schema).select("*", origin)
+
+
+def _file_count(records: DataFrame) -> int:
+    """How many files a scan reads. Their names stay in the JVM."""
+    return len(records._jdf.inputFiles())
+
+
+def _path_below(folder: Folder) -> Column:
+    """A record's file below ``folder``. Spark reports it percent-encoded, but with ``+`` standing for itself."""
+    root = urlsplit(folder.uri).path.rstrip("/")
+    encoded = F.regexp_replace("_metadata.file_path", rf"\A[^:]+:(?://[^/]*)?\Q{root}/\E", "")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)

@@ -1,12 +1,13 @@
-"""Parquet tables: read, append, replace and merge, on Spark's dynamic partition overwrite.
+"""Partitioned Parquet tables: read, append, replace and merge.
 
-Spark stages such a write beside the table and swaps the partitions in only when every task has
-succeeded. A failed job therefore leaves the table as it was, and a job may read the partitions
-that it replaces. Tables without a natural partitioning get a single partition for that reason.
+Every write is one Spark job into a new folder, which :class:`Contents` then publishes. So a write takes
+effect whole or not at all, readers are never disturbed, and a job may read the rows that it replaces.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,13 @@ from haulhouse import schemas
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.versions import newest, upsert
 from haulhouse.session import small_frame
+from haulhouse.sources.contents import PART, Contents, Segment
 from haulhouse.sources.feeds import follow_files
 from haulhouse.sources.files import Folder
 
-PART = "part"
+T = TypeVar("T")
+
+_HELD_BACK = "held-back"
 
 
 @dataclass(frozen=True)
@@ -36,139 +40,175 @@ class Table:
 
     ``partitioning`` gives the name of a row's partition folder; it is not a column of the table.
     ``sort_by`` orders each file, so that Parquet statistics can skip most of it. Without a
-    ``schema`` the table takes the columns of whatever is written.
+    ``schema`` the table takes the columns of whatever is written. A table with a ``key`` remembers the
+    size and the range of keys of all it writes, so that changes by key open only the folders concerned.
     """
 
     folder: Folder
     schema: StructType | None
     partitioning: Callable[[], Column] | None = None
     sort_by: tuple[str, ...] = ()
+    key: str | None = None
 
     @property
     def spark(self) -> SparkSession:
         """The session that reads and writes the table."""
         return self.folder.spark
 
+    @cached_property
+    def contents(self) -> Contents:
+        """The list of the folders that hold the table's rows."""
+        return Contents(self.folder)
+
     def exists(self) -> bool:
         """Whether the table was ever written, even without rows."""
-        return self.folder.exists()
+        return self.contents.exists()
 
     def partitions(self) -> set[str]:
         """The names of the stored partitions."""
-        return {name.removeprefix(f"{PART}=") for name in self.folder.names() if name.startswith(f"{PART}=")}
+        return {segment.partition for segment in self.contents.read()}
+
+    def row_count(self) -> int:
+        """The size of a table with a key. No file is opened."""
+        return sum(segment.rows for segment in self.contents.read())
+
+    def fingerprints(self) -> dict[str, str]:
+        """For each partition a text that changes whenever it is written. No file is listed or opened."""
+        return {segment.partition: segment.version for segment in self.contents.read()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of the named partitions without listing the others."""
-        return self._scan(partitions).drop(PART)
+        return self._scan(self._segments(partitions))
 
     def follow(self) -> DataFrame:
         """A stream of the rows of every file that the table gains. A replaced partition comes again in full."""
-        return follow_files(self.spark, self.folder.path, self._stored_schema).drop(PART)
-
-    def fingerprints(self) -> DataFrame:
-        """Each ``partition`` with a ``fingerprint`` that changes whenever it is written. No file is opened.
-
-        It is a hash of the file names, into which Spark puts a new random id with every write.
-        """
-        files = self.spark.read.load(self.folder.literal, "binaryFile", recursiveFileLookup=True)
-        partition = F.regexp_extract("path", rf"/{PART}=([^/]+)/[^/]+\z", 1).alias("partition")
-        names = F.xxhash64(F.substring_index("path", "/", -1))
-        return files.groupBy(partition).agg(F.bit_xor(names).alias("fingerprint"))
+        return follow_files(self.spark, f"{self.folder.literal}/v-*/{PART}=*", self.schema)
 
     def partitions_holding(self, keys: DataFrame, key: str) -> set[str]:
         """The partitions with a row whose ``key`` is among ``keys``. Only that column is read."""
-        matches = lookup(self._scan().select(key, PART), keys, key, "left_semi")
+        matches = lookup(self._scan_placed(self._segments()).select(key, PART), keys, key, "left_semi")
         return set(matches.agg(F.collect_set(PART)).first()[0])
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` and return their number."""
-        return self._write(self._placed(rows), "append")["rows"]
+        return self._exchange([], self._placed(rows))
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
         """Make ``rows`` the content of the table, or of the named partitions; return their number.
 
         With ``partitions``, the rows must belong to them, and all others stay as they are.
         """
-        return self._overwrite(self._placed(rows), self.partitions() if partitions is None else partitions)
+        return self._exchange(self._segments(partitions), self._placed(rows))
 
-    def merge(self, changes: DataFrame, key: str) -> Merged:
+    def replace_except(self, rows: DataFrame, held_back: Column, hold: Callable[[DataFrame], T]) -> tuple[int, T]:
+        """:meth:`replace` without the rows that are ``held_back``; those go to ``hold``, with all their columns.
+
+        ``rows`` is computed and written only once. Returns the table's new size and what ``hold`` returned.
+        """
+        written, _ = self._write(rows.withColumn(PART, F.when(held_back, _HELD_BACK).otherwise(self._partition())))
+        held = [segment for segment in written if segment.partition == _HELD_BACK]
+        outcome = hold(self._scan(held, rows.schema))
+        self.contents.publish([segment for segment in written if segment not in held])
+        for segment in held:
+            (self.folder / segment.name).remove()
+        return self.row_count(), outcome
+
+    def replace_key(self, rows: DataFrame, value: object) -> int:
+        """Put ``rows`` in the place of the stored rows whose key is ``value``, and return their number."""
+        text = str(value)
+        holding = [one for one in self._segments() if one.lowest is not None and one.lowest <= text <= one.highest]
+        if not holding:
+            return self.append(rows)
+        others = self._scan_placed(holding).filter(~F.col(self.key).eqNullSafe(value))
+        kept = others.count()
+        return self._exchange(holding, others.unionByName(self._placed(rows), allowMissingColumns=True)) - kept
+
+    def merge(self, changes: DataFrame) -> Merged:
         """Upsert ``changes``, which hold each key once: each replaces the stored row of its key, or is added.
 
         A null key matches nothing. Only partitions that hold a changed key or receive a row are
         rewritten. ``changes`` is read three times, so it should be staged or cached.
         """
         incoming = self._placed(changes)
-        touched, size, matched = self._reach(incoming, key, null_safe=False)
-        self._overwrite(upsert(self._scan(touched), incoming, key), touched)
+        touched, size, matched = self._reach(incoming, null_safe=False)
+        self._exchange(touched, upsert(self._scan_placed(touched), incoming, self.key))
         return Merged(size - matched, matched)
 
-    def merge_newest(self, versions: DataFrame, key: str, recency: str) -> None:
+    def merge_newest(self, versions: DataFrame, recency: str) -> None:
         """Like :meth:`merge`, but of a key's stored row and any number of ``versions`` the newest stays.
 
         Null is a key like any other here, so merging the same rows again changes nothing.
         """
         incoming = self._placed(versions)
-        touched, _, _ = self._reach(incoming, key, null_safe=True)
-        self._overwrite(newest(self._scan(touched).unionByName(incoming), [key], recency), touched)
+        touched, _, _ = self._reach(incoming, null_safe=True)
+        self._exchange(touched, newest(self._scan_placed(touched).unionByName(incoming), [self.key], recency))
 
-    def _reach(self, incoming: DataFrame, key: str, null_safe: bool) -> tuple[set[str], int, int]:
-        """The partitions that a merge touches, the number of incoming rows, and of stored rows that they match.
+    def _reach(self, incoming: DataFrame, null_safe: bool) -> tuple[list[Segment], int, int]:
+        """The segments that a merge touches, the number of incoming rows, and of stored rows that they match.
 
-        A key may have moved to another partition, so the whole table is searched, but only its key
-        column and only the row groups within the range of the incoming keys.
+        A key may have moved to another partition. It is looked for, in the key column alone, in
+        just those segments whose range of keys holds an incoming one.
         """
-        size, lowest, highest, receiving = incoming.agg(
-            F.count("*"), F.min(key), F.max(key), F.collect_set(PART)
+        key, stored = self.key, self._segments()
+        ranged = [segment for segment in stored if segment.lowest is not None]
+        size, null_keys, receiving, hits = incoming.agg(
+            F.count("*"), F.count_if(F.isnull(key)), F.collect_set(PART), F.collect_set(_ranges_holding(key, ranged))
         ).first()
-        if size == 0 or not self.exists():
-            return set(receiving), size, 0
-        nearby = self._scan().select(key, PART).filter(F.col(key).between(lowest, highest) | F.isnull(key))
-        matches = lookup(nearby, incoming.select(key).distinct(), key, "left_semi", null_safe)
-        matched, holding = matches.agg(F.count("*"), F.collect_set(PART)).first()
-        return {*receiving, *holding}, size, matched
-
-    @property
-    def _stored_schema(self) -> StructType:
-        return schemas.columns(self.schema, **{PART: schemas.TEXT})
-
-    def _partition_folder(self, name: str) -> Folder:
-        if "/" in name:
-            raise ValueError(f"not a partition name: {name!r}")
-        return self.folder / f"{PART}={name}"
+        searched = {ranged[number] for numbers in hits for number in numbers}
+        searched |= {segment for segment in stored if null_safe and null_keys and segment.null_keys}
+        matched, holding = 0, []
+        if searched:
+            nearby = self._scan_placed(searched).select(key, PART)
+            matches = lookup(nearby, incoming.select(key).distinct(), key, "left_semi", null_safe)
+            matched, holding = matches.agg(F.count("*"), F.collect_set(PART)).first()
+        touched = {*receiving, *holding}
+        return [segment for segment in stored if segment.partition in touched], size, matched
+
+    def _segments(self, partitions: Collection[str] | None = None) -> list[Segment]:
+        for name in partitions or ():
+            if "/" in name:
+                raise ValueError(f"not a partition name: {name!r}")
+        return [segment for segment in self.contents.read() if partitions is None or segment.partition in partitions]
+
+    def _partition(self) -> Column:
+        return self.partitioning() if self.partitioning else F.lit("all")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's columns, each with the name of its partition."""
-        partition = self.partitioning() if self.partitioning else F.lit("all")
-        return (rows.to(self.schema) if self.schema else rows).withColumn(PART, partition)
-
-    def _scan(self, partitions: Collection[str] | None = None) -> DataFrame:
-        wanted = [self.folder] if partitions is None else [self._partition_folder(name) for name in set(partitions)]
-        paths = [folder.literal for folder in wanted if folder.exists()]
-        reader = self.spark.read.option("basePath", self.folder.path)
-        if self.schema is None:
-            return reader.option("mergeSchema", True).parquet(*paths)
-        if not paths:
-            return small_frame(self.spark, [], self._stored_schema)
-        return reader.schema(self._stored_schema).parquet(*paths)
-
-    def _overwrite(self, placed: DataFrame, partitions: Collection[str]) -> int:
-        written = self._write(placed, "overwrite")
-        # A dynamic overwrite passes over partitions that receive no row, so those are written empty.
-        for name in set(partitions) - set(written["partitions"]):
-            if (folder := self._partition_folder(name)).exists():
-                small_frame(self.spark, [], placed.drop(PART).schema).write.parquet(folder.path, mode="overwrite")
-        return written["rows"]
-
-    def _write(self, placed: DataFrame, mode: str) -> dict:
-        written = Observation()
+        return (rows.to(self.schema) if self.schema else rows).withColumn(PART, self._partition())
+
+    def _scan(self, segments: Collection[Segment], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self.schema
+        if not segments:
+            return small_frame(self.spark, [], schema or schemas.PROVENANCE)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
+        return reader.parquet(*[(self.folder / segment.name).literal for segment in segments])
+
+    def _scan_placed(self, segments: Collection[Segment]) -> DataFrame:
+        """Stored rows with the partition that they are in, which a changed layout would not give them."""
+        folder = F.substring_index(F.substring_index("_metadata.file_path", f"/{PART}=", -1), "/", 1)
+        return self._scan(segments).withColumn(PART, folder if segments else F.lit(""))
+
+    def _exchange(self, old: Sequence[Segment], placed: DataFrame) -> int:
+        """Write ``placed``, publish it in the place of the ``old`` segments, and return its size."""
+        (written, size), gone = self._write(placed), set(old)
+        self.contents.publish([segment for segment in self._segments() if segment not in gone] + written)
+        return size
+
+    def _write(self, placed: DataFrame) -> tuple[list[Segment], int]:
+        version, seen = self.contents.new_version(), Observation()
         (
             self._spread(placed)
-            .observe(written, F.expr("count(*) AS rows"), F.expr(f"collect_set({PART}) AS partitions"))
+            .observe(seen, F.expr("count(*) AS rows"), F.expr(f"collect_set({PART}) AS partitions"))
             .sortWithinPartitions(PART, *self.sort_by)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.folder.path, mode=mode, partitionBy=PART)
+            .write.parquet((self.folder / version).path, partitionBy=PART)
         )
-        return written.get
+        written = [Segment(partition, version) for partition in sorted(seen.get["partitions"])]
+        if self.key and written:
+            ends = [end(self.key).cast("string") for end in (F.min, F.max)]
+            figures = self._scan_placed(written).groupBy(PART).agg(F.count("*"), *ends, F.count_if(F.isnull(self.key)))
+            written = [Segment(partition, version, *rest) for partition, *rest in sorted(figures.collect())]
+        return written, seen.get["rows"]
 
     def _spread(self, placed: DataFrame) -> DataFrame:
         """For well-sized files, a rebalance joins small partitions in a task and splits hot ones over many."""
@@ -180,3 +220,38 @@ class Ledger(Table):
 
     def _spread(self, placed: DataFrame) -> DataFrame:
         return placed.coalesce(1)
+
+
+@dataclass(frozen=True)
+class LatestRows:
+    """The newest row of each ``key``, kept so that an update writes only the keys that it has.
+
+    Updates are appended and resolved when read. Every ``compact_every``-th folds them into one segment again.
+    """
+
+    table: Table
+    key: str
+    recency: str
+    compact_every: int = 24
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return newest(self.table.read(), [self.key], self.recency)
+
+    def update(self, versions: DataFrame) -> None:
+        """Take in any number of versions of each key. Taking the same ones again changes nothing."""
+        versions = versions.select(*self.table.schema.names)
+        if len(self.table.contents.read()) < self.compact_every:
+            self.table.append(newest(versions, [self.key], self.recency))
+        else:
+            self.table.replace(newest(self.table.read().unionByName(versions), [self.key], self.recency))
+
+
+def _ranges_holding(key: str, segments: Sequence[Segment]) -> Column:
+    """The positions of the segments within whose range of keys a row's ``key`` lies."""
+    ranges = ", ".join(
+        f"struct({number} AS number, X'{one.lowest.encode().hex()}' AS low, X'{one.highest.encode().hex()}' AS high)"
+        for number, one in enumerate(segments)
+    )
+    holding = f"filter(array({ranges}), range -> range.low <= binary({key}) AND binary({key}) <= range.high).number"
+    return F.expr(holding if segments else "CAST(array() AS array<int>)")

@@ -1,7 +1,7 @@
 """The telematics streams::
 
     messages -> pings -> alerts -> notifications, alert rate, escalations
-                      -> latest positions
+                      -> latest positions, latest arrival
              -> rejected messages
 
 Each arrow is a stream of its own that follows a stored table, so a failure in alerting never
@@ -50,6 +50,11 @@ def position_writer(lake: Lakehouse, pings: DataFrame) -> DataStreamWriter:
     return resumable(pings.writeStream.foreachBatch(partial(update_positions, lake)), lake, "positions")
 
 
+def arrival_writer(lake: Lakehouse, pings: DataFrame) -> DataStreamWriter:
+    """Keep the time of the latest arrival, from which dashboard tiles look back without scanning all pings."""
+    return resumable(pings.writeStream.foreachBatch(partial(update_latest_arrival, lake)), lake, "latest_arrival")
+
+
 def notification_writer(lake: Lakehouse, alerts: DataFrame) -> DataStreamWriter:
     """Append a notification for each critical alert in a stream. Sending them is left to their reader."""
     return resumable(lake.notifications.writer(telematics.notifications_from(alerts)), lake, "notifications")
@@ -88,7 +93,7 @@ def _stages(
         return [job(lake, source) for job in jobs if job not in without]
 
     yield writers(messages, ping_writer, reject_writer)
-    yield writers(lake.pings.follow(), alert_writer, position_writer)
+    yield writers(lake.pings.follow(), alert_writer, position_writer, arrival_writer)
     yield writers(lake.alerts.follow(), notification_writer, alert_rate_writer, escalation_writer)
 
 
@@ -103,8 +108,13 @@ def truck_summary(lake: Lakehouse) -> DataFrame:
 
 def update_positions(lake: Lakehouse, pings: DataFrame, batch_id: int) -> None:
     """Fold a batch into the positions. Taking the latest twice changes nothing, so a retry is harmless."""
-    stored = lake.positions.read()
-    lake.positions.replace(telematics.latest_positions(stored.unionByName(pings.select(*stored.columns))))
+    lake.positions.update(pings)
+
+
+def update_latest_arrival(lake: Lakehouse, pings: DataFrame, batch_id: int) -> None:
+    """Move the time of the latest arrival forward."""
+    times = lake.latest_arrival.read().unionByName(pings.select("received_at"))
+    lake.latest_arrival.replace(times.agg(F.max("received_at").alias("received_at")))
 
 
 def update_alert_rate(lake: Lakehouse, alerts: DataFrame, batch_id: int) -> None:

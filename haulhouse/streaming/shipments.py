@@ -26,4 +26,4 @@ def upsert_batch(lake: Lakehouse, carriers: DataFrame | None, bronze: DataFrame,
     known = silver.carrier_ids(lake.silver("dim_carriers").read() if carriers is None else carriers)
     with cached(silver.screened(silver.convert_shipments(bronze), known)) as batch:
         quarantine(lake, silver.bad_rows(batch).withColumnRenamed("landing_date", "load_date"), f"stream-{batch_id}")
-        lake.live_shipments.merge_newest(silver.good_rows(batch), "shipment_id", "landing_date")
+        lake.live_shipments.merge_newest(silver.good_rows(batch), "landing_date")

@@ -40,6 +40,9 @@ def test_a_new_environment_from_bootstrap_to_reports(spark, lake, landing, tmp_p
     assert run("catch-up --lake {lake} --landing {landing} --through", NEXT_DAY) == 0
     assert run("scorecard --lake {lake} 2026-03") == 0
     assert answer("sql --lake {lake}", "SELECT carrier_id, shipments FROM mart_carrier_scorecard") == [("C1", 4)]
+    lanes = "SELECT lane_id, shipments FROM mart_lane_profitability"
+    assert answer("sql --lake {lake}", lanes) == [("L1", 3), ("L2", 1)]
+    assert run("superseded --lake {lake}") == 0
 
     assert run("load-list --lake {lake} user_regions", land_text(landing, "u.csv", "upn,origin_city\nkim,Cedar\n")) == 0
     assert answer("measures --data {lake} --user Kim shipments margin --by year") == [(2026, 1, 40.0)]

@@ -9,10 +9,11 @@ import pytest
 from haulhouse import schemas
 from haulhouse.plans import control
 from haulhouse.plans.control import Source
-from haulhouse.plans.ingest import copy_days, copy_report, ingest
+from haulhouse.plans.ingest import catch_up, copy_days, copy_report, ingest
 from haulhouse.plans.runs import Load
+from haulhouse.plans.standalone import landing_export
 from haulhouse.sources.landing import Landing, NothingLanded
-from tests.samples import DAY, land_shipments, land_text, shipment
+from tests.samples import DAY, land_shipments, land_text, shipment, write_extracts
 from tests.support import frame, in_order, tuples
 
 PAIR = schemas.columns(a=schemas.TEXT, b=schemas.TEXT)
@@ -43,6 +44,34 @@ def test_files_are_found_at_any_depth_by_their_exact_ending(landing):
     ]
 
 
+@pytest.mark.parametrize("schema", [PAIR, None])
+def test_files_with_names_that_spark_hides_are_read_once_and_counted(landing, schema):
+    names = ["a.csv", "_resend.csv", ".b.csv", "_late/c.csv", "x/.y/_z/x 1%.csv", "_k=1/d.csv", "_k=1/_e.csv"]
+    for name in [*names, "_late/notes.txt"]:
+        land_text(landing, f"pairs/{name}", "a,b\n1,2\n")
+    delivery = landing.read("pairs", "csv", schema, DAY)
+    assert delivery.files == len(names)
+    assert tuples(delivery.records, "file_path", "b") == sorted((f"pairs/{name}", "2") for name in names)
+
+
+def test_a_pickup_in_the_year_zero_is_exported(spark, tmp_path):
+    extracts = write_extracts(tmp_path, raw_shipments=[shipment("S1", pickup_ts="0000-01-01 00:00:00")])
+    assert tuples(landing_export(spark, extracts), "folder") == [("shipments/0000/01/01",)]
+
+
+def test_an_unknown_source_gets_types_dated_bronze_and_a_watermark_from_its_settings(lake, landing):
+    second = DAY + timedelta(days=1)
+    land_text(landing, "ferries/2026/03/10/a.csv", "at,fare\n2026-03-10 07:00:00,12.5\n")
+    land_text(landing, "ferries/2026/03/11/a.csv", "at,fare\n2026-03-11 09:00:00,7\n2036-03-11 09:00:00,1\n")
+    source = Source("ferries", "ferries", "csv", control.INCREMENTAL, "sailed", "2026-03-09")
+    control.register(lake, source, "sailed string, fare double")
+    assert list(catch_up(lake, landing, second, "ferries")) == [DAY, second]
+    assert catch_up(lake, landing, second, "ferries") == {}
+    assert tuples(lake.bronze("ferries").read(), "fare") == [(1.0,), (7.0,), (12.5,)]
+    assert lake.bronze("ferries").partitions() == {str(DAY), str(second)}
+    assert tuples(lake.control.read(), "watermark_value") == [("2026-03-11T09:00:00",)]
+
+
 @pytest.mark.parametrize("schema", [PAIR, None])
 @pytest.mark.parametrize("folder", ["missing", "pairs"])
 def test_a_folder_without_files_of_the_format_has_not_landed(landing, folder, schema):
@@ -59,14 +88,13 @@ def test_a_missing_day_is_told_from_an_empty_delivery(lake, landing):
     assert tuples(copied, "load_date", "landed", "shipment_id") == [(full, True, "S1"), (missing, False, None)]
 
 
-@pytest.mark.parametrize("small", [False, True])
-def test_written_values_come_back_and_a_rerun_replaces_only_its_days(spark, tmp_path, small):
+def test_written_values_come_back_and_a_rerun_replaces_only_its_days(spark, tmp_path):
     landing, next_day = Landing(spark, tmp_path, multiline=True), DAY + timedelta(days=1)
     texts = [" padded ", 'a,"b"', "back\\slash\\", '\\"', "line\nbreak", "cr\r\nlf", "\ufeffé", None]
     columns = "a string, b string, day date"
     first = [*[(text, text, DAY) for text in texts], ("old", "old", next_day), ("undated", "undated", None)]
-    assert landing.write_dated(frame(spark, columns, first), "pairs", "day", small) == [DAY, next_day]
-    assert landing.write_dated(frame(spark, columns, [("new", "new", next_day)]), "pairs", "day") == [next_day]
+    assert landing.write_dated(frame(spark, columns, first), "pairs", "day") == [str(DAY), str(next_day)]
+    assert landing.write_dated(frame(spark, columns, [("new", "new", next_day)]), "pairs", "day") == [str(next_day)]
     read_back = tuples(landing.read("pairs", "csv", PAIR).records, "a", "b", "landing_date")
     assert read_back == in_order([*first[: len(texts)], ("new", "new", next_day)])
 

@@ -15,8 +15,8 @@ from haulhouse.plans.conform import TRANSFORMS, conform_shipments
 from haulhouse.plans.gate import QualityGateError
 from haulhouse.plans.ingest import catch_up, catch_up_report
 from haulhouse.plans.nightly import run_nightly
-from haulhouse.plans.runs import yesterday
-from haulhouse.reports import operations
+from haulhouse.plans.runs import attempt, yesterday
+from haulhouse.reports import finance, operations, performance
 from haulhouse.sources.lakehouse import Lakehouse
 from haulhouse.sources.landing import Landing
 from tests.samples import DAY, land_csv, land_master_data, land_shipments, lane, shipment
@@ -75,12 +75,12 @@ def test_a_full_reload_builds_every_layer_and_can_be_repeated(spark, bootstrappe
 
 def test_a_night_merges_its_day_and_costs_again_only_what_changed(spark, lake, landing):
     land_shipments(landing, SECOND, shipment("A", SECOND, customer_revenue_eur="200"), shipment("C", SECOND))
-    before = by_key(lake.facts.fingerprints(), "partition", "fingerprint")
+    before = lake.facts.fingerprints()
     report = run_nightly(lake, landing, SECOND, volume_band=FEW)
 
     assert (report.status, report.gold.result.rows) == ("Succeeded", 4)
     assert_gold_follows_from_silver(lake)
-    after = by_key(lake.facts.fingerprints(), "partition", "fingerprint")
+    after = lake.facts.fingerprints()
     assert {day for day in after if after[day] != before.get(day)} == {str(DAY), str(SECOND)}
     assert by_key(lake.scorecard.read(), "carrier_id", "total_revenue_eur") == {"C1": 350, "C2": 150}
 
@@ -108,11 +108,16 @@ def test_gold_written_outside_a_finished_refresh_is_not_trusted(lake):
 def test_a_failed_gate_blocks_gold_until_the_day_is_corrected(spark, lake, landing):
     land_shipments(landing, SECOND, shipment("C", SECOND, linehaul_cost_eur="0"), shipment("D", SECOND, weight_kg="0"))
     published = tuples(lake.facts.read()), tuples(lake.scorecard.read())
+    pages = [finance.carrier_rate_audit, finance.fuel_surcharge_recovery, performance.carrier_measures]
+    shown = [tuples(page(spark, lake.root.path)) for page in pages]
     report = run_nightly(lake, landing, SECOND, volume_band=FEW)
 
     statuses = by_key(report.stages(spark), "stage", "status")
     assert [statuses[stage] for stage in ("gate", "gold", "scorecard")] == ["DQFailed", "Skipped", "Skipped"]
     assert (tuples(lake.facts.read()), tuples(lake.scorecard.read())) == published
+    assert [tuples(page(spark, lake.root.path)) for page in pages] == shown
+    blocked = (SECOND, 1, False, "no_nonpositive_measures,quarantine_rate_below_1pct", 1, 0)
+    assert tuples(operations.load_history(spark, lake.root.path).drop("load_id")) == [(DAY, 1, True, "", 0, 0), blocked]
     assert watermark(lake) == f"{SECOND}T08:00:00"
     failed = tuples(lake.quality_results.read().filter("NOT passed"), "check_name", "observed")
     assert failed == [("no_nonpositive_measures", 1), ("quarantine_rate_below_1pct", 1)]
@@ -122,6 +127,32 @@ def test_a_failed_gate_blocks_gold_until_the_day_is_corrected(spark, lake, landi
     land_shipments(landing, SECOND, shipment("C", SECOND), shipment("D", SECOND))
     assert run_nightly(lake, landing, SECOND, "shipments", volume_band=FEW).status == "Succeeded"
     assert (ids(lake.facts), ids(lake.quarantine)) == (["A", "B", "C", "D", "old"], [])
+    assert tuples(operations.load_history(spark, lake.root.path).drop("load_id"))[1] == (SECOND, 2, True, "", 0, 0)
+
+
+def test_a_rerun_replaces_its_delivery_so_that_a_lower_figure_reaches_gold(lake, landing):
+    dimensions = [table.fingerprints() for table in (lake.dim_carriers, lake.dim_lanes, lake.dim_date)]
+    for revenue in ("15000", "15"):
+        land_shipments(landing, DAY, shipment("A", customer_revenue_eur=revenue))
+        assert run_nightly(lake, landing, DAY, "shipments", volume_band=FEW).status == "Succeeded"
+    assert by_key(lake.facts.read(), "shipment_id", "customer_revenue_eur")["A"] == 15
+    assert ids(lake.bronze("shipments")) == ["A", "old", "unmapped"]
+    assert [table.fingerprints() for table in (lake.dim_carriers, lake.dim_lanes, lake.dim_date)] == dimensions
+
+
+def test_a_pickup_with_a_zone_loads_on_its_utc_day(lake, landing):
+    zoned = [shipment(name, pickup_ts=f"{day} 23:30:00-05:00") for name, day in (("in", DAY), ("out", SECOND))]
+    land_shipments(landing, SECOND, *zoned)
+    catch_up(lake, landing, SECOND)
+    assert ids(lake.shipments) == ["A", "B", "in", "old", "unmapped"]
+    assert watermark(lake) == f"{SECOND}T04:30:00"
+
+
+def test_an_error_is_kept_to_its_last_word():
+    def failing():
+        raise OSError("frame " * 5_000 + "root cause")
+
+    assert attempt("gold", None, failing).error.endswith("root cause")
 
 
 def test_without_a_date_yesterday_is_loaded_and_its_missing_folder_fails_the_run(lake, landing):
@@ -140,7 +171,7 @@ def test_a_backfill_brings_in_what_landed_late(lake, landing):
     late = [shipment("A", weight_kg="7"), shipment("B", weight_kg="0"), shipment("missed"), shipment("other", FEBRUARY)]
     land_shipments(landing, SECOND, shipment("C", SECOND), *late)
     catch_up(lake, landing, SECOND)
-    carriers = tuples(lake.silver("dim_carriers").fingerprints())
+    carriers = lake.silver("dim_carriers").fingerprints()
 
     _, shipments = backfill(lake, DAY)
     assert by_key(shipments, "shipment_id", "merge_action") == {
@@ -150,7 +181,7 @@ def test_a_backfill_brings_in_what_landed_late(lake, landing):
     }
     assert ids(lake.quarantine) == ["B"]
     assert watermark(lake) == f"{DAY}T08:00:00"
-    assert tuples(lake.silver("dim_carriers").fingerprints()) == carriers
+    assert lake.silver("dim_carriers").fingerprints() == carriers
 
 
 def test_a_catch_up_resumes_after_a_failure_without_losing_or_doubling_a_day(spark, lake, landing):
@@ -173,6 +204,7 @@ def test_a_catch_up_resumes_after_a_failure_without_losing_or_doubling_a_day(spa
         (FOURTH, 1, 0, 0, 6, f"{FOURTH}T08:00:00"),
     ]
     assert ids(lake.quarantine) == ["bad"]
+    assert ids(lake.bronze("shipments")) == [None, "A", "A", "A", "B", "C", "bad", "old", "unmapped"]
     assert tuples(lake.run_log.read().filter(F.col("load_date") == THIRD), "status") == [("Failed",), ("Succeeded",)]
 
 

@@ -13,7 +13,6 @@ from haulhouse.operators.joins import lookup
 from haulhouse.operators.versions import newest
 from haulhouse.plans.standalone import gold_star_build
 from haulhouse.reports import fleet, performance, trends
-from haulhouse.sources import extracts
 from haulhouse.sources.files import Folder
 from haulhouse.sources.tables import Table
 from tests.samples import NOON
@@ -67,9 +66,8 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, skewed, tmp_path):
 
 
 @pytest.mark.parametrize("report", [performance.carrier_measures, performance.margin_decomposition])
-def test_the_plans_for_large_input_give_the_same_rows(spark, awkward, monkeypatch, report):
+def test_the_plans_for_large_input_give_the_same_rows(spark, awkward, report):
     expected = report(spark, awkward).toArrow()
-    monkeypatch.setattr(extracts, "SMALL_EXTRACT_BYTES", 0)
     with settings(spark, AS_IF_LARGE):
         assert_same_rows(report(spark, awkward), expected)
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from haulhouse import schemas
 from haulhouse.session import checkpointed, shared_folder, staged, work_folder
+from haulhouse.sources import contents
 from haulhouse.sources.files import Folder
-from haulhouse.sources.tables import Merged, Table
-from tests.support import by_key, frame, tuples
+from haulhouse.sources.tables import LatestRows, Merged, Table
+from tests.support import frame, tuples
 
 STORED = [("a", "jan", 1), ("b", "feb", 1), ("c", "mar", 1)]
 
@@ -22,16 +23,12 @@ def rows(spark):
 @pytest.fixture
 def table(spark, tmp_path, rows):
     schema = schemas.columns(id=schemas.TEXT, month=schemas.TEXT, version=schemas.INT)
-    stored = Table(Folder(spark, str(tmp_path / "odd [name]")), schema, lambda: F.col("month"))
+    stored = Table(Folder(spark, str(tmp_path / "odd [name]")), schema, lambda: F.col("month"), key="id")
     assert stored.read().isEmpty()
     assert stored.replace(rows(*STORED)) == 3
     return stored
 
 
-def fingerprints(table):
-    return by_key(table.fingerprints(), "partition", "fingerprint")
-
-
 def test_replacing_a_table_leaves_no_earlier_row(table, rows):
     table.replace(rows(("d", "feb", 2)))
     assert tuples(table.read()) == [("d", "feb", 2)]
@@ -46,14 +43,14 @@ def test_replacing_partitions_also_by_no_rows_leaves_the_others(table, rows):
 
 
 def test_a_merge_moves_a_key_between_partitions_and_rewrites_no_other(table, rows):
-    before = fingerprints(table)
-    assert table.merge(rows(("a", "feb", 2), ("e", "feb", 2), (None, "feb", 2)), "id") == Merged(inserted=2, updated=1)
+    before = table.fingerprints()
+    assert table.merge(rows(("a", "feb", 2), ("e", "feb", 2), (None, "feb", 2))) == Merged(inserted=2, updated=1)
     assert tuples(table.read()) == [(None, "feb", 2), ("a", "feb", 2), *STORED[1:], ("e", "feb", 2)]
-    assert {month for month, now in fingerprints(table).items() if now != before[month]} == {"jan", "feb"}
+    assert {month for month, _ in before.items() ^ table.fingerprints().items()} == {"jan", "feb"}
 
 
 def test_merging_nothing_changes_nothing(table, rows):
-    assert table.merge(rows(), "id") == Merged(0, 0)
+    assert table.merge(rows()) == Merged(0, 0)
     assert tuples(table.read()) == STORED
 
 
@@ -61,14 +58,58 @@ def test_a_merge_whose_write_fails_leaves_the_table_as_it_was(table, rows):
     changes = checkpointed(rows(("a", "jan", 2), ("b", "feb", 2)))
     broken = changes.withColumn("version", F.when(changes.id == "b", F.raise_error("lost disk")).otherwise(2))
     with pytest.raises(Exception, match="lost disk"):
-        table.merge(broken, "id")
+        table.merge(broken)
+    assert tuples(table.read()) == STORED
+
+
+@pytest.mark.parametrize("step", ["write_text", "move_to"])
+def test_a_merge_that_fails_while_publishing_leaves_the_table_as_it_was(table, rows, monkeypatch, step):
+    def broken(*arguments):
+        raise OSError("lost disk")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost disk"):
+        patch.setattr(Folder, step, broken)
+        table.merge(rows(("a", "feb", 2)))
     assert tuples(table.read()) == STORED
+    assert table.merge(rows(("a", "feb", 2))) == Merged(0, 1)
+    assert (tuples(table.read()), table.row_count()) == ([("a", "feb", 2), *STORED[1:]], 3)
+
+
+def test_a_read_planned_before_a_write_finishes_after_it(table, rows):
+    planned = table.read()
+    table.replace(rows(("d", "feb", 2)))
+    assert tuples(planned) == STORED
+    assert len(table.contents.superseded()) == 1
+
+
+def test_a_run_expires_only_the_versions_that_it_wrote_itself(table, rows, monkeypatch):
+    earlier = table.read()
+    monkeypatch.setattr(contents, "_THIS_RUN", "another")
+    monkeypatch.setattr(contents, "GRACE_SECONDS", 0)
+    for version in (2, 3):
+        table.replace(rows(("d", "feb", version)))
+    assert (tuples(earlier), len(table.contents.superseded())) == (STORED, 1)
+
+
+def test_a_merge_opens_no_partition_between_those_of_its_keys(table, rows):
+    (february,) = Path(table.folder.path).glob("*/part=feb/*.parquet")
+    february.write_text("corrupted on purpose")
+    assert table.merge(rows(("a", "jan", 2), ("z", "mar", 2))) == Merged(inserted=1, updated=1)
+    assert table.row_count() == 4
+
+
+def test_latest_rows_write_only_their_updates_until_they_compact(table, rows):
+    latest = LatestRows(table, "id", "version", compact_every=4)
+    latest.update(rows(("a", "jan", 3), ("a", "jan", 2)))
+    assert [segment.rows for segment in table.contents.read()] == [1, 1, 1, 1]
+    latest.update(rows(("b", "feb", 0)))
+    assert tuples(latest.read()) == tuples(table.read()) == [("a", "jan", 3), *STORED[1:]]
 
 
 def test_an_older_version_never_replaces_a_newer_one(table, rows):
     versions = rows(("a", "feb", 0), ("b", "mar", 2), ("b", "jan", 3), (None, "jan", 1))
     for _ in range(2):
-        table.merge_newest(versions, "id", "version")
+        table.merge_newest(versions, "version")
         assert tuples(table.read()) == [(None, "jan", 1), ("a", "jan", 1), ("b", "jan", 3), ("c", "mar", 1)]
 
 
