@@ -13,7 +13,7 @@ from haulhouse.functions.money import or_zero
 from haulhouse.functions.times import month_end, within_days
 from haulhouse.layers import gold, marts
 from haulhouse.session import concurrently, small_frame
-from haulhouse.sources.lakehouse import Lakehouse
+from haulhouse.sources.lakehouse import Grain, Lakehouse
 
 
 @dataclass(frozen=True)
@@ -59,11 +59,21 @@ def _stale(lake: Lakehouse, rewritten: Collection[tuple[str, str]]) -> set[str]
     if "lanes" in tables:
         return None
     periods = {partition for table, partition in rewritten if table in ("shipments", "facts")}
-    if "silver_lanes" not in tables:
-        return periods
-    then, now = lake.dim_lanes.read(), _dimension(lake, "dim_lanes", "lane_id")
-    altered = _unshared(*[lanes.select("lane_id", "distance_km", "std_transit_hours") for lanes in (then, now)])
-    return periods if altered.isEmpty() else periods | lake.shipments.partitions_holding(altered, "lane_id")
+    if "silver_lanes" in tables:
+        then, now = lake.dim_lanes.read(), _dimension(lake, "dim_lanes", "lane_id")
+        altered = _unshared(*[lanes.select("lane_id", "distance_km", "std_transit_hours") for lanes in (then, now)])
+        if not altered.isEmpty():
+            periods |= lake.shipments.partitions_holding(altered, "lane_id")
+    return _widened_where_mixed(lake, periods)
+
+
+def _widened_where_mixed(lake: Lakehouse, periods: set[str]) -> set[str]:
+    """A month that is partly stored at another grain is costed whole, as its partitions overlap."""
+    known = periods | lake.shipments.partitions() | lake.facts.partitions()
+    months = {name: name[: len(Grain.MONTH.value)] for name in known}
+    mixed = {month for name, month in months.items() if len(name) != len(lake.grain.value)}
+    concerned = mixed & {months[name] for name in periods}
+    return periods | {name for name, month in months.items() if month in concerned}
 
 
 def _write_star(lake: Lakehouse, periods: Collection[str] | None, dimensions: Collection[str]) -> Published:

@@ -15,11 +15,11 @@ from haulhouse.plans.conform import TRANSFORMS, conform_shipments
 from haulhouse.plans.gate import QualityGateError
 from haulhouse.plans.ingest import catch_up, catch_up_report
 from haulhouse.plans.nightly import run_nightly
-from haulhouse.plans.runs import attempt, yesterday
+from haulhouse.plans.runs import Load, attempt, yesterday
 from haulhouse.reports import finance, operations, performance
-from haulhouse.sources.lakehouse import Lakehouse
+from haulhouse.sources.lakehouse import Grain, Lakehouse
 from haulhouse.sources.landing import Landing
-from tests.samples import DAY, land_csv, land_master_data, land_shipments, lane, shipment
+from tests.samples import DAY, bronze, land_csv, land_master_data, land_shipments, lane, shipment
 from tests.support import by_key, tuples
 
 FEBRUARY = date(2026, 2, 20)
@@ -85,6 +85,15 @@ def test_a_night_merges_its_day_and_costs_again_only_what_changed(spark, lake, l
     assert by_key(lake.scorecard.read(), "carrier_id", "total_revenue_eur") == {"C1": 350, "C2": 150}
 
 
+def test_changing_the_grain_back_and_forth_changes_no_row(spark, lake):
+    for grain, day in ((Grain.MONTH, SECOND), (Grain.DAY, THIRD)):
+        relaid = Lakehouse(spark, lake.root.path, grain)
+        moved = bronze(spark, "raw_shipments", [shipment("A", day)])
+        conform_shipments(relaid, "shipments", moved, Load(day))
+        assert publish.refresh_gold(relaid).rows == 3
+    assert_gold_follows_from_silver(lake)
+
+
 def test_changed_lanes_reach_the_facts_of_earlier_days(lake, landing):
     land_csv(landing, "lanes/lanes.csv", "dim_lanes", [lane("L1", distance_km="400"), lane("L3")])
     run_nightly(lake, landing, DAY, "dim_lanes", volume_band=FEW)
