@@ -147,7 +147,8 @@ class _Search:
         best = [{} for _ in texts]
         for words in self._space.tokeniser(texts, overlap=2 * self._longest):
             bounds = [*words.firsts.tolist(), len(words.hashes)]
-            for (piece, number, origin), cosine in sorted(self._candidates(words).items()):
+            nearest_first = sorted(self._candidates(words).items(), key=lambda candidate: -candidate[1])
+            for (piece, number, origin), cosine in nearest_first:
                 found = best[words.pieces.rows[piece]]
                 to_beat = found[number].share if number in found else 0.0
                 if to_beat < 1.0 and (leak := self._check(words, bounds[piece : piece + 2], number, origin, cosine)):
