@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.llm.batches import map_batches, ranges, run_starts, small_batches
 from haulhouse.llm.characters import Alphabet, Pieces, WordHasher, pieces
+from haulhouse.llm.frames import most_frequent, stored
 
 PASSAGE_WORDS = 32
 
@@ -109,7 +110,7 @@ def fit_latent_space(
     """The ``rank`` leading right singular vectors of the TF-IDF passages of all of ``corpus.text`` and of ``queries``.
 
     The queries together weigh as much as the whole corpus, so that the space tells them apart however
-    large the corpus is. The terms are the words of the queries and the ``corpus_terms`` most widespread others,
+    large the corpus is. The terms are the words of the queries and up to ``corpus_terms`` of the most widespread others,
     which bounds every matrix that reaches the driver. At least one query must have a word.
 
     As usual, coordinates are divided by their singular values, or the language of a passage would outweigh
@@ -165,8 +166,8 @@ def _term_weights(texts: DataFrame, queries: Sequence[str], corpus_terms: int) -
             yield terms, asked.get_indexer(terms) >= 0, counts
 
     counted = map_batches(texts, count, "term long, asked boolean, passages long")
-    counted = counted.groupBy("term", "asked").agg(F.sum("passages").alias("passages"))
-    chosen = counted.orderBy(F.desc("asked"), F.desc("passages"), "term").limit(len(query_terms) + corpus_terms)
+    counted = stored(counted.groupBy("term", "asked").agg(F.sum("passages").alias("passages")))
+    chosen = counted.filter("asked").union(most_frequent(counted.filter("NOT asked"), "passages", corpus_terms))
     in_corpus = chosen.toArrow().to_pandas().set_index("term").passages
     table = pd.DataFrame({"corpus": in_corpus, "queries": pd.Series(query_counts, query_terms)}).sort_index().fillna(0)
     totals, table = table.loc[0], table.drop(0)
