@@ -110,8 +110,8 @@ def fit_latent_space(
     """The ``rank`` leading right singular vectors of the TF-IDF passages of all of ``corpus.text`` and of ``queries``.
 
     The queries together weigh as much as the whole corpus, so that the space tells them apart however
-    large the corpus is. The terms are the words of the queries and up to ``corpus_terms`` of the most widespread others,
-    which bounds every matrix that reaches the driver. At least one query must have a word.
+    large the corpus is. The terms are the words of the queries and up to ``corpus_terms`` of the most widespread
+    others, which bounds every matrix that is collected. At least one query must have a word.
 
     As usual, coordinates are divided by their singular values, or the language of a passage would outweigh
     its subject. The division is limited, or an item with very many copies would be scaled away as a language is.

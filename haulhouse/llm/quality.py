@@ -104,7 +104,7 @@ def train_quality_model(
     """Fit the model on ``labels``, which has ``doc_id`` and a ``label`` of 1 for good and 0 for bad.
 
     It learns from at most ``sample_docs`` labelled documents, and from at most ``sample_passages`` passages
-    spread evenly over each; these two bound the driver's memory. Rows with a null id or label are ignored,
+    spread evenly over each; these two bound what is collected. Rows with a null id or label are ignored,
     several labels of one id are averaged, and of several texts with one id the least is used.
     Without any label, every score is 0.5.
     """

@@ -5,7 +5,7 @@ trained from labelled samples: one of random strings, one of ordinary words and
 token is a secret if the log-likelihood ratio of the two favours the random model.
 
 Scanning is one projection without a shuffle. Only the transition counts, at most 2 x 128 x 128
-numbers, reach the driver; their log ratios enter the plan as a literal.
+numbers, are collected; their log ratios enter the plan as a literal.
 """
 
 import math
