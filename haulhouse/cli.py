@@ -13,11 +13,12 @@ from haulhouse import schemas
 from haulhouse.dataset import open_dataset
 from haulhouse.layers.quality import DAILY_VOLUME, TOTAL_VOLUME, VolumeBand
 from haulhouse.models import deliveries, segments, volume
-from haulhouse.plans import control, ingest, publish
+from haulhouse.plans import control, increments, ingest, publish
 from haulhouse.plans.backfill import backfill
 from haulhouse.plans.conform import TRANSFORMS
 from haulhouse.plans.nightly import run_nightly
 from haulhouse.plans.runs import SUCCEEDED, run_status
+from haulhouse.plans.warehouse import Warehouse
 from haulhouse.reports import access, audits, finance, fleet, network, operations, performance, trends
 from haulhouse.semantic import roles
 from haulhouse.semantic.periods import TimeCalc
@@ -26,7 +27,7 @@ from haulhouse.session import build_session
 from haulhouse.sources.feeds import follow_files
 from haulhouse.sources.lakehouse import Grain, Lakehouse
 from haulhouse.sources.landing import CSV_DIALECT, FORMATS, Landing
-from haulhouse.streaming.fleet import drain_telematics, start_telematics
+from haulhouse.streaming.fleet import compact_feeds, drain_telematics, start_telematics
 from haulhouse.streaming.runner import await_all, drain, keep_running
 from haulhouse.streaming.shipments import shipment_writer
 
@@ -71,6 +72,13 @@ def _catch_up(spark: SparkSession, options: Namespace) -> str:
     return run_status(list(days.values()))
 
 
+def _top_up(spark: SparkSession, options: Namespace) -> str:
+    """Add to bronze the rows of an incremental source that lie beyond its watermark, today's included."""
+    days = increments.top_up(_lake(spark, options), _landing(spark, options), options.name)
+    increments.top_up_report(spark, days).show(len(days), truncate=False)
+    return run_status(list(days.values()))
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> str:
     """Run a past date again from bronze, to bring in its late rows and corrections."""
     report, shipments = backfill(_lake(spark, options), options.load_date, _band(DAILY_VOLUME, options))
@@ -105,6 +113,13 @@ def _scorecard(spark: SparkSession, options: Namespace) -> None:
         print(f"{month}: {publish.build_scorecard(lake, month).rows} carriers")
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Name gold and the finance mart in Spark's catalog, as they are stored now."""
+    warehouse = Warehouse(_lake(spark, options), options.gold_namespace, options.mart_namespace)
+    warehouse.publish_gold()
+    warehouse.publish_mart()
+
+
 def _telematics(spark: SparkSession, options: Namespace) -> None:
     """Run the telematics streams over a folder in which message files appear."""
     lake, messages = _lake(spark, options), follow_files(spark, options.inbox, schemas.MESSAGE, options.format)
@@ -114,6 +129,12 @@ def _telematics(spark: SparkSession, options: Namespace) -> None:
         await_all(start_telematics(lake, messages))
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Compact the closed days of the telematics feeds. The streams may keep running."""
+    for name, days in compact_feeds(_lake(spark, options)).items():
+        print(f"{name}: {', '.join(days) or 'nothing to compact'}")
+
+
 def _live_shipments(spark: SparkSession, options: Namespace) -> None:
     """Keep a silver table current with every shipment row that reaches bronze, late ones included."""
     lake = _lake(spark, options)
@@ -141,6 +162,8 @@ def _measures(spark: SparkSession, options: Namespace) -> None:
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run a Spark SQL query over the stored tables and the lane profitability view."""
+    if options.publish:
+        _publish(spark, options)
     if _LANE_VIEW in options.query.lower():  # ranking the lanes starts jobs, so it waits until it is asked for
         finance.lane_profitability(spark, options.lake).createOrReplaceTempView(_LANE_VIEW)
     for name, rows in _lake(spark, options).views().items():
@@ -150,7 +173,9 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 def _superseded(spark: SparkSession, options: Namespace) -> None:
     """List the folders that no table uses any more, for a retention job to delete while no load is running."""
-    for path in _lake(spark, options).superseded():
+    lake = _lake(spark, options)
+    journals = [path for feed in lake.feeds().values() for path in feed.absorbed()] if options.journals else []
+    for path in lake.superseded() + journals:
         print(path)
 
 
@@ -174,7 +199,7 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    lake, landing, gate, stream, data, output = (ArgumentParser(add_help=False) for _ in range(6))
+    lake, landing, gate, stream, data, names, output = (ArgumentParser(add_help=False) for _ in range(7))
     lake.add_argument("--lake", required=True, help="root folder of the lakehouse")
     lake.add_argument("--grain", choices=["day", "month"], default="day", help="pickup time per partition")
     lake.add_argument("--environment", default="dev", help="the name that failure notices carry")
@@ -183,6 +208,8 @@ def _parser() -> ArgumentParser:
     gate.add_argument("--volume-band", nargs=2, type=int, metavar=("LEAST", "MOST"), help="rows that the gate expects")
     stream.add_argument("--once", action="store_true", help="stop when all that has arrived is processed")
     data.add_argument("--data", required=True, help="a lakehouse, or a folder of bronze extracts")
+    names.add_argument("--gold-namespace", default=Warehouse.gold, help="where the catalog names the gold tables")
+    names.add_argument("--mart-namespace", default=Warehouse.mart, help="where it names the scorecard and lane view")
     output.add_argument("--out", help="write the whole result as Parquet to this new folder")
     output.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print without --out")
 
@@ -203,6 +230,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--through", type=date.fromisoformat, help="default: yesterday")
     command.add_argument("--table", default="shipments", help="the source to load")
 
+    command = add("top-up", _top_up, lake, landing)
+    command.add_argument("name", help="the source to load")
+
     command = add("backfill", _backfill, lake, gate)
     command.add_argument("load_date", type=date.fromisoformat)
 
@@ -227,10 +257,14 @@ def _parser() -> ArgumentParser:
     command = add("scorecard", _scorecard, lake)
     command.add_argument("months", nargs="+", metavar="yyyy-MM")
 
+    add("publish", _publish, lake, names)
+
     command = add("telematics", _telematics, lake, stream)
     command.add_argument("--inbox", required=True, help="files with message_id, received_at and body")
     command.add_argument("--format", choices=["parquet", "json"], default="parquet")
 
+    add("compact", _compact, lake)
+
     add("live-shipments", _live_shipments, lake, stream)
 
     command = add("report", _report, data, output)
@@ -244,8 +278,10 @@ def _parser() -> ArgumentParser:
     reader.add_argument("--user", help="see only this user's origin cities")
     reader.add_argument("--carrier", help="see only this carrier's shipments, and no margin")
 
-    add("superseded", _superseded, lake)
+    command = add("superseded", _superseded, lake)
+    command.add_argument("--journals", action="store_true", help="also compacted batches, if all streams are past them")
 
-    command = add("sql", _sql, lake, output)
+    command = add("sql", _sql, lake, names, output)
+    command.add_argument("--publish", action="store_true", help="first publish the qualified names")
     command.add_argument("query")
     return parser

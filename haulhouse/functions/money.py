@@ -68,6 +68,13 @@ def exact_sum(amount: Column | str) -> Column:
     return exact_total(F.sum(whole_cents(amount)), F.sum(microcents(amount)))
 
 
+def exact_sum_sql(amount: str) -> str:
+    """:func:`exact_sum` as SQL text, for the definition of a view."""
+    cents = f"rint({amount} * 100)"
+    leftover = f"rint(({amount} - {cents} / 100) * {10**_PLACES})"
+    return f"try_cast(sum({cents}) AS {_WHOLE}) * 0.01 + try_cast(sum({leftover}) AS {_WHOLE}) * 0.00000001"
+
+
 def round_half_away(estimate: Column, exact_value: Column, places: int) -> Column:
     """``exact_value`` rounded to ``places``, halves away from zero, as a double.
 

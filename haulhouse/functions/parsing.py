@@ -10,7 +10,7 @@ from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from haulhouse import schemas
 
@@ -53,6 +53,12 @@ def parse_moment(text: Column) -> Column:
     return F.coalesce(parse_timestamp(text), parse_timestamp(F.concat(F.trim(text), F.lit("T00:00:00"))))
 
 
+def moment_in(field: StructField) -> Column:
+    """A column as a timestamp, whether it is declared as one or holds what :func:`parse_moment` reads."""
+    value = F.col(field.name)
+    return value if field.dataType == schemas.TIME else parse_moment(value.cast("string"))
+
+
 def parse_flag(text: Column) -> Column:
     """``true``, ``false``, ``1`` or ``0`` (also ``yes`` and ``no``), in any case."""
     return text.try_cast("boolean")

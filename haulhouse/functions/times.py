@@ -36,7 +36,16 @@ def utc_text(moment: Column | str, pattern: str) -> Column:
 
 def iso_seconds(moment: Column | str) -> Column:
     """A timestamp as ``yyyy-MM-ddTHH:mm:ss`` in UTC."""
-    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(moment), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return _iso("SECOND", F.unix_seconds(moment))
+
+
+def iso_exact(moment: Column | str) -> Column:
+    """Like :func:`iso_seconds`, with the fraction of a second if there is one."""
+    return _iso("MICROSECOND", F.unix_micros(moment))
+
+
+def _iso(unit: str, since_epoch: Column) -> Column:
+    wall_clock = F.timestamp_add(unit, since_epoch, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
     return F.translate(wall_clock.cast("string"), " ", "T")
 
 

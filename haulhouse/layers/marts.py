@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse import schemas
-from haulhouse.functions.money import comparable_ratio, exact_sum, rounded_ratio
+from haulhouse.functions.money import comparable_ratio, exact_sum, exact_sum_sql, rounded_ratio
 from haulhouse.functions.times import utc_month, year_month
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.ranking import tile, with_position, with_shared_rank
@@ -87,3 +87,41 @@ def ranked_lanes(facts: DataFrame, lanes: DataFrame) -> DataFrame:
         tile(DECILES).alias("margin_decile"),
         (tile(DECILES) == DECILES).cast("int").alias("reprice_flag"),
     )
+
+
+def ranked_lanes_sql(facts: str, lanes: str) -> str:
+    """:func:`ranked_lanes` as one Spark SQL query over two table names, for a view.
+
+    A view cannot pin sampled range partitions. So lanes are ranked inside fixed bands of margin share,
+    each a basis point wide, and only the sizes of the bands, 200,002 at most, meet in one window.
+    """
+    return f"""
+        WITH totals AS (
+            SELECT lane_id, count(*) AS shipments, avg(cost_per_km_eur) AS avg_cost_per_km,
+                   {exact_sum_sql("margin_eur")} AS margin,
+                   {exact_sum_sql("customer_revenue_eur")} AS revenue
+            FROM {facts} GROUP BY lane_id
+        ), shares AS (
+            SELECT totals.*, origin_city, dest_city,
+                   try_divide(double(margin * 100000000), double(revenue * 100000000)) AS margin_pct
+            FROM totals JOIN {lanes} lanes ON lanes.lane_id = totals.lane_id
+        ), banded AS (
+            SELECT *, if(margin_pct IS NULL, -100001, floor(least(greatest(margin_pct, -10), 10) * 10000)) AS band
+            FROM shares
+        ), bands AS (
+            SELECT band, sum(count(*)) OVER (ORDER BY band DESC) - count(*) AS above, sum(count(*)) OVER () AS ranked
+            FROM banded GROUP BY band
+        ), placed AS (
+            SELECT *, ranked DIV {DECILES} AS small_size, ranked % {DECILES} AS large_tiles,
+                   above + rank() OVER (PARTITION BY band ORDER BY margin_pct DESC) AS margin_rank,
+                   above + row_number() OVER (PARTITION BY band ORDER BY margin_pct DESC, lane_id) - 1 AS ahead
+            FROM banded JOIN bands USING (band)
+        ), tiled AS (
+            SELECT *, 1 + if(ahead < large_tiles * (small_size + 1), ahead DIV (small_size + 1),
+                             (ahead - large_tiles) DIV nullif(small_size, 0)) AS margin_decile
+            FROM placed
+        )
+        SELECT lane_id, origin_city, dest_city, shipments, double(margin) AS margin_eur, margin_pct, avg_cost_per_km,
+               margin_rank, margin_decile, int(margin_decile = {DECILES}) AS reprice_flag
+        FROM tiled
+    """

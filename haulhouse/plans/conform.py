@@ -12,8 +12,8 @@ from haulhouse.functions.times import iso_seconds
 from haulhouse.layers import silver
 from haulhouse.plans.runs import Load
 from haulhouse.session import concurrently, staged
-from haulhouse.sources.lakehouse import UNDATED, Lakehouse
-from haulhouse.sources.tables import Merged
+from haulhouse.sources.lakehouse import Lakehouse
+from haulhouse.sources.tables import UNDATED, Merged
 
 _DIMENSION_SCHEMAS = {"dim_carriers": schemas.CARRIER, "dim_lanes": schemas.LANE}
 

@@ -49,10 +49,11 @@ def check_rows(
     """
     scope = loaded if load.full else loaded.filter(within_days("pickup_ts", load.load_date, load.load_date))
     band = band or (quality.TOTAL_VOLUME if load.full else quality.DAILY_VOLUME)
-    checks = quality.check_results(scope, carriers, band).collect()
-    stamp = (load.load_id, load.load_date, datetime.now(UTC))
-    lake.quality_results.append(small_frame(lake.spark, [(*check, *stamp) for check in checks], schemas.RECORDED_CHECK))
-    return Verdict(checks)
+    verdict = Verdict(quality.check_results(scope, carriers, band).collect())
+    stamp = (load.load_id, load.load_date, datetime.now(UTC), load.run_id, verdict.rows)
+    results = [(*check, *stamp) for check in verdict.checks]
+    lake.quality_results.append(small_frame(lake.spark, results, schemas.RECORDED_CHECK))
+    return verdict
 
 
 def check_load(lake: Lakehouse, load: Load, band: VolumeBand | None = None) -> Verdict:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse import schemas
-from haulhouse.functions.parsing import parse_moment
+from haulhouse.functions.parsing import moment_in
 from haulhouse.functions.times import iso_seconds, within_days
 from haulhouse.plans import control
 from haulhouse.plans.conform import TRANSFORMS, Conformed, Transform
@@ -188,7 +188,6 @@ def _copied_through(bronze: Table, column: str | None, day: date) -> str:
     delivered = bronze.read(partitions_of(day))
     if column not in delivered.columns:
         return day.isoformat()
-    if delivered.schema[column].dataType != schemas.TIME:
-        delivered = delivered.withColumn(column, parse_moment(F.col(column).cast("string")))
+    delivered = delivered.withColumn(column, moment_in(delivered.schema[column]))
     latest = delivered.filter(within_days(column, day, day)).agg(iso_seconds(F.max(column)))
     return latest.first()[0] or day.isoformat()

@@ -47,6 +47,26 @@ class RunReport:
         return small_frame(spark, rows, schemas.STAGE_REPORT)
 
 
+def load_and_gate(
+    lake: Lakehouse,
+    landing: Landing | None,
+    load: Load,
+    table_filter: str = control.ALL_SOURCES,
+    volume_band: VolumeBand | None = None,
+) -> RunReport:
+    """Load the sources into silver, check them and log each step. A failed gate fails the run but undoes nothing."""
+    control.seed(lake)
+    sources = list(ingest(lake, landing, load, table_filter).values())
+    if not sources:
+        raise ValueError(f"no active source matches the table filter {table_filter!r}")
+
+    gate = attempt("quality_gate", None, lambda: check_load(lake, load, volume_band))
+    if gate.result and gate.result.failures:
+        gate = replace(gate, status=DQ_FAILED, error="; ".join(gate.result.failures))
+    record(lake, load, [gate])
+    return RunReport(load, sources, gate)
+
+
 def run_nightly(
     lake: Lakehouse,
     landing: Landing | None,
@@ -64,16 +84,7 @@ def run_nightly(
     for inspection. Gold and the scorecard are touched only if every source and every check passed.
     """
     load = Load(load_date or yesterday(), full_reload)
-    control.seed(lake)
-    sources = list(ingest(lake, landing, load, table_filter).values())
-    if not sources:
-        raise ValueError(f"no active source matches the table filter {table_filter!r}")
-
-    gate = attempt("quality_gate", None, lambda: check_load(lake, load, volume_band))
-    if gate.result and gate.result.failures:
-        gate = replace(gate, status=DQ_FAILED, error="; ".join(gate.result.failures))
-    record(lake, load, [gate])
-    report = RunReport(load, sources, gate)
+    report = load_and_gate(lake, landing, load, table_filter, volume_band)
     if report.status != SUCCEEDED:
         return report
 

@@ -63,7 +63,7 @@ def quarantine_shipments(spark: SparkSession, data_dir: str, lake_root: str | No
     """Load all shipments, and return those held back, each with its reason."""
     lake = Lakehouse.at(spark, lake_root)
     load = _load_all_shipments(lake, data_dir)
-    return lake.quarantine.read([load.load_id]).drop("load_date", "load_id")
+    return lake.quarantine.read([load.load_id]).drop("run_id", "load_date", "load_id")
 
 
 def watermark_advance(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulhouse.dataset import open_dataset
@@ -16,6 +16,8 @@ from haulhouse.sources.lakehouse import Lakehouse
 # Dispatchers expect to hear of an excursion within a minute.
 PROMPT_SECONDS = 60
 
+_REASONS = ("invalid_weight", "unknown_carrier")
+
 
 def active_sources(
     spark: SparkSession, location: str, table_filters: Sequence[str] = (control.ALL_SOURCES, "shipments")
@@ -76,15 +78,49 @@ def load_history(spark: SparkSession, location: str) -> DataFrame:
     """
     lake = Lakehouse(spark, location)
     verdicts = lake.quality_results.read().groupBy("load_id", "load_date", "checked_utc", "gate_passed")
-    failed = F.array_join(F.sort_array(F.collect_set(F.when(~F.col("passed"), F.col("check_name")))), ",")
-    attempts = verdicts.agg(failed.alias("failed_checks")).groupBy("load_id", "load_date")
+    attempts = verdicts.agg(_failed_checks()).groupBy("load_id", "load_date")
     last = F.max_by(F.struct("gate_passed", "failed_checks"), "checked_utc")
     checked = attempts.agg(F.count("*").alias("attempts"), last.alias("last"))
-    reasons = ("invalid_weight", "unknown_carrier")
-    held = lake.quarantine.read().groupBy("load_id", "load_date")
-    held = held.agg(*[F.count_if(F.col(silver.REASON) == reason).alias(reason) for reason in reasons])
-    loads = checked.join(held, ["load_id", "load_date"], "full").fillna(0, ["attempts", *reasons])
-    return loads.select("load_id", "load_date", "attempts", "last.*", *reasons)
+    held = _quarantined_by(lake, "load_id", "load_date")
+    loads = checked.join(held, ["load_id", "load_date"], "full").fillna(0, ["attempts", *_REASONS])
+    return loads.select("load_id", "load_date", "attempts", "last.*", *_REASONS)
+
+
+def operations_report(spark: SparkSession, location: str) -> DataFrame:
+    """The operations page of a lakehouse: per load date its runs and failed runs, and what the latest one did.
+
+    It reads only the run log, the quarantine and the gate's results. A run counts if it loaded shipments or met
+    the gate. One that never met the gate has 0 rows in scope, no failed checks and a null ``gate_passed``.
+    """
+    lake = Lakehouse(spark, location)
+    of_shipments = (F.col("job_name") == "ingest") & (F.col("table_name") == "shipments")
+    runs = lake.run_log.read().groupBy("load_date", "run_id").agg(
+        F.min("started_utc").alias("started"),
+        F.bool_or(F.col("status").isin(FAILED, DQ_FAILED)).alias("failed"),
+        F.sum(F.when(of_shipments, F.col("rows_loaded"))).alias("rows_loaded"),
+        F.bool_or(of_shipments | (F.col("job_name") == "quality_gate")).alias("counts"),
+    )
+    dates = runs.filter("counts").groupBy("load_date").agg(
+        F.count("*").alias("runs"),
+        F.count_if("failed").alias("failed_runs"),
+        F.max(F.struct("started", "run_id", "rows_loaded")).alias("latest"),
+    )
+    verdicts = lake.quality_results.read().groupBy("run_id").agg(
+        F.max("rows_in_scope").alias("rows_in_scope"), F.bool_and("passed").alias("gate_passed"), _failed_checks()
+    )
+    latest = dates.select("load_date", "runs", "failed_runs", "latest.run_id", "latest.rows_loaded")
+    page = latest.join(_quarantined_by(lake, "run_id"), "run_id", "left").join(verdicts, "run_id", "left")
+    return page.drop("run_id").fillna(0).fillna("")
+
+
+def _failed_checks() -> Column:
+    names = F.collect_set(F.when(~F.col("passed"), F.col("check_name")))
+    return F.array_join(F.sort_array(names), ",").alias("failed_checks")
+
+
+def _quarantined_by(lake: Lakehouse, *keys: str) -> DataFrame:
+    counts = [F.count_if(F.col(silver.REASON) == reason).alias(reason) for reason in _REASONS]
+    return lake.quarantine.read().groupBy(*keys).agg(*counts)
 
 
 def late_arrivals(spark: SparkSession, location: str) -> DataFrame:

@@ -61,7 +61,7 @@ PROVENANCE = columns(LANDED, file_path=TEXT)
 SILVER_SHIPMENT = columns(SHIPMENT, transit_hours=DOUBLE)
 SHIPMENT_VERSION = columns(SILVER_SHIPMENT, LANDED)
 LOADED_SHIPMENT = columns(SILVER_SHIPMENT, run_id=TEXT)
-QUARANTINED = columns(SILVER_SHIPMENT, quarantine_reason=TEXT, quarantined_at=TIME, load_date=DATE, load_id=TEXT)
+QUARANTINED = columns(LOADED_SHIPMENT, quarantine_reason=TEXT, quarantined_at=TIME, load_date=DATE, load_id=TEXT)
 
 FACT = columns(
     shipment_id=TEXT,
@@ -136,13 +136,14 @@ RUN_LOG = columns(
 )
 FAILURE_NOTICE = columns(run_id=TEXT, table_name=TEXT, load_date=DATE, subject=TEXT, detail=TEXT, raised_utc=TIME)
 CHECK_RESULT = columns(check_name=TEXT, observed=LONG, passed=FLAG, gate_passed=FLAG)
-RECORDED_CHECK = columns(CHECK_RESULT, load_id=TEXT, load_date=DATE, checked_utc=TIME)
+RECORDED_CHECK = columns(CHECK_RESULT, load_id=TEXT, load_date=DATE, checked_utc=TIME, run_id=TEXT, rows_in_scope=LONG)
 LINEAGE = columns(table_name=TEXT, partition=TEXT, fingerprint=TEXT)
 COPY_REPORT = columns(table_name=TEXT, write_mode=TEXT, files_read=LONG, rows_loaded=LONG, status=TEXT, run_status=TEXT)
 STAGE_REPORT = columns(stage=TEXT, status=TEXT, row_count=LONG, watermark_value=TEXT)
 CATCH_UP_REPORT = columns(
     load_date=DATE, rows_inserted=LONG, rows_updated=LONG, rows_quarantined=LONG, silver_rows=LONG, watermark_value=TEXT
 )
+TOP_UP_REPORT = columns(load_date=DATE, rows_added=LONG, bronze_rows=LONG, watermark=TEXT)
 
 READING = columns(
     truck_id=TEXT,

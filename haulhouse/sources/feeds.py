@@ -1,16 +1,10 @@
-"""Where streams read from, and the append-only tables that one stream writes and others follow."""
+"""Where streams read from: folders in which files appear, and message brokers."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from haulhouse import schemas
-from haulhouse.functions.times import utc_date
-from haulhouse.session import small_frame
-from haulhouse.sources.files import Folder
 
 # A stream that is far behind catches up in steps of this size, so a failure costs one step at most.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -28,35 +22,3 @@ def broker_messages(records: DataFrame) -> DataFrame:
     message_id = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
     body = F.make_valid_utf8(F.col("value").cast("string"))
     return records.select(message_id, "timestamp", body).toDF(*schemas.MESSAGE.names)
-
-
-@dataclass(frozen=True)
-class Feed:
-    """Parquet files by the UTC day of a ``time_column``. Spark's file sink commits each batch exactly once."""
-
-    folder: Folder
-    schema: StructType
-    time_column: str = "ts"
-
-    @property
-    def _stored_schema(self) -> StructType:
-        return schemas.columns(self.schema, day=schemas.DATE)
-
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer, not yet started, that appends a stream to the feed."""
-        dated = rows.select(*self.schema.names, utc_date(self.time_column).alias("day"))
-        return dated.writeStream.format("parquet").partitionBy("day").option("path", self.folder.path)
-
-    def read(self, after: Column | None = None) -> DataFrame:
-        """The rows committed so far, or those later than ``after``, for which earlier days are not opened."""
-        if not self.folder.exists():
-            return small_frame(self.folder.spark, [], self.schema)
-        rows = self.folder.spark.read.schema(self._stored_schema).parquet(self.folder.path)
-        if after is not None:
-            rows = rows.filter((F.col("day") >= utc_date(after)) & (F.col(self.time_column) > after))
-        return rows.drop("day")
-
-    def follow(self) -> DataFrame:
-        """A stream of the committed rows, from the first."""
-        self.folder.create()
-        return follow_files(self.folder.spark, self.folder.path, self._stored_schema).drop("day")

@@ -56,6 +56,11 @@ class Folder:
         matches = self._matching(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob ``pattern``."""
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in self._matching(pattern)]
+
     def find(self, pattern: str, through: str = "*") -> Iterator[tuple[str, bool]]:
         """The relative path of each match at any depth, in folders that match ``through``, and whether it is a folder.
 

@@ -13,15 +13,12 @@ from haulhouse.functions.parsing import parse_timestamp
 from haulhouse.functions.times import HOUR, utc_text
 from haulhouse.session import work_folder
 from haulhouse.sources.contents import Contents
-from haulhouse.sources.feeds import Feed
+from haulhouse.sources.feed_tables import Feed
 from haulhouse.sources.files import Folder
-from haulhouse.sources.tables import LatestRows, Ledger, Table
+from haulhouse.sources.tables import UNDATED, LatestRows, Ledger, Table
 
 NAMESPACES = frozenset({"bronze", "silver", "gold", "mart", "telematics", "lists", "etl"})
 
-# The partition of the rows without a readable date.
-UNDATED = "undated"
-
 _SILVER_SCHEMAS = {
     "dim_carriers": schemas.columns(schemas.CARRIER, schemas.LANDED),
     "dim_lanes": schemas.columns(schemas.LANE, schemas.LANDED),
@@ -79,8 +76,10 @@ class Lakehouse:
         self.dim_lanes = self._table("gold/dim_lanes", schemas.LANE, None, "lane_id")
         self.scorecard = self._table("mart/carrier_scorecard", schemas.SCORECARD, lambda: F.col("year_month"))
 
-        self.pings = Feed(self.root / "telematics/pings", schemas.PING)
-        self.rejects = Feed(self.root / "telematics/rejected_messages", schemas.REJECTED_MESSAGE, "received_at")
+        self.pings = Feed(self.root / "telematics/pings", schemas.PING, day_column="received_at")
+        self.rejects = Feed(
+            self.root / "telematics/rejected_messages", schemas.REJECTED_MESSAGE, "received_at", "received_at"
+        )
         self.alerts = Feed(self.root / "telematics/alerts", schemas.ALERT)
         self.notifications = Feed(self.root / "telematics/notifications", schemas.NOTIFICATION)
         self.positions = LatestRows(self._table("telematics/positions", schemas.POSITION), "truck_id", "ts")
@@ -119,6 +118,15 @@ class Lakehouse:
         """A source's conformed rows."""
         return self.shipments if source == "shipments" else self._table(f"silver/{source}", _SILVER_SCHEMAS.get(source))
 
+    def feeds(self) -> dict[str, Feed]:
+        """The tables that streams append to, by name."""
+        return {
+            "pings": self.pings,
+            "rejected_messages": self.rejects,
+            "alerts": self.alerts,
+            "notifications": self.notifications,
+        }
+
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream keeps its progress: with the tables, as the two only make sense together."""
         return (self.root / f"etl/streams/{name}").path

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import urlsplit
@@ -86,6 +87,19 @@ class Landing:
         }
         return Delivery(records.withColumns(provenance).drop("_file"), files)
 
+    def landed_dates(self, folder: str, file_format: str, first: date) -> list[date]:
+        """The dates from ``first`` on whose folders hold a file of the format, in order. No earlier one is entered."""
+        dates = []
+        for name in (self.root / folder).matches("/".join("[0-9]" * digits for digits in (4, 2, 2))):
+            with suppress(ValueError):  # digits that are no date
+                dates.append(date(*map(int, name.split("/"))))
+
+        def has_files(day: date) -> bool:
+            found = (self.root / dated_folder(folder, day)).find(f"*.{file_format}")
+            return any(not is_folder for _, is_folder in found)
+
+        return [day for day in sorted(dates) if day >= first and has_files(day)]
+
     def write_dated(self, rows: DataFrame, folder: str, day: str) -> list[str]:
         """Write CSV files into the dated folder of each row's ``day`` column; return the days as text.
 

@@ -23,6 +23,9 @@ from haulhouse.sources.files import Folder
 
 T = TypeVar("T")
 
+# The partition of the rows without a readable date.
+UNDATED = "undated"
+
 _HELD_BACK = "held-back"
 
 
@@ -80,6 +83,15 @@ class Table:
         """The rows of the table, or of the named partitions without listing the others."""
         return self._scan(self._segments(partitions))
 
+    def read_segments(self, segments: Collection[Segment]) -> DataFrame:
+        """The rows of segments taken from :attr:`contents`, whatever has been published since."""
+        return self._scan(segments)
+
+    def path_pattern(self) -> str | None:
+        """One glob that matches just the folders of the present rows; None if there are none."""
+        names = ",".join(segment.name for segment in self._segments())
+        return f"{self.folder.literal}/{{{names}}}" if names else None
+
     def follow(self) -> DataFrame:
         """A stream of the rows of every file that the table gains. A replaced partition comes again in full."""
         return follow_files(self.spark, f"{self.folder.literal}/v-*/{PART}=*", self.schema)

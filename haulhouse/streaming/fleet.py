@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from haulhouse import schemas
 from haulhouse.functions.money import or_zero
+from haulhouse.functions.times import utc_date
 from haulhouse.layers import telematics
 from haulhouse.operators.joins import lookup
-from haulhouse.session import cached
+from haulhouse.session import cached, concurrently, staged
 from haulhouse.sources.lakehouse import Lakehouse, epoch_hour
 from haulhouse.sources.tables import Table
 from haulhouse.streaming.runner import drain, keep_running, resumable
@@ -32,7 +34,12 @@ StreamJob = Callable[[Lakehouse, DataFrame], DataStreamWriter]
 
 def ping_writer(lake: Lakehouse, messages: DataFrame) -> DataStreamWriter:
     """Parse a stream of messages into the ping table. A bad message is passed over."""
-    return resumable(lake.pings.writer(telematics.parse_messages(messages)), lake, "pings")
+    return parsed_ping_writer(lake, telematics.parse_messages(messages))
+
+
+def parsed_ping_writer(lake: Lakehouse, pings: DataFrame) -> DataStreamWriter:
+    """Append a stream of typed pings to the ping table. Those from an archive may lack a ``message_id``."""
+    return resumable(lake.pings.writer(pings.to(schemas.PING)), lake, "pings")
 
 
 def reject_writer(lake: Lakehouse, messages: DataFrame) -> DataStreamWriter:
@@ -106,6 +113,24 @@ def truck_summary(lake: Lakehouse) -> DataFrame:
     return lookup(per_truck, lake.positions.read().select("truck_id", "ts", "lat", "lon"), "truck_id", null_safe=True)
 
 
+def compact_feeds(lake: Lakehouse) -> dict[str, list[str]]:
+    """Compact the closed days of every feed, and return the days rewritten in each. The streams may keep running."""
+    feeds = lake.feeds()
+    return dict(zip(feeds, concurrently(lake.spark, *[feed.compact for feed in feeds.values()])))
+
+
+def carrier_summary(lake: Lakehouse) -> DataFrame:
+    """What is stored per carrier: its pings on closed days and on the latest day of arrival, and its alerts."""
+    daily = staged(lake.pings.read().groupBy("carrier_id", utc_date("received_at").alias("day")).count())
+    marked = daily.withColumn("open", F.col("day") == daily.agg(F.max("day")).scalar())
+    pings = marked.groupBy("carrier_id").agg(
+        F.sum(F.when(F.col("open"), 0).otherwise(F.col("count"))).alias("closed_pings"),
+        F.sum(F.when(F.col("open"), F.col("count")).otherwise(0)).alias("open_pings"),
+    )
+    alerts = lake.alerts.read().groupBy("carrier_id").agg(F.count("*").alias("alerts"))
+    return lookup(pings, alerts, "carrier_id", null_safe=True).fillna(0, ["alerts"])
+
+
 def update_positions(lake: Lakehouse, pings: DataFrame, batch_id: int) -> None:
     """Fold a batch into the positions. Taking the latest twice changes nothing, so a retry is harmless."""
     lake.positions.update(pings)
