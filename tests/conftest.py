@@ -1,12 +1,15 @@
-"""Fixtures: one local session, an empty lakehouse and landing area per test, and the awkward extracts."""
+"""Fixtures: one local session, an empty lakehouse, landing area and inbox per test, and the awkward extracts."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from haulhouse.session import build_session
+from haulhouse.sources.extracts import EXTRACTS
+from haulhouse.sources.feeds import follow_files
 from haulhouse.sources.lakehouse import Lakehouse
 from haulhouse.sources.landing import Landing
 from tests.awkward import awkward_tables
-from tests.samples import write_extracts
+from tests.samples import arrow_table, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +35,19 @@ def landing(spark, tmp_path):
     return Landing(spark, tmp_path / "landing")
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Put rows into an inbox as a new file, and return a new stream over the inbox."""
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def put(name, rows):
+        pq.write_table(arrow_table(name, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        return follow_files(spark, str(inbox), EXTRACTS[name])
+
+    return put
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("awkward"), **awkward_tables())

@@ -127,6 +127,10 @@ def test_a_failed_gate_blocks_gold_until_the_day_is_corrected(spark, lake, landi
     assert [tuples(page(spark, lake.root.path)) for page in pages] == shown
     blocked = (SECOND, 1, False, "no_nonpositive_measures,quarantine_rate_below_1pct", 1, 0)
     assert tuples(operations.load_history(spark, lake.root.path).drop("load_id")) == [(DAY, 1, True, "", 0, 0), blocked]
+    assert tuples(operations.operations_report(spark, lake.root.path)) == [
+        (DAY, 1, 0, 4, 0, 0, 4, True, ""),
+        (SECOND, 1, 1, 1, 1, 0, 1, False, "no_nonpositive_measures,quarantine_rate_below_1pct"),
+    ]
     assert watermark(lake) == f"{SECOND}T08:00:00"
     failed = tuples(lake.quality_results.read().filter("NOT passed"), "check_name", "observed")
     assert failed == [("no_nonpositive_measures", 1), ("quarantine_rate_below_1pct", 1)]
@@ -137,6 +141,7 @@ def test_a_failed_gate_blocks_gold_until_the_day_is_corrected(spark, lake, landi
     assert run_nightly(lake, landing, SECOND, "shipments", volume_band=FEW).status == "Succeeded"
     assert (ids(lake.facts), ids(lake.quarantine)) == (["A", "B", "C", "D", "old"], [])
     assert tuples(operations.load_history(spark, lake.root.path).drop("load_id"))[1] == (SECOND, 2, True, "", 0, 0)
+    assert tuples(operations.operations_report(spark, lake.root.path))[1] == (SECOND, 2, 1, 2, 0, 0, 2, True, "")
 
 
 def test_a_rerun_replaces_its_delivery_so_that_a_lower_figure_reaches_gold(lake, landing):

@@ -4,7 +4,6 @@ import time
 from datetime import timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,28 +11,14 @@ from pyspark.sql import functions as F
 from haulhouse import schemas
 from haulhouse.layers import telematics
 from haulhouse.reports import fleet as dashboard
-from haulhouse.sources.extracts import EXTRACTS
-from haulhouse.sources.feeds import broker_messages, follow_files
+from haulhouse.sources.feeds import broker_messages
 from haulhouse.streaming import fleet
 from haulhouse.streaming.runner import drain
 from haulhouse.streaming.shipments import shipment_writer
-from tests.samples import DAY, NOON, arrow_table, bronze, carrier, message, ping, shipment
+from tests.samples import DAY, NOON, bronze, carrier, message, ping, shipment
 from tests.support import by_key, frame, records, tuples
 
 
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Put rows into an inbox as a new file, and return a new stream over the inbox."""
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-
-    def put(name, rows):
-        pq.write_table(arrow_table(name, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        return follow_files(spark, str(inbox), EXTRACTS[name])
-
-    return put
-
-
 def crash_before_commit(lake):
     """Leave every stream as if it had written its last batch but died before recording that."""
     for commits in Path(lake.root.path).glob("etl/streams/*/commits"):
