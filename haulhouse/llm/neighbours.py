@@ -29,6 +29,10 @@ _CODE_BITS = 48
 _BLOCK_ROWS = 1024
 _CELL_ROWS = 4096
 
+# Matrix products of different shapes round differently. An audit that expected a link this close to the
+# threshold could wait forever for the search to agree.
+_ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -242,7 +246,7 @@ class _Audit:
             for length, block in (part for block in blocks for part in _by_length(block)):
                 if length in queries:
                     ids, scopes, units = queries[length]
-                    linked = units @ _unit_rows(block["embedding"]).T >= descent.threshold
+                    linked = units @ _unit_rows(block["embedding"]).T >= descent.threshold + _ROUNDING
                     linked &= scopes[:, None] == block["scope"].to_numpy()
                     linked &= ids[:, None] != block["node"].to_numpy()
                     yield ids, linked.sum(axis=1)

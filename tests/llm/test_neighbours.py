@@ -47,6 +47,12 @@ def test_descent_and_audit_make_up_for_a_poor_start(spark):
     assert rows[0][2] == pytest.approx(np.mean(shares), abs=0.03)
 
 
+def test_the_audit_expects_no_link_that_only_rounding_decides(spark):
+    vectors = clustered([1] * 40)
+    found = search(spark, np.concatenate([vectors, 2 * vectors]), np.zeros(80, int), Descent(threshold=1.0))
+    assert set(tuples(found, "n_links", "recall")) <= {(0, 1.0), (1, 1.0)}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable)]
