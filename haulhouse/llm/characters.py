@@ -20,6 +20,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def is_ideograph(points: np.ndarray) -> np.ndarray:
+    """Whether code points lie in the blocks and planes of the unified Han characters, written without spaces."""
+    return (points >= 0x3400) & ((points <= 0x9FFF) | (points >= 0x20000))
+
+
 class Pieces(NamedTuple):
     """Pieces of texts, laid end to end as code points with a space before each and after the last."""
 
@@ -71,13 +76,19 @@ class WordHasher:
     def __init__(self):
         self._powers = self._inverse_powers = np.empty(0, np.uint64)
 
-    def __call__(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, end and hash of every word. ``symbols`` must begin and end with 0."""
+    def __call__(self, symbols: np.ndarray, alone: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """The start, end and hash of every word. ``symbols`` must begin and end with 0.
+
+        A symbol that is marked in ``alone`` is a word by itself.
+        """
         if len(symbols) > len(self._powers):
             self._powers = np.cumprod(np.full(2 * len(symbols), GOLDEN, np.uint64))
             self._inverse_powers = np.cumprod(np.full(2 * len(symbols), pow(GOLDEN, -1, 2**64), np.uint64))
         inside = symbols != 0
         edges = np.flatnonzero(inside[1:] != inside[:-1])
+        if alone is not None and alone.any():
+            cuts = np.flatnonzero(inside[1:] & inside[:-1] & (alone[1:] | alone[:-1]))
+            edges = np.sort(np.concatenate([edges, cuts, cuts]))
         before, last = edges[::2], edges[1::2]
         sums = symbols * self._powers[: len(symbols)]
         np.cumsum(sums, out=sums)

@@ -2,7 +2,8 @@
 
 Documents and items are cut into overlapping passages and compared by cosine in a latent semantic
 space (see :mod:`haulhouse.llm.latent`). Every candidate is then checked on the words themselves: by
-its longest common subsequence with the item, and by whether the item's answer stands with it.
+its longest common subsequence with the item, by whether the item's answer stands with it, and by
+whether it holds the item's phrases in another order.
 
 The benchmark goes to the documents in blocks of bounded size, so the corpus is never shuffled.
 """
@@ -10,6 +11,7 @@ The benchmark goes to the documents in blocks of bounded size, so the corpus is
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -32,13 +34,15 @@ class LeakRules:
     that passage's length in its direction; without the second test, one shared rare word would do.
     It is a leak if ``min_share`` of the item's words follow each other in a stretch of the document of under
     twice the item's length, or ``min_share_with_answer`` of them do and the answer is there as well, or
-    ``excerpt_words`` of them are copied without a gap. An item of under ``min_item_words`` words proves nothing.
+    ``min_share`` of them are there in any order as phrases of ``phrase_words`` or more, or ``excerpt_words`` of
+    them are copied without a gap. An item of under ``min_item_words`` words proves nothing.
     """
 
     min_cosine: float = 0.35
-    min_reach: float = 0.4
+    min_reach: float = 0.3
     min_share: float = 0.7
     min_share_with_answer: float = 0.5
+    phrase_words: int = 4
     excerpt_words: int = 13
     min_item_words: int = 5
 
@@ -47,7 +51,7 @@ class Leak(NamedTuple):
     """An item in a document, from ``start`` up to ``end`` in code points."""
 
     item_id: Any
-    kind: str  # verbatim, paraphrase, answer or excerpt
+    kind: str  # verbatim, paraphrase, answer, reordered or excerpt
     share: float  # of the item's words in the longest common subsequence
     answer_found: bool
     cosine: float
@@ -135,6 +139,7 @@ class _Search:
     def __init__(self, space: LatentSpace, items: list[_Item], rules: LeakRules):
         self._space, self._items, self._rules = space, items, rules
         self._longest = max(len(item.text) for item in items)
+        self._shortest_quote = min(rules.phrase_words, rules.excerpt_words)
         parts = []
         for words in Tokeniser()([item.text for item in items], length=self._longest):
             vectors, firsts, owners = self._passages(words)
@@ -157,6 +162,11 @@ class _Search:
                         found[number] = leak._replace(start=leak.start + shift, end=leak.end + shift)
         return ([found[number] for number in sorted(found)] for found in best)
 
+    @cached_property
+    def _phrases(self) -> list[set[tuple[int, ...]]]:
+        """Of each item, the runs of words of which any quotation holds one. Tasks work them out for themselves."""
+        return [set(_runs(item.words, self._shortest_quote)) for item in self._items]
+
     def _passages(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The vector, first word and piece of passages that overlap by half."""
         firsts, owners = words.stretches(_STRIDE)
@@ -184,34 +194,40 @@ class _Search:
         return candidates
 
     def _check(self, words: Words, bounds: list[int], number: int, origin: int, cosine: float) -> Leak | None:
-        """Align an item with the words around ``origin``, counted from the first of the piece's ``bounds``."""
+        """Align an item with the words around ``origin``, counted from the first of the piece's ``bounds``.
+
+        Most candidates only share a subject. Exact upper bounds on the subsequence spare them the alignment.
+        """
         item, rules = self._items[number], self._rules
-        size, vocabulary = len(item.words), set(item.words)
+        size = len(item.words)
         slack = PASSAGE_WORDS + _STRIDE + size // 2
         begin = bounds[0] + max(origin - slack, 0)
         region = words.hashes[begin : min(bounds[0] + origin + size + slack + len(item.answer), bounds[1])].tolist()
 
-        length, first, last = math.ceil(min(rules.min_share_with_answer * size, rules.excerpt_words)) - 1, 0, 0
-        shared = vocabulary.intersection(region)
-        if sum(word in shared for word in item.words) <= length:
+        present = set(region)
+        shared = sum(map(present.__contains__, item.words))
+        if shared < min(rules.min_share_with_answer * size, rules.excerpt_words):
             return None
-        for start in range(0, len(region), -(-size // 4)):
-            stretch = region[start : start + size * 7 // 4]
-            if sum(map(shared.__contains__, stretch)) > length:
-                common, needed = common_subsequence(item.words, stretch)
-                if common > length:
-                    length, last = common, start + needed
-                    first = last - common_subsequence(item.words[::-1], stretch[needed - 1 :: -1])[1]
-        if not last:
-            return None
-
+        quotes = not self._phrases[number].isdisjoint(_runs(region, self._shortest_quote))
+        reordered = quotes and len(_covered(item.words, region, rules.phrase_words)) / size >= rules.min_share
+        excerpt = quotes and bool(_covered(item.words, region, rules.excerpt_words))
+        if not (reordered or excerpt):
+            has_answer = present.issuperset(item.answer) and item.answer in _runs(region, len(item.answer))
+            needed = rules.min_share_with_answer if has_answer else rules.min_share
+            if shared / size < needed or common_subsequence(item.words, region)[0] / size < needed:
+                return None
+
+        length, first, last = _best_stretch(item.words, region)
         share = length / size
         answered = item.answer in _runs(region[first : last + _STRIDE + len(item.answer)], len(item.answer))
         if share >= rules.min_share:
             kind = "verbatim" if length == size == last - first else "paraphrase"
         elif answered and share >= rules.min_share_with_answer:
             kind = "answer"
-        elif _runs(item.words, rules.excerpt_words) & _runs(region, rules.excerpt_words):
+        elif reordered:
+            places = _covered(region, item.words, rules.phrase_words)
+            kind, first, last = "reordered", min(places), max(places) + 1
+        elif excerpt:
             kind = "excerpt"
         else:
             return None
@@ -219,5 +235,24 @@ class _Search:
         return Leak(item.item_id, kind, share, answered, round(cosine, 3), *span)
 
 
-def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
-    return set(zip(*(words[skipped:] for skipped in range(length))))
+def _best_stretch(item: list[int], region: list[int]) -> tuple[int, int, int]:
+    """The longest common subsequence with any stretch of under twice the item's length: its length, start and end."""
+    vocabulary, length, first, last = set(item), 0, 0, 0
+    for start in range(0, len(region), -(-len(item) // 4)):
+        stretch = region[start : start + len(item) * 7 // 4]
+        if sum(map(vocabulary.__contains__, stretch)) > length:
+            common, needed = common_subsequence(item, stretch)
+            if common > length:
+                length, last = common, start + needed
+                first = last - common_subsequence(item[::-1], stretch[needed - 1 :: -1])[1]
+    return length, first, last
+
+
+def _covered(words: list[int], other: list[int], length: int) -> set[int]:
+    """The positions in ``words`` that lie in a run of ``length`` words which ``other`` has too."""
+    known, runs = set(_runs(other, length)), enumerate(_runs(words, length))
+    return {place for start, run in runs if run in known for place in range(start, start + length)}
+
+
+def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*[words[skipped:] for skipped in range(length)])

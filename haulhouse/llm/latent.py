@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.llm.batches import map_batches, ranges, run_starts, small_batches
-from haulhouse.llm.characters import Alphabet, Pieces, WordHasher, pieces
+from haulhouse.llm.characters import Alphabet, Pieces, WordHasher, is_ideograph, pieces
 from haulhouse.llm.frames import most_frequent, stored
 
 PASSAGE_WORDS = 32
@@ -33,7 +33,7 @@ _UNSEEN_PASSAGES = 100
 
 
 class Words(NamedTuple):
-    """The words of some pieces of text: runs of letters and digits, in lower case."""
+    """The words of some pieces of text: runs of letters and digits in lower case, and single ideographs."""
 
     pieces: Pieces
     firsts: np.ndarray  # the number of each piece's first word
@@ -57,7 +57,7 @@ class Tokeniser:
 
     def __call__(self, texts: Sequence[str], **cutting: int) -> Iterator[Words]:
         for part in pieces(texts, **cutting):
-            starts, ends, hashes = self._hasher(self._alphabet(part.points))
+            starts, ends, hashes = self._hasher(self._alphabet(part.points), is_ideograph(part.points))
             yield Words(part, np.searchsorted(starts, part.starts), starts, ends, hashes.view(np.int64))
 
     def hashes(self, text: str) -> np.ndarray:

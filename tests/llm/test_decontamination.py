@@ -64,6 +64,29 @@ def test_copies_paraphrases_answers_and_excerpts_are_found(spark, block_characte
     assert texts[4][found[4][0]["start"] : found[4][0]["end"]] == items[4]
 
 
+def test_reordered_phrases_short_excerpts_and_text_without_spaces_are_found(spark):
+    chance = random.Random(6)
+
+    def ideographs(count: int) -> str:
+        return "".join(chr(0x4E00 + chance.randrange(3000)) for _ in range(count))
+
+    items = [prose(40, ("item", number)) for number in range(100)] + [ideographs(30)]
+    words = [item.split() for item in items]
+    reordered = " ".join(word for at in range(35, -1, -5) for word in words[0][at : at + 5])
+    texts = [
+        amid(reordered, 0),
+        ideographs(200) + items[-1] + ideographs(200),
+        amid(" ".join(words[2][20:26] + words[2][:6]), 2),
+        ideographs(400),
+        *(amid(" ".join(words[number][number % 27 :][:13]), number) for number in range(4, 54)),
+    ]
+    benchmark = frame(spark, "item_id int, text string", enumerate(items))
+    found = by_key(find_leaks(numbered(spark, texts), benchmark), "doc_id", "leaks")
+    evidence = [[(leak["kind"], texts[row][leak["start"] : leak["end"]]) for leak in found[row]] for row in range(4)]
+    assert evidence == [[("reordered", reordered)], [("verbatim", items[-1])], [], []]
+    assert sum([leak["item_id"] for leak in found[row]] == [row] for row in range(4, 54)) >= 45
+
+
 @pytest.mark.parametrize("other_items", [0, 150])
 def test_a_short_item_in_a_third_of_all_documents_is_found(spark, other_items):
     item = prose(12, "popular")
