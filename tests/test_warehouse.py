@@ -41,7 +41,7 @@ def test_the_view_ranks_as_the_report_does_with_ties_nulls_and_extreme_shares(sp
     money = [(0.1, 0.3), (0.7, 2.1), (None, 5.0), (1.0, 0.0), (-900.0, 1.0), (-800.0, 1.0), (70.0, 1.0), (1.0, 3.0001)]
     rows = [(f"L{number}", *money[number % len(money)], 1.5) for number in range(size)]
     facts = frame(spark, "lane_id string, margin_eur double, customer_revenue_eur double, cost_per_km_eur double", rows)
-    lanes = frame(spark, "lane_id string, origin_city string, dest_city string", [(row[0], "Ash", None) for row in rows])
+    lanes = facts.selectExpr("lane_id", "'Ash' AS origin_city", "string(NULL) AS dest_city")
     view = spark.sql(marts.ranked_lanes_sql("{facts}", "{lanes}"), facts=facts, lanes=lanes)
     report = marts.ranked_lanes(facts, lanes)
     assert view.dtypes == report.dtypes
