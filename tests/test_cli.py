@@ -42,6 +42,8 @@ def test_a_new_environment_from_bootstrap_to_reports(spark, lake, landing, tmp_p
     assert answer("sql --lake {lake}", "SELECT carrier_id, shipments FROM mart_carrier_scorecard") == [("C1", 4)]
     lanes = "SELECT lane_id, shipments FROM mart_lane_profitability"
     assert answer("sql --lake {lake}", lanes) == [("L1", 3), ("L2", 1)]
+    qualified = "SELECT lane_id, shipments FROM mart.v_lane_profitability JOIN gold.dim_lanes USING (lane_id)"
+    assert answer("sql --lake {lake} --publish", qualified) == [("L1", 3), ("L2", 1)]
     assert run("superseded --lake {lake}") == 0
 
     assert run("load-list --lake {lake} user_regions", land_text(landing, "u.csv", "upn,origin_city\nkim,Cedar\n")) == 0
@@ -52,6 +54,7 @@ def test_a_new_environment_from_bootstrap_to_reports(spark, lake, landing, tmp_p
     inbox = land_text(landing, "inbox/1.parquet", "")
     pq.write_table(arrow_table("ping_messages", [message(1, ping(event_type="harsh_brake"))]), inbox)
     assert run("telematics --lake {lake} --once --inbox", inbox.parent) == 0
+    assert run("compact --lake {lake}") == run("superseded --lake {lake} --journals") == 0
     assert answer("report --data {lake} fleet_health") == [("T1", 80.0, 1, 1)]
 
 
