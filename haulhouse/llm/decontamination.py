@@ -5,7 +5,8 @@ space (see :mod:`haulhouse.llm.latent`). Every candidate is then checked on the
 its longest common subsequence with the item, by whether the item's answer stands with it, and by
 whether it holds the item's phrases in another order.
 
-The benchmark goes to the documents in blocks of bounded size, so the corpus is never shuffled.
+The benchmark goes to the documents in blocks of bounded size, and no job carries more than one of them.
+Searching shuffles no text; only a benchmark of several blocks needs one join, to gather their findings.
 """
 
 import math
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.llm.batches import PORTION_BYTES, per_text
+from haulhouse.llm.frames import digest, stored
 from haulhouse.llm.latent import PASSAGE_WORDS, LatentSpace, Tokeniser, Words, fit_latent_space
 
 _STRIDE = PASSAGE_WORDS // 2
@@ -62,45 +64,66 @@ class Leak(NamedTuple):
 def find_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Add ``leaks``: for each item of ``benchmark`` found in ``text``, its best :class:`Leak`, the strongest first.
 
-    See :func:`leaks` for the options and the rules for odd rows. A column of that name is replaced.
+    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``; without one, an item's last three words are its
+    answer. Case and punctuation are ignored. The options are ``rules`` (:class:`LeakRules`), ``block_characters``
+    (about how much of the benchmark is searched at once, in a space of its own that is fitted on all of ``docs``)
+    and those of :func:`fit_latent_space`.
+
+    Null and empty documents have no leaks, and null and empty items leak nowhere. Repeated items count
+    once, and repeated documents each get their result. An empty benchmark finds nothing; no rows give no rows.
+    A column named ``leaks`` is replaced.
     """
-    return docs.withColumn("leaks", leaks(docs, benchmark, **options))
+    own = docs.drop("leaks")
+    searched, leaks = _searched(own, benchmark, **options)
+    return searched.select(own["*"], leaks.alias("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` without any leak, unchanged."""
-    return docs.filter(F.size(leaks(docs, benchmark, **options)) == 0)
+    """The rows of ``docs`` in which :func:`find_leaks` finds nothing, unchanged."""
+    searched, leaks = _searched(docs, benchmark, **options)
+    return searched.filter(F.size(leaks) == 0).select(docs["*"])
 
 
-def leaks(
+def _searched(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), block_characters: int = 2**22, **space: int
-) -> Column:
-    """Fit the latent space on all of ``docs``, and return the expression that lists the leaks in its ``text``.
-
-    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``; without one, an item's last three words are its
-    answer. It is taken in blocks of about ``block_characters``, each with a space of its own, for which ``space``
-    holds the arguments of :func:`fit_latent_space`. Case and punctuation are ignored.
-
-    Null and empty documents have no leaks, and null and empty items leak nowhere. Repeated items count
-    once, and repeated documents each get their result. An empty benchmark finds nothing; no rows give no rows.
-    """
+) -> tuple[DataFrame, Column]:
+    """``docs`` beside the findings of all blocks but the last, and the expression that lists all leaks of a row."""
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select("item_id", "text", answer.alias("answer")).dropna(subset="text").distinct()
-    characters = items.agg(F.sum(F.length(F.concat_ws("", "text", "answer")))).first()[0] or 0
-    blocks = math.ceil(characters / block_characters)
     returns = (
         f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, kind: string, share: double,"
         " answer_found: boolean, cosine: double, start: int, end: int>>"
     )
-    found = [F.array().cast(returns)]
+    nothing = F.array().cast(returns)
+    earlier, leaks = None, nothing
+    for number, block in enumerate(_blocks(items, block_characters, max(rules.min_item_words, 1))):
+        if number:
+            earlier = _stored_findings(docs, leaks, earlier)
+        search = _Search(fit_latent_space(docs, [item.text for item in block], **space), block, rules)
+        leaks = per_text(search, returns, 4 * PORTION_BYTES)("text")
+    if earlier is not None:
+        docs = docs.join(earlier, digest("text") == earlier["key"], "left")
+        leaks = F.concat(F.coalesce(earlier["leaks"], nothing), leaks)
+    return docs, F.array_sort(leaks, lambda one, other: F.signum(other["share"] - one["share"]).cast("int"))
+
+
+def _blocks(items: DataFrame, block_characters: int, min_words: int) -> Iterator[list["_Item"]]:
+    """The items of ``min_words`` or more, fetched one block at a time."""
+    characters = items.agg(F.sum(F.length(F.concat_ws("", "text", "answer")))).first()[0] or 0
+    blocks, tokeniser = math.ceil(characters / block_characters), Tokeniser()
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64(*items.columns), blocks) == block).collect()
-        tokeniser = Tokeniser()
         prepared = [_Item.of(tokeniser, *row) for row in sorted(rows, key=repr)]
-        if usable := [item for item in prepared if len(item.words) >= max(rules.min_item_words, 1)]:
-            search = _Search(fit_latent_space(docs, [item.text for item in usable], **space), usable, rules)
-            found.append(per_text(search, returns, 4 * PORTION_BYTES)("text"))
-    return F.array_sort(F.concat(*found), lambda one, other: F.signum(other["share"] - one["share"]).cast("int"))
+        if usable := [item for item in prepared if len(item.words) >= min_words]:
+            yield usable
+
+
+def _stored_findings(docs: DataFrame, leaks: Column, earlier: DataFrame | None) -> DataFrame:
+    """The ``leaks`` of one more block added to the ``earlier`` ones: a row per text that has any, by its digest."""
+    hits = docs.select("text", leaks.alias("leaks")).filter("size(leaks) > 0")
+    found = hits.groupBy(digest("text").alias("key")).agg(F.max("leaks").alias("leaks"))
+    together = found if earlier is None else found.unionByName(earlier)
+    return stored(together.groupBy("key").agg(F.flatten(F.sort_array(F.collect_list("leaks"))).alias("leaks")))
 
 
 def common_subsequence(first: Sequence[int], second: Sequence[int]) -> tuple[int, int]:

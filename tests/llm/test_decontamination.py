@@ -6,11 +6,11 @@ import re
 import numpy as np
 import pytest
 
-from haulhouse.llm.decontamination import common_subsequence, find_leaks
+from haulhouse.llm.decontamination import common_subsequence, drop_contaminated, find_leaks
 from haulhouse.llm.latent import Tokeniser, fit_latent_space
 from haulhouse.llm.queries import benchmark_leaks
 from tests.llm.corpus import numbered, prose, sample_table
-from tests.support import by_key, data_dir, frame
+from tests.support import by_key, data_dir, frame, tuples
 
 
 def amid(passage: str, seed: object) -> str:
@@ -64,6 +64,17 @@ def test_copies_paraphrases_answers_and_excerpts_are_found(spark, block_characte
     assert texts[4][found[4][0]["start"] : found[4][0]["end"]] == items[4]
 
 
+def test_a_job_carries_one_block_and_the_findings_of_all_blocks_count(spark):
+    items = [prose(40, ("item", number)) for number in range(30)]
+    clean = [(None, None), (None, ""), *((number, prose(100, number)) for number in range(20))]
+    leaked = [(None, amid(item, item)) for item in items] * 2
+    docs = frame(spark, "doc_id long, text string, key int, leaks int", [(*row, 1, 2) for row in clean + leaked])
+    benchmark = frame(spark, "item_id int, text string", enumerate(items))
+    kept = drop_contaminated(docs, benchmark, block_characters=len("".join(items)) // 3 + 1)
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("apply(text") == 1
+    assert tuples(kept) == [(*row, 1, 2) for row in clean]
+
+
 def test_reordered_phrases_short_excerpts_and_text_without_spaces_are_found(spark):
     chance = random.Random(6)
 
