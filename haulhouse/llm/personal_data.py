@@ -1,9 +1,9 @@
 """Finding and redacting personal data by anchor expansion.
 
 One Aho-Corasick pass over a text finds the few places where personal data can be: at-signs, digits,
-URL schemes and cue words. From each such anchor a small deterministic parser walks outwards to the
-exact boundaries and validates what it covers. Prose between anchors is never looked at again, and
-no parser backtracks, so the time is linear in the text whatever it holds. There is no shuffle.
+colons, URL schemes, country codes and cue words. From each such anchor a small deterministic parser walks
+outwards to the exact boundaries and validates what it covers. Prose between anchors is never looked at again,
+and no parser backtracks, so the time is linear in the text whatever it holds. There is no shuffle.
 """
 
 import string
@@ -19,8 +19,8 @@ from haulhouse.llm.batches import per_text
 # Recognised by their form alone. Within a kind, matches are leftmost and do not overlap.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-# Recognised by a cue, or recovered from a match that ran on into the next number.
-FURTHER_KINDS = tuple("spelled_email joined_card joined_phone local_phone login iban ssn account address".split())
+# Recognised by a cue or a strict form, or recovered from a match that ran on into the next number.
+FURTHER_KINDS = tuple("spelled_email joined_card joined_phone local_phone login iban ssn account address ipv6".split())
 
 KINDS = (*BASE_KINDS, *FURTHER_KINDS)
 FINDINGS = "array<struct<kind: string, start: int, end: int>>"
@@ -28,6 +28,7 @@ FINDINGS = "array<struct<kind: string, start: int, end: int>>"
 _DIGITS = frozenset(string.digits)
 _CAPITALS_AND_DIGITS = frozenset(string.ascii_uppercase) | _DIGITS
 _LETTERS_AND_DIGITS = frozenset(string.ascii_letters) | _DIGITS
+_HEX_AND_COLON = frozenset(string.hexdigits + ":")
 _MAILBOX = _LETTERS_AND_DIGITS | set("._%+-")
 _HOST_LABEL = _LETTERS_AND_DIGITS | {"-"}
 _DIALLED = _DIGITS | set(" ().-")
@@ -36,6 +37,25 @@ _AFTER_CUE = frozenset(" \t:=#.")
 _SPELLED_DOTS = (" [dot] ", "[dot]", " (dot) ", "(dot)", ".")
 _STREET_WORDS = ("street", "st.", "avenue", "ave.", "road", "rd.", "boulevard", "blvd.", "lane", "drive")
 
+# Countries of the Single Euro Payments Area, by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE VA",
+    23: "GI",
+    24: "AD CZ ES RO SE SK",
+    25: "PT",
+    26: "IS",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    31: "MT",
+}
+_IBAN_LENGTHS = {country: length for length, countries in _IBAN_COUNTRIES.items() for country in countries.split()}
+
 
 class Finding(NamedTuple):
     """Personal data of one kind, from ``start`` up to ``end`` in code points."""
@@ -93,7 +113,7 @@ class Scanner:
             if start >= consumed[number]:
                 consumed[number], found = self._parsers[number](text, start, last + 1, consumed[number])
                 findings += found
-        return sorted(findings, key=lambda finding: (KINDS.index(finding.kind), finding.start))
+        return sorted(set(findings), key=lambda finding: (KINDS.index(finding.kind), finding.start, finding.end))
 
 
 def _redacted(text: str, findings: list[Finding]) -> str | None:
@@ -169,6 +189,19 @@ def _ip(text: str, start: int, end: int, floor: int) -> _Parsed:
     return _if_valid(all((len(number), number) <= (3, "255") for number in numbers), "ip", first, last, last)
 
 
+def _ipv6(text: str, start: int, end: int, floor: int) -> _Parsed:
+    """Eight hexadecimal groups, or three to seven with one double colon. The first is full, unlike an hour or index."""
+    first, last = _leftwards(text, start, _HEX_AND_COLON, floor), _rightwards(text, end, _HEX_AND_COLON)
+    if first == start or text[first - 1 : first].isalnum():  # the colon ends a label
+        first = end
+    stop = last - (text.endswith(":", first, last) and not text.endswith("::", first, last))
+    halves = text[first:stop].split("::")
+    widths = [len(group) for half in halves if half for group in half.split(":")]
+    complete = len(widths) == 8 if len(halves) == 1 else len(halves) == 2 and 3 <= len(widths) <= 7
+    valid = complete and min(widths) > 0 and max(widths) == widths[0] == 4 and not text[stop : stop + 1].isalnum()
+    return _if_valid(valid, "ipv6", first, stop, last)
+
+
 def _card(text: str, start: int, end: int, floor: int) -> _Parsed:
     """16 to 19 digits, with single spaces or hyphens between any, that pass the Luhn check."""
     groups = list(_groups(text, start, _DIGITS, (" ", "-")))
@@ -218,11 +251,24 @@ def _login(text: str, start: int, end: int, floor: int) -> _Parsed:
 
 
 def _iban(text: str, start: int, end: int, floor: int) -> _Parsed:
-    """A country, two check digits and an account, 15 to 34 characters in all, that pass the mod-97 check."""
-    first, number = _after_cue(text, start, end), ""
+    """An international account number of any country after its cue, 15 to 34 characters long."""
+    return _checked_iban(text, _after_cue(text, start, end), range(15, 35), floor)
+
+
+def _uncued_iban(text: str, start: int, end: int, floor: int) -> _Parsed:
+    """The same without a cue, if it begins a word and has just the length that its country issues."""
+    length = _IBAN_LENGTHS.get(text[start : start + 2])
+    if length is None or text[start - 1 : start].isalnum():
+        return _Parsed(floor)
+    return _checked_iban(text, start, [length], floor)
+
+
+def _checked_iban(text: str, first: int, lengths: Container[int], floor: int) -> _Parsed:
+    """A country, two check digits and an account that together pass the mod-97 check."""
+    number = ""
     for begin, stop in _groups(text[first : first + 48], 0, _CAPITALS_AND_DIGITS, (" ",)):
         number += text[first + begin : first + stop]
-        if 15 <= len(number) <= 34 and number[:2].isalpha() and number[2:4].isdigit():
+        if len(number) in lengths and number[:2].isalpha() and number[2:4].isdigit():
             if int("".join(str(int(character, 36)) for character in number[4:] + number[:4])) % 97 == 1:
                 return _Parsed(first + stop, (Finding("iban", first, first + stop),))
     return _Parsed(floor)
@@ -264,11 +310,13 @@ _ANCHORS = {
     _email: ["@"],
     _spelled_email: ["[at]", "(at)"],
     _ip: [f".{digit}" for digit in string.digits],
+    _ipv6: [":"],
     _card: list(string.digits),
     _phone: [f"+{digit}" for digit in string.digits],
     _local_phone: ["tel:", "tel.", "phone", "telephone", "phone number", "mobile", "fax"],
     _login: ["://"],
     _iban: ["iban"],
+    _uncued_iban: [country.lower() + digit for country in _IBAN_LENGTHS for digit in string.digits],
     _ssn: ["ssn", "social security number"],
     _account: ["account number", "account no", "account #", "acct", "customer id", "passport number", "passport no"],
     _address: [f" {word}" for word in _STREET_WORDS],

@@ -1,6 +1,7 @@
 """Personal data against Python's regular expressions. All names and numbers here are made up for the test."""
 
 import hashlib
+import ipaddress
 import random
 import re
 
@@ -59,6 +60,12 @@ def test_parsers_equal_regular_expressions_on_tangled_text():
         ("ftp://jo:hunter2@localhost/x", [("login", "jo:hunter2")]),
         ("IBAN: GB82 WEST 1234 5698 7654 32 BIC", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("IBAN: GB83 WEST 1234 5698 7654 32", []),
+        ("pay to GB82 WEST 1234 5698 7654 32 TODAY", [("iban", "GB82 WEST 1234 5698 7654 32")]),
+        ("(NL91ABNA0417164300)", [("iban", "NL91ABNA0417164300")]),
+        ("XNL91ABNA0417164300, NL92ABNA0417164300, NL91ABNA04171643001", []),
+        ("ipv6:2001:db8::8a2e:7334: refused", [("ipv6", "2001:db8::8a2e:7334")]),
+        ("https://[2001:db8:0:0:0:0:0:1]:443/", [("ipv6", "2001:db8:0:0:0:0:0:1")]),
+        ("at 12:30:45 std::face::added x[2000::10] 2001:db8:::1 2001::db8::1 2001:db8::1x 00:1A:2B:3C:4D:5E", []),
         ("SSN 123-45-6789.", [("ssn", "123-45-6789")]),
         ("SSN 666-45-6789", []),
         ("Account No. AB-123456, due", [("account", "AB-123456")]),
@@ -70,8 +77,17 @@ def test_cues_and_validation(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in Scanner().scan(text)] == expected
 
 
+def test_ipv6_addresses_are_found_as_the_standard_library_writes_them():
+    chance, scanner = random.Random(4), Scanner()
+    for _ in range(2_000):
+        groups = [f"{chance.getrandbits(chance.choice([0, 0, 4, 16])):x}" for _ in range(5)]
+        address = ipaddress.IPv6Address(":".join(["2001", "db8", "1", *groups]))
+        for written in address.compressed, address.exploded.upper():
+            assert scanner.scan(f"from {written}.") == [("ipv6", 5, 5 + len(written))]
+
+
 def test_hostile_texts_take_linear_time():
-    for unit in "a", "1", "1.", "@a", "+1", "ACCT-", "://", "IBAN ", " road":
+    for unit in "a", "1", "1.", "@a", "+1", "ACCT-", "://", "IBAN ", " road", ":", "a:", "DE1 ":
         assert len(Scanner().scan(unit * 50_000 + "@")) <= 12_500
 
 
