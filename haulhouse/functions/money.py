@@ -15,7 +15,7 @@ _AMOUNT_PLACES = 18
 _AMOUNT = f"decimal(34,{_AMOUNT_PLACES})"
 _RATE = "decimal(29,24)"
 
-# Totals are kept to a millionth of a cent, beyond which the double of a large amount holds only noise.
+# Beyond a millionth of a cent, an amount that was computed in doubles holds only noise.
 _PLACES = 8
 _WHOLE = "decimal(22,0)"
 
@@ -64,10 +64,21 @@ def exact_total(cents: Column, leftover: Column) -> Column:
 
 
 def exact_sum(amount: Column | str) -> Column:
-    """The aggregate that adds up amounts as the decimals they were written as."""
+    """The aggregate that adds up amounts as decimals of eight places, whatever the order of the rows."""
     return exact_total(F.sum(whole_cents(amount)), F.sum(microcents(amount)))
 
 
+def written_sum(amount: Column | str) -> Column:
+    """:func:`exact_sum` with every digit that the amounts were written with, for totals that are rounded to cents.
+
+    The further digits are a third whole number. Only amounts with a fraction of a cent need decimals to find it.
+    """
+    shift, cents = 10**_AMOUNT_PLACES, whole_cents(amount)
+    further = exact(amount) - exact(exact_total(cents, microcents(amount)))
+    units = F.when(cents / 100 != _column(amount), F.rint(further.cast("double") * float(shift)))
+    return exact_sum(amount).try_cast("decimal(27,8)") + exact(or_zero(F.sum(units)) / float(shift))
+
+
 def exact_sum_sql(amount: str) -> str:
     """:func:`exact_sum` as SQL text, for the definition of a view."""
     cents = f"rint({amount} * 100)"

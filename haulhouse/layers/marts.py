@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse import schemas
-from haulhouse.functions.money import comparable_ratio, exact_sum, exact_sum_sql, rounded_ratio
+from haulhouse.functions.money import comparable_ratio, exact_sum, exact_sum_sql, rounded_ratio, written_sum
 from haulhouse.functions.times import utc_month, year_month
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.ranking import tile, with_position, with_shared_rank
@@ -33,7 +33,7 @@ def scorecard(facts: DataFrame, carriers: DataFrame, built_at: datetime | None =
             F.count("*").alias("shipments"),
             F.sum("distance_km").alias("total_km"),
             exact_sum("total_cost_eur").alias("cost"),
-            exact_sum("customer_revenue_eur").alias("revenue"),
+            written_sum("customer_revenue_eur").alias("revenue"),
             exact_sum("margin_eur").alias("margin"),
             F.count_if("on_time_flag").alias("on_time"),
             F.count("on_time_flag").alias("flagged"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulhouse.dataset import open_dataset
-from haulhouse.functions.money import exact, exact_sum, or_zero, ratio
+from haulhouse.functions.money import exact, exact_sum, or_zero, ratio, written_sum
 from haulhouse.functions.times import utc_month, year_month
 from haulhouse.layers import gold, marts, silver
 from haulhouse.operators.joins import lookup
@@ -68,7 +68,7 @@ def scorecard_restatement(spark: SparkSession, location: str) -> DataFrame:
 
     def figures(side: Column) -> dict[str, Column]:
         def money(amount: str) -> Column:
-            return or_zero(marts.booked(exact_sum(F.when(side, F.col(amount)))))
+            return or_zero(marts.booked(written_sum(F.when(side, F.col(amount)))))
 
         return {
             "shipments": F.count_if(side),

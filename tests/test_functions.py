@@ -83,6 +83,20 @@ def test_sums_are_exact_however_the_rows_are_split(spark):
         assert rows.repartition(partitions).agg(money.exact_sum("amount")).first()[0] == sum(amounts)
 
 
+def test_a_written_sum_keeps_the_digits_that_decide_a_cent(spark):
+    chance = random.Random(3)
+    groups = {
+        "just under a half": [Decimal("100.004999999")],
+        "a half together": [Decimal("0.004999991"), *[Decimal("0.000000003")] * 3],
+        "whole cents": [Decimal("0.1"), Decimal("0.2"), Decimal("-999999999999.99")],
+        "many": [Decimal(chance.randint(-(10**14), 10**14)).scaleb(-chance.randint(6, 18)) for _ in range(2_000)],
+    }
+    amounts = [(name, float(amount)) for name, group in groups.items() for amount in group]
+    rows = frame(spark, "name string, amount double", [*amounts, ("none", None)]).repartition(5)
+    sums = by_key(rows.groupBy("name").agg(money.written_sum("amount").alias("total")), "name", "total")
+    assert sums == {"none": None} | {name: sum(group) for name, group in groups.items()}
+
+
 def test_a_sum_that_cancels_is_zero_and_one_without_values_is_null(spark):
     rows = frame(spark, "name string, amount double", [("a", 0.1), ("a", 0.2), ("a", -0.3), ("a", None), ("b", None)])
     sums = rows.groupBy("name").agg(money.exact_sum("amount").alias("total"))

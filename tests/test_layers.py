@@ -144,6 +144,11 @@ def test_scorecard_has_no_ratio_without_a_divisor_and_counts_only_known_flags(da
     ]
 
 
+def test_scorecard_revenue_is_rounded_once(dataset):
+    rows = [shipment("A", customer_revenue_eur="100.004999999"), shipment("B", customer_revenue_eur="150")]
+    assert tuples(dataset(rows).scorecard, "total_revenue_eur", "margin_pct") == [(Decimal("250.00"), Decimal("0.120"))]
+
+
 @pytest.mark.parametrize(("lanes", "flagged"), [(9, []), (11, [("L0",)])])
 def test_only_the_bottom_tenth_of_lanes_is_flagged_for_repricing(dataset, lanes, flagged):
     rows = [shipment(f"S{n}", lane_id=f"L{n}", customer_revenue_eur=str(120 + n)) for n in range(lanes)]
