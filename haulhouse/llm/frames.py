@@ -99,9 +99,17 @@ def with_blocks(rows: DataFrame, group: Sequence[str], draw: Column, block_rows:
 def with_tiles(rows: DataFrame, group: Sequence[str], draw: Column, block_rows: int) -> DataFrame:
     """Copy rows into tiles, so that any two rows of a ``group`` meet in exactly one bounded ``tile`` of it.
 
-    A tile holds one block, to be compared with itself, or two blocks, to be compared with each other;
-    ``side`` is 0 in the first case and -1 or 1 in the second. A group of one block is not copied at all.
+    See :func:`tile_columns` for the columns added. A group of one block is not copied at all.
     """
     paired = with_blocks(rows, group, draw, block_rows).withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-    tile = F.least("block", "other").cast("long") * F.col("blocks") + F.greatest("block", "other")
-    return paired.select(*rows.columns, tile.alias("tile"), F.expr("tinyint(sign(block - other)) AS side"))
+    return paired.select(*rows.columns, *tile_columns(F.col("block"), F.col("other"), F.col("blocks")))
+
+
+def tile_columns(block: Column, other: Column, blocks: Column) -> list[Column]:
+    """The ``tile`` in which a row of one ``block`` meets the ``other``, out of so many ``blocks``, and its ``side``.
+
+    A tile holds one block, to be compared with itself, or two blocks, to be compared with each other;
+    ``side`` is 0 in the first case and -1 or 1 in the second.
+    """
+    tile = F.least(block, other).cast("long") * blocks + F.greatest(block, other)
+    return [tile.alias("tile"), F.sign(block - other).cast("tinyint").alias("side")]

@@ -7,7 +7,7 @@ keeps the best. A list that is *saturated*, with all entries at the threshold or
 rounds find no more links, an audit against brute force decides whether further trees are needed.
 
 Equal vectors are merged first. Lists stop doubling at a ceiling, so a large group of near copies is
-never stored as all its pairs; its links are counted exactly instead, tile by tile.
+never stored as all its pairs; its links are counted exactly instead (see :mod:`haulhouse.llm.cosines`).
 """
 
 import math
@@ -21,18 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulhouse.llm.batches import map_batches, map_groups
-from haulhouse.llm.frames import bounded_sample, digest, stored, with_blocks, with_tiles
+from haulhouse.llm.cosines import BLOCK_ROWS, ROUNDING, by_length, links_within_components, unit_rows
+from haulhouse.llm.frames import bounded_sample, digest, stored, with_blocks
 from haulhouse.operators.graphs import component_labels
 from haulhouse.operators.joins import lookup
 
 _CODE_BITS = 48
-_BLOCK_ROWS = 1024
 _CELL_ROWS = 4096
 
-# Matrix products of different shapes round differently. An audit that expected a link this close to the
-# threshold could wait forever for the search to agree.
-_ROUNDING = 1e-12
-
 
 @dataclass(frozen=True)
 class Descent:
@@ -109,26 +105,14 @@ def neighbour_graph(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, floa
             return graph, recall
 
 
-def _unit_rows(embeddings: pa.Array) -> np.ndarray:
-    """Vectors of one length as a matrix of unit rows. Scaling by the largest component first avoids overflow."""
-    matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
-
-
-def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
-    lengths = batch["embedding"].value_lengths().to_numpy()
-    return ((int(length), batch.filter(lengths == length)) for length in np.unique(lengths))
-
-
 def _leaf_joins(
     nodes: DataFrame, centres: dict[int, np.ndarray], cell_bits: int, descent: Descent, seed: int
 ) -> DataFrame:
     """Offers from a new forest. A tree orders the vectors by the sides of random planes that they lie on."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for length, batch in (part for batch in batches for part in _by_length(batch)):
-            centred = _unit_rows(batch["embedding"]) - centres.get(length, 0.0)
+        for length, batch in by_length(batches):
+            centred = unit_rows(batch["embedding"]) - centres.get(length, 0.0)
             for tree in range(descent.trees):
                 planes = np.random.default_rng([seed, tree]).standard_normal((length, _CODE_BITS))
                 codes = (centred @ planes > 0) @ (1 << np.arange(_CODE_BITS)) | tree << _CODE_BITS
@@ -163,7 +147,7 @@ def _local_joins(members: DataFrame, group: Sequence[str], order: Sequence[str],
         for start, end in pairwise([*starts.tolist(), len(portion)]):
             leaves = max((end - start) // descent.leaf, 1)
             for first, last in pairwise(start + (end - start) * leaf // leaves for leaf in range(leaves + 1)):
-                units = _unit_rows(embeddings.slice(first, last - first))
+                units = unit_rows(embeddings.slice(first, last - first))
                 cosines = np.where(ids[first:last, None] == ids[first:last], -np.inf, units @ units.T)
                 best = np.sort(cosines, axis=1)[:, -min(descent.neighbours, len(units)), None]
                 improving = (cosines >= best) & (cosines > bars[first:last, None])
@@ -209,18 +193,8 @@ def _link_counts(
     saturated = graph.filter(F.col("links") >= descent.max_neighbours).select("node")
     crowded = lookup(labels, saturated, "node", "left_semi").select("component").distinct()
     members = stored(lookup(labels, crowded, "component", "left_semi"))
-
-    def tally(portion: pa.RecordBatch, starts: np.ndarray) -> Iterator[tuple]:
-        for start, end in pairwise([*starts.tolist(), len(portion)]):
-            tile = portion[start:end]
-            units, sides = _unit_rows(tile["embedding"]), tile["side"].to_numpy()
-            linked = (units @ units.T >= descent.threshold) & (sides[:, None] == -sides)
-            np.fill_diagonal(linked, False)
-            yield tile["node"], linked @ tile["copies"].to_numpy()
-
-    tiles = with_tiles(members, ["component"], F.xxhash64("node"), _BLOCK_ROWS)
-    tiles = lookup(tiles, nodes.select("node", "embedding", "copies"), "node", "inner")
-    counted = map_groups(tiles, ["component", "tile"], tally, "node long, links long", _BLOCK_ROWS)
+    vectors = lookup(nodes.select("node", "embedding", "copies"), members, "node", "inner")
+    counted = links_within_components(vectors, descent.threshold)
 
     ends = edges.union(edges.select("dst", "src")).toDF("node", "other")
     ends = lookup(ends, members.select("node"), "node", "left_anti")
@@ -229,24 +203,26 @@ def _link_counts(
 
 
 class _Audit:
-    """A bounded sample of the nodes, with the true number of links of each from a pass over all nodes."""
+    """A bounded sample of the nodes, with the true number of links of each from a pass over all nodes.
+
+    It expects no link that only rounding decides, or it could wait forever for the search to agree.
+    """
 
     def __init__(self, nodes: DataFrame, descent: Descent):
         searched = nodes.select("node", F.xxhash64("scope").alias("scope"), "embedding")
         chosen = bounded_sample(nodes.select("node"), descent.audit_vectors)
         batches = searched.join(F.broadcast(chosen), "node").toArrow().sort_by("node").combine_chunks().to_batches()
         queries = {
-            length: (part["node"].to_numpy(), part["scope"].to_numpy(), _unit_rows(part["embedding"]))
-            for batch in batches
-            for length, part in _by_length(batch)
+            length: (part["node"].to_numpy(), part["scope"].to_numpy(), unit_rows(part["embedding"]))
+            for length, part in by_length(batches)
         }
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            blocks = (batch.slice(at, _BLOCK_ROWS) for batch in batches for at in range(0, len(batch), _BLOCK_ROWS))
-            for length, block in (part for block in blocks for part in _by_length(block)):
+            blocks = (batch.slice(at, BLOCK_ROWS) for batch in batches for at in range(0, len(batch), BLOCK_ROWS))
+            for length, block in by_length(blocks):
                 if length in queries:
                     ids, scopes, units = queries[length]
-                    linked = units @ _unit_rows(block["embedding"]).T >= descent.threshold + _ROUNDING
+                    linked = units @ unit_rows(block["embedding"]).T >= descent.threshold + ROUNDING
                     linked &= scopes[:, None] == block["scope"].to_numpy()
                     linked &= ids[:, None] != block["node"].to_numpy()
                     yield ids, linked.sum(axis=1)
