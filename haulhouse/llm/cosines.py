@@ -1,8 +1,11 @@
-"""Cosines in double precision, and exact link counts inside large groups of near copies.
+"""Cosines in double precision, and the exact links in and around large groups of near copies.
 
 Two vectors that both lie within half the linking angle of their group's centre are linked, by the triangle
 inequality on the sphere. So the links inside this *core* are counted without any comparison, and only
 the members outside it are compared with the others. A tight group takes linear time however large it is.
+
+By the same inequality, a vector links with no member of a group if it lies further from the centre than the
+group's radius plus the linking angle. Only the outside vectors nearer than that are compared with the members.
 """
 
 import math
@@ -11,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.llm.batches import map_batches, map_groups
@@ -66,9 +69,58 @@ def links_within_components(members: DataFrame, threshold: float, block_rows: in
     return compared.unionByName(sized.filter(core).selectExpr("node", "core_copies - copies AS links"))
 
 
+def links_across_components(vectors: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Partial counts of ``links`` by ``node``, at both ends of every link that leaves a ``crowded`` component.
+
+    ``vectors`` is like the ``members`` of :func:`links_within_components`, and also has each component's ``scope``,
+    which no link leaves. The links of a result row join the node's ``component`` to the ``host`` component;
+    for the ends inside the host, the two are the same.
+    """
+    columns = ["node", "component", "embedding", "copies"]
+    members = vectors.filter("crowded").select(*columns, F.col("component").alias("host"))
+    visitors = lookup(stored(_within_reach(vectors, threshold, block_rows)), vectors.select(*columns), "node", "inner")
+
+    def tally(portion: pa.RecordBatch, starts: np.ndarray) -> Iterator[tuple]:
+        for left, right in _halves(portion, starts):
+            linked = unit_rows(left["embedding"]) @ unit_rows(right["embedding"]).T >= threshold
+            for ours, theirs, matrix in (left, right, linked), (right, left, linked.T):
+                links = matrix @ theirs["copies"].to_numpy()
+                yield *ours.select(["node", "component", "host"]).filter(links > 0).columns, links[links > 0]
+
+    tiles = _facing_tiles(members, visitors, "host", block_rows)
+    return map_groups(tiles, ["host", "tile"], tally, "node long, component long, host long, links long", block_rows)
+
+
+def _within_reach(vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Each outside ``node`` that might link with a crowded ``host``. Of two crowded components, the lesser is host."""
+
+    def angle(cosine: Column) -> Column:
+        return F.acos(F.greatest(cosine - ROUNDING, F.lit(-1.0)))
+
+    def screen(portion: pa.RecordBatch, starts: np.ndarray) -> Iterator[tuple]:
+        for left, right in _halves(portion, starts):
+            hosts, crowded = left["node"].to_numpy(), right["crowded"].to_numpy(zero_copy_only=False)
+            near = unit_rows(left["centre"]) @ unit_rows(right["embedding"]).T >= left["bar"].to_numpy()[:, None]
+            ours, theirs = np.nonzero(near & (~crowded | (hosts[:, None] < right["component"].to_numpy())))
+            yield hosts[ours], right["node"].to_numpy()[theirs]
+
+    members = vectors.filter("crowded").select("scope", "component", "embedding")
+    centres = _centres(members)
+    reach = F.least(angle(F.min("closeness")) + angle(F.lit(threshold)), F.lit(math.pi))
+    bars = _with_closeness(members, centres).groupBy("scope", "component").agg((F.cos(reach) - ROUNDING).alias("bar"))
+    balls = stored(lookup(bars, centres, "component", "inner").withColumnRenamed("component", "node"))
+    tiles = _facing_tiles(balls, vectors.drop("copies"), "scope", block_rows)
+    return map_groups(tiles, ["scope", "tile"], screen, "host long, node long", block_rows)
+
+
 def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
-    """Add whether each member is in the ``core``. Any centre gives right counts; the mean gives a large core."""
-    least_cosine = math.sqrt((1 + threshold) / 2) + ROUNDING
+    """Add whether each member is in the ``core``."""
+    core = F.col("closeness") > math.sqrt((1 + threshold) / 2) + ROUNDING
+    return _with_closeness(members, _centres(members)).withColumn("core", core).drop("closeness")
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """A non-zero ``centre`` for each ``component``. Any centre gives right results; the mean saves most comparisons."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for length, batch in by_length(batches):
@@ -77,17 +129,23 @@ def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
             np.add.at(totals, places, unit_rows(batch["embedding"]))
             yield np.repeat(components, length), np.tile(np.arange(length), len(components)), totals.ravel()
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for length, batch in by_length(batches):
-            centres = batch["centre"].flatten().to_numpy().reshape(-1, length)
-            products = np.einsum("ij,ij->i", unit_rows(batch["embedding"]), centres)
-            yield *batch.drop_columns("centre").columns, products > least_cosine * np.linalg.norm(centres, axis=1)
-
     totals = map_batches(members.select("component", "embedding"), add, "component long, axis long, total double")
     totals = totals.groupBy("component", "axis").agg(F.sum("total").alias("total"))
-    centre = F.sort_array(F.collect_list(F.struct("axis", "total")))["total"]
-    centred = lookup(members, stored(totals.groupBy("component").agg(centre.alias("centre"))), "component", "inner")
-    return map_batches(centred, mark, f"{members.schema.toNullable().toDDL()}, core boolean")
+    sums = totals.groupBy("component").agg(F.sort_array(F.collect_list(F.struct("axis", "total"))).total.alias("sum"))
+    centre = F.expr("if(exists(sum, total -> total <> 0), sum, array_repeat(1D, size(sum)))")
+    return stored(sums.select("component", centre.alias("centre")))
+
+
+def _with_closeness(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add each member's ``closeness``, its cosine with the centre of its component."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, batch in by_length(batches):
+            cosines = np.einsum("ij,ij->i", unit_rows(batch["embedding"]), unit_rows(batch["centre"]))
+            yield *batch.drop_columns("centre").columns, cosines
+
+    centred = lookup(members, centres, "component", "inner")
+    return map_batches(centred, measure, f"{members.schema.toNullable().toDDL()}, closeness double")
 
 
 def _tiles(sized: DataFrame) -> DataFrame:
@@ -98,3 +156,27 @@ def _tiles(sized: DataFrame) -> DataFrame:
     others = F.sequence(F.lit(0), F.when(core, outer).otherwise(blocks) - 1)
     paired = sized.filter(outer > 0).withColumn("other", F.explode(others))
     return paired.select("node", "component", "embedding", "copies", *tile_columns(block, F.col("other"), blocks))
+
+
+def _facing_tiles(left: DataFrame, right: DataFrame, group: str, block_rows: int) -> DataFrame:
+    """Copy rows into tiles of two blocks, so that each left row of a ``group`` meets each right one exactly once."""
+    rows = left.withColumn("on_left", F.lit(True)).unionByName(right.withColumn("on_left", F.lit(False)), True)
+    on_left, lefts, rights, other = map(F.col, ("on_left", "lefts", "rights", "other"))
+    sizes = rows.groupBy(group).agg(
+        F.ceil(F.count_if(on_left) / block_rows).alias("lefts"),
+        F.ceil(F.count_if(~on_left) / block_rows).alias("rights"),
+    )
+    sized = lookup(rows, stored(sizes.filter((lefts > 0) & (rights > 0))), group, "inner")
+    paired = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(on_left, rights).otherwise(lefts) - 1)))
+    draw = F.xxhash64("node")
+    tile = F.when(on_left, F.pmod(draw, lefts) * rights + other).otherwise(other * rights + F.pmod(draw, rights))
+    return paired.select(*rows.columns, tile.alias("tile"))
+
+
+def _halves(portion: pa.RecordBatch, starts: np.ndarray) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """The left and the right rows of each facing tile that has both."""
+    for start, end in pairwise([*starts.tolist(), len(portion)]):
+        tile = portion[start:end]
+        on_left = tile["on_left"].to_numpy(zero_copy_only=False)
+        if on_left.any() and not on_left.all():
+            yield tile.filter(on_left), tile.filter(~on_left)

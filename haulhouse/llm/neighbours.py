@@ -7,7 +7,8 @@ keeps the best. A list that is *saturated*, with all entries at the threshold or
 rounds find no more links, an audit against brute force decides whether further trees are needed.
 
 Equal vectors are merged first. Lists stop doubling at a ceiling, so a large group of near copies is
-never stored as all its pairs; its links are counted exactly instead (see :mod:`haulhouse.llm.cosines`).
+never stored as all its pairs. Only a full list can lose a link, so a component with one is *crowded*: all links
+inside it and out of it are found exactly (see :mod:`haulhouse.llm.cosines`), and what they join is merged.
 """
 
 import math
@@ -21,7 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulhouse.llm.batches import map_batches, map_groups
-from haulhouse.llm.cosines import BLOCK_ROWS, ROUNDING, by_length, links_within_components, unit_rows
+from haulhouse.llm.cosines import (
+    BLOCK_ROWS,
+    ROUNDING,
+    by_length,
+    links_across_components,
+    links_within_components,
+    unit_rows,
+)
 from haulhouse.llm.frames import bounded_sample, digest, stored, with_blocks
 from haulhouse.operators.graphs import component_labels
 from haulhouse.operators.joins import lookup
@@ -72,28 +80,25 @@ def near_duplicate_vectors(vectors: DataFrame, within: Sequence[str] = (), desce
     )
     nodes = stored(distinct.sortWithinPartitions("identity").withColumn("node", F.monotonically_increasing_id()))
 
-    graph, recall = neighbour_graph(nodes, descent)
+    audit = _Audit(nodes, descent)
+    graph = _neighbour_graph(nodes, audit, descent)
     linked = graph.select("node", F.inline("neighbours")).filter("linked")
     edges = stored(linked.selectExpr("least(node, other) AS src", "greatest(node, other) AS dst").distinct())
-    labels = stored(component_labels(edges))
+    facts = _components_and_links(nodes, graph, edges, descent)
 
-    facts = lookup(lookup(nodes, labels, "node"), _link_counts(nodes, graph, edges, labels, descent), "node")
-    facts = facts.withColumn("component", F.coalesce("component", "node"))
-    facts = stored(facts.selectExpr("identity", "component", "least_id", "coalesce(links, 0) + copies - 1 AS links"))
     names = facts.groupBy("component").agg(F.min("least_id").alias("name"))
     component_id = F.coalesce("name", "vec_id")
     return lookup(rows, lookup(facts, names, "component"), "identity").select(
         "vec_id",
-        F.coalesce("links", F.lit(0)).alias("n_links"),
+        F.expr("coalesce(links + copies - 1, 0) AS n_links"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(audit.recall(facts)).alias("recall"),
     )
 
 
-def neighbour_graph(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
-    """The ``neighbours`` and number of ``links`` of each ``node`` within its ``scope``, and the audited recall."""
-    audit = _Audit(nodes, descent)
+def _neighbour_graph(nodes: DataFrame, audit: "_Audit", descent: Descent) -> DataFrame:
+    """The ``neighbours`` of each ``node`` within its ``scope``, and the number of ``links`` among them."""
     cell_bits = max(math.ceil(math.log2(max(nodes.count(), 1) / _CELL_ROWS)), 0)
     graph, rounds = None, count()
     while True:
@@ -101,8 +106,8 @@ def neighbour_graph(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, floa
         graph, earlier = _best_lists(offers, graph, descent), -math.inf
         while (links := graph.agg(F.sum("links")).first()[0] or 0) > earlier * (1 + descent.min_gain):
             graph, earlier = _best_lists(_pivot_joins(nodes, graph, descent, next(rounds)), graph, descent), links
-        if (recall := audit.recall(graph)) >= descent.min_recall:
-            return graph, recall
+        if audit.list_recall(graph) >= descent.min_recall:
+            return graph
 
 
 def _leaf_joins(
@@ -186,20 +191,28 @@ def _capacity(links: Column, descent: Descent) -> Column:
     return F.least(descent.neighbours * F.pow(2, doublings), F.lit(descent.max_neighbours)).cast("int")
 
 
-def _link_counts(
-    nodes: DataFrame, graph: DataFrame, edges: DataFrame, labels: DataFrame, descent: Descent
-) -> DataFrame:
-    """The rows behind each node's ``links``: from its edges, or by exact comparison where lists hit the ceiling."""
+def _components_and_links(nodes: DataFrame, graph: DataFrame, edges: DataFrame, descent: Descent) -> DataFrame:
+    """Each node's ``component`` and the rows behind its ``links``: from the edges, but exactly where crowded."""
+    labels = stored(component_labels(edges))
     saturated = graph.filter(F.col("links") >= descent.max_neighbours).select("node")
-    crowded = lookup(labels, saturated, "node", "left_semi").select("component").distinct()
-    members = stored(lookup(labels, crowded, "component", "left_semi"))
-    vectors = lookup(nodes.select("node", "embedding", "copies"), members, "node", "inner")
-    counted = links_within_components(vectors, descent.threshold)
-
+    placed = lookup(nodes, labels, "node").withColumn("component", F.coalesce("component", "node"))
     ends = edges.union(edges.select("dst", "src")).toDF("node", "other")
-    ends = lookup(ends, members.select("node"), "node", "left_anti")
-    listed = lookup(ends, nodes.selectExpr("node AS other", "copies AS links"), "other", "inner").drop("other")
-    return counted.unionByName(listed).groupBy("node").agg(F.sum("links").alias("links"))
+    counts = lookup(ends, nodes.selectExpr("node AS other", "copies AS links"), "other", "inner").drop("other")
+
+    if not saturated.isEmpty():
+        crowded = lookup(labels, saturated, "node", "left_semi").selectExpr("component", "true AS crowded").distinct()
+        vectors = stored(lookup(placed, crowded, "component").fillna({"crowded": False}).drop("identity", "least_id"))
+        members = vectors.filter("crowded").drop("scope", "crowded")
+        crossing = stored(links_across_components(vectors, descent.threshold))
+        exact = links_within_components(members, descent.threshold).unionByName(crossing.select("node", "links"))
+        counts = lookup(counts, members.select("node"), "node", "left_anti").unionByName(exact)
+        bridges = crossing.filter("component <> host").selectExpr("component AS src", "host AS dst")
+        if not bridges.isEmpty():
+            merged = component_labels(bridges).selectExpr("node AS component", "component AS merged")
+            placed = lookup(placed, merged, "component").withColumn("component", F.coalesce("merged", "component"))
+
+    facts = lookup(placed, counts.groupBy("node").agg(F.sum("links").alias("links")), "node").fillna({"links": 0})
+    return stored(facts.select("node", "identity", "component", "least_id", "copies", "links"))
 
 
 class _Audit:
@@ -209,7 +222,7 @@ class _Audit:
     """
 
     def __init__(self, nodes: DataFrame, descent: Descent):
-        searched = nodes.select("node", F.xxhash64("scope").alias("scope"), "embedding")
+        searched = nodes.select("node", F.xxhash64("scope").alias("scope"), "embedding", "copies")
         chosen = bounded_sample(nodes.select("node"), descent.audit_vectors)
         batches = searched.join(F.broadcast(chosen), "node").toArrow().sort_by("node").combine_chunks().to_batches()
         queries = {
@@ -225,15 +238,26 @@ class _Audit:
                     linked = units @ unit_rows(block["embedding"]).T >= descent.threshold + ROUNDING
                     linked &= scopes[:, None] == block["scope"].to_numpy()
                     linked &= ids[:, None] != block["node"].to_numpy()
-                    yield ids, linked.sum(axis=1)
+                    yield ids, linked.sum(axis=1), linked @ block["copies"].to_numpy()
 
-        found = map_batches(searched, search, "node long, links long").filter("links > 0").groupBy("node").sum("links")
-        self._expected = {node: min(links, descent.max_neighbours) for node, links in found.collect()}
+        found = map_batches(searched, search, "node long, links long, copies long").filter("links > 0")
+        totals = found.groupBy("node").sum("links", "copies").collect()
+        self._listable = {node: min(links, descent.max_neighbours) for node, links, _ in totals}
+        self._linked_rows = {node: copies for node, _, copies in totals}
         self.centres = {length: units.mean(axis=0) for length, (_, _, units) in queries.items()}
 
-    def recall(self, graph: DataFrame) -> float:
-        """The mean share of its links that a sampled node lists, so that large groups do not hide missed pairs."""
-        if not self._expected:
+    def list_recall(self, graph: DataFrame) -> float:
+        """How far the lists hold the links that they have room for, which is all that more trees can improve."""
+        return self._mean_share(graph, self._listable)
+
+    def recall(self, facts: DataFrame) -> float:
+        """How far the final counts cover all linked rows, however many a node has."""
+        return self._mean_share(facts, self._linked_rows)
+
+    @staticmethod
+    def _mean_share(counts: DataFrame, expected: dict[int, int]) -> float:
+        """The mean share of its links that a sampled node has, so that large groups do not hide missed pairs."""
+        if not expected:
             return 1.0
-        listed = graph.filter(f"node IN ({', '.join(map(str, self._expected))})").select("node", "links").collect()
-        return sum(min(links / self._expected[node], 1.0) for node, links in sorted(listed)) / len(self._expected)
+        found = counts.filter(f"node IN ({', '.join(map(str, expected))})").select("node", "links").collect()
+        return sum(min(links / expected[node], 1.0) for node, links in sorted(found)) / len(expected)

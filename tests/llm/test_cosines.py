@@ -1,10 +1,10 @@
-"""Link counts inside crowded groups against all pairs."""
+"""Link counts in and around crowded groups against all pairs."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from haulhouse.llm.cosines import links_within_components
+from haulhouse.llm.cosines import links_across_components, links_within_components
 from tests.support import by_key, frame
 
 COLUMNS = "node long, component long, embedding array<double>, copies long"
@@ -40,3 +40,18 @@ def test_a_tight_group_meets_in_no_tile(spark):
     vectors = around_one_centre([0.02] * 400, 32).tolist()
     members = frame(spark, COLUMNS, [(node, 0, vector, 1) for node, vector in enumerate(vectors)])
     assert [row.links for row in links_within_components(members, 0.98, block_rows=16).collect()] == [399] * 400
+
+
+def test_links_out_of_crowded_components_equal_brute_force(spark):
+    nodes = np.arange(240)
+    angles, scopes, copies = nodes % 120 * 0.03, nodes // 120, nodes % 3 + 1
+    units, crowded = np.c_[np.cos(angles), np.sin(angles)], nodes // 20 % 3 > 0
+    components = np.where(crowded, nodes // 20 * 20, nodes)
+    linked = (units @ units.T >= 0.98) & (scopes[:, None] == scopes) & (components[:, None] != components)
+    linked &= crowded[:, None] | crowded
+    rows = zip(*(column.tolist() for column in (nodes, components, units, copies, scopes, crowded)))
+    found = links_across_components(frame(spark, f"{COLUMNS}, scope long, crowded boolean", rows), 0.98, 3).collect()
+    counts = np.bincount([row.node for row in found], [row.links for row in found], len(nodes))
+    assert counts.tolist() == (linked @ copies).tolist()
+    bridges = {frozenset((row.component, row.host)) for row in found if row.component != row.host}
+    assert bridges == set(map(frozenset, components[np.argwhere(linked)].tolist()))

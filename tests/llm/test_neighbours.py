@@ -38,6 +38,15 @@ def test_pairs_groups_and_a_group_beyond_the_list_ceiling_equal_brute_force(spar
     assert tuples(search(spark, vectors, labels, Descent()), *RESULT) == brute_force(vectors, labels)
 
 
+def test_two_large_clumps_joined_by_one_link_equal_brute_force(spark):
+    angles = np.r_[np.zeros(1000), 0.1, 0.29, np.full(1000, 0.39)]
+    noise = 0.002 * np.random.default_rng(5).standard_normal((len(angles), 30))
+    vectors, labels = np.c_[np.cos(angles), np.sin(angles), noise].astype(np.float32), np.zeros(len(angles), int)
+    expected = brute_force(vectors, labels)
+    assert [row[:3] for row in expected if row[1] != 1000] == [(1000, 1001, 0), (1001, 1001, 0)]
+    assert tuples(search(spark, vectors, labels, Descent()), *RESULT) == expected
+
+
 def test_descent_and_audit_make_up_for_a_poor_start(spark):
     vectors, labels = clustered([30] * 5 + [2] * 100), np.zeros(350, int)
     found = search(spark, vectors, labels, Descent(trees=1, leaf=8, min_gain=0.05, min_recall=0.95))
