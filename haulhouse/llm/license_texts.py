@@ -4,10 +4,11 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license's notice."""
+    """One wording of a license's notice. It does not hold if one of the words ``unless`` follows closely."""
 
     license: str
     text: str
+    unless: tuple[str, ...] = ()
 
 
 # The standard notices and license texts, as their stewards publish them.
@@ -94,6 +95,25 @@ _NAMES = [
     *((f"CC-{code}-4.0", f"a Creative Commons {name} 4.0") for code, name in _CREATIVE_COMMONS.items()),
 ]
 
+
+def _before(notice: str, rest: str) -> str:
+    return notice[: notice.index(rest)].rstrip()
+
+
+# Long notices are often quoted only as far as their grant. That of BSD-2-Clause also opens the longer BSD licenses.
+_GNU_GRANT, _BSD_GRANT = _before(_GNU, "This program is distributed"), _before(_BSD, "THIS SOFTWARE")
+_GRANTS = (
+    Template("MIT", _before(_MIT, "The above copyright")),
+    Template("MIT", _before(_MIT, "THE SOFTWARE")),
+    Template("Apache-2.0", _before(_APACHE, "Unless")),
+    Template("BSD-2-Clause", _BSD_GRANT.format(third_clause=""), unless=("endorse", "advertising")),
+    Template("BSD-3-Clause", _BSD_GRANT.format(third_clause=_BSD_THIRD_CLAUSE)),
+    Template("ISC", _before(_ISC, "THE SOFTWARE")),
+    Template("MPL-2.0", _before(_MPL, "If a copy")),
+    Template("Unlicense", _before(_UNLICENSE, "Anyone")),
+    *(Template(spdx, _GNU_GRANT.format(name=name, version=version)) for spdx, (name, version) in _GNU_FAMILY.items()),
+)
+
 TEMPLATES = (
     Template("MIT", _MIT),
     Template("Apache-2.0", _APACHE),
@@ -104,6 +124,7 @@ TEMPLATES = (
     Template("Unlicense", _UNLICENSE),
     Template("LicenseRef-AllRightsReserved", "All rights reserved"),
     *(Template(spdx, _GNU.format(name=name, version=version)) for spdx, (name, version) in _GNU_FAMILY.items()),
+    *_GRANTS,
     *(Template(spdx, f"under {name}") for spdx, name in _NAMES),
     *(Template(spdx, f"under the terms of {name}") for spdx, name in _NAMES if name.startswith("the ")),
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),

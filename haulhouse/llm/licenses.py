@@ -2,10 +2,12 @@
 
 A block of text compresses far better when the compressor already knows its wording. So every block
 that has a legal cue word is compressed with each template as a zstandard raw dictionary, and the
-templates are ranked by the bytes they save. Compression cannot tell version 2 from version 3, so the
-winners are aligned word by word, and their exact differences decide. There is no shuffle.
+templates are ranked by the bytes they save. Compression cannot tell version 2 from version 3, so they
+are aligned word by word in that order, and their exact differences decide. A template is passed over only
+if it cannot fit, or cannot beat one already confirmed. There is no shuffle.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -25,11 +27,14 @@ NOTICES = (
 )
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
-_SENTENCE_END = re.compile(r"[.!?]\s|\n\s*\n")
+_SENTENCE_END = re.compile(r"[.!?](?<!\b[vV]\.)\s|\n\s*\n")  # "v. 2.0" goes on
 
 # The most characters that the sentences of a notice run on without a cue.
 _REACH = 400
 
+# The words after a notice in which a further clause shows itself.
+_CLAUSE_WORDS = 40
+
 
 class Notice(NamedTuple):
     """A license notice from ``start`` up to ``end`` in code points, with each place where its wording departs."""
@@ -46,13 +51,12 @@ class Notice(NamedTuple):
 class LicenseScanner:
     """Finds the notices of ``templates`` in the blocks around ``cues``.
 
-    The best ``winners`` templates by compression are checked. One is confirmed if no more than the share
+    All templates are checked, the best by compression first. One is confirmed if no more than the share
     ``tolerance`` of its words differ, ignoring case and punctuation, and no version or decisive word does.
     """
 
     templates: Sequence[Template] = TEMPLATES
     cues: Sequence[str] = CUES
-    winners: int = 8
     tolerance: float = 0.15
     _dictionaries: list["_Dictionary"] = field(default_factory=list, init=False, repr=False)
 
@@ -88,16 +92,25 @@ class LicenseScanner:
         while remaining:
             tokens = remaining.pop()
             words = [token[0].lower().replace("licence", "license") for token in tokens]
-            winners = self._ranked(words)
-            checked = [(_align(entry.words, words, self.tolerance), entry, saved) for entry, saved in winners]
-            if confirmed := [candidate for candidate in checked if candidate[0]]:
-                match, entry, saved = max(confirmed, key=lambda candidate: candidate[0].score)
+            if confirmed := self._best(words):
+                match, entry, saved = confirmed
                 span = tokens[match.first].start(), tokens[match.last - 1].end()
                 yield Notice(entry.license, *span, saved, match.similarity, match.differences)
                 remaining += [side for side in (tokens[: match.first], tokens[match.last :]) if len(side) > 1]
 
+    def _best(self, words: list[str]) -> tuple["_Alignment", "_Dictionary", int] | None:
+        """The confirmed template with the highest score. None scores more than it has words."""
+        best, score, vocabulary = None, -math.inf, set(words)
+        for entry, saved in self._ranked(words):
+            if len(entry.words) <= score or len(entry.vocabulary - vocabulary) > self.tolerance * len(entry.words):
+                continue
+            match = _align(entry.words, words, self.tolerance)
+            if match and match.score > score and entry.unless.isdisjoint(words[match.last :][:_CLAUSE_WORDS]):
+                best, score = (match, entry, saved), match.score
+        return best
+
     def _ranked(self, words: list[str]) -> list[tuple["_Dictionary", int]]:
-        """The winners with the bytes they save, ranked by these bytes times their share of all it could save.
+        """The templates with the bytes they save, ranked by these bytes times their share of all it could save.
 
         By bytes alone, a long template would beat a one-line notice on common English words.
         """
@@ -106,8 +119,8 @@ class LicenseScanner:
         data = " ".join(words).encode()
         blank, *entries = self._dictionaries
         alone = blank.compressed_size(data)
-        savings = [(entry, saved) for entry in entries if (saved := alone - entry.compressed_size(data)) > 0]
-        return sorted(savings, key=lambda pair: -pair[1] * pair[1] / pair[0].own_size)[: self.winners]
+        savings = [(entry, alone - entry.compressed_size(data)) for entry in entries]
+        return sorted(savings, key=lambda pair: -pair[1] * abs(pair[1]) / pair[0].own_size)
 
 
 def find_licenses(docs: DataFrame, **settings) -> DataFrame:
@@ -130,6 +143,7 @@ class _Dictionary:
     def __init__(self, template: Template):
         self.license = template.license
         self.words = _WORD.findall(template.text.lower())
+        self.vocabulary, self.unless = frozenset(self.words), frozenset(template.unless)
         content = " ".join(self.words).encode()
         raw = zstandard.ZstdCompressionDict(content + self._TAIL[::-1], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._compressor = zstandard.ZstdCompressor(level=5, dict_data=raw)
@@ -157,8 +171,6 @@ def _occurrences(data: bytes, cue: bytes) -> Iterator[int]:
 def _align(expected: list[str], words: list[str], tolerance: float) -> _Alignment | None:
     """Where a template stands among ``words`` and how it differs there, if that is within the tolerance."""
     allowed = int(tolerance * len(expected))
-    if len(set(expected).difference(words)) > allowed:
-        return None
     blocks = SequenceMatcher(None, expected, words, autojunk=False).get_matching_blocks()[:-1]
     cuts = [at for at, (one, other) in enumerate(pairwise(blocks), 1) if other.b - one.b - one.size > allowed]
     chains = [blocks[first:following] for first, following in pairwise([0, *cuts, len(blocks)])]

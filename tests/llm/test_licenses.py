@@ -4,7 +4,7 @@ import textwrap
 
 import pytest
 
-from haulhouse.llm.license_texts import TEMPLATES
+from haulhouse.llm.license_texts import TEMPLATES, Template
 from haulhouse.llm.licenses import LicenseScanner
 from haulhouse.llm.queries import license_scan
 from tests.llm.corpus import prose, sample_table
@@ -13,6 +13,13 @@ from tests.support import by_key, data_dir
 SCANNER = LicenseScanner()
 MIT = TEMPLATES[0].text
 
+# The copyright holder is made up for the test.
+GPL_HEADER = (
+    "Copyright Tarn. All rights reserved. This program is free software; you can redistribute it and/or modify it "
+    "under the terms of the GNU General Public License as published by the Free Software Foundation; either "
+    "version 2 of the License, or (at your option) any later version."
+)
+
 
 def licenses_in(text: str) -> list[str]:
     return [notice.license for notice in SCANNER.scan(text)]
@@ -49,6 +56,24 @@ def test_near_misses_are_not_confirmed(text):
     assert licenses_in(text) == []
 
 
+def test_a_grant_is_found_without_its_warranty_paragraph():
+    assert licenses_in(GPL_HEADER) == ["LicenseRef-AllRightsReserved", "GPL-2.0"]
+    assert licenses_in(GPL_HEADER.replace("version 2", "version 1")) == ["LicenseRef-AllRightsReserved"]
+    assert licenses_in(MIT.partition("THE SOFTWARE")[0]) == ["MIT"]
+
+
+def test_near_misses_that_compress_better_hide_no_notice():
+    rivals = [Template("Other", GPL_HEADER.replace("version 2", f"version {number}")) for number in range(3, 40)]
+    scanner = LicenseScanner([*rivals, Template("Reserved", "All rights reserved")])
+    assert [notice.license for notice in scanner.scan(GPL_HEADER)] == ["Reserved"]
+
+
+def test_a_grant_with_a_further_clause_is_not_the_shorter_license():
+    grant = next(one.text for one in TEMPLATES if one.license == "BSD-2-Clause").partition("THIS SOFTWARE")[0]
+    clause = "The name of the author may not be used to endorse products without prior written permission."
+    assert (licenses_in(grant), licenses_in(grant + clause)) == (["BSD-2-Clause"], [])
+
+
 def test_all_notices_of_a_long_run_are_found_once():
     unit = f"Copyright Tarn. All rights reserved. {MIT} Docs licenced under CC BY-SA 4.0.\n"
     assert licenses_in(unit * 12) == ["LicenseRef-AllRightsReserved", "MIT", "CC-BY-SA-4.0"] * 12
