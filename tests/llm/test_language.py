@@ -43,6 +43,20 @@ def test_cross_entropies_equal_interpolated_kneser_ney(spark):
     assert identifier.cross_entropies(list(texts))[0] == pytest.approx(np.array(expected), rel=1e-5)
 
 
+@pytest.mark.parametrize("max_grams", [1, 5000])
+def test_grams_beyond_the_memory_bound_count_all_the_same(spark, max_grams):
+    training = read_table(spark, data_dir("sf0.01"), "documents")
+    texts = [row["text"] for row in sample_table("documents")[:100]]
+    docs = numbered(spark, [*texts, texts[0], None, "", "12 + 3", "한국 xyz"]).selectExpr("*", "doc_id AS key")
+    whole, bounded = (
+        by_key(identify_languages(docs, train_language_identifier(training, 0.75, bound, 0.2)), "key", "language")
+        for bound in (1_000_000, max_grams)
+    )
+    assert bounded.keys() == whole.keys()
+    for name in "cross_entropy", "score", "lang", "rejected":
+        assert [bounded[key][name] for key in whole] == pytest.approx([whole[key][name] for key in whole])
+
+
 def test_held_out_documents_get_their_language(spark):
     truth = {row["doc_id"]: row["lang"] for row in sample_table("documents")}
     rows = records(document_languages(spark, data_dir("sf0.01")))
