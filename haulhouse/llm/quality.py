@@ -5,9 +5,10 @@ is a bag of passages: every passage is encoded, gated attention learns from the
 much each should count, and the weighted representation is scored (Ilse, Tomczak and Welling,
 "Attention-based Deep Multiple Instance Learning", 2018).
 
-The network is fitted on a bounded sample. Scoring reads every passage of every text and has no shuffle.
+The network is fitted on a bounded sample of whole documents. Scoring reads every passage too, and has no shuffle.
 """
 
+import tempfile
 import unicodedata
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,9 +17,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.llm.batches import per_text, ranges, run_numbers, run_starts
+from haulhouse.llm.batches import per_text, portions, run_numbers, run_starts
 from haulhouse.llm.characters import Alphabet, Pieces, WordHasher, pieces
-from haulhouse.llm.frames import bounded_sample
+from haulhouse.llm.frames import bounded_sample, stored
 from haulhouse.operators.joins import lookup
 
 PASSAGE_CHARACTERS = 512
@@ -31,6 +32,9 @@ FEATURES = _CLASSES**2 + _WORD_LENGTHS + _WORD_BUCKETS + 3
 _ENCODING, _ATTENTION = 16, 8
 _BAGS_PER_STEP = 64
 
+# Training fetches and differentiates whole bags of about this many passages together (28 MB).
+_PORTION_PASSAGES = 2**15
+
 
 class Weights(NamedTuple):
     """The parameters of the network."""
@@ -98,13 +102,11 @@ class QualityModel:
         )
 
 
-def train_quality_model(
-    docs: DataFrame, labels: DataFrame, sample_docs: int = 4000, sample_passages: int = 32, steps: int = 1000
-) -> QualityModel:
+def train_quality_model(docs: DataFrame, labels: DataFrame, sample_docs: int = 4000, steps: int = 1000) -> QualityModel:
     """Fit the model on ``labels``, which has ``doc_id`` and a ``label`` of 1 for good and 0 for bad.
 
-    It learns from at most ``sample_docs`` labelled documents, and from at most ``sample_passages`` passages
-    spread evenly over each; these two bound what is collected. Rows with a null id or label are ignored,
+    It learns from at most ``sample_docs`` labelled documents, and from every passage of each. Their features
+    wait in a temporary file, which takes 844 bytes a passage. Rows with a null id or label are ignored,
     several labels of one id are averaged, and of several texts with one id the least is used.
     Without any label, every score is 0.5.
     """
@@ -115,13 +117,10 @@ def train_quality_model(
     describe = PassageFeatures()
 
     def bag(text: str) -> bytes:
-        features = np.concatenate([describe(passages) for passages in pieces([text], PASSAGE_CHARACTERS)])
-        return features[np.linspace(0, len(features) - 1, min(len(features), sample_passages), dtype=int)].tobytes()
+        return b"".join(describe(passages).tobytes() for passages in pieces([text], PASSAGE_CHARACTERS))
 
     bag_of = per_text(lambda texts: map(bag, texts), "binary")
-    rows = sorted(examples.select("doc_id", "label", bag_of("text").alias("bag")).collect())
-    bags = [np.frombuffer(row.bag, np.float32).reshape(-1, FEATURES) for row in rows]
-    return fit(bags, np.array([row.label for row in rows], np.float32), steps)
+    return fit(*_fetched(stored(examples.select("doc_id", "label", bag_of("text").alias("bag")))), steps)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -142,7 +141,11 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, min_score: float)
 def fit(
     bags: list[np.ndarray], labels: np.ndarray, steps: int, rate: float = 0.01, decay: float = 1e-3
 ) -> QualityModel:
-    """Adam on small batches of bags, with an L2 penalty and a learning rate that falls to zero."""
+    """Adam on small batches of bags, with an L2 penalty and a learning rate that falls to zero.
+
+    The penalty is phased in. While attention is still even, one passage of a long bag gives so faint a signal
+    that the full penalty would flatten the weights before that passage is found.
+    """
     chance = np.random.default_rng(0)
 
     def layer(*shape: int) -> np.ndarray:
@@ -160,16 +163,14 @@ def fit(
     model = QualityModel(weights)
     if not bags:
         return model
-    features, sizes = np.concatenate(bags), np.array([len(bag) for bag in bags])
-    starts = np.cumsum(sizes) - sizes
     means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
     for step in range(1, steps + 1):
         batch = chance.integers(len(bags), size=_BAGS_PER_STEP)
-        counts = sizes[batch]
-        gradient = model.gradient(features[ranges(starts[batch], counts)], np.cumsum(counts) - counts, labels[batch])
+        gradient = _mean_gradient(model, [bags[number] for number in batch], labels[batch])
         stride = rate * (1 - step / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        penalty = decay * min(2 * step / steps, 1) ** 2
         for weight, slope, mean, square in zip(weights, gradient, means, squares):
-            slope += decay * weight
+            slope += penalty * weight
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             weight -= stride * mean / (np.sqrt(square) + 1e-8)
@@ -209,6 +210,32 @@ class PassageFeatures:
         return np.sqrt(shares, dtype=np.float32)
 
 
+def _fetched(examples: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each ``bag`` and ``label`` in the order of ``doc_id``. The bags map a file, so they need not fit in memory."""
+    size = examples.agg(F.sum(F.octet_length("bag"))).first()[0]
+    if not size:
+        return [], np.empty(0, np.float32)
+    passage_bytes, places = FEATURES * np.float32().itemsize, []
+    with tempfile.TemporaryFile() as file:
+        for row in examples.repartition(size // (passage_bytes * _PORTION_PASSAGES) + 1).toLocalIterator():
+            places.append((row.doc_id, row.label, file.tell() // passage_bytes, len(row.bag) // passage_bytes))
+            file.write(row.bag)
+        file.flush()
+        features = np.asarray(np.memmap(file, np.float32, "r")).reshape(-1, FEATURES)
+    _, labels, starts, counts = zip(*sorted(places))
+    return [features[start : start + count] for start, count in zip(starts, counts)], np.array(labels, np.float32)
+
+
+def _mean_gradient(model: QualityModel, bags: list[np.ndarray], labels: np.ndarray) -> Weights:
+    """The gradient over all ``bags``, added up from portions so that long documents are not held all at once."""
+    sizes, parts = np.array([len(bag) for bag in bags]), []
+    for part in portions(sizes, _PORTION_PASSAGES):
+        counts = sizes[part]
+        gradient = model.gradient(np.concatenate(bags[part]), np.cumsum(counts) - counts, labels[part])
+        parts.append([slope * (len(counts) / len(bags)) for slope in gradient])
+    return Weights(*map(sum, zip(*parts)))
+
+
 def _character_class(character: str) -> int:
     """Space, line break, capital, other letter, digit, sentence mark, quote or bracket or dash, other symbol."""
     category = unicodedata.category(character)

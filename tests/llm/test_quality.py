@@ -41,6 +41,29 @@ def test_attention_finds_the_one_bad_passage(spark):
     assert [(judged[doc_id]["passages"], judged[doc_id]["focus"]) for doc_id in (1, 2)] == [(8, 5), (12, 11)]
 
 
+def test_training_reads_every_passage_of_a_long_document(spark):
+    def document(seed: int, spoilt: bool) -> str:
+        parts = [prose(120, (seed, number))[:512] for number in range(64)]
+        if spoilt:
+            parts[1] = parts[1].upper().replace(" ", "$ ")[:512]  # made up and spoilt on purpose for the test
+        return "".join(parts)
+
+    training = numbered(spark, [document(number // 2, number % 2 == 0) for number in range(60)])
+    labels = frame(spark, "doc_id long, label int", [(number, number % 2) for number in range(60)])
+    unseen = numbered(spark, [document(200, False), document(201, True)])
+    judged = by_key(score_quality(unseen, train_quality_model(training, labels)), "doc_id", "quality")
+    assert judged[0]["score"] > 0.9 and judged[1]["score"] < 0.1 and judged[1]["focus"] == 1, judged
+
+
+def test_the_size_of_a_portion_does_not_change_the_fit(monkeypatch):
+    chance = np.random.default_rng(2)
+    bags, labels = [chance.random((size, FEATURES)) / 4 for size in (1, 7, 40, 3)], np.array([1.0, 0.0, 1.0, 0.0])
+    at_once = fit(bags, labels, 20)
+    monkeypatch.setattr("haulhouse.llm.quality._PORTION_PASSAGES", 16)
+    for layer, expected in zip(fit(bags, labels, 20).weights, at_once.weights):
+        assert layer == pytest.approx(expected, abs=1e-5)
+
+
 def test_held_out_labels_are_predicted_but_never_learned(spark, tmp_path):
     def held_out(doc_id: int) -> bool:
         return zlib.crc32(str(doc_id).encode()) % 5 == 0
