@@ -6,7 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from haulhouse.llm.frames import uniform
 from haulhouse.llm.language import identify_languages, train_language_identifier
 from haulhouse.llm.queries import document_languages, read_table
 from tests.llm.corpus import numbered, prose, sample_table
@@ -43,6 +45,43 @@ def test_cross_entropies_equal_interpolated_kneser_ney(spark):
     assert identifier.cross_entropies(list(texts))[0] == pytest.approx(np.array(expected), rel=1e-5)
 
 
+def test_calibration_equals_cross_validation_over_every_distinct_text(spark):
+    rows = [("aa", prose(3, seed)) for seed in range(40)] + [("bb", prose(3, seed)[::-1]) for seed in range(40, 65)]
+    rows += [rows[0]] * 9 + [("bb", rows[1][1]), ("ab", "한국어 문장")]
+    labelled = frame(spark, "lang string, text string", rows)
+    folds = by_key(labelled.withColumn("fold", F.floor(uniform(F.lit("calibration"), "text") * 5)), "text", "fold")
+    fits = []
+    for lang, text in set(rows):
+        rest = [row for row in rows if folds[row[1]] != folds[text]]
+        fit = {name: textbook_entropy([one for its, one in rest if its == name], text) for name in dict(rest)}
+        if lang in fit:
+            fits.append((lang, fit, len(text) + 1))
+
+    def log_loss(temperature: float) -> float:
+        loss, doubt = 0.0, 1 / (len(fits) + 2)
+        for lang, fit, length in fits:
+            logits = -np.array(list(fit.values())) * math.sqrt(length) / temperature
+            targets = [(name == lang) * (1 - doubt) + doubt / len(fit) for name in fit]
+            loss -= np.dot(targets, logits - np.logaddexp.reduce(logits))
+        return loss
+
+    def ranked(name: str) -> list[float]:
+        return sorted(fit[lang] for lang, fit, _ in fits if lang == name)
+
+    identifier = train_language_identifier(labelled, false_rejections=0.2)
+    limits = {"aa": ranked("aa")[32], "ab": math.inf, "bb": ranked("bb")[21]}
+    assert {model.lang: model.max_entropy for model in identifier.models} == pytest.approx(limits, rel=1e-5)
+    assert identifier.temperature == pytest.approx(min(np.geomspace(0.1, 100, 61), key=log_loss))
+
+
+def test_a_rare_language_rejects_foreign_text_too(spark):
+    rows = [("aa", prose(8, seed)) for seed in range(2000)]
+    rows += [("el", "".join(chr(ord(one) + 848) if one.isalpha() else one for one in text)) for _, text in rows[:120]]
+    identifier = train_language_identifier(frame(spark, "lang string, text string", rows))
+    found = by_key(identify_languages(numbered(spark, [rows[-1][1], "ββδδζζ θθλλ"]), identifier), "doc_id", "language")
+    assert [(found[doc_id]["lang"], found[doc_id]["rejected"]) for doc_id in (0, 1)] == [("el", False), ("el", True)]
+
+
 @pytest.mark.parametrize("max_grams", [1, 5000])
 def test_grams_beyond_the_memory_bound_count_all_the_same(spark, max_grams):
     training = read_table(spark, data_dir("sf0.01"), "documents")
