@@ -21,6 +21,7 @@ from haulhouse.sources.files import Folder
 
 MIN_QUALITY = 0.3
 REPEAT_BYTES = 400
+REPEAT_WORDS = 51
 MIN_COSINE = 0.98
 SIMHASH = {"shingle_words": 4, "max_distance": 4}
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_copies": 2}
@@ -58,14 +59,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages, and a digest of what remains."""
+    """How much of each document lies in repeated passages, and a digest of what remains.
+
+    ``n_repeated_words`` counts the words in repeated passages of over 50 words, also in those too short to be removed.
+    """
     size = F.octet_length(whole_text()).cast("long")
-    return remove_repeats(read_table(spark, data_dir, "documents"), REPEAT_BYTES).select(
+    words = F.aggregate("repeated_words", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return remove_repeats(read_table(spark, data_dir, "documents"), REPEAT_BYTES, report_words=REPEAT_WORDS).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.octet_length("remaining")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("remaining", 256).alias("kept_sha256"),
+        words.alias("n_repeated_words"),
     )
 
 

@@ -11,10 +11,13 @@ leading digits are chosen to keep neighbouring suffixes together:
 2. A bucket too crowded for one task takes further distributed passes, each on a longer core. The last
    core is the whole window, where a bucket has one distinct member. Nothing is capped or dropped.
 3. Tasks finish the buckets eight bytes at a time, comparing the bytes themselves.
+
+The same sort finds repeated sequences of words. Each word is then spelled as one *symbol* of a fixed width,
+and windows, offsets and positions count symbols instead of bytes.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -33,9 +36,12 @@ SPANS = "array<struct<start: int, end: int>>"
 _DIGIT_BYTES = 8
 _FAN_OUT = 4
 _WINDOWS_AT_ONCE = 2**16
+_WORD_BYTES = 6
 
 
-def remove_repeats(docs: DataFrame, window: int = 400, bucket_runs: int = 4096) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 400, bucket_runs: int = 4096, report_words: int | None = None
+) -> DataFrame:
     """Cut out every byte that lies in a string of ``window`` UTF-8 bytes which also starts somewhere else.
 
     Adds ``removed``, the maximal removed byte ranges (end exclusive), and ``remaining``, the other bytes;
@@ -44,9 +50,15 @@ def remove_repeats(docs: DataFrame, window: int = 400, bucket_runs: int = 4096)
     cross texts. A null text is empty, and a text shorter than ``window`` stays whole. Each row is a
     document whatever its id, so repeated rows remove each other. No rows give no rows.
     ``bucket_runs`` bounds what a task holds at once and never changes the result.
+
+    A passage of many short words can repeat and still be too short to go. With ``report_words``, the column
+    ``repeated_words`` is added too (see :func:`repeated_word_spans`); it has no effect on what is removed.
     """
-    found = join_documents(docs, repeated_spans(docs, window, bucket_runs), "left")
-    found = found.withColumn("removed", F.coalesce("removed", F.array().cast(SPANS)))
+    spans = repeated_spans(docs, window, bucket_runs)
+    if report_words is not None:
+        spans = spans.join(repeated_word_spans(docs, report_words, bucket_runs), "key", "full")
+    filled = {name: F.coalesce(name, F.array().cast(SPANS)) for name in spans.columns if name != "key"}
+    found = join_documents(docs, spans, "left").withColumns(filled)
     return found.withColumn("remaining", _without(whole_text().cast("binary"), F.col("removed")))
 
 
@@ -54,20 +66,45 @@ def repeated_spans(docs: DataFrame, window: int = 400, bucket_runs: int = 4096)
     """The ``removed`` ranges of each document that has any, by its ``key`` (see :func:`document_key`)."""
     if window < _DIGIT_BYTES:
         raise ValueError(f"window must be at least {_DIGIT_BYTES} bytes")
+    return _covered_spans(docs, bytes, 1, window, bucket_runs).withColumnRenamed("spans", "removed")
+
+
+def repeated_word_spans(docs: DataFrame, words: int, bucket_runs: int = 4096) -> DataFrame:
+    """The ``repeated_words`` of each document that has any, by its ``key``: maximal ranges of word positions.
+
+    They cover every sequence of so many ``words`` which also starts somewhere else, in the same text or another.
+    Words are separated by ASCII white space, whose kind and amount do not matter. They are compared by
+    48-bit hashes, so two different words pass for equal with a chance of one in 2**48.
+    """
+    if words < _DIGIT_BYTES:
+        raise ValueError(f"a passage must have at least {_DIGIT_BYTES} words")
+    spans = _covered_spans(docs, _word_symbols, _WORD_BYTES, words, bucket_runs)
+    return spans.withColumnRenamed("spans", "repeated_words")
+
+
+def _word_symbols(text: bytes) -> bytes:
+    """The leading bytes of each word's hash, one word after the other."""
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, text.split())), "S8")
+    return hashes.astype(f"S{_WORD_BYTES}").tobytes()
+
+
+def _covered_spans(
+    docs: DataFrame, spell: Callable[[bytes], bytes], width: int, window: int, bucket_runs: int
+) -> DataFrame:
+    """The ``spans`` that repeated windows cover, by ``key``. ``spell`` turns a text into symbols of ``width`` bytes."""
     offsets = _minimiser_offsets(window)
     texts = docs.select(document_key().alias("key"), whole_text().cast("binary").alias("data"))
-    runs = _split_crowded(_shared_runs(texts, window, offsets), window, offsets, bucket_runs)
-    runs = runs.withColumn("run", F.unhex(F.substring(F.sha2("bytes", 256), 1, 32)))
+    runs = _split_crowded(_shared_runs(texts, spell, width, window, offsets), width, window, offsets, bucket_runs)
 
     def sort(portion: pa.RecordBatch, starts: np.ndarray) -> Iterator[tuple]:
-        rows, begins, ends = _repeats_in_buckets(portion, starts, window)
+        rows, begins, ends = _repeats_in_buckets(portion, starts, width, window)
         yield portion["bucket"].take(rows), portion["run"].take(rows), begins, ends
 
     distinct = runs.groupBy("bucket", "run", "lead", "bytes").agg(F.sum(F.size("starts")).alias("copies"))
     covered = map_groups(distinct, ["bucket"], sort, "bucket long, run binary, begin int, end int", portion_rows=512)
     places = lookup(runs.select("bucket", "run", "key", "starts"), covered, ["bucket", "run"], "inner")
     spans = places.withColumn("spans", F.expr("transform(starts, at -> struct(at + begin AS start, at + end AS end))"))
-    return stored(spans.groupBy("key").agg(_merged(F.flatten(F.collect_set("spans"))).alias("removed")))
+    return stored(spans.groupBy("key").agg(_merged(F.flatten(F.collect_set("spans"))).alias("spans")))
 
 
 def _minimiser_offsets(window: int) -> int:
@@ -80,12 +117,12 @@ def _digits(data: bytes) -> np.ndarray:
     return np.ndarray(len(data) - _DIGIT_BYTES + 1, "<u8", data, strides=1)
 
 
-def _runs(data: bytes, window: int, offsets: int) -> Iterator[tuple[int, int, int, int]]:
+def _runs(data: bytes, width: int, window: int, offsets: int) -> Iterator[tuple[int, int, int, int]]:
     """The bucket, first window, number of windows and core position of each run of a text."""
-    core, windows = window - offsets + 1, len(data) - window + 1
+    core, windows = window - offsets + 1, len(data) // width - window + 1
     for base in range(0, windows, _WINDOWS_AT_ONCE):
         end = min(base + _WINDOWS_AT_ONCE, windows) + offsets - 1
-        ranks = _digits(data)[base:end] * np.uint64(GOLDEN)
+        ranks = _digits(data)[::width][base:end] * np.uint64(GOLDEN)
         ranks &= np.uint64(0xFFFFFFFF00000000)
         ranks |= np.arange(base, end, dtype=np.uint64)
         for doubling in range(offsets.bit_length() - 1):
@@ -93,10 +130,11 @@ def _runs(data: bytes, window: int, offsets: int) -> Iterator[tuple[int, int, in
         firsts = run_starts(ranks)
         cores, firsts = ranks[firsts].astype(np.uint32).tolist(), firsts.tolist()
         for at, first, following in zip(cores, firsts, [*firsts[1:], len(ranks)]):
-            yield xxhash.xxh3_64_intdigest(data[at : at + core]) >> 1, base + first, following - first, at
+            bucket = xxhash.xxh3_64_intdigest(data[at * width : (at + core) * width]) >> 1
+            yield bucket, base + first, following - first, at
 
 
-def _shared_runs(texts: DataFrame, window: int, offsets: int) -> DataFrame:
+def _shared_runs(texts: DataFrame, spell: Callable[[bytes], bytes], width: int, window: int, offsets: int) -> DataFrame:
     """The first pass: the runs that are not alone in their ``bucket``.
 
     A run has its ``bytes``, the ``lead`` of its core in them, and the ``starts`` at which document ``key`` has it.
@@ -108,7 +146,7 @@ def _shared_runs(texts: DataFrame, window: int, offsets: int) -> DataFrame:
             found = [
                 (owner, bucket, runs)
                 for owner, data in zip(*batch.to_pydict().values())
-                for bucket, runs in Counter(run[0] for run in _runs(data, window, offsets)).items()
+                for bucket, runs in Counter(run[0] for run in _runs(spell(data), width, window, offsets)).items()
             ]
             if found:
                 yield zip(*found)
@@ -117,10 +155,11 @@ def _shared_runs(texts: DataFrame, window: int, offsets: int) -> DataFrame:
         for batch in small_batches(batches, "data"):
             found = []
             for key, data, buckets in zip(*batch.to_pydict().values()):
-                wanted, places = set(buckets), defaultdict(list)
-                for bucket, first, windows, core in _runs(data, window, offsets):
+                symbols, wanted, places = spell(data), set(buckets), defaultdict(list)
+                for bucket, first, windows, core in _runs(symbols, width, window, offsets):
                     if bucket in wanted:
-                        places[bucket, core - first, data[first : first + windows + window - 1]].append(first)
+                        end = first + windows + window - 1
+                        places[bucket, core - first, symbols[first * width : end * width]].append(first)
                 found += [(*run, key, starts) for run, starts in places.items()]
             if found:
                 yield zip(*found)
@@ -131,53 +170,62 @@ def _shared_runs(texts: DataFrame, window: int, offsets: int) -> DataFrame:
     wanted = lookup(counts, shared, "bucket", "left_semi")
     wanted = stored(wanted.groupBy("owner").agg(F.collect_set("bucket").alias("buckets")))
     holders = lookup(owned, wanted, "owner", "inner").select("key", "data", "buckets")
-    return stored(map_batches(holders, fetch, "bucket long, lead int, bytes binary, key binary, starts array<int>"))
+    runs = map_batches(holders, fetch, "bucket long, lead int, bytes binary, key binary, starts array<int>")
+    return _stored_runs(runs)
+
+
+def _stored_runs(runs: DataFrame) -> DataFrame:
+    """Store runs with the digest ``run`` of their bytes, so that steps which only tell them apart read no bytes."""
+    return stored(runs.withColumn("run", F.unhex(F.substring(F.sha2("bytes", 256), 1, 32))))
 
 
-def _split_crowded(runs: DataFrame, window: int, offsets: int, bucket_runs: int) -> DataFrame:
+def _split_crowded(runs: DataFrame, width: int, window: int, offsets: int, bucket_runs: int) -> DataFrame:
     """The further distributed passes, until no bucket has more than ``bucket_runs`` distinct runs."""
     settled = []
     while offsets > 1:
-        sizes = runs.groupBy("bucket").agg(F.count_distinct(F.xxhash64("bytes")).alias("size"))
+        sizes = runs.groupBy("bucket").agg(F.count_distinct(F.xxhash64("run")).alias("size"))
         crowded = stored(sizes.filter(F.col("size") > bucket_runs).select("bucket"))
         if crowded.isEmpty():
             break
         settled.append(lookup(runs, crowded, "bucket", "left_anti"))
         offsets = max(offsets // _FAN_OUT, 1)
-        runs = stored(_lengthen_cores(lookup(runs, crowded, "bucket", "left_semi"), window, offsets))
+        runs = _stored_runs(_lengthen_cores(lookup(runs, crowded, "bucket", "left_semi"), width, window, offsets))
     return reduce(DataFrame.unionByName, settled, runs)
 
 
-def _lengthen_cores(runs: DataFrame, window: int, offsets: int) -> DataFrame:
+def _lengthen_cores(runs: DataFrame, width: int, window: int, offsets: int) -> DataFrame:
     """Cut runs into parts of at most ``offsets`` windows, and bucket each by all bytes that such a part must share.
 
     A window's part follows from where the core lies in it, so equal windows stay together.
     """
-    lead, part, last_window = F.col("lead"), F.col("part"), F.length("bytes") - window
+    lead, part, last_window = F.col("lead"), F.col("part"), (F.length("bytes") / width).cast("int") - window
     parts = F.sequence(((lead - last_window) / offsets).cast("int"), (lead / offsets).cast("int"))
     core = lead - part * offsets
     cut = runs.withColumn("part", F.explode(parts)).withColumn("first", F.greatest(core - offsets + 1, F.lit(0)))
     first, last = F.col("first"), F.least(core, last_window)
+    shared = F.substring("bytes", core * width + 1, (window - offsets + 1) * width)
     return cut.select(
-        F.xxhash64("bucket", part, F.substring("bytes", core + 1, window - offsets + 1)).alias("bucket"),
+        F.xxhash64("bucket", part, shared).alias("bucket"),
         (core - first).alias("lead"),
-        F.substring("bytes", first + 1, last - first + window).alias("bytes"),
+        F.substring("bytes", first * width + 1, (last - first + window) * width).alias("bytes"),
         "key",
         F.transform("starts", lambda start: start + first).alias("starts"),
     )
 
 
-def _repeats_in_buckets(runs: pa.RecordBatch, bucket_starts: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """The row, first byte and end of each stretch of repeated windows in some whole buckets of distinct runs."""
+def _repeats_in_buckets(
+    runs: pa.RecordBatch, bucket_starts: np.ndarray, width: int, window: int
+) -> tuple[np.ndarray, ...]:
+    """The row, first symbol and end of each stretch of repeated windows in some whole buckets of distinct runs."""
     strings = runs["bytes"].to_pylist()
-    lengths = np.fromiter(map(len, strings), np.int64)
+    lengths = np.fromiter(map(len, strings), np.int64) // width
     origins, windows = np.cumsum(lengths) - lengths, lengths - window + 1
     suffixes, rows = ranges(origins, windows), np.repeat(np.arange(len(strings)), windows)
     core_offsets = (origins + runs["lead"].to_numpy())[rows] - suffixes
     first_digits = run_numbers(bucket_starts, len(strings))[rows] * window + core_offsets
 
     repeated = np.zeros(lengths.sum() + 1, bool)
-    repeated[1 + _tied_suffixes(b"".join(strings), suffixes, first_digits, window)] = True
+    repeated[1 + _tied_suffixes(b"".join(strings), suffixes * width, first_digits, window * width) // width] = True
     repeated[1 + suffixes[runs["copies"].to_numpy()[rows] > 1]] = True
     begins, ends = np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2).T
     holders = np.searchsorted(origins, begins, side="right") - 1

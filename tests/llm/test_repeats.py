@@ -27,6 +27,19 @@ def brute_force(texts: list[str | None], window: int) -> list[tuple[list[tuple],
     return results
 
 
+def brute_force_words(texts: list[str | None], window: int) -> list[list[tuple]]:
+    corpus = [tuple(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for text in texts]
+    counts = Counter(words[at : at + window] for words in corpus for at in range(len(words) - window + 1))
+    results = []
+    for words in corpus:
+        covered = bytearray(len(words))
+        for at in range(len(words) - window + 1):
+            if counts[words[at : at + window]] > 1:
+                covered[at : at + window] = b"x" * window
+        results.append([match.span() for match in re.finditer(b"x+", covered)])
+    return results
+
+
 @pytest.mark.parametrize("window, bucket_runs", [(8, 4096), (21, 4096), (50, 2)])
 def test_spans_equal_brute_force_however_buckets_are_split(spark, window, bucket_runs):
     chance = random.Random(window)
@@ -47,5 +60,29 @@ def test_digests_of_sample_long_and_repeated_rows(spark, tmp_path):
         (doc_id, size := len((text or "").encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in zip(rows, brute_force([text for _, text in rows], 400))
     ]
+    passages = brute_force_words([text for _, text in rows], 51)
+    expected = [(*row, sum(end - start for start, end in spans)) for row, spans in zip(expected, passages)]
     assert tuples(repeated_passages(spark, write_corpus(tmp_path, documents=rows))) == in_order(expected)
     assert [row[2] for row in expected[-8:-5]] == [850, 400, 0]
+
+
+def test_a_passage_of_over_fifty_words_is_counted_even_if_too_short_to_remove(spark, tmp_path):
+    over, fifty = [f"a{number}" for number in range(51)], [f"b{number}" for number in range(50)]
+    passages = [" ".join(over), " ".join(over), " \n".join(over), " ".join(fifty), " ".join(fifty), ""]
+    texts = [f"{prose(80, at)} before{at} {passage} after{at}" for at, passage in enumerate(passages)]
+    expected = [
+        (at, len(text), 0, 0, hashlib.sha256(text.encode()).hexdigest(), words)
+        for at, (text, words) in enumerate(zip(texts, [51, 51, 51, 0, 0, 0]))
+    ]
+    assert tuples(repeated_passages(spark, write_corpus(tmp_path, documents=enumerate(texts)))) == expected
+
+
+@pytest.mark.parametrize("words, bucket_runs", [(8, 4096), (51, 2)])
+def test_word_spans_equal_brute_force_however_buckets_are_split(spark, words, bucket_runs):
+    chance = random.Random(words)
+    parts = ["a ", "b\t", "é\r\n", "a\u00a0b ", "a b " * 9, f"{prose(7, 1)} ", f"{prose(30, 2)}  "]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(25))) + prose(5, seed) for seed in range(120)]
+    texts += ["z " * words, "y " * (words + 1), "x " * (words - 1), "x " * (words - 1), " " * 500, "", None]
+    found = remove_repeats(numbered(spark, texts), 10_000, bucket_runs, report_words=words).orderBy("doc_id")
+    spans = [[tuple(span.values()) for span in row["repeated_words"]] for row in records(found)]
+    assert spans == brute_force_words(texts, words)
