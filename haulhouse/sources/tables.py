stream_silver_upsert: search no partition that is rewritten anyway

Symptom: Each batch read the stored shipment ids and joined them to its own, only to learn which partitions to rewrite.
Evidence: On 1.2 million shipments that search read 584,176 stored rows and shuffled 11 MB, all for partitions that the batch writes to in any case.
Fix: merge_newest looks for moved keys only in partitions that receive no row, and not at all in an empty table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1033 -> 1046 s, shuffle 2.60 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 4.30 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5686 -> 4309 s, shuffle 17.30 -> 16.40 GB, spill 2.46 -> 2.17 GB, read 33.22 -> 26.18 GB, longest task 38 -> 44 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1500 -> 1024 s, shuffle 2.66 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 4.26 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -142,7 +142,7 @@ class Table:
         rewritten. ``changes`` is read three times, so it should be staged or cached.
         """
         incoming = self._placed(changes)
-        touched, size, matched = self._reach(incoming, null_safe=False)
+        touched, size, matched = self._reach(incoming, null_safe=False, count_all=True)
         self._exchange(touched, upsert(self._scan_placed(touched), incoming, self.key))
         return Merged(size - matched, matched)
 
@@ -152,14 +152,15 @@ class Table:
         Null is a key like any other here, so merging the same rows again changes nothing.
         """
         incoming = self._placed(versions)
-        touched, _, _ = self._reach(incoming, null_safe=True)
+        touched = self._reach(incoming, null_safe=True, count_all=False)[0] if self._segments() else []
         self._exchange(touched, newest(self._scan_placed(touched).unionByName(incoming), [self.key], recency))
 
-    def _reach(self, incoming: DataFrame, null_safe: bool) -> tuple[list[Segment], int, int]:
+    def _reach(self, incoming: DataFrame, null_safe: bool, count_all: bool) -> tuple[list[Segment], int, int]:
         """The segments that a merge touches, the number of incoming rows, and of stored rows that they match.
 
         A key may have moved to another partition. It is looked for, in the key column alone, in
-        just those segments whose range of keys holds an incoming one.
+        just those segments whose range of keys holds an incoming one. A partition that receives a row
+        is touched whatever it holds, so its matches are looked for and counted only with ``count_all``.
         """
         key, stored = self.key, self._segments()
         ranged = [segment for segment in stored if segment.lowest is not None]
@@ -168,6 +169,8 @@ class Table:
         ).first()
         searched = {ranged[number] for numbers in hits for number in numbers}
         searched |= {segment for segment in stored if null_safe and null_keys and segment.null_keys}
+        if not count_all:
+            searched = {segment for segment in searched if segment.partition not in receiving}
         matched, holding = 0, []
         if searched:
             nearby = self._scan_placed(searched).select(key, PART)

@@ -29,6 +29,19 @@ def table(spark, tmp_path, rows):
     return stored
 
 
+@pytest.fixture
+def scanned(monkeypatch):
+    """The segments whose rows are read, once for each time."""
+    segments, scan = [], Table._scan
+
+    def recorded(table, wanted, schema=None):
+        segments.extend(wanted)
+        return scan(table, wanted, schema)
+
+    monkeypatch.setattr(Table, "_scan", recorded)
+    return segments
+
+
 def test_replacing_a_table_leaves_no_earlier_row(table, rows):
     table.replace(rows(("d", "feb", 2)))
     assert tuples(table.read()) == [("d", "feb", 2)]
@@ -113,6 +126,26 @@ def test_an_older_version_never_replaces_a_newer_one(table, rows):
         assert tuples(table.read()) == [(None, "jan", 1), ("a", "jan", 1), ("b", "jan", 3), ("c", "mar", 1)]
 
 
+def test_merging_versions_searches_no_partition_that_it_rewrites_anyway(table, rows, scanned):
+    table.merge_newest(rows((None, "jan", 1)), "version")
+    stored = table.contents.read()
+    scanned.clear()
+    table.merge_newest(rows(("a", "jan", 2), ("a", "jan", 2), ("b", "jan", 2), (None, "jan", 2)), "version")
+    assert {segment.partition: scanned.count(segment) for segment in stored} == {"jan": 1, "feb": 2, "mar": 0}
+    assert tuples(table.read()) == [(None, "jan", 2), ("a", "jan", 2), ("b", "jan", 2), ("c", "mar", 1)]
+
+
+def test_versions_merge_into_an_empty_table_and_null_and_empty_keys_move_like_others(table, rows):
+    table.replace(rows())
+    table.merge_newest(rows(), "version")
+    assert table.read().isEmpty()
+    table.merge_newest(rows((None, "jan", 1), (None, "jan", 1), ("", "feb", None), ("", "feb", None)), "version")
+    table.merge_newest(rows(), "version")
+    assert tuples(table.read()) == [(None, "jan", 1), ("", "feb", None)]
+    table.merge_newest(rows((None, "mar", 2), ("", "mar", 0)), "version")
+    assert (tuples(table.read()), table.row_count()) == ([(None, "mar", 2), ("", "mar", 0)], 2)
+
+
 @pytest.mark.parametrize("source", ["", "..", "../gold/dim_lanes", "a/b"])
 def test_a_source_name_cannot_lead_out_of_its_namespace(lake, source):
     with pytest.raises(ValueError, match="not a table name"):
