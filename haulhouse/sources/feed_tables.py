@@ -79,12 +79,12 @@ class Feed:
 
         A day is closed once a row of a later day is stored. The result takes effect whole or not at all.
         """
-        pending = self._journal_beyond(self.archive.contents.read())
-        days = {name: name.removesuffix(_AHEAD) for name in pending.agg(F.collect_set("day")).first()[0]}
+        archived = self.archive.contents.read()
+        days = {name: name.removesuffix(_AHEAD) for name in self._partitions_beyond(archived)}
         open_day = max(set(days.values()) - {UNDATED}, default=None)
         closed = [name for name, day in days.items() if day != open_day]
         if closed:
-            gained = pending.filter(F.col("day").isin(closed)).drop("day")
+            gained = self._journal_beyond(archived).filter(F.col("day").isin(closed)).drop("day")
             self.archive.replace(self.archive.read(closed).unionByName(gained), closed)
         return sorted({days[name] for name in closed})
 
@@ -115,8 +115,22 @@ class Feed:
         """The batches committed by now that ``archived`` does not hold. The files of the others are not opened."""
         if not self._journal.exists():
             return small_frame(self.folder.spark, [], self._journal_schema)
-        rows = self.folder.spark.read.schema(self._journal_schema).parquet(self._journal.path)
-        if not archived:
-            return rows
-        last_batches = ", ".join(f"'{one.partition}', {one.highest}L" for one in archived)
-        return rows.filter(f"batch > coalesce(try_element_at(map({last_batches}), day), -1)")
+        return _beyond(self.folder.spark.read.schema(self._journal_schema).parquet(self._journal.path), archived)
+
+    def _partitions_beyond(self, archived: Sequence[Segment]) -> list[str]:
+        """The partitions of :meth:`_journal_beyond`, from the names of the committed files. No file is opened."""
+        if not self._journal.exists():
+            return []
+        files = self.folder.spark.read.format("binaryFile").load(self._journal.path)
+        if "day" not in files.columns:
+            return []
+        pending = _beyond(files.withColumn("day", F.col("day").cast("string")), archived)
+        return pending.agg(F.collect_set("day")).first()[0]
+
+
+def _beyond(journal: DataFrame, archived: Sequence[Segment]) -> DataFrame:
+    """The rows or files of a journal whose ``batch`` is later than the last that is ``archived`` of their ``day``."""
+    if not archived:
+        return journal
+    last_batches = ", ".join(f"'{one.partition}', {one.highest}L" for one in archived)
+    return journal.filter(f"batch > coalesce(try_element_at(map({last_batches}), day), -1)")

@@ -61,6 +61,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in self._matching(pattern)]
 
+    def count_matches(self, pattern: str) -> int:
+        """How many paths match a glob ``pattern``. None of them becomes a Python object."""
+        return len(self._matching(pattern))
+
     def find(self, pattern: str, through: str = "*") -> Iterator[tuple[str, bool]]:
         """The relative path of each match at any depth, in folders that match ``through``, and whether it is a folder.
 
@@ -76,6 +80,36 @@ class Folder:
     def _matching(self, pattern: str):
         return self._file_system.globStatus(Folder(self.spark, f"{self.literal}/{pattern}")._hadoop_path) or []
 
+    def footer_figures(self, column: str) -> tuple[int, str | None, str | None, int] | None:
+        """Of the Parquet files inside: their rows, a ``column``'s least and greatest value as text, and its nulls.
+
+        Only footers are read. None if one lacks these statistics, as it does for very long values.
+        """
+        rows, total = 0, None
+        for group in self._row_groups():
+            stats = next(one for one in group.getColumns() if one.getPath().toDotString() == column).getStatistics()
+            if not stats.hasNonNullValue() and stats.getNumNulls() != group.getRowCount():
+                return None
+            rows += group.getRowCount()
+            if total is None:
+                total = stats
+            else:
+                total.mergeStatistics(stats)
+        if total is None:
+            return None
+        ends = (total.minAsString(), total.maxAsString()) if total.hasNonNullValue() else (None, None)
+        return rows, *ends, total.getNumNulls()
+
+    def _row_groups(self) -> Iterator:
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        open_file = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
+        input_file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus
+        options = getattr(jvm, "org.apache.parquet.HadoopReadOptions").builder(conf).build()
+        for entry in self._matching("*.parquet"):
+            with closing(open_file(input_file(entry, conf), options)) as reader:
+                groups = reader.getRowGroups().toArray()
+            yield from groups
+
     def read_text(self) -> str:
         """The content of a small file."""
         with closing(self._file_system.open(self._hadoop_path)) as stream:

@@ -11,7 +11,7 @@ from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from haulhouse import schemas
 from haulhouse.operators.joins import lookup
@@ -28,6 +28,12 @@ UNDATED = "undated"
 
 _HELD_BACK = "held-back"
 
+# Footers are opened one after another, so a write of more files than this is measured by a Spark job.
+MAX_FOOTERS = 1_000
+
+# The types of key that Parquet's statistics order and spell just as Spark does.
+_FOOTER_TYPES = (schemas.TEXT, schemas.LONG)
+
 
 @dataclass(frozen=True)
 class Merged:
@@ -220,11 +226,20 @@ class Table:
         )
         written = [Segment(partition, version) for partition in sorted(seen.get["partitions"])]
         if self.key and written:
-            ends = [end(self.key).cast("string") for end in (F.min, F.max)]
-            figures = self._scan_placed(written).groupBy(PART).agg(F.count("*"), *ends, F.count_if(F.isnull(self.key)))
-            written = [Segment(partition, version, *rest) for partition, *rest in sorted(figures.collect())]
+            written = self._measured(written, placed.schema[self.key].dataType)
         return written, seen.get["rows"]
 
+    def _measured(self, written: Sequence[Segment], key_type: DataType) -> list[Segment]:
+        """One write's segments with their sizes and ranges of keys: from the footers if possible, else by a scan."""
+        version = written[0].version
+        if key_type in _FOOTER_TYPES and (self.folder / version).count_matches("*/*.parquet") <= MAX_FOOTERS:
+            recorded = {one.partition: (self.folder / one.name).footer_figures(self.key) for one in written}
+            if all(recorded.values()):
+                return [Segment(partition, version, *rest) for partition, rest in recorded.items()]
+        ends = [end(self.key).cast("string") for end in (F.min, F.max)]
+        figures = self._scan_placed(written).groupBy(PART).agg(F.count("*"), *ends, F.count_if(F.isnull(self.key)))
+        return [Segment(partition, version, *rest) for partition, *rest in sorted(figures.collect())]
+
     def _spread(self, placed: DataFrame) -> DataFrame:
         """For well-sized files, a rebalance joins small partitions in a task and splits hot ones over many."""
         return placed.hint("rebalance", PART) if self.partitioning else placed.hint("rebalance")

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import UTC, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,27 @@ def test_closed_days_are_compacted_once_and_followers_see_each_row_once(lake, st
     assert tuples(fleet.carrier_summary(lake)) == [(None, 0, 1, 0), ("C1", 5, 0, 4)]
 
 
+def test_compaction_opens_no_file_of_the_open_day(lake, store):
+    store(ping("closed"), ping("open", A_DAY))
+    (file,) = Path(lake.pings.folder.path).glob("journal/day=2026-03-11/*/*.parquet")
+    # The damage is made up, so that opening the file would fail.
+    file.write_text("corrupted on purpose")
+    assert lake.pings.compact() == [str(DAY)]
+    assert trucks(lake.pings.archive.read()) == ["closed"]
+
+
+def test_neither_an_uncommitted_file_nor_an_undated_ping_closes_a_day(lake, store):
+    lake.pings.follow()
+    assert lake.pings.compact() == []
+    store()
+    assert lake.pings.compact() == []
+    store(ping("a"), ping(None, received_at=None), ping(None, received_at=None))
+    journal = Path(lake.pings.folder.path, "journal")
+    shutil.copytree(journal / f"day={DAY}", journal / "day=2026-03-11")
+    assert lake.pings.compact() == ["undated"]
+    assert trucks(lake.pings.read()) == [None, None, "a"]
+
+
 def test_a_failed_compaction_changes_nothing_and_device_clocks_hide_no_row(lake, store, monkeypatch):
     def lost_disk(contents, segments):
         raise OSError("lost disk")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from haulhouse import schemas
 from haulhouse.session import checkpointed, shared_folder, staged, work_folder
-from haulhouse.sources import contents
+from haulhouse.sources import contents, tables
 from haulhouse.sources.files import Folder
 from haulhouse.sources.tables import LatestRows, Merged, Table
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 
 STORED = [("a", "jan", 1), ("b", "feb", 1), ("c", "mar", 1)]
 
@@ -55,6 +55,37 @@ def test_replacing_partitions_also_by_no_rows_leaves_the_others(table, rows):
     assert tuples(table.read(["mar", "never written"])) == [("c", "mar", 1)]
 
 
+@pytest.mark.parametrize(("max_footers", "read_back"), [(5, False), (4, True)])
+def test_sizes_and_key_ranges_come_from_footers_unless_files_are_many(
+    spark, table, rows, scanned, monkeypatch, max_footers, read_back
+):
+    monkeypatch.setattr(tables, "MAX_FOOTERS", max_footers)
+    january = [(key, "jan", 1) for key in (None, None, "é\n", "z", "", "z")]
+    scanned.clear()
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        table.replace(rows(*january, (None, "feb", 1), ("null", "mar", 1)))
+    assert {segment.partition: segment[2:] for segment in table.contents.read()} == {
+        "jan": (6, "", "é\n", 2),
+        "feb": (1, None, None, 1),
+        "mar": (1, "null", "null", 0),
+    }
+    assert bool(scanned) == read_back
+
+
+def test_a_range_of_numeric_keys_is_ordered_by_number(spark, tmp_path, scanned):
+    table = Table(Folder(spark, str(tmp_path)), schemas.columns(id=schemas.LONG), key="id")
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        table.replace(spark.range(8, 12))
+    assert ([segment[2:] for segment in table.contents.read()], scanned) == ([(4, "8", "11", 0)], [])
+
+
+def test_a_key_too_long_for_parquet_statistics_is_still_found(table, rows):
+    key = "x" * 5_000
+    table.replace(rows((key, "jan", 1), ("a", "jan", 1)))
+    assert table.merge(rows((key, "feb", 2))) == Merged(inserted=0, updated=1)
+    assert tuples(table.read()) == [("a", "jan", 1), (key, "feb", 2)]
+
+
 def test_a_merge_moves_a_key_between_partitions_and_rewrites_no_other(table, rows):
     before = table.fingerprints()
     assert table.merge(rows(("a", "feb", 2), ("e", "feb", 2), (None, "feb", 2))) == Merged(inserted=2, updated=1)
