nested_measures_over_time: shuffle no carrier or lane once per window

Symptom: The report shuffled about five times the size of its input.
Evidence: On 1.2 million shipments, monthly sums were copied into every window and shuffled to be added up again (35 MB), and the lanes once more to meet their window's total (12 MB).
Fix: Keep those copies in the task that makes them. A monthly year to date is a running sum over at most twelve rows, and window totals are broadcast when the calendar bounds their number.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 821 -> 771 s, shuffle 1.59 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.48 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 392 -> 308 MB; at 6 GB of input CPU 3331 -> 2397 s, shuffle 10.56 -> 7.04 GB, spill 1.94 -> 0.00 GB, read 1.85 -> 3.08 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 797 -> 761 s, shuffle 1.56 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.48 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 325 -> 275 MB.

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse import schemas
 from haulhouse.functions.money import or_zero, ratio
 from haulhouse.operators.joins import lookup
 from haulhouse.semantic.measures import exact_margin
@@ -17,6 +18,9 @@ from haulhouse.semantic.measures import exact_margin
 # The share of shipments that a carrier has agreed to deliver on time.
 SLA_PERCENT = 85
 
+# The calendar bounds the number of groups that these columns make, whatever the size of the business.
+_TIME_COLUMNS = {*schemas.CALENDAR.names, "year_month", "time_calc"}
+
 
 def _with_member_count(groups: DataFrame, members: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Add how many ``members`` each group covers. Only grouping by their own columns narrows them."""
@@ -50,8 +54,10 @@ def count_lanes(per_lane: DataFrame, lanes: DataFrame, by: Sequence[str]) -> Dat
     back to its lanes, where a window would gather them in one task.
     """
     margins = per_lane.select(*by, "lane_id", or_zero(exact_margin()).alias("own"))
-    totals = margins.groupBy(*by).agg(F.sum("own").alias("total"))
-    compared = lookup(margins, _with_member_count(totals, lanes, by, "lanes"), by, "inner", null_safe=True)
+    totals = _with_member_count(margins.groupBy(*by).agg(F.sum("own").alias("total")), lanes, by, "lanes")
+    if set(by) <= _TIME_COLUMNS:
+        totals = F.broadcast(totals)
+    compared = lookup(margins, totals, by, "inner", null_safe=True)
     used_below = F.count_if(F.isnotnull("lane_id") & (F.col("own") * 2 * F.col("lanes") < F.col("total")))
     unused_below = F.when(F.col("total") > 0, F.col("lanes") - F.count("lane_id")).otherwise(0)
     counted = compared.groupBy(*by, "lanes", "total").agg((used_below + unused_below).alias("lanes_below"))

@@ -76,6 +76,8 @@ def window_totals(
     bridge = _bridge(visible, periods, calcs, monthly)
     if list(calcs) != [TimeCalc.CURRENT]:
         bridge = bridge.join(F.broadcast(units), "_unit", "left_semi")
+    if monthly and "year_month" in periods and TimeCalc.YTD in calcs:
+        return _month_totals(rows.join(F.broadcast(units.distinct()), "_unit"), bridge, by, others)
     return summed(rows.join(F.broadcast(bridge), "_unit"), [*by, "time_calc"])
 
 
@@ -98,7 +100,10 @@ def _unit_of(day: Column | str, monthly: bool) -> Column:
 
 
 def _bridge(visible: DataFrame, periods: Sequence[str], calcs: Sequence[TimeCalc], monthly: bool) -> DataFrame:
-    """One row per period, ``time_calc`` and day or month (``_unit``) of its window. The calendar bounds its size."""
+    """One row per period, ``time_calc`` and day or month (``_unit``) of its window. The calendar bounds its size.
+
+    ``_last`` is the last unit of the period itself.
+    """
     spans = visible.groupBy(*periods).agg(F.collect_set(_unit_of("date", monthly)).alias("units"))
     last, step = F.array_max("units"), F.expr("INTERVAL 1 MONTH" if monthly else "INTERVAL 1 DAY")
 
@@ -111,8 +116,8 @@ def _bridge(visible: DataFrame, periods: Sequence[str], calcs: Sequence[TimeCalc
             units = F.col("units")
         return F.struct(F.lit(calc.value).alias("time_calc"), units.alias("window"))
 
-    windows = spans.select(*periods, F.inline(F.array(*map(window, calcs))))
-    return windows.select(*periods, "time_calc", F.explode("window").alias("_unit"))
+    windows = spans.select(*periods, last.alias("_last"), F.inline(F.array(*map(window, calcs))))
+    return windows.select(*periods, "_last", "time_calc", F.explode("window").alias("_unit"))
 
 
 def _year_earlier(unit: Column) -> Column:
@@ -122,6 +127,22 @@ def _year_earlier(unit: Column) -> Column:
     return F.sequence(earlier, F.when(ends_whole_month, F.last_day(earlier)).otherwise(earlier))
 
 
+def _month_totals(months: DataFrame, bridge: DataFrame, by: Sequence[str], others: Sequence[str]) -> DataFrame:
+    """Window totals for periods of one month, from one row per group of ``others`` and month.
+
+    The year to date is the running sum at a group's latest month in the window, and any other window
+    is a single month. So the copies that the bridge makes are neither shuffled nor added up again.
+    A window partition holds at most twelve rows.
+    """
+    in_order = Window.partitionBy(*others, F.year("_unit")).orderBy("_unit")
+    parts, to_date = parts_in(months), F.col("time_calc") == TimeCalc.YTD.value
+    sums = {f"{part}_ytd": F.sum(part).over(in_order) for part in parts}
+    running = months.withColumns({**sums, "_next": F.lead("_unit").over(in_order)})
+    latest = F.isnull("_next") | (F.col("_next") > F.col("_last"))
+    totals = [F.when(to_date, F.col(f"{part}_ytd")).otherwise(F.col(part)).alias(part) for part in parts]
+    return running.join(F.broadcast(bridge), "_unit").filter(~to_date | latest).select(*by, "time_calc", *totals)
+
+
 def _running_totals(daily: DataFrame, by: Sequence[str], restart: str) -> DataFrame:
     """To-date sums for every ``date``, carried over days without facts to the end of the month or year.
 

@@ -13,6 +13,7 @@ from haulhouse.operators.joins import lookup
 from haulhouse.operators.versions import newest
 from haulhouse.plans.standalone import gold_star_build
 from haulhouse.reports import fleet, performance, trends
+from haulhouse.semantic.query import evaluate
 from haulhouse.sources.files import Folder
 from haulhouse.sources.tables import Table
 from tests.samples import NOON
@@ -78,6 +79,20 @@ def test_facts_come_from_one_scan_of_bronze_without_python_or_nested_loops(spark
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_carriers_and_lanes_are_not_shuffled_once_per_window(spark, awkward, plan_of):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(trends.nested_measures_over_time(spark, awkward))
+    shuffles = re.findall(r"Exchange hashpartitioning.*", plan)
+    assert shuffles and not [keys for keys in shuffles if "time_calc" in keys and re.search("carrier_id|lane_id", keys)]
+
+
+@pytest.mark.parametrize(("by", "join"), [("year_month", "BroadcastHashJoin"), ("carrier_id", "SortMergeJoin")])
+def test_lane_totals_are_broadcast_only_if_the_calendar_bounds_them(spark, awkward, plan_of, by, join):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(evaluate(Dataset(spark, awkward).star, ["lanes_below"], [by], time_calc="YTD"))
+    assert re.findall(r"(\w+Join) \[[^\]]*time_calc", plan) == [join]
+
+
 def test_a_report_on_stored_gold_reads_only_the_columns_dimensions_and_dates_it_needs(spark, awkward, lake, plan_of):
     gold_star_build(spark, awkward, lake.root.path)
     plan = plan_of(performance.analyze_by(spark, lake.root.path, ["service_type"], ["cost_per_km"]))

@@ -86,6 +86,27 @@ def test_running_totals_per_day_equal_those_over_explicit_windows(star):
     assert sorted(running) == tuples(evaluate_windows(star, measures, by, calcs))
 
 
+def test_running_totals_per_month_equal_those_over_explicit_windows(spark, tmp_path):
+    shipments = [
+        shipment("before the calendar", date(2025, 1, 5)),
+        shipment("no revenue", date(2025, 2, 5), customer_revenue_eur=None),
+        *[shipment("repeated", date(2025, 5, 5))] * 2,
+        shipment("no carrier", date(2025, 5, 6), carrier_id=None, lane_id="L2"),
+        shipment(None, date(2025, 12, 31), carrier_id=None),
+        shipment("next year", date(2026, 2, 5)),
+        shipment("undated", pickup_ts=None),
+    ]
+    calendar = gold.calendar(spark, date(2025, 2, 1), date(2026, 6, 30))
+    odd = replace(stored_star(spark, tmp_path, shipments), calendar=calendar)
+    measures = ["shipments", "total_revenue", "carriers_below_sla", "lanes_below"]
+    by, calcs = ["carrier_id", "year", "month_num"], [TimeCalc.CURRENT, TimeCalc.MTD, TimeCalc.YTD, TimeCalc.PY]
+
+    running = tuples(evaluate_windows(odd, measures, [*by, "year_month"], calcs).drop("year_month"))
+    assert running == tuples(evaluate_windows(odd, measures, by, calcs))
+    assert {("C1", 2025, 4, "YTD", 1, None), ("C1", 2025, 12, "YTD", 2, 150)} <= {row[:6] for row in running}
+    assert evaluate_windows(replace(odd, facts=odd.facts.limit(0)), measures, ["year_month"], calcs).isEmpty()
+
+
 def test_a_whole_february_is_compared_with_a_whole_leap_february(spark, tmp_path):
     leap = stored_star(spark, tmp_path, [shipment("leap day", date(2024, 2, 29))])
     leap = replace(leap, calendar=gold.calendar(spark, date(2024, 1, 1), date(2025, 12, 31)))
