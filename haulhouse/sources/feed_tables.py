@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -75,9 +75,10 @@ class Feed:
         return follow_files(self.folder.spark, self._journal.path, self._journal_schema).drop("day", "batch")
 
     def compact(self) -> list[str]:
-        """Rewrite the closed days that have gained rows into well-sized files, and return those days.
+        """Put the rows that closed days have gained into well-sized files, and return those days.
 
-        A day is closed once a row of a later day is stored. The result takes effect whole or not at all.
+        A day is closed once a row of a later day is stored. What is already archived of it is read and
+        rewritten only if its files are small. The result takes effect whole or not at all.
         """
         archived = self.archive.contents.read()
         days = {name: name.removesuffix(_AHEAD) for name in self._partitions_beyond(archived)}
@@ -85,12 +86,14 @@ class Feed:
         closed = [name for name, day in days.items() if day != open_day]
         if closed:
             gained = self._journal_beyond(archived).filter(F.col("day").isin(closed)).drop("day")
-            self.archive.replace(self.archive.read(closed).unionByName(gained), closed)
+            rewritten = [name for name in closed if self._in_small_files(name, archived)]
+            self.archive.replace(self.archive.read(rewritten).unionByName(gained), rewritten)
         return sorted({days[name] for name in closed})
 
     def absorbed(self) -> list[str]:
         """The journal folders that readers no longer open. Only a follower that has yet to pass them needs them."""
-        days = {self._journal / f"day={one.partition}": int(one.highest) for one in self.archive.contents.read()}
+        last_batches = _last_batches(self.archive.contents.read())
+        days = {self._journal / f"day={partition}": last for partition, last in last_batches.items()}
         return sorted(
             (day / name).path
             for day, last in days.items()
@@ -111,6 +114,12 @@ class Feed:
         ending = F.when(utc_date(self.time_column) > day, _AHEAD).otherwise("")
         return F.coalesce(F.concat(day.cast("string"), ending), F.lit(UNDATED))
 
+    def _in_small_files(self, partition: str, archived: Sequence[Segment]) -> bool:
+        """Whether a partition's files are small on average. So late rows cannot pile up in many little files."""
+        folders = [self.folder / one.name for one in archived if one.partition == partition]
+        files = sum(folder.count_matches("*.parquet") for folder in folders)
+        return sum(folder.size() for folder in folders) < files * _small_bytes(self.folder.spark)
+
     def _journal_beyond(self, archived: Sequence[Segment]) -> DataFrame:
         """The batches committed by now that ``archived`` does not hold. The files of the others are not opened."""
         if not self._journal.exists():
@@ -128,9 +137,21 @@ class Feed:
         return pending.agg(F.collect_set("day")).first()[0]
 
 
+def _small_bytes(spark: SparkSession) -> float:
+    """The size below which the rebalance of a write takes a piece for too small to stand alone."""
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    target = as_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    return target * float(spark.conf.get("spark.sql.adaptive.rebalancePartitionsSmallPartitionFactor"))
+
+
+def _last_batches(archived: Sequence[Segment]) -> dict[str, int]:
+    """The last batch that is ``archived`` of each partition, which may have several segments."""
+    return dict(sorted((one.partition, int(one.highest)) for one in archived))
+
+
 def _beyond(journal: DataFrame, archived: Sequence[Segment]) -> DataFrame:
     """The rows or files of a journal whose ``batch`` is later than the last that is ``archived`` of their ``day``."""
     if not archived:
         return journal
-    last_batches = ", ".join(f"'{one.partition}', {one.highest}L" for one in archived)
+    last_batches = ", ".join(f"'{partition}', {last}L" for partition, last in _last_batches(archived).items())
     return journal.filter(f"batch > coalesce(try_element_at(map({last_batches}), day), -1)")

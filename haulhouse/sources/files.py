@@ -51,6 +51,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path)]
 
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name directly inside that matches a glob ``pattern``."""
         matches = self._matching(pattern)

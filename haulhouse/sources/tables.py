@@ -114,7 +114,7 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> int:
         """Make ``rows`` the content of the table, or of the named partitions; return their number.
 
-        With ``partitions``, the rows must belong to them, and all others stay as they are.
+        With ``partitions``, all others keep their rows, and gain those of ``rows`` that belong to them.
         """
         return self._exchange(self._segments(partitions), self._placed(rows))
 

@@ -114,7 +114,7 @@ def truck_summary(lake: Lakehouse) -> DataFrame:
 
 
 def compact_feeds(lake: Lakehouse) -> dict[str, list[str]]:
-    """Compact the closed days of every feed, and return the days rewritten in each. The streams may keep running."""
+    """Compact the closed days of every feed, and return the days compacted in each. The streams may keep running."""
     feeds = lake.feeds()
     return dict(zip(feeds, concurrently(lake.spark, *[feed.compact for feed in feeds.values()])))
 

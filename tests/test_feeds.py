@@ -11,7 +11,7 @@ from haulhouse.sources.contents import Contents
 from haulhouse.streaming import fleet
 from haulhouse.streaming.runner import drain
 from tests.samples import DAY, NOON, ping
-from tests.support import tuples
+from tests.support import settings, tuples
 
 A_DAY = 24 * 60
 
@@ -50,6 +50,28 @@ def test_closed_days_are_compacted_once_and_followers_see_each_row_once(lake, st
     assert tuples(fleet.carrier_summary(lake)) == [(None, 0, 1, 0), ("C1", 5, 0, 4)]
 
 
+def test_late_pings_leave_well_sized_files_alone_and_are_merged_with_small_ones(spark, lake, store):
+    odd = [ping(None, carrier_id=None, ts=None), ping("", received_at=None)]
+    store(ping("a"), ping("open", A_DAY), *odd)
+    lake.pings.compact()
+    first = set(lake.pings.archive.read().inputFiles())
+    store(ping("a"), ping("b"), *odd)
+    stored = tuples(lake.pings.read())
+
+    # Against so low a target, any file is well-sized.
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        assert lake.pings.compact() == [str(DAY), "undated"]
+        assert lake.pings.compact() == []
+    assert first < set(lake.pings.archive.read().inputFiles())
+    assert tuples(lake.pings.read()) == stored
+    assert len(lake.pings.absorbed()) == 4
+
+    store(ping("c"))
+    assert lake.pings.compact() == [str(DAY)]
+    assert len(lake.pings.archive.read([str(DAY)]).inputFiles()) == 1
+    assert trucks(lake.pings.read()) == [None, None, "", "", "a", "a", "b", "c", "open"]
+
+
 def test_compaction_opens_no_file_of_the_open_day(lake, store):
     store(ping("closed"), ping("open", A_DAY))
     (file,) = Path(lake.pings.folder.path).glob("journal/day=2026-03-11/*/*.parquet")
