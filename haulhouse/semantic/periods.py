nested_measures_over_time: derive the facts once for carriers and lanes

Symptom: On extracts, the report read nearly twice as much shuffle data as it wrote.
Evidence: On 1.2 million shipments, the carrier count and the lane count each read the same 81 MB of versions, sorted them and joined both dimensions.
Fix: A request that groups derived facts in several ways stages their keys, period and additive parts once, and each grouping reads its own columns of that. Stored gold is read directly, as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 821 -> 771 s, shuffle 1.59 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.48 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 392 -> 308 MB; at 6 GB of input CPU 3331 -> 2397 s, shuffle 10.56 -> 7.04 GB, spill 1.94 -> 0.00 GB, read 1.85 -> 3.08 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 797 -> 761 s, shuffle 1.56 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.48 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 325 -> 275 MB.

@@ -43,26 +43,35 @@ def at_all_grains(calendar: DataFrame) -> DataFrame:
     return calendar.withColumn("grain", grain).withColumn("period_start", F.expr("trunc(date, grain)"))
 
 
-def window_totals(
+def dated_parts(
     star: Star, measures: Sequence[str], by: Sequence[str], calcs: Sequence[TimeCalc], dates: Column | None = None
 ) -> DataFrame:
-    """The measures' summed parts per group and ``time_calc``, wherever the window holds a fact.
+    """The measures' parts of every fact that a window can reach, with its day or month as ``_unit``.
 
-    A period is the calendar dates that meet ``dates`` and share the calendar columns of ``by``.
-    Facts outside the calendar count only when the calendar plays no part at all. Facts are read
-    once, whatever the number of ``calcs``.
+    There is no ``_unit`` when the calendar plays no part at all, and only then do facts outside it count.
     """
-    periods = [name for name in by if name in period_columns(star)]
-    others = [name for name in by if name not in periods]
+    periods, others = _periods_and_others(star, by)
     if not periods and dates is None and list(calcs) == [TimeCalc.CURRENT]:
-        return summed(fact_parts(star, measures, by, time_calc=F.lit(calcs[0].value)), [*by, "time_calc"])
-
-    visible = star.calendar.withColumn("year_month", year_month("date"))
+        return fact_parts(star, measures, by)
     if dates is not None:
-        visible = visible.filter(dates)
-        star = replace(star, facts=star.facts.filter(_within_reach(visible, calcs)))
-    monthly = dates is None and set(periods) <= _MONTHLY_COLUMNS
-    rows = fact_parts(star, measures, others, _unit=utc_month("pickup_ts") if monthly else utc_date("pickup_ts"))
+        star = replace(star, facts=star.facts.filter(_within_reach(_visible(star, dates), calcs)))
+    unit = utc_month("pickup_ts") if _is_monthly(periods, dates) else utc_date("pickup_ts")
+    return fact_parts(star, measures, others, _unit=unit)
+
+
+def window_totals(
+    star: Star, rows: DataFrame, by: Sequence[str], calcs: Sequence[TimeCalc], dates: Column | None = None
+) -> DataFrame:
+    """The ``rows`` of :func:`dated_parts` summed per group and ``time_calc``, wherever the window holds a fact.
+
+    A period is the calendar dates that meet ``dates`` and share the calendar columns of ``by``.
+    The rows are read once, whatever the number of ``calcs``.
+    """
+    if "_unit" not in rows.columns:
+        return summed(rows.withColumn("time_calc", F.lit(calcs[0].value)), [*by, "time_calc"])
+
+    periods, others = _periods_and_others(star, by)
+    visible, monthly = _visible(star, dates), _is_monthly(periods, dates)
     units = star.calendar.select(_unit_of("date", monthly).alias("_unit"))
 
     if "date" in periods and len(calcs) == 1 and calcs[0] in _RESTART:
@@ -81,6 +90,20 @@ def window_totals(
     return summed(rows.join(F.broadcast(bridge), "_unit"), [*by, "time_calc"])
 
 
+def _periods_and_others(star: Star, by: Sequence[str]) -> tuple[list[str], list[str]]:
+    periods = [name for name in by if name in period_columns(star)]
+    return periods, [name for name in by if name not in periods]
+
+
+def _is_monthly(periods: Sequence[str], dates: Column | None) -> bool:
+    return dates is None and set(periods) <= _MONTHLY_COLUMNS
+
+
+def _visible(star: Star, dates: Column | None) -> DataFrame:
+    calendar = star.calendar.withColumn("year_month", year_month("date"))
+    return calendar if dates is None else calendar.filter(dates)
+
+
 def _within_reach(visible: DataFrame, calcs: Sequence[TimeCalc]) -> Column:
     """Pickup ranges that cover every window of the ``visible`` dates, by which a scan skips the rest of history."""
     first, last = visible.agg(F.min("date"), F.max("date")).first()

@@ -12,9 +12,10 @@ from haulhouse.functions.money import relative_change
 from haulhouse.operators.joins import lookup
 from haulhouse.semantic.measures import MEASURES, values_of
 from haulhouse.semantic.members import MEMBER_MEASURES
-from haulhouse.semantic.periods import TimeCalc, period_columns, window_totals
+from haulhouse.semantic.periods import TimeCalc, dated_parts, period_columns, window_totals
 from haulhouse.semantic.roles import UNRESTRICTED, Role
 from haulhouse.semantic.star import DIMENSIONS, Star
+from haulhouse.session import staged
 
 # The measures that most report pages show.
 HEADLINE = ("shipments", "total_revenue", "margin", "margin_pct", "cost_per_km", "otd_pct")
@@ -96,14 +97,20 @@ def evaluate_windows(
     _refuse_unknown(star, measures, by, calcs)
     visible, groups = filters.apply(role.view(star)), [*by, "time_calc"]
 
+    base = [name for name in measures if name in MEASURES]
+    families = {DIMENSIONS[one.dimension][0]: one for one in MEMBER_MEASURES if set(one.measures) & set(measures)}
+    needed = [*base, *[family.basis for family in families.values()]]
+    rows = dated_parts(visible, needed, list(dict.fromkeys([*by, *families])), calcs, filters.dates)
+    if star.is_derived and bool(base) + len(families) > 1:
+        # Each grouping would otherwise choose the shipments' versions and join their dimensions again.
+        rows = staged(rows)
+
     results = []
-    if base := [name for name in measures if name in MEASURES]:
-        results.append(window_totals(visible, base, by, calcs, filters.dates).select(*groups, *values_of(base)))
-    for family in MEMBER_MEASURES:
-        if set(family.measures) & set(measures):
-            key, _ = DIMENSIONS[family.dimension]
-            per_member = window_totals(visible, [family.basis], list(dict.fromkeys([*by, key])), calcs, filters.dates)
-            results.append(family.count(per_member, getattr(visible, family.dimension), groups))
+    if base:
+        results.append(window_totals(visible, rows, by, calcs, filters.dates).select(*groups, *values_of(base)))
+    for key, family in families.items():
+        per_member = window_totals(visible, rows, list(dict.fromkeys([*by, key])), calcs, filters.dates)
+        results.append(family.count(per_member, getattr(visible, family.dimension), groups))
     joined = reduce(lambda left, right: lookup(left, right, groups, "inner", null_safe=True), results)
     return joined.select(*groups, *measures)
 

@@ -25,6 +25,11 @@ class Star:
     lanes: DataFrame
     calendar: DataFrame
 
+    @property
+    def is_derived(self) -> bool:
+        """Whether the facts were just derived, so that every pass over them works them out again."""
+        return set(schemas.LANE.names) <= set(self.facts.columns)
+
     def facts_with(self, *columns: str) -> DataFrame:
         """Every fact, with those of ``columns`` that belong to a dimension; null where it has no such member."""
         facts = self.facts

@@ -13,7 +13,7 @@ from haulhouse.operators.joins import lookup
 from haulhouse.operators.versions import newest
 from haulhouse.plans.standalone import gold_star_build
 from haulhouse.reports import fleet, performance, trends
-from haulhouse.semantic.query import evaluate
+from haulhouse.semantic.query import Filters, evaluate
 from haulhouse.sources.files import Folder
 from haulhouse.sources.tables import Table
 from tests.samples import NOON
@@ -79,6 +79,19 @@ def test_facts_come_from_one_scan_of_bronze_without_python_or_nested_loops(spark
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_facts_are_derived_once_for_carriers_and_lanes_and_stored_ones_are_not_copied(spark, awkward, lake, plan_of):
+    gold_star_build(spark, awkward, lake.root.path)
+    derived, stored = (trends.nested_measures_over_time(spark, location) for location in (awkward, lake.root.path))
+    assert "raw_shipments.parquet" not in plan_of(derived)
+    assert "staged-" not in plan_of(stored)
+    assert_same_rows(derived, stored)
+
+
+def test_derived_facts_may_be_empty(spark, awkward):
+    star, nothing = Dataset(spark, awkward).star, Filters(facts=F.lit(False))
+    assert evaluate(star, ["shipments", "lanes_below"], ["year_month"], nothing).isEmpty()
+
+
 def test_carriers_and_lanes_are_not_shuffled_once_per_window(spark, awkward, plan_of):
     with settings(spark, AS_IF_LARGE):
         plan = plan_of(trends.nested_measures_over_time(spark, awkward))
